@@ -55,17 +55,14 @@ def written_hour(datetime_text: Column) -> Column:
 
 def utc_time(datetime_text: Column) -> Column:
     """The instant of a valid datetime on the UTC clock; null if it states no offset."""
-    local = F.regexp_replace(datetime_text, rf"{_OFFSET}\z", "").try_cast(WALL_CLOCK)
+
+    def without_last(characters: int) -> Column:
+        return F.left(datetime_text, F.octet_length(datetime_text) - characters).try_cast(WALL_CLOCK)
+
     sign = F.substring(datetime_text, -6, 1)
-    offset = F.make_dt_interval(
-        hours=F.substring(datetime_text, -5, 2).try_cast("int"),
-        mins=F.substring(datetime_text, -2, 2).try_cast("int"),
-    )
-    return (
-        F.when(sign == "+", local - offset)
-        .when(sign == "-", local + offset)
-        .when(datetime_text.endswith("Z"), local)
-    )
+    minutes = F.substring(datetime_text, -5, 2).try_cast("int") * 60 + F.substring(datetime_text, -2, 2).try_cast("int")
+    shifted = without_last(len("+HH:MM")) - F.when(sign == "+", minutes).otherwise(-minutes) * F.expr("INTERVAL 1 MINUTE")
+    return F.when(sign.isin("+", "-"), shifted).when(datetime_text.endswith("Z"), without_last(len("Z")))
 
 
 def _is_exactly(text: Column, pattern: str) -> Column:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,36 +28,39 @@ def day_shapes(history: DataFrame) -> DataFrame:
     )
 
 
-def fit_clusters(shapes: DataFrame, clusters: int = 5) -> KMeansModel:
-    """K-means centres of the shapes; fewer than ``clusters`` if the shapes are fewer.
+def fit_centres(shapes: DataFrame, clusters: int = 5) -> list[np.ndarray]:
+    """K-means centres of the shapes; fewer than ``clusters`` if there are fewer different shapes.
 
     A start that ends with an empty cluster is repeated from another seed.
     """
+    different = shapes.agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("shape")))).first()[0]
+    if different < 2:
+        return [np.array(row.shape) for row in shapes.take(1)]
+    vectors = shapes.select(array_to_vector(F.col("shape")).alias("features"))
     for seed in range(MAX_STARTS):
-        model = KMeans(predictionCol="cluster_no", k=clusters, seed=seed, tol=0.01, maxIter=100).fit(_with_features(shapes))
-        if sum(size > 0 for size in model.summary.clusterSizes) == len(model.clusterCenters()):
+        model = KMeans(k=min(clusters, different), solver="row", seed=seed, tol=0.01, maxIter=100).fit(vectors)
+        centres = [centre for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+        if len(centres) == model.getK():
             break
-    return model
+    return centres
 
 
-def assign_clusters(shapes: DataFrame, model: KMeansModel) -> DataFrame:
+def assign_clusters(shapes: DataFrame, centres: list[np.ndarray]) -> DataFrame:
     """Each day's nearest centre and its Euclidean distance from it."""
-    return (
-        model.transform(_with_features(shapes))
-        .withColumn("centre", _centres(model)[F.col("cluster_no")])
-        .select(*DAY_KEY, "cluster_no", F.sqrt(sum_over_hours("pow(shape[{hour}] - centre[{hour}], 2)")).alias("distance"))
-    )
 
+    def squared_distance(centre: np.ndarray) -> Column:
+        return F.expr(" + ".join(f"pow(shape[{hour}] - ({value:.17e}), 2)" for hour, value in enumerate(centre)))
 
-def centre_table(spark: SparkSession, model: KMeansModel) -> DataFrame:
-    """The centres with one row per cluster and hour."""
-    centres = spark.range(1, numPartitions=1).select(F.posexplode(_centres(model)).alias("cluster_no", "centre"))
-    return centres.select("cluster_no", F.posexplode("centre").alias("price_hour", "value"))
-
-
-def _with_features(shapes: DataFrame) -> DataFrame:
-    return shapes.withColumn("features", array_to_vector(F.col("shape")))
+    nearest = F.array_min("distances")
+    return shapes.withColumn("distances", F.array(*map(squared_distance, centres)).cast("array<double>")).select(
+        *DAY_KEY,
+        (F.array_position("distances", nearest).cast("int") - 1).alias("cluster_no"),
+        F.sqrt(nearest).alias("distance"),
+    )
 
 
-def _centres(model: KMeansModel) -> Column:
-    return F.array(*(F.lit(centre) for centre in model.clusterCenters()))
+def centre_table(spark: SparkSession, centres: list[np.ndarray]) -> DataFrame:
+    """The centres with one row per cluster and hour."""
+    literal = F.array(*map(F.lit, centres)).cast("array<array<double>>")
+    numbered = spark.range(1, numPartitions=1).select(F.posexplode(literal).alias("cluster_no", "centre"))
+    return numbered.select("cluster_no", F.posexplode("centre").alias("price_hour", "value"))

@@ -19,19 +19,21 @@ MIN_DAYS = 14
 def unusual_days(history: DataFrame, limit: float = 4.0, reach_days: int = 14) -> DataFrame:
     """Score every priced day by its level and by its shape, and flag those whose ``score`` passes ``limit``.
 
-    The ``expected_level`` is the median level within ``reach_days``, which follows lasting changes, plus the
-    series' usual difference on working days or weekends. ``shape_distance`` is the root mean square gap to
-    the series' usual intraday pattern. Both gaps become robust z-scores within the series, and ``score`` is
-    their Euclidean sum. A shape that is closer to the pattern than usual adds nothing.
+    The series' usual intraday pattern is taken out of each day first, so that missing hours bias nothing.
+    What is left has a mean, the ``level``, and a root mean square spread, the ``shape_distance``. The
+    ``expected_level`` is the median level within ``reach_days``, which follows lasting changes, plus the
+    series' usual difference on working days or weekends. Both gaps become robust z-scores within the series,
+    and ``score`` is their Euclidean sum. A shape that is closer to the pattern than usual adds nothing.
     """
     series = Window.partitionBy("series_id")
     kind_of_day = Window.partitionBy("series_id", F.weekday("price_date") >= 5)
-    level = F.col("level")
-    squared_gaps = sum_over_hours("zeroifnull(pow(curve[{hour}] - level - pattern[{hour}], 2))")
+    level, hours = F.col("level"), F.col("priced_hours")
+    squared_gaps = sum_over_hours("zeroifnull(pow(curve[{hour}] - pattern[{hour}] - level, 2))")
     days = (
         tamed_days(history)
         .withColumn("pattern", per_hour("avg(tamed[{hour}] - level) OVER (PARTITION BY series_id)"))
-        .select(*DAY_KEY, level, F.sqrt(squared_gaps / F.size(F.array_compact("curve"))).alias("shape_distance"))
+        .withColumn("level", sum_over_hours("zeroifnull(tamed[{hour}] - pattern[{hour}])") / hours)
+        .select(*DAY_KEY, level, F.sqrt(squared_gaps / hours).alias("shape_distance"))
         .withColumn("nearby", F.sort_array(F.collect_list(level).over(calendar_days(-reach_days, reach_days))))
         .withColumn("nearby", percentile_of_sorted(F.col("nearby"), 0.5))
         .withColumn("expected_level", F.col("nearby") + F.median(level - F.col("nearby")).over(kind_of_day))

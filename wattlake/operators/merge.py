@@ -7,13 +7,13 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.scaling.skew import with_group_values
-from wattlake.schemas import HOUR_KEY
+from wattlake.functions.hours import hour_bit
+from wattlake.schemas import DAY_KEY, HOUR_KEY
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, matched by column name. Repeats stay."""
-    return reduce(DataFrame.unionByName, batches)
+    return reduce(lambda left, right: left.unionByName(right), batches)
 
 
 def first_per_key(rows: DataFrame, key: list[str], *order: Column | str) -> DataFrame:
@@ -21,34 +21,43 @@ def first_per_key(rows: DataFrame, key: list[str], *order: Column | str) -> Data
 
     Spark applies the limit before the shuffle as well, so a hot key sends one row from each task.
     """
-    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return _in_first_place(rows, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+
+
+def earliest_delivery(rows: DataFrame, *order: str) -> DataFrame:
+    """For each hour, all rows of the first delivery that has it. ``order`` identifies and ranks deliveries.
 
+    As with ``first_per_key``, each task drops all but its own first delivery before the shuffle.
+    """
+    return _in_first_place(rows, F.rank().over(Window.partitionBy(*HOUR_KEY).orderBy(*order)))
 
-def absent_rows(incoming: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    """The incoming rows whose key is not stored. Incoming rows that share a new key all stay."""
-    return incoming.join(stored.select(*key).distinct(), key, "left_anti").select(*incoming.columns)
+
+def absent_hours(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The incoming rows whose series, date and hour are not stored. Rows that share a new hour all stay.
+
+    The stored side enters the join as one bit mask of hours per series and day.
+    """
+    stored_days = stored.groupBy(*DAY_KEY).agg(F.bit_or(hour_bit()).alias("stored_hours"))
+    is_absent = F.zeroifnull("stored_hours").bitwiseAND(hour_bit()) == 0
+    return incoming.join(stored_days, DAY_KEY, "left").where(is_absent).select(*incoming.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
     """The stored rows with the incoming ones merged in. Both sides have one row per key.
 
-    Incoming values win, but a known key keeps its ``created_at``, even a null one.
+    Incoming values win, but a known key keeps its ``created_at``, even a null one. The single shuffle is by
+    ranges of the key, so the result can be written without another.
     """
-    values = [name for name in stored.columns if name not in key]
-    both = stored.select(*key, F.struct(*values).alias("old")).join(
-        incoming.select(*key, F.struct(*values).alias("new")), key, "full"
-    )
+
+    def side(rows: DataFrame, version: int) -> DataFrame:
+        return rows.select(*stored.columns, F.lit(version).alias("version"))
 
     def merged(name: str) -> Column:
-        winner, fallback = ("old", "new") if name == "created_at" else ("new", "old")
-        return F.when(F.col(winner).isNotNull(), F.col(winner)[name]).otherwise(F.col(fallback)[name]).alias(name)
+        return (F.min_by if name == "created_at" else F.max_by)(name, "version").alias(name)
 
-    return both.select(*key, *map(merged, values))
+    both = side(stored, 0).union(side(incoming, 1)).repartitionByRange(*key)
+    return both.groupBy(*key).agg(*(merged(name) for name in stored.columns if name not in key)).select(*stored.columns)
 
 
-def earliest_delivery(rows: DataFrame, *order: str) -> DataFrame:
-    """For each hour, all rows of the first delivery that has it. ``order`` identifies and ranks deliveries."""
-    delivery = F.struct(*order)
-    marked = with_group_values(rows, HOUR_KEY, F.min(delivery).alias("first_delivery"))
-    return marked.where(delivery == F.col("first_delivery")).select(*rows.columns)
+def _in_first_place(rows: DataFrame, place: Column) -> DataFrame:
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")

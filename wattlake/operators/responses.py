@@ -16,10 +16,8 @@ from wattlake.market import MAINLAND_GEO, PRICE_UNIT
 HTTP_OK = 200
 ACCEPTED = "ok"
 
-# Variant fields tell a missing key from a null one and the number 1.5 from the text "1.5".
-_ELEMENT = "struct<value: variant, price: variant, datetime: variant, geo_id: variant>"
-_BODY = f"struct<indicator: struct<values: array<{_ELEMENT}>>>"
-_FRAME = f"struct<bodies: array<{_BODY}>, complete: boolean, mismatch: string>"
+# A variant tells a missing key from a null one, and the number 1.5 from the text "1.5".
+ELEMENT = "struct<value: variant, price: variant, datetime: string, geo_id: string>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,21 +25,22 @@ _STRICT_JSON = {
 }
 
 
-def parse_bodies(responses: DataFrame) -> DataFrame:
+def parse_bodies(responses: DataFrame, element: str = ELEMENT) -> DataFrame:
     """Add ``is_json``, ``has_indicator`` and ``elements``, the array at ``indicator.values`` or null.
 
     Only bodies with status 200 are parsed. Spark's JSON readers ignore whatever follows the first value,
     so the body is put inside a frame whose end the reader must reach. The few bodies that do not fit the
     declared schema get a second, slower reading that keeps whatever part of them does.
     """
+    body_type = f"struct<indicator: struct<values: array<{element}>>>"
+    frame_type = f"struct<bodies: array<{body_type}>, complete: boolean, mismatch: string>"
     framed = F.when(succeeded(), F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"complete":true}')))
     frame = F.col("frame")
+    salvaged = F.try_parse_json(framed).try_cast(frame_type)
     indicator = F.when(F.col("is_json"), frame["bodies"][0]["indicator"])
     return (
-        responses.withColumn("frame", F.from_json(framed, _FRAME, _STRICT_JSON))
-        .withColumn(
-            "frame", F.when(frame["mismatch"].isNull(), frame).otherwise(F.try_parse_json(framed).try_cast(_FRAME))
-        )
+        responses.withColumn("frame", F.from_json(framed, frame_type, _STRICT_JSON))
+        .withColumn("frame", F.when(frame["mismatch"].isNull(), frame).otherwise(salvaged))
         .withColumn("is_json", F.coalesce(frame["complete"] & (F.size(frame["bodies"]) == 1), F.lit(False)))
         .withColumns({"has_indicator": indicator.isNotNull(), "elements": indicator["values"]})
         .drop("frame")
@@ -55,7 +54,7 @@ def succeeded() -> Column:
 
 def element_count() -> Column:
     """The number of elements that ``parse_bodies`` found; 0 for a malformed body."""
-    return F.coalesce(F.array_size("elements"), F.lit(0))
+    return F.zeroifnull(F.array_size("elements"))
 
 
 def validate_ranges(responses: DataFrame) -> DataFrame:
@@ -73,70 +72,57 @@ def extract_ranges(responses: DataFrame) -> DataFrame:
     """Extract range responses leniently; take the result apart with ``readings`` and ``rejections``.
 
     Elements with an invalid datetime are dropped. So are those of other geographies, if the body names
-    geographies at all. ``seq`` is the element's position in the body.
+    geographies at all. ``price`` is null unless the body gives a number.
     """
-
-    def reading(element: Column) -> Column:
-        price = F.when(F.col("price_key") == "value", element["value"]).otherwise(element["price"])
-        is_wanted = ~F.col("names_geos") | (_text(element["geo_id"]) == F.col("geo_code"))
-        return F.struct(F.when(is_wanted, _bare_json(element["datetime"])).alias("datetime"), _number(price))
-
-    exploded = (
-        validate_ranges(responses)
-        .withColumn("names_geos", _has_key("geo_id"))
-        .withColumn("readings", F.transform("elements", reading))
-        .transform(_explode_accepted, responses.columns)
+    element = F.col("element")
+    is_wanted = ~F.col("names_geos") | (element["geo_id"] == F.col("geo_code"))
+    amount = F.when(F.col("price_key") == "value", element["value"]).otherwise(element["price"])
+    return (
+        _explode_accepted(validate_ranges(responses).withColumn("names_geos", _has_text_key("geo_id")))
+        .where(~_is_accepted() | (is_wanted & parsing.is_datetime(element["datetime"])))
+        .select(*responses.columns, *_reading_columns(), _as_json(amount).try_cast("double").alias("price"))
     )
-    return _with_price_columns(exploded.where(~_is_accepted() | parsing.is_datetime(F.col("datetime"))))
 
 
 def extract_days(responses: DataFrame) -> DataFrame:
     """Extract day responses strictly; take the result apart with ``readings`` and ``rejections``.
 
-    One invalid datetime rejects the whole response. Each geography in a body is a series of its own.
+    One invalid datetime rejects the whole response. Each geography in a body is a series of its own. The
+    rows are ready for staging: ``price_date`` is text, and so is ``price``, which keeps all its digits
+    until it is rounded into the curated table.
     """
-
-    def reading(element: Column) -> Column:
-        geo_code = F.coalesce(_text(element["geo_id"]), F.lit(MAINLAND_GEO))
-        return F.struct(
-            _bare_json(element["datetime"]).alias("datetime"), _number(element["value"]), geo_code.alias("geo_code")
-        )
-
+    element = F.col("element")
     verdict = (
         _structural_verdict()
         .when(~_has_key("value"), "no_price")
-        .when(F.exists("readings", lambda found: ~parsing.is_datetime(found["datetime"])), "bad_datetime")
+        .when(F.exists("elements", lambda found: ~parsing.is_datetime(found["datetime"])), "bad_datetime")
         .otherwise(ACCEPTED)
     )
-    exploded = (
-        parse_bodies(responses)
-        .withColumn("readings", F.transform("elements", reading))
-        .withColumn("verdict", verdict)
-        .transform(_explode_accepted, responses.columns)
-        .withColumn("series_id", F.concat("indicator_code", F.lit(":"), "geo_code"))
-        .withColumn("utc_time", parsing.utc_time(F.col("datetime")))
+    series_id = F.concat("indicator_code", F.lit(":"), F.coalesce(element["geo_id"], F.lit(MAINLAND_GEO)))
+    price = F.col("price")
+    return (
+        _explode_accepted(parse_bodies(responses).withColumn("verdict", verdict))
+        .select(
+            *responses.columns,
+            *_reading_columns(),
+            series_id.alias("series_id"),
+            parsing.utc_time(element["datetime"]).alias("utc_time"),
+            _as_json(element["value"]).alias("price"),
+        )
+        .withColumn("price_date", F.col("price_date").cast("string"))
+        .withColumn("price", F.when(price.try_cast("double").isNotNull(), price))
     )
-    return _with_price_columns(exploded)
 
 
 def readings(extracted: DataFrame) -> DataFrame:
-    """The hourly rows of an extraction, each with the columns of its request.
-
-    ``price`` is null unless the body gives a number; ``price_text`` is that number with all its digits.
-    """
+    """The hourly rows of an extraction, each with the columns of its request and ``seq``, its place in the body."""
     return extracted.where(_is_accepted()).drop("verdict", "body")
 
 
-def as_text(rows: DataFrame) -> DataFrame:
-    """Readings with date and price as text, so that a price is rounded once, from its digits as written."""
-    price = F.when(F.col("price").isNotNull(), F.col("price_text"))
-    return rows.withColumns({"price_date": F.col("price_date").cast("string"), "price": price}).drop("price_text")
-
-
 def rejections(extracted: DataFrame) -> DataFrame:
-    """The responses of an extraction that gave no rows, untouched, each with its ``verdict``."""
-    response_columns = extracted.columns[: extracted.columns.index("verdict") + 1]
-    return extracted.where(~_is_accepted()).select(*response_columns)
+    """The responses of an extraction that were not accepted, untouched, each with its ``verdict``."""
+    response_columns = extracted.columns[: extracted.columns.index("verdict")]
+    return extracted.where(~_is_accepted()).select(*response_columns, "verdict")
 
 
 def recover_times(responses: DataFrame) -> DataFrame:
@@ -145,14 +131,14 @@ def recover_times(responses: DataFrame) -> DataFrame:
     The date is the first ten characters and the hour the 12th and 13th. A string that ends before the
     minutes is taken as hour 0.
     """
-    raw = F.col("raw_datetime")
+    datetime, raw = F.col("element")["datetime"], F.col("raw_datetime")
+    is_valid = parsing.is_datetime(F.btrim(_as_json(datetime), F.lit('"')))
     price_date = parsing.iso_date(F.substring(raw, 1, 10))
     price_hour = F.when(F.length(raw) <= 13, 0).otherwise(parsing.two_digit_hour(F.substring(raw, 12, 2)))
-    datetime = F.col("element")["datetime"]
     return (
-        parse_bodies(responses.where(succeeded()))
+        parse_bodies(responses.where(succeeded()), "struct<datetime: variant>")
         .select("request_id", F.posexplode_outer("elements").alias("seq", "element"))
-        .where(~parsing.is_datetime(_bare_json(datetime)) & (F.schema_of_variant(datetime) == "STRING"))
+        .where(~is_valid & (F.schema_of_variant(datetime) == "STRING"))
         .select("request_id", "seq", datetime.cast("string").alias("raw_datetime"))
         .withColumns({"price_date": price_date, "price_hour": price_hour})
         .withColumn("recovered", F.col("price_date").isNotNull() & F.col("price_hour").isNotNull())
@@ -165,49 +151,41 @@ def _structural_verdict() -> Column:
         .when(~F.col("is_json"), "bad_json")
         .when(~F.col("has_indicator"), "no_indicator")
         .when(element_count() == 0, "no_values")
-        .when(~_has_key("datetime"), "no_datetime")
+        .when(~_has_text_key("datetime"), "no_datetime")
     )
 
 
-def _explode_accepted(judged: DataFrame, response_columns: list[str]) -> DataFrame:
-    """One row per reading of an accepted response, and one row with the body for a rejected one."""
-    accepted = F.posexplode_outer(F.when(_is_accepted(), F.col("readings"))).alias("seq", "reading")
-    return (
-        judged.withColumn("body", F.when(~_is_accepted(), F.col("body")))
-        .select(*response_columns, "verdict", accepted)
-        .select(*response_columns, "verdict", "seq", "reading.*")
-    )
+def _explode_accepted(judged: DataFrame) -> DataFrame:
+    """One row per ``element`` of an accepted response, and one row with the body for a rejected one."""
+    elements = F.posexplode_outer(F.when(_is_accepted(), F.col("elements"))).alias("seq", "element")
+    return judged.withColumn("body", F.when(~_is_accepted(), F.col("body"))).select("*", elements)
 
 
-def _with_price_columns(exploded: DataFrame) -> DataFrame:
-    datetime = F.col("datetime")
-    return exploded.withColumns(
-        {
-            "price_date": parsing.written_date(datetime),
-            "price_hour": parsing.written_hour(datetime),
-            "price": F.col("price_text").try_cast("double"),
-            "unit": F.lit(PRICE_UNIT),
-        }
-    ).drop("datetime")
+def _reading_columns() -> list[Column]:
+    datetime = F.col("element")["datetime"]
+    return [
+        F.col("verdict"),
+        F.col("seq"),
+        parsing.written_date(datetime).alias("price_date"),
+        parsing.written_hour(datetime).alias("price_hour"),
+        F.lit(PRICE_UNIT).alias("unit"),
+    ]
 
 
 def _is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def _has_key(key: str) -> Column:
-    return F.exists("elements", lambda element: element[key].isNotNull())
-
-
-def _number(value: Column) -> Column:
-    """A value as JSON. Strings keep their quotes, so nothing but a number will cast to one."""
-    return F.to_json(value).alias("price_text")
+def _has_key(key: str, elements: Column | str = "elements") -> Column:
+    return F.exists(elements, lambda element: element[key].isNotNull())
 
 
-def _bare_json(value: Column) -> Column:
-    """A value as JSON without outer quotes: several times faster than a cast, but escapes stay."""
-    return F.btrim(F.to_json(value), F.lit('"'))
+def _has_text_key(key: str) -> Column:
+    """A text field is null both for a null and for a missing key, so a body with only nulls is read again."""
+    as_variants = F.try_variant_get(F.try_parse_json("body"), "$.indicator.values", f"array<struct<{key}: variant>>")
+    return (element_count() > 0) & (_has_key(key) | _has_key(key, as_variants).eqNullSafe(True))
 
 
-def _text(value: Column) -> Column:
-    return value.cast("string")
+def _as_json(value: Column) -> Column:
+    """A variant as JSON text. Strings keep their quotes, so nothing but a number will cast to one."""
+    return F.to_json(value)

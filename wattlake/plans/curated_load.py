@@ -20,7 +20,7 @@ from wattlake.plans.extracts import extract_days
 from wattlake.plans.writes import created, insert_absent, upsert_into
 from wattlake.scaling.parallel import run_together
 from wattlake.scaling.scratch import materialize
-from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY, HOUR_KEY
+from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY
 from wattlake.sources.archive import day_entries
 from wattlake.sources.dated_table import dates_in
 from wattlake.sources.lake import Lake
@@ -47,17 +47,17 @@ def load_days(source: PriceSource, lake: Lake, run_dates: Collection[date], stri
     lake.archive.put(day_entries(answers))
     staged = lake.stage(extract_days(answers, lake, run_dates, strict).drop("utc_time"))
 
-    checked = staging.check_constraints(staged, scope=["request_id"])
+    checked = materialize(staging.check_constraints(staged, scope=["request_id"]))
     offers = staging.clean_rows(checked).withColumn("created_at", _nightly_run_time("run_date"))
     dates, _ = run_together(
         lake.spark,
         lambda: dates_in(offers),
         lambda: lake.quarantine(f"staged_rows/{min(run_dates)}_{max(run_dates)}", staging.violating_rows(checked)),
     )
-    upsert_into(lake.hourly_prices, staging.latest_offers(offers, "run_date", "request_id"), HOUR_KEY, dates)
+    upsert_into(lake.hourly_prices, staging.latest_offers(offers, "run_date", "request_id"), dates)
 
     stats = daily_stats(lake.hourly_prices.read_dates(run_dates))
-    upsert_into(lake.daily_stats, stats.withColumn("created_at", _nightly_run_time("price_date")), DAY_KEY, run_dates)
+    upsert_into(lake.daily_stats, stats.withColumn("created_at", _nightly_run_time("price_date")), run_dates)
 
 
 def merge_staged(
@@ -67,20 +67,22 @@ def merge_staged(
 
     The others are quarantined or, if ``strict``, fail the job before anything is written.
     """
-    checked = staging.check_constraints(staged)
+    checked = materialize(staging.check_constraints(staged))
     lake.quarantine(f"staged_rows/{run_time:%Y%m%dT%H%M%S}", staging.violating_rows(checked), strict)
     merge_prices(lake, created(staging.clean_rows(checked), run_time), refresh_stats)
 
 
 def merge_prices(lake: Lake, prices: DataFrame, refresh_stats: bool = True) -> None:
-    """Upsert clean prices, one per hour, then the statistics of just the series and dates they touch."""
-    prices = materialize(prices)
+    """Upsert clean prices, one per hour, then the statistics of just the series and dates they touch.
+
+    ``prices`` is read several times, so it should be a stored table.
+    """
     dates = dates_in(prices)
-    upsert_into(lake.hourly_prices, prices, HOUR_KEY, dates)
+    upsert_into(lake.hourly_prices, prices, dates)
     if refresh_stats:
         touched = prices.groupBy(*DAY_KEY).agg(F.min("created_at").alias("created_at"))
         stats = daily_stats(lake.hourly_prices.read_dates(dates)).join(touched, DAY_KEY)
-        upsert_into(lake.daily_stats, stats, DAY_KEY, dates)
+        upsert_into(lake.daily_stats, stats, dates)
 
 
 def fill_from_history(history: DataFrame, lake: Lake, run_time: datetime) -> int:
@@ -102,7 +104,7 @@ def repair_stats(prices: DataFrame, lake: Lake, run_time: datetime) -> DataFrame
     lake.daily_stats.prepare()
     found = lake.publish("reports/stats_repair", stats_findings(prices, lake.daily_stats.read()))
     repairs = found.where(F.col("finding") != "orphan")
-    upsert_into(lake.daily_stats, created(repairs, run_time), DAY_KEY, dates_in(repairs))
+    upsert_into(lake.daily_stats, created(repairs, run_time), dates_in(repairs))
     return found
 
 

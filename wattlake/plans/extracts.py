@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from wattlake import schemas
 from wattlake.market import Period
 from wattlake.operators import processed_files, requests, responses, staging
-from wattlake.scaling.parallel import run_together
+from wattlake.scaling.parallel import run_together, spread_over_cores
 from wattlake.scaling.scratch import materialize
 from wattlake.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK
 from wattlake.sources.archive import day_entries, range_entries
@@ -47,7 +47,7 @@ def validate_responses(attempts: DataFrame, lake: Lake) -> DataFrame:
     """Return the verdict on every range response, and quarantine those that are not ``ok``."""
     is_rejected = F.col("verdict") != responses.ACCEPTED
     verdicts = materialize(
-        responses.validate_ranges(attempts)
+        responses.validate_ranges(spread_over_cores(attempts, "request_id"))
         .select(*attempts.columns, "verdict", "element_count", "price_key")
         .withColumn("body", F.when(is_rejected, F.col("body")))
     )
@@ -57,7 +57,7 @@ def validate_responses(attempts: DataFrame, lake: Lake) -> DataFrame:
 
 def extract_ranges(attempts: DataFrame, lake: Lake) -> DataFrame:
     """Write the hourly rows of range responses to ``processed/ranges`` as CSV, and return them as written."""
-    extracted = materialize(responses.extract_ranges(attempts).drop("price_text"))
+    extracted = materialize(responses.extract_ranges(spread_over_cores(attempts, "request_id")))
     rows = responses.readings(extracted).select("request_id", "seq", *schemas.PRICE_HISTORY.names)
     written, _ = run_together(
         lake.spark,
@@ -80,14 +80,13 @@ def extract_days(
     processed = DatedTable(lake.spark, lake.path("processed/days"), DAY_CSV, file_format=CSV, **by_run_date)
     quarantine = DatedTable(lake.spark, lake.path("quarantine/day_responses"), REJECTED_DAYS, **by_run_date)
 
-    extracted = materialize(responses.extract_days(attempts))
+    extracted = materialize(responses.extract_days(spread_over_cores(attempts, "request_id")))
     rejected = responses.rejections(extracted)
     if strict:
         fail_on_any(rejected, "day responses")
-    rows = responses.as_text(responses.readings(extracted))
     run_together(
         lake.spark,
-        lambda: processed.overwrite_partitions(rows, run_dates),
+        lambda: processed.overwrite_partitions(responses.readings(extracted), run_dates),
         lambda: quarantine.overwrite_partitions(rejected, run_dates),
     )
     return processed.read_dates(run_dates)
@@ -98,7 +97,7 @@ def stage_files(files: DataFrame, lake: Lake, strict: bool = False) -> DataFrame
 
     A missing or faulty file stages nothing. It is quarantined or, if ``strict``, fails the job.
     """
-    parsed = materialize(processed_files.parse_files(files))
+    parsed = materialize(processed_files.parse_files(spread_over_cores(files, "file_id")))
     lake.quarantine("processed_files", processed_files.rejected_files(parsed), strict)
     return lake.stage(processed_files.staged_lines(parsed))
 

@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from wattlake.market import Period
 from wattlake.operators import responses
-from wattlake.operators.merge import absent_rows, union_batches
+from wattlake.operators.merge import absent_hours, earliest_delivery, union_batches
 from wattlake.operators.quality import MIN_STORED_ROWS, needs_backfill
 from wattlake.operators.requests import WINDOW_DAYS, best_attempts, period_windows
 from wattlake.plans.backup import write_backup
 from wattlake.plans.writes import insert_absent
-from wattlake.scaling.parallel import run_together
-from wattlake.scaling.scratch import materialize
+from wattlake.scaling.parallel import run_together, spread_over_cores
+from wattlake.scaling.scratch import materialize, materialize_counted
 from wattlake.scaling.skew import Lookup
-from wattlake.schemas import HOUR_KEY, PRICE_HISTORY, RANGE_REQUEST_KEY
+from wattlake.schemas import PRICE_HISTORY, RANGE_REQUEST_KEY
 from wattlake.sources.archive import range_entries
 from wattlake.sources.dated_table import dates_in
 from wattlake.sources.formats import CSV
@@ -107,21 +107,18 @@ def save_batches(batches: DataFrame, lake: Lake) -> DataFrame:
     """Save overlapping batches as if one after another, and return the rows each offered and inserted.
 
     Batches are ordered by their first arrival, then by id. An absent hour goes to the first batch that has
-    it, which one aggregation settles for all batches together. Redelivered rows count once.
+    it, which one pass settles for all batches together. Redelivered rows count once.
     """
     lake.history.prepare()
     offered = materialize(batches.distinct())
     per_batch = offered.groupBy("batch_id").agg(F.count("*").alias("rows_offered"), F.min("arrived_at").alias("since"))
     arrivals = Lookup(per_batch, ["batch_id"], "rows_offered")
-
-    offers = offered.groupBy(*HOUR_KEY, "batch_id").agg(F.count("*").alias("hour_rows"))
-    first_offers = arrivals.join_to(offers).groupBy(*HOUR_KEY).agg(F.min(F.struct("since", "batch_id", "hour_rows")).alias("first"))
-    stored = lake.history.read_dates(dates_in(offered))
-    accepted = Lookup(absent_rows(first_offers, stored, HOUR_KEY).select(*HOUR_KEY, "first.*"), [*HOUR_KEY, "batch_id"], "hour_rows")
-
-    if not accepted.table.isEmpty():
-        log.info("Inserted %d rows into the history", lake.history.append(accepted.join_to(offered)).rows)
-    inserted = accepted.table.groupBy("batch_id").agg(F.sum("hour_rows").alias("rows_inserted"))
+    first_offers = earliest_delivery(arrivals.join_to(offered), "since", "batch_id")
+    new_rows, count = materialize_counted(absent_hours(first_offers, lake.history.read_dates(dates_in(offered))))
+    if count:
+        lake.history.append(new_rows)
+    log.info("Saving batches inserted %d rows into the history", count)
+    inserted = new_rows.groupBy("batch_id").agg(F.count("*").alias("rows_inserted"))
     return arrivals.table.join(inserted, "batch_id", "left").select(
         "batch_id", "rows_offered", F.zeroifnull("rows_inserted").alias("rows_inserted")
     )
@@ -142,7 +139,7 @@ def _load(
     planned = requests.select(*RANGE_REQUEST_KEY, "load_mode")
     answers = materialize(best_attempts(source.fetch_ranges(requests), RANGE_REQUEST_KEY).join(planned, RANGE_REQUEST_KEY))
     lake.archive.put(range_entries(answers))
-    extracted = materialize(responses.extract_ranges(answers).drop("price_text"))
+    extracted = materialize(responses.extract_ranges(spread_over_cores(answers, "request_id")))
     fetched = responses.readings(extracted)
 
     def back_up(mode: str) -> None:

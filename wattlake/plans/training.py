@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattlake.models import day_shapes
 from wattlake.models.features import forecast_examples
 from wattlake.models.forecasts import HighPriceChance, PriceForecast, PriceRange
-from wattlake.scaling.scratch import materialize_counted
+from wattlake.scaling.scratch import materialize
 from wattlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -27,6 +27,8 @@ def train_and_test(model_type: ForecastType, history: DataFrame, lake: Lake, nam
     """
     examples = forecast_examples(history)
     is_held_out = F.col("price_date") >= F.lit(test_from)
+    if examples.where(~is_held_out).isEmpty():
+        raise ValueError(f"The history has no two consecutive priced days before {test_from} to learn from")
     model_type.fit(examples.where(~is_held_out)).save(lake.path(f"models/{name}"))
 
     model = model_type.load(lake.spark, lake.path(f"models/{name}"))
@@ -37,9 +39,7 @@ def train_and_test(model_type: ForecastType, history: DataFrame, lake: Lake, nam
 
 def cluster_day_shapes(history: DataFrame, lake: Lake, clusters: int = 5) -> DataFrame:
     """Learn typical day shapes, write them to ``models/day_shapes``, and assign every complete day to one."""
-    shapes, count = materialize_counted(day_shapes.day_shapes(history))
-    if count == 0:
-        raise ValueError("The history has no complete day with varying prices to learn from")
-    model = day_shapes.fit_clusters(shapes, clusters)
-    lake.publish("models/day_shapes", day_shapes.centre_table(lake.spark, model))
-    return day_shapes.assign_clusters(shapes, model)
+    shapes = materialize(day_shapes.day_shapes(history))
+    centres = day_shapes.fit_centres(shapes, clusters)
+    lake.publish("models/day_shapes", day_shapes.centre_table(lake.spark, centres))
+    return day_shapes.assign_clusters(shapes, centres)

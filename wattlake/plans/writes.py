@@ -8,8 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from wattlake.functions.dates import wall_clock
-from wattlake.operators.merge import absent_rows, upsert
-from wattlake.schemas import HOUR_KEY
+from wattlake.operators.merge import absent_hours, upsert
 from wattlake.sources.dated_table import DatedTable, dates_in
 
 
@@ -22,13 +21,13 @@ def insert_absent(table: DatedTable, rows: DataFrame, dates: Collection[date] |
     dates = dates_in(rows) if dates is None else dates
     if not dates:
         return 0
-    return table.append(absent_rows(rows.select(*table.schema.names), table.read_dates(dates), HOUR_KEY)).rows
+    return table.append(absent_hours(rows, table.read_dates(dates))).rows
 
 
-def upsert_into(table: DatedTable, rows: DataFrame, key: list[str], dates: Collection[date]) -> None:
+def upsert_into(table: DatedTable, rows: DataFrame, dates: Collection[date]) -> None:
     """Merge rows with unique keys, all on ``dates``, into the table. The incoming row wins."""
     table.prepare()
-    table.replace_dates(upsert(table.read_dates(dates), rows, key), dates)
+    table.replace_dates(upsert(table.read_dates(dates), rows, table.key), dates, in_ranges=True)
 
 
 def created(rows: DataFrame, run_time: datetime) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wattlake.operators import requests, responses
 from wattlake.plans import extracts
 from wattlake.plans.history_load import DAILY, INITIAL, LoadPolicy
-from wattlake.queries.sandbox import AS_OF, read_for_parsing, scratch_lake
+from wattlake.queries.sandbox import AS_OF, scratch_lake
+from wattlake.scaling.parallel import spread_over_cores
 from wattlake.sources.archive import day_entries, range_entries
 from wattlake.sources.datasets import read_table
 from wattlake.sources.price_service import PriceService
@@ -18,19 +19,19 @@ from wattlake.sources.price_service import PriceService
 
 def range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly rows of all range responses, as written to processed CSV."""
-    return extracts.extract_ranges(read_for_parsing(spark, data_dir, "range_responses"), scratch_lake(spark))
+    return extracts.extract_ranges(read_table(spark, data_dir, "range_responses"), scratch_lake(spark))
 
 
 def day_extract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The hourly rows of all day responses, for every geography, as written to processed CSV."""
-    lines = extracts.extract_days(read_for_parsing(spark, data_dir, "day_responses"), scratch_lake(spark), strict=strict)
+    lines = extracts.extract_days(read_table(spark, data_dir, "day_responses"), scratch_lake(spark), strict=strict)
     typed = {"price_date": F.col("price_date").cast("date"), "price": F.col("price").cast("double")}
     return lines.withColumns(typed).drop("run_date")
 
 
 def csv_to_staging(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The staging table after loading the processed CSV files that are free of faults."""
-    return extracts.stage_files(read_for_parsing(spark, data_dir, "processed_files"), scratch_lake(spark), strict)
+    return extracts.stage_files(read_table(spark, data_dir, "processed_files"), scratch_lake(spark), strict)
 
 
 def staging_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -40,12 +41,12 @@ def staging_violations(spark: SparkSession, data_dir: str, strict: bool = False)
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every range response."""
-    return extracts.validate_responses(read_for_parsing(spark, data_dir, "range_responses"), scratch_lake(spark))
+    return extracts.validate_responses(read_table(spark, data_dir, "range_responses"), scratch_lake(spark))
 
 
 def fallback_time_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date and hour that can still be read from each invalid datetime in the range responses."""
-    return responses.recover_times(read_for_parsing(spark, data_dir, "range_responses"))
+    return responses.recover_times(spread_over_cores(read_table(spark, data_dir, "range_responses"), "request_id"))
 
 
 def raw_response_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def backfill_window_status(
     """For each backfill window of every series: whether it came back, failed, was empty or was never tried."""
     series = read_table(spark, data_dir, "price_series")
     windows = requests.period_windows(series, policy.period(INITIAL, as_of), policy.window_days)
-    return requests.window_status(windows, read_for_parsing(spark, data_dir, "range_responses"))
+    return requests.window_status(windows, spread_over_cores(read_table(spark, data_dir, "range_responses"), "request_id"))
 
 
 def refetch_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF, policy: LoadPolicy = LoadPolicy()) -> DataFrame:

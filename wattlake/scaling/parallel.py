@@ -21,6 +21,9 @@ def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def spread_over_cores(scan: DataFrame, unique_column: str) -> DataFrame:
-    """Redistribute rows that are costly to parse, but only if their files make fewer tasks than cores."""
+    """Deal out rows that are costly to parse, if their files are too small to give every core a row group.
+
+    A large input is left where it is.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores, unique_column) if scan.rdd.getNumPartitions() < 2 * cores else scan

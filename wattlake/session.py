@@ -11,8 +11,15 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Prices compress to about two bytes a row, so even a small file is worth splitting among cores.
+    # Prices compress to a few bytes a row, so even a small file or shuffle is worth splitting among cores.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Some years of monthly partitions are listed faster without a job of their own.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # A load runs some dozen stages, and a stream runs them again and again. Both settings let it reuse
+    # their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

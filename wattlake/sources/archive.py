@@ -15,7 +15,7 @@ from wattlake.operators.merge import first_per_key
 from wattlake.operators.requests import day_request_name, range_request_name
 from wattlake.operators.responses import succeeded
 from wattlake.schemas import DATE, LONG, TEXT, WALL_CLOCK, schema_of
-from wattlake.sources.dated_table import DatedTable, dates_in
+from wattlake.sources.dated_table import DatedTable, Grain, dates_in
 
 ARCHIVE = schema_of(archive_name=TEXT, request_date=DATE, request_id=LONG, fetched_at=WALL_CLOCK, body=TEXT)
 _NAME = ["archive_name"]
@@ -34,8 +34,8 @@ def day_entries(responses: DataFrame) -> DataFrame:
 class ResponseArchive:
     """One body per name, valid or not."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = DatedTable(spark, path, ARCHIVE, _NAME, date_column="request_date")
+    def __init__(self, spark: SparkSession, path: str, grain: Grain = "month"):
+        self._table = DatedTable(spark, path, ARCHIVE, _NAME, "request_date", grain)
 
     def put(self, entries: DataFrame) -> None:
         """Store the latest of the entries under each name, overwriting that name and keeping all others."""

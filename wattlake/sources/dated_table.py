@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wattlake.errors import ConfigurationError
 from wattlake.functions.dates import is_one_of_dates
 from wattlake.sources.filesystem import Folder
 from wattlake.sources.formats import PARQUET, FileFormat
 
+Grain = Literal["month", "day"]
+
 PENDING_FOLDER = "_pending"
 READY_MARKER = "_READY"
 APPLIED_MARKER = "_APPLIED"
@@ -37,7 +40,7 @@ class Appended:
 class DatedTable:
     """A folder with one partition per month or day of ``date_column``. It has one writer at a time.
 
-    A missing folder reads as an empty table. Files are sorted by date and ``sort_by``.
+    Each file holds a range of the date and ``sort_by``, in order. A missing folder reads as an empty table.
     """
 
     spark: SparkSession
@@ -45,25 +48,31 @@ class DatedTable:
     schema: StructType
     sort_by: list[str]
     date_column: str = "price_date"
-    grain: Literal["month", "day"] = "month"
+    grain: Grain = "month"
     file_format: FileFormat = PARQUET
-    repeated_keys: bool = False
+
+    @property
+    def key(self) -> list[str]:
+        """The columns by which rows are ordered, and by which an upsert matches them."""
+        return [self.date_column, *self.sort_by]
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._folder.exists()
 
-    def partitions(self) -> list[date]:
-        """The first date of each stored partition, in order."""
-        return self._partitions_in(self._folder)
-
     def read(self) -> DataFrame:
         """All rows stored at the time of the call."""
         return self.file_format.read(self.spark, self.schema, *([self.path] if self.exists() else []))
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of some dates. Other partitions are neither listed nor opened."""
-        return self._read_partitions(self.path, self._stored_partitions_of(dates)).where(self._is_on(dates))
+        rows = self._read_partitions(self.path, self._stored_partitions_of(dates))
+        return rows.where(is_one_of_dates(self.date_column, dates))
+
+    def read_since(self, first: date) -> DataFrame:
+        """The rows from a date on. Earlier partitions are neither listed nor opened."""
+        partitions = [start for start in self._partitions_in(self._folder) if start >= self._partition_of(first)]
+        return self._read_partitions(self.path, partitions).where(self._date >= F.lit(first))
 
     def prepare(self) -> None:
         """Create the table if it is missing, and finish a ``replace_dates`` that was cut short.
@@ -76,36 +85,40 @@ class DatedTable:
             self._apply(pending)
 
     def create(self, rows: DataFrame, replace: bool = False) -> None:
-        """Write the table from scratch. An existing table is an error unless ``replace`` is set."""
-        self._write(self._balanced(rows), self.path, "overwrite" if replace else "errorifexists")
+        """Write the table from a scan. An existing table is an error unless ``replace`` is set."""
+        # Ranging over the input split as well lets many tasks share a key that has very many rows.
+        splits = rows.withColumn("input_split", F.spark_partition_id())
+        ranges = splits.repartitionByRange(*self.key, "input_split")
+        self._write(ranges, self.path, "overwrite" if replace else "errorifexists")
 
     def append(self, rows: DataFrame) -> Appended:
         """Add rows.
 
-        In a table with ``repeated_keys``, rows equal in date and ``sort_by`` go into one file. A job that
-        stops while its files are being committed then never leaves half of an hour's readings behind, which
-        would make the rerun skip the other half.
+        Rows with the same key go into one file. A job that stops while its files are being committed thus
+        never leaves half of an hour's readings behind, which would make the rerun skip the other half.
         """
-        rows = rows.select(*self.schema.names)
-        grouped = rows.repartitionByRange(self.date_column, *self.sort_by) if self.repeated_keys else self._balanced(rows)
         written = Observation()
-        observed = grouped.observe(written, F.count("*").alias("rows"), F.collect_set(self._date).alias("dates"))
-        self._write(observed, self.path, "append")
+        totals = F.count("*").alias("rows"), F.collect_set(self._date).alias("dates")
+        self._write(self._in_ranges(rows).observe(written, *totals), self.path, "append")
         return Appended(**written.get)
 
-    def replace_dates(self, rows: DataFrame, dates: Collection[date]) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Collection[date], in_ranges: bool = False) -> None:
         """Make ``rows``, which may be computed from this table, the whole content of ``dates``.
 
         Swapping partitions is not atomic. Their new content is therefore first written beside the table,
-        from where ``prepare`` finishes the swap if this job stops in the middle of it.
+        from where ``prepare`` finishes the swap if this job stops in the middle of it. Rows that are
+        ``in_ranges`` of the key already, and the other dates of a month, are written without a shuffle.
         """
+        if not dates:
+            return
+        content = rows.select(*self.schema.names) if in_ranges else self._in_ranges(rows)
         stored = self._stored_partitions_of(dates)
         if not stored:
-            self.overwrite_partitions(rows, dates)
+            self._overwrite(content, stored)
             return
-        content = self._balanced(rows).select(*self.schema.names)
         if self.grain == "month":
-            content = content.unionByName(self._read_partitions(self.path, stored).where(~self._is_on(dates)))
+            other_dates = self._read_partitions(self.path, stored).where(~is_one_of_dates(self.date_column, dates))
+            content = content.union(other_dates)
         pending = self._folder / PENDING_FOLDER
         self._write(content, pending.path, "overwrite")
         for emptied in stored.difference(self._partitions_in(pending)):
@@ -119,7 +132,7 @@ class DatedTable:
         This suits rows that a rerun can compute again without reading this table.
         """
         if dates:
-            self._overwrite(self._balanced(rows), self._stored_partitions_of(dates))
+            self._overwrite(self._in_ranges(rows), self._stored_partitions_of(dates))
 
     def _apply(self, pending: Folder) -> None:
         partitions = self._partitions_in(pending)
@@ -136,34 +149,32 @@ class DatedTable:
             self.file_format.replace(nothing, f"{self.path}/{self._partition_name(emptied)}")
 
     def _write(self, rows: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
-        arranged = rows.select(*self.schema.names, self._partition.alias(self.grain)).sortWithinPartitions(
-            self.grain, self.date_column, *self.sort_by
-        )
-        writer = self.file_format.writer(arranged).option("partitionOverwriteMode", overwrite_mode)
-        writer.mode(mode).partitionBy(self.grain).save(path)
+        partitioned = rows.select(*self.schema.names, self._partition.alias(self.grain))
+        writer = self.file_format.writer(partitioned.sortWithinPartitions(self.grain, *self.key))
+        writer.option("partitionOverwriteMode", overwrite_mode).mode(mode).partitionBy(self.grain).save(path)
 
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Gather each partition's rows into few files; adaptive execution splits the large partitions."""
-        return rows.withColumn(self.grain, self._partition).hint("rebalance", self.grain)
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).repartitionByRange(*self.key)
 
     def _read_partitions(self, root: str, partitions: Collection[date]) -> DataFrame:
         paths = [f"{root}/{self._partition_name(partition)}" for partition in sorted(partitions)]
         return self.file_format.read(self.spark, self.schema, *paths)
 
     def _stored_partitions_of(self, dates: Collection[date]) -> set[date]:
-        wanted = {day.replace(day=1) if self.grain == "month" else day for day in dates}
-        return wanted.intersection(self.partitions())
+        return set(map(self._partition_of, dates)).intersection(self._partitions_in(self._folder))
 
     def _partitions_in(self, folder: Folder) -> list[date]:
-        prefix = f"{self.grain}="
-        return [date.fromisoformat(name.removeprefix(prefix)) for name in folder.names() if name.startswith(prefix)]
+        found = [name.split("=") for name in folder.names() if "=" in name]
+        if any(grain != self.grain for grain, _ in found):
+            raise ConfigurationError(f"{folder.path} is not partitioned by {self.grain}")
+        return [date.fromisoformat(start) for _, start in found]
+
+    def _partition_of(self, day: date) -> date:
+        return day.replace(day=1) if self.grain == "month" else day
 
     def _partition_name(self, partition: date) -> str:
         return f"{self.grain}={partition.isoformat()}"
 
-    def _is_on(self, dates: Collection[date]) -> Column:
-        return is_one_of_dates(self.date_column, dates)
-
     @property
     def _date(self) -> Column:
         return F.col(self.date_column).cast("date")

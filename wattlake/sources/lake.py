@@ -5,11 +5,12 @@ from __future__ import annotations
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wattlake import schemas
 from wattlake.errors import RejectedInputError
 from wattlake.sources.archive import ResponseArchive
-from wattlake.sources.dated_table import DatedTable
+from wattlake.sources.dated_table import DatedTable, Grain
 from wattlake.sources.formats import PARQUET
 
 
@@ -24,21 +25,29 @@ class Lake:
 
     ``history`` keeps every reading and never changes a stored one. ``hourly_prices`` keeps one checked
     price per hour, the latest, and ``daily_stats`` summarises it.
+
+    An upsert rewrites whole partitions, so choose the ``grain`` "day" once a day's prices fill several files.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, grain: Grain = "month"):
         self.spark = spark
         self.root = root.rstrip("/")
-        by_hour = ["series_id", "price_hour"]
-        self.history = DatedTable(spark, self.path("history"), schemas.PRICE_HISTORY, by_hour, repeated_keys=True)
-        self.hourly_prices = DatedTable(spark, self.path("hourly_prices"), schemas.HOURLY_PRICES, by_hour)
-        self.daily_stats = DatedTable(spark, self.path("daily_stats"), schemas.DAILY_STATS, schemas.SERIES_KEY)
-        self.archive = ResponseArchive(spark, self.path("archive"))
+        self.grain = grain
+        self.history = self.table("history", schemas.PRICE_HISTORY, ["series_id", "price_hour"])
+        self.hourly_prices = self.table("hourly_prices", schemas.HOURLY_PRICES, ["series_id", "price_hour"])
+        self.daily_stats = self.table("daily_stats", schemas.DAILY_STATS)
+        self.archive = ResponseArchive(spark, self.path("archive"), grain)
 
     def path(self, name: str) -> str:
         """The location of a folder inside the lake."""
         return f"{self.root}/{name}"
 
+    def table(
+        self, name: str, schema: StructType, sort_by: list[str] = schemas.SERIES_KEY, date_column: str = "price_date"
+    ) -> DatedTable:
+        """A table inside the lake, partitioned at the lake's grain."""
+        return DatedTable(self.spark, self.path(name), schema, sort_by, date_column, self.grain)
+
     def publish(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a Parquet table in place of an earlier one of that name, and return it as written."""
         return PARQUET.replace(rows, self.path(name), *partition_by)

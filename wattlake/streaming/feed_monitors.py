@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import hour_index, is_one_of_dates, time_of_index
 from wattlake.operators.revisions import current_offers
+from wattlake.scaling.scratch import materialize
 from wattlake.schemas import DATE, DOUBLE, HOUR_KEY, INT, LONG, TEXT, WALL_CLOCK, schema_of
+from wattlake.sources.dated_table import dates_in
 from wattlake.sources.lake import Lake
 from wattlake.streaming.monitor import LedgerMonitor
 
@@ -27,24 +27,32 @@ class IgnoredCorrections(LedgerMonitor):
         series_id=TEXT, price_date=DATE, price_hour=INT, new_price=DOUBLE, batch_id=LONG, stored_rows=LONG, stored_min_price=DOUBLE
     )
 
-    def __init__(self, lake: Lake, history: DataFrame):
+    def __init__(self, lake: Lake, history: DataFrame | None = None):
+        """Offers are compared with ``history``, by default the lake's own as it stands when they arrive."""
         super().__init__(lake)
         self.history = history
 
     def condense(self, rows: DataFrame, epoch: int) -> DataFrame:
-        return current_offers(rows.drop("unit"))
-
-    def derive(self, entries: DataFrame, dates: set[date]) -> DataFrame:
-        stored = self.history.where(is_one_of_dates("price_date", dates))
-        stored_hours = stored.groupBy(*HOUR_KEY).agg(F.count("*").alias("stored_rows"), F.min("price").alias("stored_min_price"))
-        stored_prices = stored.select(*HOUR_KEY, "price").distinct()
+        """Offers are judged as they arrive, so the ledger keeps only those for stored hours."""
+        history = self.lake.history.read() if self.history is None else self.history
+        stored = history.where(is_one_of_dates("price_date", dates_in(rows)))
+        offers = materialize(current_offers(rows.drop("unit")))
+        # Grouping by the offer as a whole, not by the join's key, lets adaptive execution split a crowded hour.
         return (
-            current_offers(entries)
-            .join(stored_hours, HOUR_KEY)
-            .join(stored_prices, stored_prices.columns, "left_anti")
-            .withColumnRenamed("price", "new_price")
+            stored.select(*HOUR_KEY, F.col("price").alias("stored_price"))
+            .join(offers, HOUR_KEY)
+            .groupBy(F.struct(*offers.columns).alias("offer"))
+            .agg(
+                F.count("*").alias("stored_rows"),
+                F.min("stored_price").alias("stored_min_price"),
+                F.bool_or(F.col("stored_price").eqNullSafe(F.col("price"))).alias("agrees"),
+            )
+            .select("offer.*", "stored_rows", "stored_min_price", "agrees")
         )
 
+    def derive(self, entries: DataFrame) -> DataFrame:
+        return current_offers(entries).where(~F.col("agrees")).withColumnRenamed("price", "new_price")
+
 
 class FeedFreshness(LedgerMonitor):
     """Volume, redeliveries, null prices, late rows and the newest hour of each series and arrival day.
@@ -84,7 +92,7 @@ class FeedFreshness(LedgerMonitor):
             )
         )
 
-    def derive(self, entries: DataFrame, dates: set[date]) -> DataFrame:
+    def derive(self, entries: DataFrame) -> DataFrame:
         def rows_in(mask: str) -> Column:
             return F.zeroifnull(F.sum(F.bit_count(mask)))
 

@@ -28,7 +28,7 @@ def stream_history(landing: Landing, lake: Lake) -> StreamingQuery:
     """Keep the history current from range responses. The first response with an hour supplies all its rows."""
 
     def load(attempts: DataFrame, epoch: int) -> None:
-        extracted = materialize(responses.extract_ranges(spread_over_cores(attempts, "request_id")).drop("price_text"))
+        extracted = materialize(responses.extract_ranges(spread_over_cores(attempts, "request_id")))
         rows = responses.readings(extracted)
         run_together(
             lake.spark,
@@ -47,11 +47,11 @@ def stream_curated(landing: Landing, lake: Lake) -> StreamingQuery:
 
     def load(attempts: DataFrame, epoch: int) -> None:
         extracted = materialize(responses.extract_days(spread_over_cores(attempts, "request_id")).drop("utc_time"))
-        checked = staging.check_constraints(responses.as_text(responses.readings(extracted)), scope=["request_id"])
+        checked = materialize(staging.check_constraints(responses.readings(extracted), scope=["request_id"]))
         offers = staging.clean_rows(checked).withColumn("created_at", F.col("fetched_at"))
         run_together(
             lake.spark,
-            lambda: merge_prices(lake, staging.latest_offers(offers, *_FETCH_ORDER)),
+            lambda: merge_prices(lake, materialize(staging.latest_offers(offers, *_FETCH_ORDER))),
             lambda: lake.quarantine(f"streamed_day_responses/epoch={epoch}", responses.rejections(extracted)),
             lambda: lake.quarantine(f"streamed_rows/epoch={epoch}", staging.violating_rows(checked)),
         )

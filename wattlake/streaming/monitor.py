@@ -1,8 +1,8 @@
 """Monitors keep a result table current from the stream of price batches.
 
-No row is too late for a monitor, so no state could ever be evicted from Spark's state store. The state
-lives in tables partitioned by day instead. A micro-batch opens only the days it touches, and days that no
-longer change cost nothing.
+No row is too late for a monitor, so nothing could ever be evicted from Spark's state store. The state
+lives in tables partitioned by date instead. A micro-batch recomputes only the series and days it touches,
+and partitions that no longer change cost nothing.
 """
 
 from __future__ import annotations
@@ -13,18 +13,18 @@ from datetime import date, timedelta
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wattlake.functions.dates import is_one_of_dates
-from wattlake.schemas import PRICE_BATCHES, SERIES_KEY
-from wattlake.sources.dated_table import DatedTable
+from wattlake.scaling.scratch import materialize
+from wattlake.schemas import PRICE_BATCHES
 from wattlake.sources.lake import Lake
 from wattlake.streaming.landing import Landing
 
 
 class Monitor(ABC):
-    """A result table under ``monitors/<name>``, partitioned by the day of ``date_column``."""
+    """A result table under ``monitors/<name>``, partitioned by ``date_column``."""
 
     name: ClassVar[str]
     schema: ClassVar[StructType]
@@ -32,7 +32,7 @@ class Monitor(ABC):
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self.results = self._table("results", self.schema, self.date_column)
+        self.results = lake.table(f"monitors/{self.name}/results", self.schema, date_column=self.date_column)
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Follow the batches in a landing folder, from where this monitor last stopped."""
@@ -46,19 +46,16 @@ class Monitor(ABC):
     def absorb(self, rows: DataFrame, epoch: int) -> None:
         """Bring the results up to date with one micro-batch. Absorbing it again changes nothing."""
 
-    def _table(self, part: str, schema: StructType, date_column: str) -> DatedTable:
-        path = self.lake.path(f"monitors/{self.name}/{part}")
-        return DatedTable(self.lake.spark, path, schema, SERIES_KEY, date_column, grain="day")
-
 
 class LedgerMonitor(Monitor):
-    """A monitor whose results for a day follow from the entries that micro-batches add to a ledger.
+    """A monitor whose results for a series and day follow from entries that micro-batches add to a ledger.
 
     The ledger is only appended to, and ``derive`` gives the same for repeated entries. A stop at any point
     is therefore repaired by running the micro-batch again.
     """
 
     ledger_date_column: ClassVar[str] = "price_date"
+    # How many days past its own date a result looks.
     days_ahead: ClassVar[int] = 0
 
     @abstractmethod
@@ -66,16 +63,28 @@ class LedgerMonitor(Monitor):
         """The ledger entries that stand for a micro-batch."""
 
     @abstractmethod
-    def derive(self, entries: DataFrame, dates: set[date]) -> DataFrame:
-        """The results for ``dates``, given all entries of those dates and of ``days_ahead`` days after them."""
+    def derive(self, entries: DataFrame) -> DataFrame:
+        """The results that follow from all entries of some series and days."""
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        entries = self.condense(rows, epoch)
-        ledger = self._table("ledger", entries.schema, self.ledger_date_column)
-        affected = _widened(ledger.append(entries).dates, range(-self.days_ahead, 1))
-        results = self.derive(ledger.read_dates(_widened(affected, range(self.days_ahead + 1))), affected)
-        self.results.overwrite_partitions(results.where(is_one_of_dates(self.date_column, affected)), affected)
+        self.results.prepare()
+        entries = materialize(self.condense(rows, epoch))
+        ledger = self.lake.table(f"monitors/{self.name}/ledger", entries.schema, date_column=self.ledger_date_column)
+        new_dates = ledger.append(entries).dates
+
+        new_days = entries.select("series_id", F.col(self.ledger_date_column).alias("day")).distinct()
+        changed, needed = range(-self.days_ahead, 1), range(-self.days_ahead, self.days_ahead + 1)
+
+        def near_new_days(table: DataFrame, date_column: str, offsets: range, how: str) -> DataFrame:
+            days = new_days.withColumn("day", F.explode(F.array(*(F.date_add("day", offset) for offset in offsets))))
+            return table.withColumn("day", F.to_date(date_column)).join(days, days.columns, how).drop("day")
+
+        inputs = near_new_days(ledger.read_dates(_shifted(new_dates, needed)), ledger.date_column, needed, "left_semi")
+        fresh = near_new_days(self.derive(inputs).select(*self.schema.names), self.date_column, changed, "left_semi")
+        dates = _shifted(new_dates, changed)
+        unchanged = near_new_days(self.results.read_dates(dates), self.date_column, changed, "left_anti")
+        self.results.replace_dates(fresh.unionByName(unchanged), dates)
 
 
-def _widened(dates: Iterable[date], offsets: range) -> set[date]:
+def _shifted(dates: Iterable[date], offsets: range) -> set[date]:
     return {day + timedelta(days=offset) for day in dates for offset in offsets}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -61,7 +61,7 @@ class BandRisk(LedgerMonitor):
     def condense(self, rows: DataFrame, epoch: int) -> DataFrame:
         return current_offers(rows.drop("unit"))
 
-    def derive(self, entries: DataFrame, dates: set[date]) -> DataFrame:
+    def derive(self, entries: DataFrame) -> DataFrame:
         return (
             assign_bands(current_offers(entries), self.bands)
             .groupBy(*DAY_KEY, "band")
@@ -87,7 +87,7 @@ class SlidingVolatility(LedgerMonitor):
     def condense(self, rows: DataFrame, epoch: int) -> DataFrame:
         return first_offers(rows.drop("unit"))
 
-    def derive(self, entries: DataFrame, dates: set[date]) -> DataFrame:
+    def derive(self, entries: DataFrame) -> DataFrame:
         mean = F.col("avg_price")
         return (
             first_offers(entries)
@@ -127,11 +127,11 @@ class HighPriceSessions(Monitor):
         if not new_dates:
             return
         earliest_end = new_dates[0] - timedelta(days=self.max_gap_hours // HOURS_PER_DAY + 1)
-        dates = {*new_dates, *(day for day in self.results.partitions() if day >= earliest_end)}
+        stored = self.results.read_since(earliest_end)
+        dates = {*new_dates, *dates_in(stored, self.date_column)}
 
         marks = high_hour_marks(rows, self.threshold)
         touched_series = marks.select("series_id").distinct()
-        stored = self.results.read_dates(dates)
         reopened = stored.join(touched_series, "series_id", "left_semi").select(
             "series_id", F.explode("hour_indexes").alias("hour_index"), "peak_price"
         )
