@@ -24,7 +24,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by floating-point noise."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
@@ -36,7 +36,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             same = pc.coalesce(pc.equal(left, right), pc.and_(left.is_null(), right.is_null())).to_numpy()
         wrong = np.flatnonzero(~same)
         assert not len(wrong), (
-            f"{name} differs in {len(wrong)} rows: {actual.take(wrong[:2]).to_pylist()} != {expected.take(wrong[:2]).to_pylist()}"
+            f"{name} differs in {len(wrong)} rows: "
+            f"{actual.take(wrong[:2]).to_pylist()} != {expected.take(wrong[:2]).to_pylist()}"
         )
 
 

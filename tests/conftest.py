@@ -12,10 +12,11 @@ from wattlake.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A session in a zone with clock changes, on which no result may depend."""
     settings = {
         "spark.sql.session.timeZone": "Europe/Madrid",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         # The tests run many short jobs, for which the JVM's optimising compiler never pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

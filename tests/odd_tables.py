@@ -23,11 +23,15 @@ GOOD_DATETIMES = [
     *["2024-10-27T02:00:00+02:00", "2024-10-27T02:00:00.000+01:00", "2024-03-31T02:30:00", "2024-10-27T23:00:00Z"],
     *["2024-10-27T23:15:00.123456-03:30", "2024-10-28T00:00:00.5Z"],
 ]
-ODD_VALUES = [None, "1.5", "NaN", True, [1], {"a": 1}, 0, -3, 1.000005, -1.000005, 1.0000049999, 99999.999995, 1e5, 1e30]
+ODD_VALUES = [
+    *[None, "1.5", "NaN", True, [1], {"a": 1}],
+    *[0, -3, 1.000005, -1.000005, 1.0000049999, 99999.999995, 1e5, 1e30],
+]
 BROKEN_BODIES = [
     *[None, "", " ", "null", "12", "[]", "{}", "<html>\r\n</html>", "{},{}", '{"indicator":[]}', '{"indicator":{}}'],
     *['{"indicator":{"values":{}}}', '{"indicator":{"values":null}}', '{"Indicator":{"values":[{"value":1}]}}'],
-    *[body(), body({}), body(1, None), body({"value": 1}), body({"datetime": None}), body({"value": 1, "datetime": None})],
+    *[body(), body({}), body(1, None), body({"value": 1}), body({"datetime": None})],
+    body({"value": 1, "datetime": None}),
     body({"Value": 1, "datetime": GOOD_DATETIMES[0]}),
     body(element(DAY, 1, 5))[:-1],
     body(element(DAY, 1, 5)) + " x",
@@ -92,7 +96,8 @@ def _history(chance):
     rows += span("a ", [date(2020, 2, 29), date(2022, 1, 1)], varying, [18, 19])
     for series_id in AWKWARD_IDS[3:]:
         rows += span(series_id, recent[-16::2], varying)
-    rows += [("1:8742", DAY, hour, price, "EUR/MWh") for hour, price in enumerate([1.000005, -1.000005, 1e5, -0.0, 1e-7])]
+    awkward_prices = [1.000005, -1.000005, 1e5, -0.0, 1e-7]
+    rows += [("1:8742", DAY, hour, price, "EUR/MWh") for hour, price in enumerate(awkward_prices)]
     rows += [("1:8742", DAY, 22, 7.25, unit) for unit in ["", "eur/mwh", " EUR/MWh"]]
     for link, day in enumerate(recent[:12]):
         curve = [round(chance.uniform(20, 200), 2) for _ in range(24)]
@@ -107,7 +112,12 @@ def _curated(chance, history):
     hours = {row[:3]: row[3] for row in history if row[1] >= date(2024, 9, 27) and abs(row[3] or 0) < 1e4}
     hours |= {("only curated", DAY, hour): price for hour, price in enumerate([-0.00001, -0.00002])}
     return [
-        (*key, Decimal(f"{(price or 0) + chance.choice([0, 0, 0, 1]):.5f}"), "old", chance.choice([None, datetime(2024, 3, 31, 2, 30)]))
+        (
+            *key,
+            Decimal(f"{(price or 0) + chance.choice([0, 0, 0, 1]):.5f}"),
+            "old",
+            chance.choice([None, datetime(2024, 3, 31, 2, 30)]),
+        )
         for key, price in hours.items()
         if chance.random() < 0.93
     ]
@@ -160,7 +170,9 @@ def _files():
     ]
     texts = [
         *[None, "", "\n", header, f"{header}\n", line, f"{header} \n{line}", header.replace(",", ";")],
-        *[f"\r\n{header}\r\n\r\n{line}\r\n{line}", f"{header},fecha_str\n{line},anything at all\n", f"{header},fecha_str\n{line}"],
+        f"\r\n{header}\r\n\r\n{line}\r\n{line}",
+        f"{header},fecha_str\n{line},anything at all\n",
+        f"{header},fecha_str\n{line}",
         *(f"{header}\n{line}\n{odd_line}\n" for odd_line in odd_lines),
     ]
     return [(file_id, AWKWARD_IDS[file_id % 5], DAY, text) for file_id, text in enumerate(texts)]
@@ -190,7 +202,8 @@ def _attempt(chance):
 
 
 def _range_responses(chance):
-    spans = [(DAY, AS_OF), (date(2021, 10, 29), date(2022, 1, 27)), (date(2024, 10, 25), AS_OF), (date(2024, 10, 26), DAY)]
+    first_window, last_window = (date(2021, 10, 29), date(2022, 1, 27)), (date(2024, 10, 25), AS_OF)
+    spans = [(DAY, AS_OF), first_window, last_window, (date(2024, 10, 26), DAY)]
     rows = [("1:8741", "8741", DAY, DAY, datetime(2024, 3, 31, 2, 30), 200, text) for text in BROKEN_BODIES]
     for series_id in [*LISTED_IDS[:-1], "unlisted"]:
         for span in spans:

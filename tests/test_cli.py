@@ -1,6 +1,7 @@
 """The command line, from an empty lake to a published report."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.building import rows_of
 from wattlake import cli
@@ -38,3 +39,14 @@ def test_load_report_back_up_and_restore(spark, sample_dir, lake, tmp_path, caps
 def test_load_that_gets_no_prices_fails(sample_dir, lake):
     with pytest.raises(SystemExit, match="No series"):
         cli.main(["load-history", "--data", sample_dir, "--lake", lake.root, "--as-of", "1999-01-01"])
+
+
+def test_csv_files_are_merged_in_order_of_their_dates(lake, tmp_path):
+    for run_date, price in [("2024-10-28", 2), ("2024-10-27", 1)]:
+        text = f"fecha,hora,precio_kwh,unidad\n2024-10-28,0,{price},EUR/MWh\n"
+        (tmp_path / f"prices_{run_date}.csv").write_text(text)
+    cli.main(["load-files", str(tmp_path), "--series", "s", "--lake", lake.root, "--strict"])
+    assert rows_of(lake.daily_stats.read(), "series_id", "avg_price") == [("s", 2)]
+
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        cli.main(["load-files", str(tmp_path / "prices_2024-10-29.csv"), "--series", "s", "--lake", lake.root])

@@ -11,8 +11,9 @@ from wattlake import schemas
 from wattlake.errors import RejectedInputError
 from wattlake.operators.daily import daily_stats
 from wattlake.plans import curated_load, extracts
+from wattlake.scaling.pruning import dates_in
 from wattlake.sources.datasets import read_table
-from wattlake.sources.dated_table import DatedTable, dates_in
+from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
 from wattlake.sources.price_source import RecordedSource
 
@@ -31,13 +32,16 @@ def stocked(spark, lake):
 
 @pytest.fixture
 def source(spark, tmp_path):
-    hours = [element(DAY, 1, 25), element(DAY, 2, 30), element(DAY, 2, 35), element(DAY, 3, None), element(NEXT_DAY, 0, 1)]
+    hours = [element(DAY, hour, price) for hour, price in [(1, 25), (2, 30), (2, 35), (3, None)]]
+    hours += [element(NEXT_DAY, 0, 1)]
     attempts = [(1, "1", DAY, NOON, 200, body(*hours)), (2, "2", DAY, NOON, 503, "made-up outage")]
     return RecordedSource(spark, write_tables(tmp_path / "data", day_responses=attempts))
 
 
 def staged(spark, *hours_and_prices):
-    rows = [(seq, "1:8741", str(DAY), hour, Decimal(price), "new") for seq, (hour, price) in enumerate(hours_and_prices)]
+    rows = [
+        (seq, "1:8741", str(DAY), hour, Decimal(price), "new") for seq, (hour, price) in enumerate(hours_and_prices)
+    ]
     return frame(spark, schemas.PRICE_STAGING, rows)
 
 
@@ -139,7 +143,8 @@ def test_staging_files_leaves_no_rows_of_earlier_runs(spark, lake):
 
     assert stage("d,1,1,u", "d,2,1,u") == [(1,), (2,)]
     assert stage("d,3,1,u", "d,3h,1,u") == [(3,)]
-    assert rows_of(spark.read.parquet(lake.path("quarantine/processed_files")), "file_id", "reason") == [(1, "bad_hour")]
+    rejected = spark.read.parquet(lake.path("quarantine/processed_files"))
+    assert rows_of(rejected, "file_id", "reason") == [(1, "bad_hour")]
 
 
 def test_validation_quarantines_bodies_untouched(spark, odd_dir, lake):

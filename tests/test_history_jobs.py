@@ -66,7 +66,8 @@ def test_daily_update_backs_up_stored_hours_too(spark, source, lake):
     load = history_load.daily_update(source, lake, AS_OF)
     assert (load.rows_inserted, prices_in(lake)) == (1, [20, 40])
     assert rows_of(load.windows, "series_id", "outcome") == [("s", "ok"), ("t", "http_error")]
-    assert rows_of(CSV.read(spark, schemas.PRICE_HISTORY, lake.path("backups/daily/20241028")), "price") == [(26,), (40,)]
+    backed_up = CSV.read(spark, schemas.PRICE_HISTORY, lake.path("backups/daily/20241028"))
+    assert rows_of(backed_up, "price") == [(26,), (40,)]
 
 
 def test_auto_load_creates_the_table_and_then_switches_to_daily(source, lake):
@@ -85,7 +86,8 @@ def test_batches_are_saved_as_if_in_order_and_only_once(spark, lake):
     def row(batch_id, seq, hour, price, minutes):
         return batch_id, seq, "s", DAY, hour, price, "EUR/MWh", NOON + timedelta(minutes=minutes)
 
-    rows = [row(9, 0, 1, None, 0), row(9, 0, 1, None, 0), row(9, 1, 1, 5.0, 9), row(1, 0, 1, 6.0, 1), row(1, 1, 2, 7.0, 1)]
+    rows = [row(9, 0, 1, None, 0), row(9, 0, 1, None, 0), row(9, 1, 1, 5.0, 9)]
+    rows += [row(1, 0, 1, 6.0, 1), row(1, 1, 2, 7.0, 1)]
     batches = frame(spark, schemas.PRICE_BATCHES, rows)
     assert rows_of(history_load.save_batches(batches, lake)) == [(1, 2, 1), (9, 2, 2)]
     assert rows_of(history_load.save_batches(batches, lake)) == [(1, 2, 0), (9, 2, 0)]
@@ -100,7 +102,8 @@ def test_empty_input_writes_nothing(spark, lake):
 
 def test_failed_write_raises_and_leaves_the_table_intact(spark, lake):
     lake.history.create(history(spark, [("s", DAY, 0, 10.0)]))
-    failing = history(spark, [("s", DAY, 1, 1.0)]).repartition(1).withColumn("price", F.raise_error("made-up failure").cast("double"))
+    failure = F.raise_error("made-up failure").cast("double")
+    failing = history(spark, [("s", DAY, 1, 1.0)]).repartition(1).withColumn("price", failure)
     with pytest.raises(Exception, match="made-up failure"):
         insert_absent(lake.history, failing, [DAY])
     assert prices_in(lake) == [10]

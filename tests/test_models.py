@@ -128,5 +128,6 @@ def test_planted_days_are_the_unusual_ones(spark):
     rows += [("young", day, 0, 1000.0 * (day == days[2])) for day in days[:5]] + [("unpriced", DAY, 0, None)]
     scores = unusual_days(history(spark, rows))
     assert scores.count() == scores.dropna().count() == 145
-    flagged = scores.where("is_unusual").select(*DAY_KEY, (F.abs("level_score") > F.col("shape_score")).alias("by_level"))
+    by_level = F.abs("level_score") > F.col("shape_score")
+    flagged = scores.where("is_unusual").select(*DAY_KEY, by_level.alias("by_level"))
     assert rows_of(flagged) == [("s", dear_day, True), ("s", inverted_day, False)]

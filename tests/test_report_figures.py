@@ -79,7 +79,7 @@ def test_distribution(week):
 
 
 def test_hourly_risk_divides_by_the_days_of_the_period(ramp):
-    hours = risk.hourly_risk(ramp, period=Period(date(2024, 1, 8), date(2024, 1, 21)))
+    hours = risk.period_hourly_risk(ramp, Period(date(2024, 1, 8), date(2024, 1, 21)))
     assert rows_of(hours.where("is_worst"), "price_hour", "high_hours", "period_days", "risk_pct") == [(15, 7, 14, 50)]
     assert rows_of(hours, "price_hour")[0] == (3,)
 
@@ -102,7 +102,9 @@ def test_findings_come_in_order_and_name_the_bands(ramp):
 
 
 def test_limits_are_strict_and_undefined_changes_fire_nothing(spark):
-    prices = two_periods(spark, at_limit=(100.0, 105.0), falls=(100.0, 90.0), from_zero=(0.0, 9.0), negative=(-10.0, 10.0))
+    prices = two_periods(
+        spark, at_limit=(100.0, 105.0), falls=(100.0, 90.0), from_zero=(0.0, 9.0), negative=(-10.0, 10.0)
+    )
     assert rows_of(findings.findings(kpis.period_kpis(prices)), "series_id", "code", "metric") == [
         ("at_limit", "stable", None),
         ("falls", "falling", approx(10)),

@@ -13,9 +13,11 @@ from wattlake import schemas
 from wattlake.errors import ConfigurationError
 from wattlake.plans import publishing
 from wattlake.scaling import scratch
+from wattlake.scaling.parallel import run_together
 from wattlake.sources.archive import day_entries
 from wattlake.sources.datasets import read_table
 from wattlake.sources.dated_table import DatedTable
+from wattlake.sources.filesystem import Folder
 from wattlake.sources.lake import Lake
 
 SEPTEMBER, DAY_BEFORE = date(2024, 9, 30), DAY - timedelta(days=1)
@@ -66,6 +68,21 @@ def test_swap_that_lost_a_partition_is_finished_by_the_next_job(spark, table, mo
     assert prices(table.read()) == [1, 2, 30, 40]
 
 
+def test_compacting_merges_files_and_keeps_rows(spark, table):
+    for _ in range(2):
+        table.append(history(spark, [("s", DAY, 0, 3.0)]))
+    table.compact([DAY_BEFORE, DAY])
+    assert len(table.read_dates([DAY]).inputFiles()) == 1 and prices(table.read()) == [1, 2, 3, 3, 3]
+
+
+def test_catalog_tables_follow_the_lake(spark, lake):
+    lake.create_tables("energy")
+    assert spark.table("energy.daily_stats").isEmpty()
+    lake.history.append(history(spark, [("s", DAY, 0, 3.0)]))
+    lake.create_tables("energy")
+    assert prices(spark.sql("SELECT price FROM energy.history WHERE month = '2024-10-01'")) == [3]
+
+
 def test_lake_opened_with_another_grain_is_refused(spark, table, tmp_path):
     other = Lake(spark, str(tmp_path), "day" if table.grain == "month" else "month")
     with pytest.raises(ConfigurationError):
@@ -76,7 +93,11 @@ def test_later_run_overwrites_only_the_names_it_brings(spark, lake):
     def put(*attempts):
         lake.archive.put(day_entries(frame(spark, schemas.DAY_RESPONSES, attempts)))
 
-    put((1, "a/../b", DAY, NOON, 200, "first"), (2, "c", DAY, NOON, 200, "ñ\r\n\x00"), (3, "c", SEPTEMBER, NOON, 200, ""))
+    put(
+        (1, "a/../b", DAY, NOON, 200, "first"),
+        (2, "c", DAY, NOON, 200, "ñ\r\n\x00"),
+        (3, "c", SEPTEMBER, NOON, 200, ""),
+    )
     put((0, "a/../b", DAY, NOON - timedelta(days=1), 200, "second"), (4, "c", DAY, NOON, 500, "failure"))
     assert rows_of(lake.archive.listing(), "request_id", "body_bytes") == [(0, 6), (2, 5), (3, 0)]
     assert lake.archive.find("day/c/2024-10-27").first().body == "ñ\r\n\x00"
@@ -101,7 +122,8 @@ def test_export_files_are_in_order(spark, sample_dir, lake, settings):
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         publishing.export_prices(read_table(spark, sample_dir, "hourly_prices").repartition(3), lake)
     files = sorted(Path(lake.path("exports/prices")).glob("*.parquet"))
-    keys = [tuple(row.values()) for row in pa.concat_tables(map(pq.read_table, files)).select(schemas.HOUR_KEY).to_pylist()]
+    exported = pa.concat_tables(map(pq.read_table, files))
+    keys = [tuple(row.values()) for row in exported.select(schemas.HOUR_KEY).to_pylist()]
     assert len(files) > 1 and keys == sorted(keys)
 
 
@@ -110,6 +132,14 @@ def test_scratch_tables_go_to_the_configured_folder(spark, tmp_path, monkeypatch
     assert Path(scratch.scratch_folder(spark)).parent == tmp_path
 
 
+def test_scope_discards_only_the_scratch_folders_made_inside_it(spark):
+    outside = scratch.scratch_folder(spark)
+    with scratch.scratch_scope():
+        inside = [scratch.scratch_folder(spark), *run_together(spark, lambda: scratch.scratch_folder(spark))]
+        assert all(Folder(spark, path).exists() for path in inside)
+    assert Folder(spark, outside).exists() and not any(Folder(spark, path).exists() for path in inside)
+
+
 def test_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, name, default=None: None)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

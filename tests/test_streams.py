@@ -21,7 +21,8 @@ from wattlake.streaming.price_monitors import BandRisk, HighPriceSessions, Slidi
 def batch(spark, batch_id, *rows):
     """A batch from rows of position, date, hour and price. Batches arrive in the order of their ids."""
     arrived_at = NOON + timedelta(minutes=batch_id)
-    return frame(spark, schemas.PRICE_BATCHES, [(batch_id, seq, "s", *row, "EUR/MWh", arrived_at) for seq, *row in rows])
+    delivered = [(batch_id, seq, "s", *row, "EUR/MWh", arrived_at) for seq, *row in rows]
+    return frame(spark, schemas.PRICE_BATCHES, delivered)
 
 
 @pytest.mark.parametrize("name", [name for name in named_queries() if name.startswith("stream_")])

@@ -15,7 +15,7 @@ from wattlake.plans import backup, curated_load, history_load, publishing
 from wattlake.queries.catalog import named_queries
 from wattlake.session import build_session
 from wattlake.sources.database import Database
-from wattlake.sources.datasets import read_table
+from wattlake.sources.datasets import read_csv_files, read_table
 from wattlake.sources.lake import Lake
 from wattlake.sources.price_service import PriceService
 from wattlake.sources.price_source import PriceSource, RecordedSource
@@ -57,6 +57,12 @@ def load_curated(options: Options) -> None:
     curated_load.load_days(_source(options), _lake(options), period.dates(), options.strict)
 
 
+def load_files(options: Options) -> None:
+    """Merge one series' processed CSV files into the curated tables."""
+    lake = _lake(options)
+    curated_load.load_files(read_csv_files(lake.spark, options.files, options.series), lake, options.strict)
+
+
 def publish_report(options: Options) -> None:
     """Refresh the tables behind the dashboard."""
     lake = _lake(options)
@@ -80,6 +86,12 @@ def restore(options: Options) -> None:
     backup.restore_backup(options.backup, _lake(options).history, options.replace)
 
 
+def compact(options: Options) -> None:
+    """Merge the small files that daily loads leave in the history, by default those of the last 31 days."""
+    period = _period(options) or Period(date.today() - timedelta(days=30), date.today())
+    _lake(options).history.compact(period.dates())
+
+
 def run_stream(options: Options) -> None:
     """Run a streaming load or monitor over a landing folder."""
     lake = _lake(options)
@@ -104,13 +116,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattlake", description="Load, check and analyse hourly electricity prices.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    lake, source, period, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake, source, period, strict, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     lake.add_argument("--lake", required=True, help="the folder of the stored tables")
     lake.add_argument("--grain", choices=["month", "day"], default="month", help="the lake's partitioning")
     source.add_argument("--data", required=True, help="the folder with price_series and any recorded responses")
     source.add_argument("--live", action="store_true", help="fetch from PRICE_API_URL, not from recorded responses")
     period.add_argument("--from", dest="start", type=date.fromisoformat, help="the first or only date")
     period.add_argument("--to", dest="end", type=date.fromisoformat, help="the last date")
+    strict.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     output.add_argument("--output", help="write Parquet to this new folder, instead of showing the first rows")
 
     def command(name: str, run: Callable[[Options], None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -126,14 +139,17 @@ def build_parser() -> argparse.ArgumentParser:
     history = command("load-history", load_history, source, lake)
     history.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     history.add_argument("--mode", choices=[history_load.INITIAL, history_load.DAILY], help="one mode for all series")
-    curated = command("load-curated", load_curated, source, lake, period)
-    curated.add_argument("--strict", action="store_true", help="fail on a bad response instead of quarantining it")
+    command("load-curated", load_curated, source, lake, period, strict)
+    files = command("load-files", load_files, lake, strict)
+    files.add_argument("files", help="a file, folder or pattern; each name ends in its run date")
+    files.add_argument("--series", required=True, help="the series that the files belong to")
     command("report", publish_report, lake, period).add_argument("--threshold", type=float, default=CRITICAL_PRICE)
     command("publish-stats", publish_stats, lake)
     command("backup", back_up, lake).add_argument("folder")
     restoring = command("restore", restore, lake)
     restoring.add_argument("backup")
     restoring.add_argument("--replace", action="store_true", help="replace an existing history")
+    command("compact", compact, lake, period)
     stream = command("stream", run_stream, lake)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which Parquet files land")

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -50,14 +49,6 @@ def days_spanned(start: Column | str, end: Column | str) -> Column:
     return F.datediff(end, start) + 1
 
 
-def is_one_of_dates(column: str, dates: Collection[date]) -> Column:
-    """Whether a date or timestamp column falls on one of the dates, as a filter that scans can push down."""
-    if not dates:
-        return F.lit(False)
-    literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(dates))
-    return F.expr(f"CAST(`{column}` AS DATE) IN ({literals})")
-
-
 def clocks_go_forward(day: Column) -> Column:
     """Whether hour 2 is skipped on this date, the last Sunday of March."""
     return _is_last_sunday(day, MARCH)

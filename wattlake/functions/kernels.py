@@ -75,7 +75,8 @@ def segment(values: np.ndarray, min_length: int, min_variance: float) -> dict:
         cost, segments = np.append(np.full(size, np.inf), 0), np.zeros(size + 1, dtype=int)
         for start in range(size - min_length, -1, -1):
             earliest = start + min_length
-            error = squares[earliest:] - squares[start] - (sums[earliest:] - sums[start]) ** 2 / lengths[: size + 1 - earliest]
+            explained = (sums[earliest:] - sums[start]) ** 2 / lengths[: size + 1 - earliest]
+            error = squares[earliest:] - squares[start] - explained
             totals = error + penalty + cost[earliest:]
             tied = earliest + np.flatnonzero(totals <= totals.min() * (1 + COST_TIE))
             cut = tied[segments[tied].argmin()]

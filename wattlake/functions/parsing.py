@@ -61,7 +61,8 @@ def utc_time(datetime_text: Column) -> Column:
 
     sign = F.substring(datetime_text, -6, 1)
     minutes = F.substring(datetime_text, -5, 2).try_cast("int") * 60 + F.substring(datetime_text, -2, 2).try_cast("int")
-    shifted = without_last(len("+HH:MM")) - F.when(sign == "+", minutes).otherwise(-minutes) * F.expr("INTERVAL 1 MINUTE")
+    offset = F.when(sign == "+", minutes).otherwise(-minutes) * F.expr("INTERVAL 1 MINUTE")
+    shifted = without_last(len("+HH:MM")) - offset
     return F.when(sign.isin("+", "-"), shifted).when(datetime_text.endswith("Z"), without_last(len("Z")))
 
 

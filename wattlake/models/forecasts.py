@@ -22,6 +22,8 @@ LEVELS = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
 # Moves beyond this many scales are feed errors or one-off spikes, and count as if they were this large.
 MAX_MOVE = 1.5
+# A nearly constant series stands very many scales above zero; it counts as if it stood this high.
+MAX_HEIGHT = 3.0
 RIDGE = 1e-4
 
 
@@ -37,9 +39,9 @@ class PriceForecast:
         training = examples.select(_price_features(), _move(F.col("actual") - F.col("anchor")).alias("label"))
         return cls(GeneralizedLinearRegression(regParam=RIDGE).fit(training))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a folder, in place of an earlier one."""
-        self.regression.write().overwrite().save(f"{path}/regression")
+        self.regression.write().session(spark).overwrite().save(f"{path}/regression")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceForecast:
@@ -49,7 +51,8 @@ class PriceForecast:
     def with_forecast(self, examples: DataFrame) -> DataFrame:
         """Add the ``forecast`` price."""
         moves = self.regression.transform(examples.select("*", _price_features()))
-        return moves.select(*examples.columns, (F.col("anchor") + F.col("scale") * F.col("prediction")).alias("forecast"))
+        forecast = F.col("anchor") + F.col("scale") * F.col("prediction")
+        return moves.select(*examples.columns, forecast.alias("forecast"))
 
     def predict(self, examples: DataFrame) -> DataFrame:
         """Each hour's forecast, next to its actual price and that of the day before."""
@@ -79,10 +82,10 @@ class PriceRange:
         offsets = centre.with_forecast(examples).agg(F.percentile_approx(error, list(LEVELS.values()))).first()[0]
         return cls(centre, dict(zip(LEVELS, offsets)))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a folder, in place of an earlier one."""
-        self.centre.save(path)
-        _save_numbers(self.offsets, f"{path}/offsets")
+        self.centre.save(spark, path)
+        _save_numbers(spark, self.offsets, f"{path}/offsets")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> PriceRange:
@@ -127,15 +130,16 @@ class HighPriceChance:
         """
         centre = PriceForecast.fit(examples)
         cases = _with_threshold_inputs(centre, examples, threshold).groupBy("margin", "was_high", "is_high").count()
-        training = materialize(cases).select(_chance_features(), F.col("is_high").cast("double").alias("label"), "count")
+        label = F.col("is_high").cast("double").alias("label")
+        training = materialize(cases).select(_chance_features(), label, "count")
         solver = LogisticRegression(family="binomial", weightCol="count", regParam=RIDGE, tol=1e-4)
         return cls(centre, solver.fit(training), threshold)
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a folder, in place of an earlier one."""
-        self.centre.save(path)
-        self.classifier.write().overwrite().save(f"{path}/classifier")
-        _save_numbers({"threshold": self.threshold}, f"{path}/threshold")
+        self.centre.save(spark, path)
+        self.classifier.write().session(spark).overwrite().save(f"{path}/classifier")
+        _save_numbers(spark, {"threshold": self.threshold}, f"{path}/threshold")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> HighPriceChance:
@@ -165,7 +169,9 @@ def _move(difference: Column) -> Column:
 
 
 def _price_features() -> Column:
-    weekdays = [(F.weekday("price_date") == weekday).cast("double") for weekday in range(1, 7)]
+    """A weekday moves a price in proportion to its height, which each weekday's input therefore carries."""
+    height = clamp(F.col("anchor") / F.col("scale"), -MAX_HEIGHT, MAX_HEIGHT)
+    weekdays = [F.when(F.weekday("price_date") == weekday, height).otherwise(0.0) for weekday in range(7)]
     return array_to_vector(F.array(_move(F.col("hour_lift")), _move(F.col("level_lift")), *weekdays)).alias("features")
 
 
@@ -183,8 +189,9 @@ def _chance_features() -> Column:
     return array_to_vector(F.array("margin", F.col("was_high").cast("double"))).alias("features")
 
 
-def _save_numbers(numbers: dict[str, float], path: str) -> None:
-    row = SparkSession.active().range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in numbers.items()))
+def _save_numbers(spark: SparkSession, numbers: dict[str, float], path: str) -> None:
+    columns = [F.lit(value).alias(name) for name, value in numbers.items()]
+    row = spark.range(1, numPartitions=1).select(*columns)
     row.write.mode("overwrite").parquet(path)
 
 

@@ -28,7 +28,8 @@ def price_percentiles(history: DataFrame, fractions: Mapping[str, float] = RISK_
 def price_histogram(history: DataFrame, bins: int = 30) -> DataFrame:
     """Counts in equal bins from each series' lowest to its highest price. A constant series has one bin."""
     lowest, highest, bin_no = F.col("lowest"), F.col("highest"), F.col("bin_no")
-    rows = with_group_values(priced(history), SERIES_KEY, F.min("price").alias("lowest"), F.max("price").alias("highest"))
+    extremes = F.min("price").alias("lowest"), F.max("price").alias("highest")
+    rows = with_group_values(priced(history), SERIES_KEY, *extremes)
     bins_below = F.zeroifnull(F.floor(F.try_divide(bins * (F.col("price") - lowest), highest - lowest)))
     keys = ["series_id", "lowest", "highest"]
     counts = rows.groupBy(*keys, F.least(bins_below.cast("int") + 1, F.lit(bins)).alias("bin_no")).count()

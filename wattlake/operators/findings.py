@@ -53,7 +53,7 @@ def findings(kpis: DataFrame, limits: FindingLimits = FindingLimits()) -> DataFr
             join_text(" more than band ", F.col("cheapest_band"), "."),
         ),
     )
-    stable = _finding(F.lit("stable"), F.lit(None).cast("double"), F.lit("Prices are steady; nothing calls for action."))
+    stable = _finding(F.lit("stable"), F.lit(None).cast("double"), F.lit("Prices are steady; no action is needed."))
     fired = F.col("fired")
     return (
         kpis.select("series_id", F.array_compact(rules).alias("fired"))

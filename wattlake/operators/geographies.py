@@ -17,7 +17,6 @@ from wattlake.operators.daily import day_curves, is_complete_curve
 from wattlake.scaling.components import connected_components
 from wattlake.scaling.scratch import materialize
 from wattlake.scaling.skew import Lookup, by_group_size, with_group_values
-from wattlake.schemas import DAY_KEY
 
 ALL = "all"
 UNKNOWN_GEO = "unknown"
@@ -78,7 +77,8 @@ def geography_spread(history: DataFrame, series: DataFrame) -> DataFrame:
     value, lowest, highest = F.col("value"), F.col("min_price"), F.col("max_price")
 
     def hourly_values(curves: DataFrame) -> DataFrame:
-        hours = curves.select("indicator_code", "geo_code", "price_date", F.posexplode("curve").alias("price_hour", "value"))
+        hour = F.posexplode("curve").alias("price_hour", "value")
+        hours = curves.select("indicator_code", "geo_code", "price_date", hour)
         return hours.where(value.isNotNull())
 
     def extremes(values: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ def geography_spread(history: DataFrame, series: DataFrame) -> DataFrame:
     def in_window(listed: DataFrame) -> DataFrame:
         hour = Window.partitionBy(*hour_key)
         values = hourly_values(_listed_curves(history, listed).repartition("indicator_code", "price_date"))
-        return extremes(values.withColumns({"min_price": F.min(value).over(hour), "max_price": F.max(value).over(hour)}))
+        bounds = {"min_price": F.min(value).over(hour), "max_price": F.max(value).over(hour)}
+        return extremes(values.withColumns(bounds))
 
     def by_lookup(listed: DataFrame) -> DataFrame:
         values = hourly_values(materialize(_listed_curves(history, listed)))
@@ -118,7 +119,7 @@ def geography_correlation(history: DataFrame, series: DataFrame, block_size: int
     sized = with_group_values(series, ["indicator_code"]).where(F.col("group_rows") > 1)
     blocks = F.ceil(F.col("group_rows") / block_size).cast("int")
     dealt = sized.withColumns({"last_block": blocks - 1, "block": F.pmod(F.hash("series_id"), blocks)})
-    curves = materialize(_listed_curves(history, dealt).select(*DAY_KEY, "curve", "indicator_code", "block", "last_block"))
+    curves = materialize(_listed_curves(history, dealt.select("series_id", "indicator_code", "block", "last_block")))
 
     def side(own: str, other: str) -> DataFrame:
         return curves.select(

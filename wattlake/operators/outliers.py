@@ -54,15 +54,17 @@ def clipped_baseline(history: DataFrame, deviations: float = 3.0, max_passes: in
 
 
 def _medians_from_arrays(rows: DataFrame) -> DataFrame:
+    """No price is null here. ``zeroifnull`` only tells Spark so, which lets it sort the arrays unboxed."""
+
     def median(values: Column) -> Column:
         return percentile_of_sorted(values, 0.5)
 
     median_price = F.col("median_price")
     return (
         rows.groupBy(*_HOUR_OF_DAY)
-        .agg(F.collect_list(F.struct("price_date", "price")).alias("readings"))
+        .agg(F.collect_list(F.struct("price_date", F.zeroifnull("price").alias("price"))).alias("readings"))
         .withColumn("prices", F.sort_array("readings.price"))
-        .withColumn("median_price", median(F.col("prices")))
+        .withColumn("median_price", F.zeroifnull(median(F.col("prices"))))
         .withColumn("distances", F.sort_array(F.transform("prices", lambda price: F.abs(price - median_price))))
         .withColumn("deviation", median(F.col("distances")))
         .select(*_HOUR_OF_DAY, median_price, "deviation", F.inline("readings"))
@@ -80,7 +82,8 @@ def _medians_from_slices(rows: DataFrame) -> DataFrame:
 
 
 def _clip_arrays(rows: DataFrame, deviations: float, max_passes: int) -> DataFrame:
-    clip = kernels.per_array(partial(kernels.clip, deviations=deviations, max_passes=max_passes, margin=TOLERANCE), _BASELINE)
+    kernel = partial(kernels.clip, deviations=deviations, max_passes=max_passes, margin=TOLERANCE)
+    clip = kernels.per_array(kernel, _BASELINE)
     series = rows.groupBy("series_id").agg(F.collect_list("price").alias("prices"))
     return series.select("series_id", clip("prices").alias("baseline")).select("series_id", "baseline.*")
 

@@ -52,7 +52,7 @@ def parse_files(files: DataFrame) -> DataFrame:
 def staged_lines(parsed: DataFrame) -> DataFrame:
     """One row per data line of the accepted files. Dates stay text and are checked at the merge."""
     return parsed.where(F.col("line_no").isNotNull()).select(
-        "file_id", "line_no", "series_id", "price_date", "price_hour", "price", "unit"
+        "file_id", "line_no", "series_id", "price_date", "price_hour", "price", "unit", "run_date"
     )
 
 

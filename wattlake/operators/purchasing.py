@@ -63,7 +63,8 @@ def storage_plan(prices: DataFrame, capacity: int = 4) -> DataFrame:
         .withColumn("plan", solve("hour.units"))
         .select("series_id", "month_start", "hour", "plan.*")
         .select("series_id", "month_start", F.inline(F.arrays_zip("hour", "bought_mwh", "stored_mwh")))
-        .select("series_id", "month_start", "hour.price_date", "hour.price_hour", "hour.price", "bought_mwh", "stored_mwh")
+        .select("series_id", "month_start", "hour.*", "bought_mwh", "stored_mwh")
+        .drop("units")
     )
 
 

@@ -66,16 +66,18 @@ def day_completeness(history: DataFrame) -> DataFrame:
     calendar = (
         stored.withColumn("empty_days", F.zeroifnull(days_to_next - 1))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "empty_days")))
-        .select("series_id", F.date_add(day, "offset").alias("price_date"), if_stored("stored_rows"), if_stored("priced"))
+        .withColumn("price_date", F.date_add(day, "offset"))
+        .select(*DAY_KEY, if_stored("stored_rows"), if_stored("priced"))
     )
     skipped = F.when(clocks_go_forward(day), 1 << CLOCK_CHANGE_HOUR).otherwise(0)
     missing = ALL_HOURS_MASK - F.col("priced").bitwiseOR(skipped)
+    missing_hours = F.array_join(hours_in_mask(missing).cast("array<string>"), ",")
     clock_shift = F.when(clocks_go_forward(day), -1).when(clocks_go_back(day), 1).otherwise(0)
     return calendar.select(
         *DAY_KEY,
         "stored_rows",
         (HOURS_PER_DAY + clock_shift).alias("clock_hours"),
-        F.when(missing == 0, "").otherwise(F.array_join(hours_in_mask(missing).cast("array<string>"), ",")).alias("missing_hours"),
+        F.when(missing == 0, "").otherwise(missing_hours).alias("missing_hours"),
         (missing == 0).alias("is_complete"),
     )
 

@@ -12,6 +12,7 @@ from wattlake.functions.labels import join_text
 from wattlake.market import Period
 from wattlake.operators.merge import first_per_key
 from wattlake.operators.responses import element_count, parse_bodies, succeeded
+from wattlake.scaling.pruning import dates_in, is_one_of_dates
 from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY, RANGE_REQUEST_KEY
 
 # The service times out on ranges of more than about three months.
@@ -59,7 +60,11 @@ def day_request_name() -> Column:
 def request_status(range_attempts: DataFrame, day_attempts: DataFrame) -> DataFrame:
     """One row per request with its number of attempts, and the status and body size of the best one."""
     answer = F.struct(
-        succeeded().alias("succeeded"), "fetched_at", "request_id", "http_status", F.octet_length("body").alias("body_bytes")
+        succeeded().alias("succeeded"),
+        "fetched_at",
+        "request_id",
+        "http_status",
+        F.octet_length("body").alias("body_bytes"),
     )
 
     def answers(attempts: DataFrame, name: Column) -> DataFrame:
@@ -79,8 +84,8 @@ def window_status(windows: DataFrame, attempts: DataFrame) -> DataFrame:
 
     Bodies are reduced to their element count where they are read, so none is shuffled.
     """
-    spans = windows.select("start_date", "end_date").distinct()
-    counted = parse_bodies(attempts.join(spans, ["start_date", "end_date"], "left_semi"))
+    in_windows = attempts.where(is_one_of_dates("start_date", dates_in(windows, "start_date")))
+    counted = parse_bodies(in_windows, element="struct<>")
     success = F.when(succeeded(), F.struct("fetched_at", "request_id", element_count().alias("element_count")))
     per_request = (
         counted.select(*RANGE_REQUEST_KEY, success.alias("success"))
@@ -105,7 +110,9 @@ def window_status(windows: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def refetch_windows(series: DataFrame, history: DataFrame, horizon: Period, window_days: int = WINDOW_DAYS) -> DataFrame:
+def refetch_windows(
+    series: DataFrame, history: DataFrame, horizon: Period, window_days: int = WINDOW_DAYS
+) -> DataFrame:
     """Request windows for the dates on which a listed series has no row at all.
 
     A series is expected from its first stored date, or from the start of ``horizon`` if it has none, up

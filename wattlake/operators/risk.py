@@ -23,24 +23,20 @@ def high_price_hours(history: DataFrame, threshold: float = CRITICAL_PRICE) -> D
     return history.where(is_high(threshold)).select(*HOUR_KEY, "price", (F.col("price") - threshold).alias("excess"))
 
 
-def hourly_risk(history: DataFrame, threshold: float = CRITICAL_PRICE, period: Period | None = None) -> DataFrame:
-    """How often each hour of the day is high, as a percentage of calendar days, with the worst hour marked.
+def hourly_risk(history: DataFrame, threshold: float = CRITICAL_PRICE) -> DataFrame:
+    """How often each hour of the day is high, with each series' worst hour marked.
 
-    Without a ``period``, each series is judged from its first to its last date. Gaps lower the percentage
-    and repeated hours can push it past 100.
+    The percentage is of the calendar days from the series' first to its last date, so gaps lower it and
+    repeated hours can push it past 100.
     """
-    series = Window.partitionBy("series_id")
-    rows, first, last = (rows_in_period(history, period), "start_date", "end_date") if period else (history, "price_date", "price_date")
-    hours = rows.groupBy("series_id", "price_hour").agg(
-        F.count_if(is_high(threshold)).alias("high_hours"), F.min(first).alias("first"), F.max(last).alias("last")
-    )
-    return (
-        hours.withColumn("period_days", days_spanned(F.min("first").over(series), F.max("last").over(series)))
-        .withColumn("risk_pct", percent("high_hours", "period_days"))
-        .withColumn("is_worst", F.row_number().over(series.orderBy(F.desc("high_hours"), "price_hour")) == 1)
-        .where(F.col("high_hours") > 0)
-        .drop("first", "last")
-    )
+    return _risk_by_hour(history, threshold, first_day="price_date", last_day="price_date")
+
+
+def period_hourly_risk(
+    history: DataFrame, period: Period | None = None, threshold: float = CRITICAL_PRICE
+) -> DataFrame:
+    """``hourly_risk`` within a report period, as a percentage of all the period's days."""
+    return _risk_by_hour(rows_in_period(history, period), threshold, first_day="start_date", last_day="end_date")
 
 
 def threshold_sweep(history: DataFrame, thresholds: Sequence[int] = THRESHOLD_CHOICES) -> DataFrame:
@@ -58,7 +54,11 @@ def threshold_sweep(history: DataFrame, thresholds: Sequence[int] = THRESHOLD_CH
         .repartition("series_id")
         .withColumn("is_day_top", step == F.max(step).over(Window.partitionBy(*DAY_KEY)))
         .groupBy("series_id", step)
-        .agg(F.sum("hours").alias("hours"), F.sum("price_sum").alias("price_sum"), F.count_if("is_day_top").alias("days"))
+        .agg(
+            F.sum("hours").alias("hours"),
+            F.sum("price_sum").alias("price_sum"),
+            F.count_if("is_day_top").alias("days"),
+        )
     )
     series = Window.partitionBy("series_id")
     upwards = series.orderBy(F.desc("step"))
@@ -109,3 +109,19 @@ def group_into_runs(marks: DataFrame, max_gap_hours: int) -> DataFrame:
         )
         .drop("run_no")
     )
+
+
+def _risk_by_hour(rows: DataFrame, threshold: float, first_day: str, last_day: str) -> DataFrame:
+    series = Window.partitionBy("series_id")
+    hours = rows.groupBy("series_id", "price_hour").agg(
+        F.count_if(is_high(threshold)).alias("high_hours"),
+        F.min(first_day).alias("first_day"),
+        F.max(last_day).alias("last_day"),
+    )
+    return (
+        hours.withColumn("period_days", days_spanned(F.min("first_day").over(series), F.max("last_day").over(series)))
+        .withColumn("risk_pct", percent("high_hours", "period_days"))
+        .withColumn("is_worst", F.row_number().over(series.orderBy(F.desc("high_hours"), "price_hour")) == 1)
+        .where(F.col("high_hours") > 0)
+        .drop("first_day", "last_day")
+    )

@@ -50,7 +50,7 @@ def clean_rows(checked: DataFrame) -> DataFrame:
 
 
 def latest_offers(offers: DataFrame, *order: str) -> DataFrame:
-    """One row per hour, as upserting the offers in ``order`` would leave it: the last price, the first ``created_at``."""
+    """One row per hour, as upserting the offers in ``order`` would leave it: last price, first ``created_at``."""
     latest = F.max(F.struct(*order, "price", "unit")).alias("latest")
     merged = offers.groupBy(*HOUR_KEY).agg(latest, F.min("created_at").alias("created_at"))
     return merged.select(*HOUR_KEY, "latest.price", "latest.unit", "created_at")

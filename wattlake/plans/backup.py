@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from wattlake.scaling.scratch import materialize
 from wattlake.schemas import PRICE_HISTORY, TEXT
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.formats import CSV
@@ -34,7 +35,4 @@ def restore_backup(backup: str, table: DatedTable, replace: bool = False) -> Non
     """
     lines = CSV.read(table.spark, BACKUP, backup)
     is_whole = F.assert_true(F.col("date_text") == date_text(), f"A line of {backup} is damaged").isNull()
-    rows = lines.where(is_whole).select(*PRICE_HISTORY.names)
-    if replace and table.exists():
-        rows.write.format("noop").mode("overwrite").save()
-    table.create(rows, replace)
+    table.create(materialize(lines.where(is_whole).select(*PRICE_HISTORY.names)), replace)

@@ -16,13 +16,13 @@ from wattlake.functions.dates import at_hour
 from wattlake.operators import staging
 from wattlake.operators.daily import daily_stats, stats_findings
 from wattlake.operators.requests import best_attempts
-from wattlake.plans.extracts import extract_days
+from wattlake.plans.extracts import extract_days, stage_files
 from wattlake.plans.writes import created, insert_absent, upsert_into
 from wattlake.scaling.parallel import run_together
+from wattlake.scaling.pruning import dates_in
 from wattlake.scaling.scratch import materialize
 from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY
 from wattlake.sources.archive import day_entries
-from wattlake.sources.dated_table import dates_in
 from wattlake.sources.lake import Lake
 from wattlake.sources.price_source import PriceSource
 
@@ -44,8 +44,11 @@ def load_days(source: PriceSource, lake: Lake, run_dates: Collection[date], stri
     if not run_dates:
         return
     answers = materialize(best_attempts(source.fetch_days(run_dates), DAY_REQUEST_KEY))
-    lake.archive.put(day_entries(answers))
-    staged = lake.stage(extract_days(answers, lake, run_dates, strict).drop("utc_time"))
+    staged, _ = run_together(
+        lake.spark,
+        lambda: lake.stage(extract_days(answers, lake, run_dates, strict).drop("utc_time")),
+        lambda: lake.archive.put(day_entries(answers)),
+    )
 
     checked = materialize(staging.check_constraints(staged, scope=["request_id"]))
     offers = staging.clean_rows(checked).withColumn("created_at", _nightly_run_time("run_date"))
@@ -60,6 +63,15 @@ def load_days(source: PriceSource, lake: Lake, run_dates: Collection[date], stri
     upsert_into(lake.daily_stats, stats.withColumn("created_at", _nightly_run_time("price_date")), run_dates)
 
 
+def load_files(files: DataFrame, lake: Lake, strict: bool = False) -> None:
+    """Stage processed CSV files and upsert them as if each were a nightly run, in order of date and id."""
+    lines = stage_files(files, lake, strict).withColumnRenamed("line_no", "seq")
+    checked = materialize(staging.check_constraints(lines, scope=["file_id"]))
+    lake.quarantine("processed_lines", staging.violating_rows(checked), strict)
+    offers = staging.clean_rows(checked).withColumn("created_at", _nightly_run_time("run_date"))
+    merge_prices(lake, materialize(staging.latest_offers(offers, "run_date", "file_id")))
+
+
 def merge_staged(
     staged: DataFrame, lake: Lake, run_time: datetime, refresh_stats: bool = True, strict: bool = False
 ) -> None:

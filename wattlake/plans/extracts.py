@@ -13,10 +13,11 @@ from wattlake import schemas
 from wattlake.market import Period
 from wattlake.operators import processed_files, requests, responses, staging
 from wattlake.scaling.parallel import run_together, spread_over_cores
+from wattlake.scaling.pruning import dates_in
 from wattlake.scaling.scratch import materialize
 from wattlake.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK
 from wattlake.sources.archive import day_entries, range_entries
-from wattlake.sources.dated_table import DatedTable, dates_in
+from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.formats import CSV
 from wattlake.sources.lake import Lake, fail_on_any
 from wattlake.sources.price_source import PriceSource

@@ -19,11 +19,11 @@ from wattlake.operators.requests import WINDOW_DAYS, best_attempts, period_windo
 from wattlake.plans.backup import write_backup
 from wattlake.plans.writes import insert_absent
 from wattlake.scaling.parallel import run_together, spread_over_cores
-from wattlake.scaling.scratch import materialize, materialize_counted
+from wattlake.scaling.pruning import dates_in
+from wattlake.scaling.scratch import materialize
 from wattlake.scaling.skew import Lookup
 from wattlake.schemas import PRICE_HISTORY, RANGE_REQUEST_KEY
 from wattlake.sources.archive import range_entries
-from wattlake.sources.dated_table import dates_in
 from wattlake.sources.formats import CSV
 from wattlake.sources.lake import Lake
 from wattlake.sources.price_source import PriceSource
@@ -114,10 +114,10 @@ def save_batches(batches: DataFrame, lake: Lake) -> DataFrame:
     per_batch = offered.groupBy("batch_id").agg(F.count("*").alias("rows_offered"), F.min("arrived_at").alias("since"))
     arrivals = Lookup(per_batch, ["batch_id"], "rows_offered")
     first_offers = earliest_delivery(arrivals.join_to(offered), "since", "batch_id")
-    new_rows, count = materialize_counted(absent_hours(first_offers, lake.history.read_dates(dates_in(offered))))
-    if count:
-        lake.history.append(new_rows)
-    log.info("Saving batches inserted %d rows into the history", count)
+    new_rows = materialize(absent_hours(first_offers, lake.history.read_dates(dates_in(offered))))
+    if not new_rows.isEmpty():
+        appended = lake.history.append(new_rows)
+        log.info("Saving batches inserted %d rows into the history", appended.rows)
     inserted = new_rows.groupBy("batch_id").agg(F.count("*").alias("rows_inserted"))
     return arrivals.table.join(inserted, "batch_id", "left").select(
         "batch_id", "rows_offered", F.zeroifnull("rows_inserted").alias("rows_inserted")
@@ -137,7 +137,8 @@ def _load(
         *(period_windows(in_mode(series, mode), policy.period(mode, as_of), policy.window_days) for mode in modes)
     )
     planned = requests.select(*RANGE_REQUEST_KEY, "load_mode")
-    answers = materialize(best_attempts(source.fetch_ranges(requests), RANGE_REQUEST_KEY).join(planned, RANGE_REQUEST_KEY))
+    attempts = source.fetch_ranges(requests)
+    answers = materialize(best_attempts(attempts, RANGE_REQUEST_KEY).join(planned, RANGE_REQUEST_KEY))
     lake.archive.put(range_entries(answers))
     extracted = materialize(responses.extract_ranges(spread_over_cores(answers, "request_id")))
     fetched = responses.readings(extracted)
@@ -163,5 +164,6 @@ def _load(
 
 def _window_outcomes(planned: DataFrame, extracted: DataFrame) -> DataFrame:
     """A window's outcome is the verdict on its response, or ``no_rows`` if nothing usable came back."""
-    found = extracted.groupBy(*RANGE_REQUEST_KEY, F.col("verdict").alias("outcome")).agg(F.count("seq").alias("rows_fetched"))
+    outcome = F.col("verdict").alias("outcome")
+    found = extracted.groupBy(*RANGE_REQUEST_KEY, outcome).agg(F.count("seq").alias("rows_fetched"))
     return planned.join(found, RANGE_REQUEST_KEY, "left").fillna({"outcome": "no_rows", "rows_fetched": 0})

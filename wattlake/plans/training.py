@@ -29,7 +29,7 @@ def train_and_test(model_type: ForecastType, history: DataFrame, lake: Lake, nam
     is_held_out = F.col("price_date") >= F.lit(test_from)
     if examples.where(~is_held_out).isEmpty():
         raise ValueError(f"The history has no two consecutive priced days before {test_from} to learn from")
-    model_type.fit(examples.where(~is_held_out)).save(lake.path(f"models/{name}"))
+    model_type.fit(examples.where(~is_held_out)).save(lake.spark, lake.path(f"models/{name}"))
 
     model = model_type.load(lake.spark, lake.path(f"models/{name}"))
     scores = lake.publish(f"reports/{name}", model.score(examples.where(is_held_out)))

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 
 from wattlake.functions.dates import wall_clock
 from wattlake.operators.merge import absent_hours, upsert
-from wattlake.sources.dated_table import DatedTable, dates_in
+from wattlake.scaling.pruning import dates_in
+from wattlake.sources.dated_table import DatedTable
 
 
 def insert_absent(table: DatedTable, rows: DataFrame, dates: Collection[date] | None = None) -> int:

@@ -31,7 +31,8 @@ def day_extract(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
 
 def csv_to_staging(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The staging table after loading the processed CSV files that are free of faults."""
-    return extracts.stage_files(read_table(spark, data_dir, "processed_files"), scratch_lake(spark), strict)
+    staged = extracts.stage_files(read_table(spark, data_dir, "processed_files"), scratch_lake(spark), strict)
+    return staged.drop("run_date")
 
 
 def staging_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -63,10 +64,13 @@ def backfill_window_status(
     """For each backfill window of every series: whether it came back, failed, was empty or was never tried."""
     series = read_table(spark, data_dir, "price_series")
     windows = requests.period_windows(series, policy.period(INITIAL, as_of), policy.window_days)
-    return requests.window_status(windows, spread_over_cores(read_table(spark, data_dir, "range_responses"), "request_id"))
+    attempts = spread_over_cores(read_table(spark, data_dir, "range_responses"), "request_id")
+    return requests.window_status(windows, attempts)
 
 
-def refetch_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF, policy: LoadPolicy = LoadPolicy()) -> DataFrame:
+def refetch_plan(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, policy: LoadPolicy = LoadPolicy()
+) -> DataFrame:
     """The request windows that would fill the dates missing from the history."""
     series, history = read_table(spark, data_dir, "price_series"), read_table(spark, data_dir, "price_history")
     return requests.refetch_windows(series, history, policy.period(INITIAL, as_of), policy.window_days)

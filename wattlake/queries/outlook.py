@@ -38,7 +38,7 @@ def naive_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:
     """A learned forecast of each hour from ``test_from`` on, made with the prices known the day before."""
-    return train_and_test(PriceForecast, read_history(spark, data_dir), scratch_lake(spark), "price_forecast", test_from)
+    return train_and_test(PriceForecast, read_history(spark, data_dir), scratch_lake(spark), "price", test_from)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, test_from: date = TEST_FROM) -> DataFrame:

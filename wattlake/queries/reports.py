@@ -8,7 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.market import CRITICAL_PRICE, HourBand, Period
-from wattlake.operators import findings, kpis, periods
+from wattlake.operators import distribution, findings, kpis, periods, profiles, risk
+from wattlake.operators.bands import band_hourly_profile, band_stats
 from wattlake.plans import publishing
 from wattlake.queries.sandbox import scratch_lake
 from wattlake.sources.datasets import read_bands, read_history
@@ -32,12 +33,14 @@ def report_findings(
     spark: SparkSession, data_dir: str, period: Period | None = None, threshold: float = CRITICAL_PRICE
 ) -> DataFrame:
     """Conclusions for every series on trend, volatility, high prices and the spread between bands."""
-    return findings.findings(kpis.period_kpis(read_history(spark, data_dir), period, threshold, read_bands(spark, data_dir)))
+    history, bands = read_history(spark, data_dir), read_bands(spark, data_dir)
+    return findings.findings(kpis.period_kpis(history, period, threshold, bands))
 
 
 def report_recommendations(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """Purchasing advice for every series."""
-    return findings.recommendations(kpis.period_kpis(read_history(spark, data_dir), period, bands=read_bands(spark, data_dir)))
+    history, bands = read_history(spark, data_dir), read_bands(spark, data_dir)
+    return findings.recommendations(kpis.period_kpis(history, period, bands=bands))
 
 
 def report_labels(
@@ -60,7 +63,43 @@ def period_price_curve(spark: SparkSession, data_dir: str, period: Period | None
     return periods.price_curve(read_history(spark, data_dir), period)
 
 
-def period_comparison(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+def period_band_stats(
+    spark: SparkSession, data_dir: str, period: Period | None = None, threshold: float = CRITICAL_PRICE
+) -> DataFrame:
+    """The band cards: level, spread and share of high prices of each band within the period."""
+    return band_stats(_period_rows(spark, data_dir, period), read_bands(spark, data_dir), threshold)
+
+
+def period_band_hourly_profile(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The band charts: the period's mean price of each hour inside each band."""
+    return band_hourly_profile(_period_rows(spark, data_dir, period), read_bands(spark, data_dir))
+
+
+def period_weekday_profile(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The weekly chart: the period's mean price on each weekday, with its deviation as the error bar."""
+    return profiles.weekday_profile(_period_rows(spark, data_dir, period))
+
+
+def period_hourly_profile(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The intraday chart: the period's mean price of each hour, with the dearest and the cheapest marked."""
+    return profiles.hourly_profile(_period_rows(spark, data_dir, period))
+
+
+def period_price_histogram(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
+    """The distribution chart: the period's prices counted in 30 equal bins."""
+    return distribution.price_histogram(_period_rows(spark, data_dir, period))
+
+
+def period_hourly_risk(
+    spark: SparkSession, data_dir: str, period: Period | None = None, threshold: float = CRITICAL_PRICE
+) -> DataFrame:
+    """The risk chart: on what share of the period's days each hour was high, with the worst hour marked."""
+    return risk.period_hourly_risk(read_history(spark, data_dir), period, threshold)
+
+
+def period_comparison(
+    spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None
+) -> DataFrame:
     """A chosen period of every series next to the one before it. A ``start`` alone means that one day."""
     period = Period.of(start or end, end) if start or end else LAST_SIX_WEEKS
     return kpis.compare_periods(read_history(spark, data_dir), period)
@@ -79,3 +118,7 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def volatility_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All series ranked by volatility in each month."""
     return kpis.volatility_ranking(read_history(spark, data_dir))
+
+
+def _period_rows(spark: SparkSession, data_dir: str, period: Period | None) -> DataFrame:
+    return periods.rows_in_period(read_history(spark, data_dir), period)

@@ -22,7 +22,8 @@ def approx_price_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_percentile_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly and all-time percentiles of every geography, answered from stored monthly sketches."""
-    monthly = sketches.monthly_price_sketches(read_history(spark, data_dir), read_table(spark, data_dir, "price_series"))
+    history, series = read_history(spark, data_dir), read_table(spark, data_dir, "price_series")
+    monthly = sketches.monthly_price_sketches(history, series)
     return sketches.rolled_up_percentiles(scratch_lake(spark).publish("sketches/monthly_prices", monthly))
 
 

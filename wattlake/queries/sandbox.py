@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from wattlake.scaling.parallel import run_together
 from wattlake.scaling.scratch import scratch_folder
@@ -25,6 +25,10 @@ def scratch_lake(spark: SparkSession) -> Lake:
 def lake_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Lake:
     """A scratch lake that starts with copies of the named stored tables."""
     lake = scratch_lake(spark)
-    targets = {"price_history": lake.history, "hourly_prices": lake.hourly_prices, "stored_daily_stats": lake.daily_stats}
+    targets = {
+        "price_history": lake.history,
+        "hourly_prices": lake.hourly_prices,
+        "stored_daily_stats": lake.daily_stats,
+    }
     run_together(spark, *(partial(targets[name].create, read_table(spark, data_dir, name)) for name in names))
     return lake

@@ -1,5 +1,6 @@
 WITH windows AS (
-    SELECT series_id, price_date, price_hour AS start_hour, sum(price) OVER ahead AS total, count(*) OVER ahead AS hours,
+    SELECT series_id, price_date, price_hour AS start_hour, sum(price) OVER ahead AS total,
+           count(*) OVER ahead AS hours,
            avg(price) OVER (PARTITION BY series_id, price_date) AS day_avg
     FROM hourly_prices
     WINDOW ahead AS (PARTITION BY series_id, price_date ORDER BY price_hour RANGE BETWEEN CURRENT ROW AND 3 FOLLOWING)

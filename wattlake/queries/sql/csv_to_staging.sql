@@ -10,7 +10,8 @@ WITH files AS (
 SELECT file_id, line_no, series_id,
        nullif(field[1], '') AS price_date,
        if(regexp_full_match(field[2], '[+-]?\d+'), try_cast(field[2] AS INT), NULL) AS price_hour,
-       if(regexp_full_match(field[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(field[3] AS DECIMAL(10, 5)), NULL) AS price,
+       if(regexp_full_match(field[3], '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'), try_cast(field[3] AS DECIMAL(10, 5)),
+           NULL) AS price,
        nullif(field[4], '') AS unit
 FROM records
 QUALIFY bool_and(

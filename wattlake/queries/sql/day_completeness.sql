@@ -12,6 +12,7 @@ WITH calendar AS (
 SELECT *, missing_hours = '' AS is_complete
 FROM (
     SELECT * EXCLUDE (priced),
-           coalesce(array_to_string([h FOR h IN range(24) IF NOT list_contains(priced, h) AND (h <> 2 OR clock_hours > 23)], ','), '') AS missing_hours
+           coalesce(array_to_string([h FOR h IN range(24) IF NOT list_contains(priced, h)
+               AND (h <> 2 OR clock_hours > 23)], ','), '') AS missing_hours
     FROM days
 )

@@ -5,7 +5,8 @@ WITH hours AS (
     FROM price_history history FULL JOIN hourly_prices curated USING (series_id, price_date, price_hour)
     GROUP BY series_id, price_date, price_hour
 )
-SELECT series_id, price_date, count(*) FILTER (kind = 'history') AS history_only, count(*) FILTER (kind = 'curated') AS curated_only,
+SELECT series_id, price_date, count(*) FILTER (kind = 'history') AS history_only,
+       count(*) FILTER (kind = 'curated') AS curated_only,
        count(*) FILTER (kind = 'agrees') AS agreeing, count(*) FILTER (kind = 'differs') AS differing,
        max(gap) FILTER (kind = 'differs') AS max_gap
 FROM hours GROUP BY series_id, price_date

@@ -1,6 +1,7 @@
 WITH hours AS (
     SELECT series_id, price_hour, avg(price) AS avg_price,
-           max(avg_price) OVER (PARTITION BY series_id) AS highest, min(avg_price) OVER (PARTITION BY series_id) AS lowest
+           max(avg_price) OVER (PARTITION BY series_id) AS highest,
+           min(avg_price) OVER (PARTITION BY series_id) AS lowest
     FROM price_history GROUP BY series_id, price_hour
 )
 SELECT series_id, price_hour, avg_price,

@@ -3,7 +3,8 @@ WITH prices AS (
     WHERE price_date BETWEEN DATE '2024-08-06' AND DATE '2024-10-27'
 )
 SELECT series_id, count(*) FILTER (recent) AS total_hours, count(*) FILTER (NOT recent) AS previous_hours,
-       avg(price) FILTER (recent) AS avg_price, max(price) FILTER (recent) AS max_price, min(price) FILTER (recent) AS min_price,
+       avg(price) FILTER (recent) AS avg_price, max(price) FILTER (recent) AS max_price,
+       min(price) FILTER (recent) AS min_price,
        avg(price) FILTER (NOT recent) AS previous_avg, max(price) FILTER (NOT recent) AS previous_max,
        min(price) FILTER (NOT recent) AS previous_min,
        if(previous_hours = 0, 0, (avg_price - previous_avg) / nullif(previous_avg, 0) * 100) AS avg_change_pct,

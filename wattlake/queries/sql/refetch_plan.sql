@@ -1,5 +1,6 @@
 WITH expected AS (
-    SELECT series_id, unnest(generate_series(coalesce(min(price_date), DATE '2021-10-29'), DATE '2024-10-28', INTERVAL 1 DAY))::DATE AS price_date
+    SELECT series_id, unnest(generate_series(coalesce(min(price_date), DATE '2021-10-29'), DATE '2024-10-28',
+        INTERVAL 1 DAY))::DATE AS price_date
     FROM price_series LEFT JOIN price_history USING (series_id)
     GROUP BY series_id
 ), missing AS (

@@ -6,5 +6,6 @@ WITH report AS (${period_report}), fired AS (
     UNION ALL SELECT series_id, 3, 'high_prices', high_pct FROM report WHERE round(high_pct, 9) > 20
     UNION ALL SELECT series_id, 4, 'band_spread', band_spread_pct FROM report WHERE round(band_spread_pct, 9) > 30
 )
-SELECT series_id, (row_number() OVER (PARTITION BY series_id ORDER BY rule))::INT AS ordinal, coalesce(code, 'stable') AS code, metric
+SELECT series_id, (row_number() OVER (PARTITION BY series_id ORDER BY rule))::INT AS ordinal,
+       coalesce(code, 'stable') AS code, metric
 FROM report LEFT JOIN fired USING (series_id)

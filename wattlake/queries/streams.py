@@ -27,20 +27,23 @@ DELIVERIES = 3
 def stream_history_load(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The history after streaming all range responses into it."""
     lake = lake_with_copies(spark, data_dir, "price_history")
-    _replay(read_table(spark, data_dir, "range_responses"), "fetched_at", lake, partial(stream_history, lake=lake), deliveries)
+    responses = read_table(spark, data_dir, "range_responses")
+    _replay(responses, "fetched_at", lake, partial(stream_history, lake=lake), deliveries)
     return lake.history.read()
 
 
 def stream_curated_load(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The daily statistics after streaming all day responses into the curated tables."""
     lake = lake_with_copies(spark, data_dir, "hourly_prices", "stored_daily_stats")
-    _replay(read_table(spark, data_dir, "day_responses"), "fetched_at", lake, partial(stream_curated, lake=lake), deliveries)
+    responses = read_table(spark, data_dir, "day_responses")
+    _replay(responses, "fetched_at", lake, partial(stream_curated, lake=lake), deliveries)
     return lake.daily_stats.read().drop("created_at")
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """One alert for each hour whose arriving price passed its series' threshold."""
-    return _watch(ThresholdAlerts(scratch_lake(spark), read_table(spark, data_dir, "price_series")), data_dir, deliveries)
+    series = read_table(spark, data_dir, "price_series")
+    return _watch(ThresholdAlerts(scratch_lake(spark), series), data_dir, deliveries)
 
 
 def stream_band_risk(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:

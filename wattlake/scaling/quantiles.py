@@ -44,14 +44,17 @@ def percentiles_in_slices(rows: DataFrame, keys: list[str], value: str, fraction
 
     Equal values are counted first. Running totals of the counts tell which positions each value occupies.
     """
+    first, last_position = F.col("weight_before"), F.col("group_weight") - 1
+    positions = F.array(*(last_position * fraction for fraction in fractions.values()))
+    holds_a_position = F.exists(positions, lambda position: position.between(first - 1, first + F.col("slice_weight")))
     counts = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    placed = running_total_in_slices(counts, keys, [value], F.col("count"))
+    placed = running_total_in_slices(counts, keys, [value], F.col("count"), only_slices=holds_a_position)
 
     def value_at(position: Column) -> Column:
-        return F.max(F.when(F.col("weight_before") <= position, F.col(value)))
+        return F.max(F.when(first <= position, F.col(value)))
 
     def percentile(fraction: float) -> Column:
-        position = (F.col("group_weight") - 1) * fraction
+        position = last_position * fraction
         return _interpolate(value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position))
 
     return placed.groupBy(*keys).agg(

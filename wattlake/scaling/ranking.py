@@ -17,23 +17,33 @@ def running_total_in_window(rows: DataFrame, keys: list[str], order: list[str],
 
     ``order`` must be unique within a group. Each group is sorted by one task.
     """
-    group = Window.partitionBy(*keys).orderBy(*order)
-    so_far = F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    whole = F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return rows.withColumns({"weight_before": so_far - weight, "group_weight": whole})
+    group = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {"weight_before": _weight_before(keys, order, weight), "group_weight": F.sum(weight).over(group)}
+    return rows.withColumns(totals)
 
 
-def running_total_in_slices(rows: DataFrame, keys: list[str], order: list[str], weight: Column) -> DataFrame:
+def running_total_in_slices(
+    rows: DataFrame, keys: list[str], order: list[str], weight: Column, only_slices: Column | None = None
+) -> DataFrame:
     """The result of ``running_total_in_window`` for groups too large for one task.
 
     Range partitioning cuts the groups into ordered slices of even size. Each slice is totalled on its own
     and shifted by the weight of the slices before it. The slices are written down because range bounds
     come out differently on every evaluation.
+
+    A caller that needs only some positions can pick ``only_slices`` by their ``weight_before``,
+    ``slice_weight`` and ``group_weight``; the other slices are then never sorted.
     """
     slice_key = [*keys, "slice_no"]
     sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn("slice_no", F.spark_partition_id()))
     slice_weights = sliced.groupBy(*slice_key).agg(F.sum(weight).alias("slice_weight"))
     offsets = running_total_in_window(slice_weights, keys, ["slice_no"], F.col("slice_weight"))
-    in_slice = Window.partitionBy(*slice_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    weight_before = F.col("weight_before") + F.sum(weight).over(in_slice) - weight
+    if only_slices is not None:
+        offsets = materialize(offsets.where(only_slices))
+    weight_before = F.col("weight_before") + _weight_before(slice_key, order, weight)
     return sliced.join(offsets, slice_key).select(*rows.columns, weight_before.alias("weight_before"), "group_weight")
+
+
+def _weight_before(keys: list[str], order: list[str], weight: Column) -> Column:
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.sum(weight).over(so_far) - weight

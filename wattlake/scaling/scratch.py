@@ -3,24 +3,41 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wattlake.errors import ConfigurationError
-from wattlake.sources.filesystem import Folder
+from wattlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def scratch_folder(spark: SparkSession, purpose: str = "step") -> str:
-    """A new, empty shared folder that lasts until the application ends."""
-    folder = Folder(spark, f"{_shared_root(spark)}/wattlake-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary()
+    """A new, empty shared folder. It lasts until its ``scratch_scope`` or else the application ends."""
+    folder = TemporaryFolder(spark, _shared_root(spark), prefix=f"wattlake-{purpose}")
+    _made_in_scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block when it ends, as an endless stream must."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.discard()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into a scratch table, and return that table.
 
@@ -31,11 +48,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, plus the number of rows, taken during the write."""
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``materialize``, plus the named aggregates of all rows, which are taken during the write."""
     written = Observation()
-    table = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return table, written.get["rows"]
+    table = materialize(rows.observe(written, *(measure.alias(name) for name, measure in measures.items())))
+    return table, written.get
 
 
 def _shared_root(spark: SparkSession) -> str:

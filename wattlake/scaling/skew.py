@@ -6,15 +6,16 @@ Two session settings hold the limits. They choose between plans and never change
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.scaling.scratch import materialize, materialize_counted
+from wattlake.scaling.scratch import materialize_measured
 
 MAX_BROADCAST_ROWS = "spark.wattlake.maxBroadcastRows"
 MAX_GROUP_ROWS = "spark.wattlake.maxGroupRows"
-_DEFAULT_LIMITS = {MAX_BROADCAST_ROWS: 500_000, MAX_GROUP_ROWS: 500_000}
+_DEFAULT_LIMITS = {MAX_BROADCAST_ROWS: 500_000, MAX_GROUP_ROWS: 250_000}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -23,31 +24,36 @@ class Lookup:
     """A stored table with one row per key, for joining to rows among which a few keys may dominate.
 
     ``weight`` names the column that tells how many rows each key will meet. A table within the broadcast
-    limit is broadcast whole. Of a larger one the heaviest keys are broadcast, up to the limit, and their
-    rows stay where they are. Only the other rows are shuffled, and none of their keys can hold more than
-    ``1 / limit`` of all rows.
+    limit is broadcast whole. Of a larger one only the hot keys are, and their rows stay where they are while
+    the others are shuffled. A hot key is too large for one task and has more than ``1 / limit`` of the whole
+    weight, so there are always fewer of them than the limit.
     """
 
     def __init__(self, table: DataFrame, keys: list[str], weight: str):
         self.keys = keys
-        self.table, size = materialize_counted(table)
+        self.table, size = materialize_measured(table, keys=F.count("*"), total=F.sum(weight), heaviest=F.max(weight))
         limit = _limit(table.sparkSession, MAX_BROADCAST_ROWS)
-        self._fits = size <= limit
-        self._heaviest = self.table if self._fits else materialize(self.table.orderBy(F.desc(weight)).limit(limit))
-
-    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the table's columns to ``rows`` with an ``inner`` or a ``left`` join."""
-        heaviest = F.broadcast(self._heaviest)
+        self._fits = size["keys"] <= limit
+        self._hot = None
+        if not self._fits:
+            hot_weight = max(size["total"] / limit, _limit(table.sparkSession, MAX_GROUP_ROWS))
+            if size["heaviest"] > hot_weight:
+                self._hot = F.broadcast(self.table.where(F.col(weight) > hot_weight))
+
+    def join_to(self, rows: DataFrame, how: Literal["inner", "left"] = "inner") -> DataFrame:
+        """Add the table's columns to ``rows``."""
         if self._fits:
-            return rows.join(heaviest, self.keys, how)
-        light_rows = rows.join(heaviest, self.keys, "left_anti")
-        return rows.join(heaviest, self.keys).unionByName(light_rows.join(self.table, self.keys, how))
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        if self._hot is None:
+            return rows.join(self.table, self.keys, how)
+        other_rows = rows.join(self._hot, self.keys, "left_anti")
+        return rows.join(self._hot, self.keys).unionByName(other_rows.join(self.table, self.keys, how))
 
 
-def with_group_values(rows: DataFrame, keys: list[str], *aggregates) -> DataFrame:
+def with_group_values(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """Put aggregates of each group, and its size ``group_rows``, on all its rows.
 
-    The result is that of a window over ``keys``, but no group is gathered in one task.
+    The result is that of a window over ``keys``, but no large group is gathered in one task.
     """
     values = rows.groupBy(*keys).agg(F.count("*").alias("group_rows"), *aggregates)
     return Lookup(values, keys, "group_rows").join_to(rows)
@@ -60,16 +66,14 @@ def by_group_size(rows: DataFrame, keys: list[str], small: Transform, large: Tra
     large groups are too many to broadcast their keys, every group is treated as large.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count()
-    large_keys, found = materialize_counted(sizes.where(F.col("count") > _limit(spark, MAX_GROUP_ROWS)))
-    if found == 0:
+    too_large = rows.groupBy(*keys).count().where(F.col("count") > _limit(spark, MAX_GROUP_ROWS))
+    large_keys, found = materialize_measured(too_large, groups=F.count("*"))
+    if found["groups"] == 0:
         return small(rows)
-    if found > _limit(spark, MAX_BROADCAST_ROWS):
+    if found["groups"] > _limit(spark, MAX_BROADCAST_ROWS):
         return large(rows)
-    large_keys = F.broadcast(large_keys)
-    return small(rows.join(large_keys, keys, "left_anti")).unionByName(
-        large(rows.join(large_keys, keys, "left_semi"))
-    )
+    small_rows, large_rows = (rows.join(F.broadcast(large_keys), keys, how) for how in ("left_anti", "left_semi"))
+    return small(small_rows).unionByName(large(large_rows))
 
 
 def _limit(spark: SparkSession, setting: str) -> int:

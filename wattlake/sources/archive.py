@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from wattlake.operators.merge import first_per_key
 from wattlake.operators.requests import day_request_name, range_request_name
 from wattlake.operators.responses import succeeded
+from wattlake.scaling.pruning import dates_in
 from wattlake.schemas import DATE, LONG, TEXT, WALL_CLOCK, schema_of
-from wattlake.sources.dated_table import DatedTable, Grain, dates_in
+from wattlake.sources.dated_table import DatedTable, Grain
 
 ARCHIVE = schema_of(archive_name=TEXT, request_date=DATE, request_id=LONG, fetched_at=WALL_CLOCK, body=TEXT)
 _NAME = ["archive_name"]

@@ -1,8 +1,9 @@
-"""Readers for a data folder that holds each input table as ``<name>.parquet``."""
+"""Readers for the inputs: a data folder that holds each table as ``<name>.parquet``, and loose CSV files."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake import schemas
 from wattlake.market import HOURS_PER_DAY, HourBand
@@ -43,3 +44,19 @@ def read_bands(spark: SparkSession, data_dir: str) -> list[HourBand]:
     if len(rows) > MAX_BANDS:
         raise ValueError(f"hour_bands has more rows than the {MAX_BANDS} hour ranges of a day")
     return [HourBand(row.band, row.start_hour, row.end_hour) for row in rows]
+
+
+def read_csv_files(spark: SparkSession, path: str, series_id: str) -> DataFrame:
+    """One series' processed CSV files, named like ``prices_2024-10-27.csv``, in the shape of ``processed_files``.
+
+    ``path`` is a file, a folder or a pattern. It raises if nothing is there or a name does not end in a date.
+    """
+    name = F.col("_metadata.file_name")
+    run_date = F.regexp_extract(name, r"(\d{4}-\d\d-\d\d)\.csv$", 1).try_cast("date")
+    undated = F.raise_error(F.concat(F.lit("No run date in the file name "), name))
+    return spark.read.text(path, wholetext=True, pathGlobFilter="*.csv").select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(series_id).alias("series_id"),
+        F.coalesce(run_date, undated).alias("run_date"),
+        F.col("value").alias("csv_text"),
+    )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattlake.errors import ConfigurationError
-from wattlake.functions.dates import is_one_of_dates
+from wattlake.scaling.pruning import is_one_of_dates
 from wattlake.sources.filesystem import Folder
 from wattlake.sources.formats import PARQUET, FileFormat
 
@@ -23,11 +23,6 @@ READY_MARKER = "_READY"
 APPLIED_MARKER = "_APPLIED"
 
 
-def dates_in(rows: DataFrame, column: str = "price_date") -> list[date]:
-    """The distinct dates of a column, in order. The calendar bounds their number, not the data's size."""
-    return sorted(rows.agg(F.collect_set(F.col(column).cast("date"))).first()[0])
-
-
 @dataclass(frozen=True)
 class Appended:
     """How many rows an append added, and on which dates."""
@@ -84,6 +79,16 @@ class DatedTable:
         if (pending / READY_MARKER).exists():
             self._apply(pending)
 
+    def register(self, name: str) -> None:
+        """List the table and its current partitions in Spark's catalog, as an external table."""
+        self._folder.create()
+        location = self.path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, {self.grain} DATE) "
+            f"USING {self.file_format.name} PARTITIONED BY ({self.grain}) LOCATION '{location}'"
+        )
+        self.spark.catalog.recoverPartitions(name)
+
     def create(self, rows: DataFrame, replace: bool = False) -> None:
         """Write the table from a scan. An existing table is an error unless ``replace`` is set."""
         # Ranging over the input split as well lets many tasks share a key that has very many rows.
@@ -134,6 +139,11 @@ class DatedTable:
         if dates:
             self._overwrite(self._in_ranges(rows), self._stored_partitions_of(dates))
 
+    def compact(self, dates: Collection[date]) -> None:
+        """Rewrite some dates into few, ordered files after many small appends. No row changes."""
+        self.prepare()
+        self.replace_dates(self.read_dates(dates), dates)
+
     def _apply(self, pending: Folder) -> None:
         partitions = self._partitions_in(pending)
         self._overwrite(self._read_partitions(pending.path, partitions), partitions)

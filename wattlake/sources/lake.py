@@ -64,6 +64,17 @@ class Lake:
 
     def sql(self, query: str, **parameters: Any) -> DataFrame:
         """Run Spark SQL over ``{history}``, ``{hourly_prices}`` and ``{daily_stats}``, binding ``:parameters``."""
-        tables = {"history": self.history, "hourly_prices": self.hourly_prices, "daily_stats": self.daily_stats}
-        used = {name: table.read() for name, table in tables.items() if f"{{{name}}}" in query}
+        used = {name: table.read() for name, table in self._main_tables().items() if f"{{{name}}}" in query}
         return self.spark.sql(query, args=parameters, **used)
+
+    def create_tables(self, namespace: str) -> None:
+        """Create the three main tables if they are missing, and list them in Spark's catalog for SQL clients.
+
+        The catalog only points at the lake's files. Call this again after a load, so that it sees the new ones.
+        """
+        self.spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:namespace)", args={"namespace": namespace})
+        for name, table in self._main_tables().items():
+            table.register(f"{namespace}.{name}")
+
+    def _main_tables(self) -> dict[str, DatedTable]:
+        return {"history": self.history, "hourly_prices": self.hourly_prices, "daily_stats": self.daily_stats}

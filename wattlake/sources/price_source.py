@@ -9,7 +9,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattlake.functions.dates import is_one_of_dates
+from wattlake.scaling.pruning import dates_in, is_one_of_dates
+from wattlake.scaling.skew import Lookup
 from wattlake.schemas import RANGE_REQUEST_KEY
 from wattlake.sources.datasets import read_table
 
@@ -42,8 +43,10 @@ class RecordedSource:
 
     def fetch_ranges(self, requests: DataFrame) -> DataFrame:
         """The recorded attempts with exactly the series and dates of a request."""
-        attempts = read_table(self.spark, self.data_dir, "range_responses")
-        return attempts.join(requests, RANGE_REQUEST_KEY, "left_semi").select(*attempts.columns)
+        recorded = read_table(self.spark, self.data_dir, "range_responses")
+        attempts = recorded.where(is_one_of_dates("start_date", dates_in(requests, "start_date")))
+        wanted = attempts.groupBy(*RANGE_REQUEST_KEY).count().join(requests, RANGE_REQUEST_KEY, "left_semi")
+        return Lookup(wanted, RANGE_REQUEST_KEY, "count").join_to(attempts).select(*attempts.columns)
 
     def fetch_days(self, run_dates: Collection[date]) -> DataFrame:
         """The recorded attempts for these dates."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.functions.dates import hour_index, is_one_of_dates, time_of_index
+from wattlake.functions.dates import hour_index, time_of_index
 from wattlake.operators.revisions import current_offers
+from wattlake.scaling.pruning import dates_in, is_one_of_dates
 from wattlake.scaling.scratch import materialize
 from wattlake.schemas import DATE, DOUBLE, HOUR_KEY, INT, LONG, TEXT, WALL_CLOCK, schema_of
-from wattlake.sources.dated_table import dates_in
 from wattlake.sources.lake import Lake
 from wattlake.streaming.monitor import LedgerMonitor
 
@@ -24,7 +24,13 @@ class IgnoredCorrections(LedgerMonitor):
 
     name = "ignored_corrections"
     schema = schema_of(
-        series_id=TEXT, price_date=DATE, price_hour=INT, new_price=DOUBLE, batch_id=LONG, stored_rows=LONG, stored_min_price=DOUBLE
+        series_id=TEXT,
+        price_date=DATE,
+        price_hour=INT,
+        new_price=DOUBLE,
+        batch_id=LONG,
+        stored_rows=LONG,
+        stored_min_price=DOUBLE,
     )
 
     def __init__(self, lake: Lake, history: DataFrame | None = None):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wattlake.scaling.scratch import scratch_folder
+from wattlake.scaling.scratch import scratch_folder, scratch_scope
 from wattlake.sources.filesystem import Folder
 
 
@@ -31,13 +31,18 @@ class Landing:
 
         After a stop the last micro-batch may come again, so ``handle`` must be idempotent.
         """
+
+        def handle_and_tidy_up(rows: DataFrame, epoch: int) -> None:
+            with scratch_scope():
+                handle(rows, epoch)
+
         Folder(self.spark, self.path).create()
         reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = reader.parquet(self.path).writeStream.option("checkpointLocation", checkpoint)
-        return writer.foreachBatch(handle).trigger(**trigger).start()
+        return writer.foreachBatch(handle_and_tidy_up).trigger(**trigger).start()
 
     def replay(self, recorded: DataFrame, time_column: str, deliveries: int) -> Iterator[None]:
         """Land recorded rows in time order, pausing after each of up to ``deliveries`` even parts."""

@@ -16,8 +16,8 @@ from wattlake.operators.merge import earliest_delivery
 from wattlake.plans.curated_load import merge_prices
 from wattlake.plans.writes import insert_absent
 from wattlake.scaling.parallel import run_together, spread_over_cores
+from wattlake.scaling.pruning import dates_in
 from wattlake.scaling.scratch import materialize
-from wattlake.sources.dated_table import dates_in
 from wattlake.sources.lake import Lake
 from wattlake.streaming.landing import Landing
 

@@ -17,8 +17,9 @@ from wattlake.operators.measures import is_high
 from wattlake.operators.revisions import current_offers, first_offers
 from wattlake.operators.risk import group_into_runs, high_hour_marks
 from wattlake.plans.writes import insert_absent
-from wattlake.schemas import DATE, DAY_KEY, DOUBLE, INT, LONG, TEXT, WALL_CLOCK, schema_of
-from wattlake.sources.dated_table import dates_in
+from wattlake.scaling.pruning import dates_in
+from wattlake.scaling.skew import Lookup
+from wattlake.schemas import DATE, DAY_KEY, DOUBLE, INT, LONG, SERIES_KEY, TEXT, WALL_CLOCK, schema_of
 from wattlake.sources.lake import Lake
 from wattlake.streaming.monitor import LedgerMonitor, Monitor
 
@@ -31,7 +32,13 @@ class ThresholdAlerts(Monitor):
 
     name = "threshold_alerts"
     schema = schema_of(
-        series_id=TEXT, price_date=DATE, price_hour=INT, price=DOUBLE, threshold=DOUBLE, batch_id=LONG, arrived_at=WALL_CLOCK
+        series_id=TEXT,
+        price_date=DATE,
+        price_hour=INT,
+        price=DOUBLE,
+        threshold=DOUBLE,
+        batch_id=LONG,
+        arrived_at=WALL_CLOCK,
     )
 
     def __init__(self, lake: Lake, series: DataFrame, default_threshold: float = CRITICAL_PRICE):
@@ -40,8 +47,9 @@ class ThresholdAlerts(Monitor):
         self.default_threshold = default_threshold
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
-        judged = rows.join(self.thresholds, "series_id", "left").fillna({"threshold": self.default_threshold})
-        exceeding = judged.where(F.col("price") > F.col("threshold"))
+        arriving = rows.groupBy("series_id").count().join(self.thresholds, "series_id", "left")
+        thresholds = Lookup(arriving.fillna({"threshold": self.default_threshold}), SERIES_KEY, "count")
+        exceeding = thresholds.join_to(rows).where(F.col("price") > F.col("threshold"))
         insert_absent(self.results, first_offers(exceeding), dates_in(exceeding))
 
 
@@ -79,7 +87,12 @@ class SlidingVolatility(LedgerMonitor):
 
     name = "sliding_volatility"
     schema = schema_of(
-        series_id=TEXT, window_start=WALL_CLOCK, hour_count=LONG, avg_price=DOUBLE, std_price=DOUBLE, volatility_pct=DOUBLE
+        series_id=TEXT,
+        window_start=WALL_CLOCK,
+        hour_count=LONG,
+        avg_price=DOUBLE,
+        std_price=DOUBLE,
+        volatility_pct=DOUBLE,
     )
     date_column = "window_start"
     days_ahead = 1
@@ -94,7 +107,11 @@ class SlidingVolatility(LedgerMonitor):
             .withColumn("local_time", local_time())
             .select("series_id", "price", F.window("local_time", "24 hours", "6 hours")["start"].alias("window_start"))
             .groupBy("series_id", "window_start")
-            .agg(F.count("*").alias("hour_count"), F.avg("price").alias("avg_price"), F.stddev_samp("price").alias("std_price"))
+            .agg(
+                F.count("*").alias("hour_count"),
+                F.avg("price").alias("avg_price"),
+                F.stddev_samp("price").alias("std_price"),
+            )
             .withColumn("volatility_pct", F.when(F.abs(mean) > TOLERANCE, percent("std_price", mean)))
         )
 
@@ -109,7 +126,12 @@ class HighPriceSessions(Monitor):
 
     name = "high_price_sessions"
     schema = schema_of(
-        series_id=TEXT, start_time=WALL_CLOCK, end_time=WALL_CLOCK, high_hours=LONG, peak_price=DOUBLE, hour_indexes=ArrayType(INT)
+        series_id=TEXT,
+        start_time=WALL_CLOCK,
+        end_time=WALL_CLOCK,
+        high_hours=LONG,
+        peak_price=DOUBLE,
+        hour_indexes=ArrayType(INT),
     )
     date_column = "end_time"
 
