@@ -14,11 +14,15 @@ from pyspark.sql.types import StructType
 
 from wattlake import schemas
 from wattlake.market import PRICE_UNIT
+from wattlake.scaling.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from wattlake.sources.datasets import INPUT_TABLES
 
 DAY = date(2024, 10, 27)
 NOON = datetime(2024, 10, 28, 12)
 
+# Limits so low that small tables take the paths meant for huge groups and lookups.
+TIGHT_LIMITS = {MAX_BROADCAST_ROWS: 5, MAX_GROUP_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 
 def arrow_table(schema: StructType, rows) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))

@@ -8,7 +8,10 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
+from wattlake.queries.catalog import named_queries
+from wattlake.queries.expected import expected_sql
 from wattlake.sources.datasets import INPUT_TABLES
 
 
@@ -22,6 +25,12 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
+def check_against_sql(spark: SparkSession, data_dir: str, name: str, **options) -> None:
+    """A named query returns the rows of its SQL statement, which leaves out any free-text message."""
+    result = named_queries()[name](spark, data_dir, **options).drop("message")
+    assert_same_rows(result.toArrow(), run_sql(expected_sql(name), data_dir))
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows. Doubles may differ by floating-point noise."""
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)

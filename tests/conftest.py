@@ -1,12 +1,13 @@
 """Fixtures that all tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import pytest
 
+from tests.building import TIGHT_LIMITS
 from tests.odd_tables import write_odd_tables
-from wattlake.scaling.skew import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from wattlake.session import build_session
 from wattlake.sources.lake import Lake
 
@@ -17,9 +18,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.session.timeZone": "Europe/Madrid",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "4g",
-        # The tests run many short jobs, for which the JVM's optimising compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "6g",
     }
     session = build_session("wattlake-tests", local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -51,25 +50,43 @@ def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def settings(spark):
     """A context manager that changes session settings for a while."""
 
     @contextmanager
     def changed(values):
+        before = {name: spark.conf.get(name, None) for name in values}
         for name, value in values.items():
             spark.conf.set(name, value)
         try:
             yield
         finally:
-            for name in values:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
     return changed
 
 
 @pytest.fixture
 def tight_limits(settings):
-    """Limits so low that small tables take the paths meant for huge groups and lookups."""
-    with settings({MAX_BROADCAST_ROWS: 5, MAX_GROUP_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(TIGHT_LIMITS):
         yield
+
+
+@pytest.fixture(scope="class")
+def run_for_all_names(request):
+    """Run a check for every selected query ``name`` of a test class at once, and return the futures by name.
+
+    A query on small tables mostly waits for Spark to plan and schedule it, so several share the cores well.
+    """
+
+    def run(check):
+        names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+        with ThreadPoolExecutor(6) as pool:
+            return {name: pool.submit(check, name) for name in names}
+
+    return run

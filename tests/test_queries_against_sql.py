@@ -1,10 +1,13 @@
 """Every named query that has a SQL statement returns what DuckDB computes from it."""
 
+from functools import partial
+
 import pytest
 
-from tests.comparing import assert_same_rows, run_sql
-from wattlake.queries.catalog import named_queries
-from wattlake.queries.expected import expected_sql, names_with_sql
+from tests.building import TIGHT_LIMITS
+from tests.comparing import check_against_sql
+from wattlake.queries.expected import names_with_sql
+from wattlake.scaling.skew import MAX_GROUP_ROWS
 
 WITH_SIZE_CHECKS = [
     "coupled_series_groups",
@@ -25,16 +28,48 @@ WITH_SIZE_CHECKS = [
 ]
 
 
-def check(spark, data_dir, name):
-    result = named_queries()[name](spark, data_dir).drop("message")
-    assert_same_rows(result.toArrow(), run_sql(expected_sql(name), data_dir))
+@pytest.mark.parametrize("name", names_with_sql())
+class TestSampleData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, spark, sample_dir, run_for_all_names):
+        return run_for_all_names(partial(check_against_sql, spark, sample_dir))
+
+    def test_query_equals_its_statement(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.parametrize("name", names_with_sql())
-def test_query_equals_its_statement(spark, data_dir, name):
-    check(spark, data_dir, name)
+class TestAwkwardData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, spark, odd_dir, run_for_all_names):
+        return run_for_all_names(partial(check_against_sql, spark, odd_dir))
+
+    def test_query_equals_its_statement(self, checks, name):
+        checks[name].result()
 
 
 @pytest.mark.parametrize("name", WITH_SIZE_CHECKS)
-def test_path_for_huge_groups_gives_the_same_rows(spark, odd_dir, tight_limits, name):
-    check(spark, odd_dir, name)
+class TestPathsForHugeGroups:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, spark, odd_dir, run_for_all_names, settings):
+        with settings(TIGHT_LIMITS):
+            return run_for_all_names(partial(check_against_sql, spark, odd_dir))
+
+    def test_query_equals_its_statement(self, checks, name):
+        checks[name].result()
+
+
+@pytest.mark.parametrize("name", ["monthly_report", "price_duration_curve", "price_percentiles", "price_spikes"])
+class TestOneHugeGroupInSeveralSlices:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def checks(cls, spark, odd_dir, run_for_all_names, settings):
+        many_slices = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": 16}
+        with settings({MAX_GROUP_ROWS: 300, **many_slices}):
+            return run_for_all_names(partial(check_against_sql, spark, odd_dir))
+
+    def test_query_equals_its_statement(self, checks, name):
+        checks[name].result()

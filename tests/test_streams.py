@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, and whenever they are stopped."""
 
+import threading
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -7,9 +8,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.building import DAY, NOON, frame, history, rows_of
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows, check_against_sql, run_sql
 from wattlake import schemas
-from wattlake.queries import streams
 from wattlake.queries.catalog import named_queries
 from wattlake.queries.expected import expected_sql
 from wattlake.sources.datasets import read_table
@@ -26,25 +26,37 @@ def batch(spark, batch_id, *rows):
 
 
 @pytest.mark.parametrize("name", [name for name in named_queries() if name.startswith("stream_")])
-def test_restart_before_a_commit_neither_loses_nor_doubles_rows(spark, odd_dir, monkeypatch, name):
-    consume, epochs = Landing.consume, []
-
-    def stop_once_then_restart(landing, schema, checkpoint, handle):
-        def handle_and_stop(rows, epoch):
-            handle(rows, epoch)
-            epochs.append(epoch)
-            if epochs == [0, 1]:
-                raise InterruptedError("made-up stop")
-
-        if epochs == [0]:
-            with pytest.raises(StreamingQueryException, match="made-up stop"):
-                consume(landing, schema, checkpoint, handle_and_stop).awaitTermination()
-        return consume(landing, schema, checkpoint, handle_and_stop)
-
-    monkeypatch.setattr(Landing, "consume", stop_once_then_restart)
-    result = getattr(streams, name)(spark, odd_dir, deliveries=2)
-    assert epochs == [0, 1, 1]
-    assert_same_rows(result.toArrow(), run_sql(expected_sql(name), odd_dir))
+class TestStopBetweenWriteAndCommit:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def epochs_seen(cls, spark, odd_dir, run_for_all_names):
+        consume, current = Landing.consume, threading.local()
+
+        def stop_once_then_restart(landing, schema, checkpoint, handle):
+            epochs = current.epochs
+
+            def handle_and_stop(rows, epoch):
+                handle(rows, epoch)
+                epochs.append(epoch)
+                if epochs == [0, 1]:
+                    raise InterruptedError("made-up stop")
+
+            if epochs == [0]:
+                with pytest.raises(StreamingQueryException, match="made-up stop"):
+                    consume(landing, schema, checkpoint, handle_and_stop).awaitTermination()
+            return consume(landing, schema, checkpoint, handle_and_stop)
+
+        def check(name):
+            current.epochs = []
+            check_against_sql(spark, odd_dir, name, deliveries=2)
+            return current.epochs
+
+        with pytest.MonkeyPatch.context() as patched:
+            patched.setattr(Landing, "consume", stop_once_then_restart)
+            return run_for_all_names(check)
+
+    def test_restart_neither_loses_nor_doubles_rows(self, epochs_seen, name):
+        assert epochs_seen[name].result() == [0, 1, 1]
 
 
 @pytest.mark.parametrize("monitor_type", [SlidingVolatility, HighPriceSessions, FeedFreshness])
