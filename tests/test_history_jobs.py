@@ -1,5 +1,6 @@
 """The history loads: what they insert, what they leave behind, and what a rerun does."""
 
+import shutil
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.building import DAY, NOON, body, element, frame, history, rows_of, write_tables
 from wattlake import schemas
+from wattlake.errors import RejectedInputError
 from wattlake.market import Period
 from wattlake.operators.requests import period_windows
 from wattlake.plans import backup, history_load
@@ -138,6 +140,12 @@ def test_missing_backup_fails(lake, tmp_path):
         backup.restore_backup(str(tmp_path / "nowhere"), lake.history)
 
 
+def test_backup_that_lost_a_file_fails(lake, saved, tmp_path):
+    partial_copy = shutil.copytree(saved, tmp_path / "copy", ignore=shutil.ignore_patterns("*.csv"))
+    with pytest.raises(RejectedInputError, match="incomplete"):
+        backup.restore_backup(str(partial_copy), lake.history)
+
+
 @pytest.mark.parametrize("line", ["s,2024-10-27,1", "s,2024-10-27,1,x,u,2024-10-27", "s,2024-10-27,1,5.0,u,2024-1"])
 def test_damaged_backup_fails_before_the_table_is_touched(spark, lake, saved, line):
     # The lines are corrupted on purpose.

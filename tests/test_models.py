@@ -10,7 +10,7 @@ from pytest import approx
 
 from tests.building import DAY, days_from, history, rows_of
 from tests.comparing import assert_same_rows, run_sql
-from wattlake.models.forecasts import HighPriceChance, PriceForecast
+from wattlake.models.forecasts import HighPriceChance, PriceForecast, PriceRange
 from wattlake.models.unusual_days import unusual_days
 from wattlake.plans.training import cluster_day_shapes, train_and_test
 from wattlake.queries import outlook
@@ -43,14 +43,17 @@ def test_every_held_out_hour_gets_a_finite_forecast(spark, data_dir):
     assert_same_rows(table.drop_columns("forecast"), held_out_hours(data_dir))
 
 
-def test_forecast_ignores_prices_of_its_own_and_later_dates(spark, sample_dir, lake):
+@pytest.mark.parametrize(
+    ("model_type", "column"), [(PriceForecast, "forecast"), (PriceRange, "p90"), (HighPriceChance, "probability")]
+)
+def test_prediction_ignores_prices_of_its_own_and_later_dates(spark, sample_dir, lake, model_type, column):
     day = F.lit(outlook.TEST_FROM + timedelta(days=3))
     prices = read_history(spark, sample_dir)
     changed = prices.withColumn("price", F.col("price") * F.when(F.col("price_date") >= day, -7).otherwise(1))
 
     def forecasts(rows):
-        predictions = train_and_test(PriceForecast, rows, lake, "price", outlook.TEST_FROM)
-        return rows_of(predictions.where(F.col("price_date") <= day), *HOUR_KEY, "forecast")
+        predictions = train_and_test(model_type, rows, lake, "model", outlook.TEST_FROM)
+        return rows_of(predictions.where(F.col("price_date") <= day), *HOUR_KEY, column)
 
     assert forecasts(changed) == [(*row[:3], approx(row[3])) for row in forecasts(prices)]
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import frame
+from tests.building import frame, rows_of
 from wattlake.operators import sketches
 from wattlake.operators.distribution import RISK_PERCENTILES
 from wattlake.queries import risk
@@ -78,3 +78,10 @@ def test_coverage(prices):
         exact = np.array([rows.series_id.nunique(), len(rows.drop_duplicates())])
         errors = np.abs(exact - [found[label].series_estimate, found[label].hours_estimate])
         assert found[label].stored_rows == len(rows) and (errors <= np.maximum(0.05 * exact, 2)).all()
+
+
+def test_coverage_estimates_ignore_repeats_and_order(big_history):
+    repeated = big_history.union(big_history).repartition(3, "price")
+    columns = "period_label", "series_estimate", "hours_estimate"
+    estimates = [rows_of(sketches.approximate_coverage(rows), *columns) for rows in (big_history.coalesce(1), repeated)]
+    assert estimates[0] == estimates[1]

@@ -2,7 +2,7 @@
 
 
 class RejectedInputError(ValueError):
-    """A job in strict mode met input that it would otherwise have quarantined."""
+    """A job met bad input that it may not skip, as in strict mode."""
 
 
 class ConfigurationError(RuntimeError):

@@ -76,10 +76,13 @@ class PriceRange:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> PriceRange:
-        """Learn the forecast, then the distribution of its errors."""
+        """Learn the forecast, then the distribution of its errors.
+
+        In thousandths of a scale the errors take few values, so their exact percentiles need little memory.
+        """
         centre = PriceForecast.fit(examples)
-        error = (F.col("actual") - F.col("forecast")) / F.col("scale")
-        offsets = centre.with_forecast(examples).agg(F.percentile_approx(error, list(LEVELS.values()))).first()[0]
+        error = F.rint(_move(F.col("actual") - F.col("forecast")) * 1000) / 1000
+        offsets = centre.with_forecast(examples).agg(F.percentile(error, list(LEVELS.values()))).first()[0]
         return cls(centre, dict(zip(LEVELS, offsets)))
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -42,7 +42,11 @@ def unusual_days(history: DataFrame, limit: float = 4.0, reach_days: int = 14) -
     score = F.hypot("level_score", F.greatest("shape_score", F.lit(0.0)))
     return scored.select(
         *DAY_KEY,
-        *["level", "expected_level", "level_score", "shape_distance", "shape_score"],
+        "level",
+        "expected_level",
+        "level_score",
+        "shape_distance",
+        "shape_score",
         score.alias("score"),
         ((score > limit) & (F.count("*").over(series) >= MIN_DAYS)).alias("is_unusual"),
     )

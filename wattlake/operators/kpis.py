@@ -15,7 +15,7 @@ from wattlake.functions.dates import month_start
 from wattlake.functions.hours import band_price, hourly_slots, per_hour
 from wattlake.functions.numbers import TOLERANCE, moments, percent, percent_change, pooled_std
 from wattlake.market import CRITICAL_PRICE, TARIFF_BANDS, HourBand, Period
-from wattlake.operators.bands import per_band, with_extreme_bands
+from wattlake.operators.bands import with_extreme_bands
 from wattlake.operators.daily import calendar_days
 from wattlake.operators.findings import FindingLimits, trend
 from wattlake.operators.measures import is_high, price_measures
@@ -26,7 +26,10 @@ from wattlake.scaling.scratch import materialize
 from wattlake.scaling.skew import Lookup, by_group_size
 from wattlake.schemas import DAY_KEY
 
+LEVEL_COLUMNS = ["avg_price", "max_price", "min_price"]
+PREVIOUS_COLUMNS = ["previous_avg", "previous_max", "previous_min"]
 CHANGE_COLUMNS = ["avg_change_pct", "max_change_pct", "min_change_pct"]
+MONTHLY_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 RANKED_DECIMALS = 6
 
 # Applies an aggregate function to a column of the daily summaries, over some range of days.
@@ -49,9 +52,8 @@ def period_kpis(
     def over(where: Column) -> OverDays:
         return lambda aggregate, name: aggregate(F.when(where, F.col(name)))
 
-    def band_mean(band: HourBand) -> Column:
-        totals = F.when(current, F.get("band_totals", bands.index(band) if bands else 0))
-        return F.try_divide(F.sum(totals["price_sum"]), F.sum(totals["price_count"]))
+    def band_mean(place: int) -> Column:
+        return _mean(over(current), f"band_{place}")
 
     most_high_hours = F.array_max("high_by_hour")
     worst_hour = F.array_position("high_by_hour", most_high_hours).cast("int") - 1
@@ -60,7 +62,7 @@ def period_kpis(
         .groupBy("series_id", "start_date", "end_date")
         .agg(
             *_period_measures(over(current), over(~current)),
-            per_band(bands, band_mean).alias("band_means"),
+            F.array(*map(band_mean, range(len(bands)))).cast("array<double>").alias("band_means"),
             per_hour("sum(high_by_hour[{hour}]) FILTER (WHERE is_current)").alias("high_by_hour"),
         )
         .where(F.col("total_hours") > 0)
@@ -81,17 +83,27 @@ def period_report(
 ) -> DataFrame:
     """The executive figures of each series: level, risk, changes and the spread between bands."""
     return period_kpis(history, period, threshold, bands).select(
-        *["series_id", "start_date", "end_date", "total_hours", "avg_price", "max_price", "min_price", "std_price"],
-        *["high_hours", "high_pct", "volatility_pct", "has_previous", *CHANGE_COLUMNS],
-        *["dearest_band", "cheapest_band", "band_spread_pct"],
+        "series_id",
+        "start_date",
+        "end_date",
+        "total_hours",
+        *LEVEL_COLUMNS,
+        "std_price",
+        "high_hours",
+        "high_pct",
+        "volatility_pct",
+        "has_previous",
+        *CHANGE_COLUMNS,
+        "dearest_band",
+        "cheapest_band",
+        "band_spread_pct",
     )
 
 
 def compare_periods(history: DataFrame, period: Period) -> DataFrame:
     """Mean and extremes of a period next to those of the one before, with the changes."""
-    return period_kpis(history, period).select(
-        *["series_id", "total_hours", "previous_hours", "avg_price", "max_price", "min_price"],
-        *["previous_avg", "previous_max", "previous_min", *CHANGE_COLUMNS],
+    return period_kpis(history, period, bands=()).select(
+        "series_id", "total_hours", "previous_hours", *LEVEL_COLUMNS, *PREVIOUS_COLUMNS, *CHANGE_COLUMNS
     )
 
 
@@ -105,10 +117,9 @@ def rolling_kpis(
 
     measures = _period_measures(over(-LOOKBACK_DAYS, 0), over(-2 * LOOKBACK_DAYS, -LOOKBACK_DAYS - 1))
     periods = _day_summaries(history, threshold).select("series_id", F.col("price_date").alias("end_date"), *measures)
+    verdict = F.coalesce(trend(limits), F.lit("none")).alias("trend")
     return _with_ratios(periods).select(
-        *["series_id", "end_date", "total_hours", "avg_price", "max_price", "min_price", "std_price"],
-        *["high_pct", "avg_change_pct"],
-        F.coalesce(trend(limits), F.lit("none")).alias("trend"),
+        "series_id", "end_date", "total_hours", *LEVEL_COLUMNS, "std_price", "high_pct", "avg_change_pct", verdict
     )
 
 
@@ -118,7 +129,7 @@ def monthly_report(history: DataFrame, threshold: float = CRITICAL_PRICE) -> Dat
         history.select("series_id", month_start(), "price"),
         ["series_id", "month_start"],
         "price",
-        {"p10": 0.1, "p50": 0.5, "p90": 0.9},
+        MONTHLY_PERCENTILES,
         *price_measures(threshold),
     )
     by_month = Window.partitionBy("series_id").orderBy(F.year("month_start") * 12 + F.month("month_start"))
@@ -127,8 +138,12 @@ def monthly_report(history: DataFrame, threshold: float = CRITICAL_PRICE) -> Dat
         return percent_change(F.col("avg_price"), F.first("avg_price").over(by_month.rangeBetween(-months, -months)))
 
     return monthly.select(
-        *["series_id", "month_start", "total_hours", "avg_price", "max_price", "min_price", "std_price"],
-        *["p10", "p50", "p90"],
+        "series_id",
+        "month_start",
+        "total_hours",
+        *LEVEL_COLUMNS,
+        "std_price",
+        *MONTHLY_PERCENTILES,
         percent("high_hours", "total_hours").alias("high_pct"),
         change_over(1).alias("month_change_pct"),
         change_over(12).alias("year_change_pct"),
@@ -165,38 +180,37 @@ def volatility_ranking(history: DataFrame) -> DataFrame:
 
 
 def _day_summaries(history: DataFrame, threshold: float, bands: Sequence[HourBand] = ()) -> DataFrame:
-    def totals(price: Column) -> list[Column]:
-        return [F.sum(price).alias("price_sum"), F.count(price).alias("price_count")]
-
+    prices = {"price": F.col("price")} | {f"band_{place}": band_price(band) for place, band in enumerate(bands)}
     return (
         history.withColumn("is_high", is_high(threshold))
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("row_count"),
-            *totals(F.col("price")),
+            *(F.sum(price).alias(f"{name}_sum") for name, price in prices.items()),
+            *(F.count(price).alias(f"{name}_count") for name, price in prices.items()),
             F.max("price").alias("day_max"),
             F.min("price").alias("day_min"),
             moments("price").alias("moments"),
             F.count_if("is_high").alias("high_count"),
             hourly_slots("count_if", "is_high").alias("high_by_hour"),
-            per_band(bands, lambda band: F.struct(*totals(band_price(band)))).alias("band_totals"),
         )
     )
 
 
-def _period_measures(current: OverDays, previous: OverDays) -> list[Column]:
-    def mean(days: OverDays) -> Column:
-        return F.try_divide(days(F.sum, "price_sum"), days(F.sum, "price_count"))
+def _mean(days: OverDays, name: str) -> Column:
+    return F.try_divide(days(F.sum, f"{name}_sum"), days(F.sum, f"{name}_count"))
 
+
+def _period_measures(current: OverDays, previous: OverDays) -> list[Column]:
     return [
         current(F.sum, "row_count").alias("total_hours"),
-        mean(current).alias("avg_price"),
+        _mean(current, "price").alias("avg_price"),
         current(F.max, "day_max").alias("max_price"),
         current(F.min, "day_min").alias("min_price"),
         pooled_std(current(F.collect_list, "moments")).alias("std_price"),
         current(F.sum, "high_count").alias("high_hours"),
         F.zeroifnull(previous(F.sum, "row_count")).alias("previous_hours"),
-        mean(previous).alias("previous_avg"),
+        _mean(previous, "price").alias("previous_avg"),
         previous(F.max, "day_max").alias("previous_max"),
         previous(F.min, "day_min").alias("previous_min"),
     ]

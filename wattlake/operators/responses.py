@@ -121,6 +121,7 @@ def readings(extracted: DataFrame) -> DataFrame:
 
 def rejections(extracted: DataFrame) -> DataFrame:
     """The responses of an extraction that were not accepted, untouched, each with its ``verdict``."""
+    # An extraction puts the columns of the response first and the verdict right after them.
     response_columns = extracted.columns[: extracted.columns.index("verdict")]
     return extracted.where(~_is_accepted()).select(*response_columns, "verdict")
 

@@ -31,6 +31,7 @@ def revision_log(batches: DataFrame) -> DataFrame:
     A batch offers its first priced row for an hour, and an offer that changes the price opens a version.
     """
     rows = priced(batches).select(*HOUR_KEY, *_ARRIVAL, "seq", "price")
+    # A day that fits in a task has no hour that does not, and days are far cheaper to count.
     versions = by_group_size(rows, DAY_KEY, _versions_in_window, _versions_in_slices)
     return versions.select(
         *HOUR_KEY,

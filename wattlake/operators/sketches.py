@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import month_start
@@ -70,11 +70,16 @@ def approximate_coverage(history: DataFrame) -> DataFrame:
     return monthly.union(overall).select(
         "period_label",
         F.zeroifnull("stored_rows").alias("stored_rows"),
-        F.hll_sketch_estimate("series").alias("series_estimate"),
-        F.hll_sketch_estimate("hours").alias("hours_estimate"),
+        _distinct_estimate("series").alias("series_estimate"),
+        _distinct_estimate("hours").alias("hours_estimate"),
     )
 
 
+def _distinct_estimate(sketch: str) -> Column:
+    """The estimate of a sketch that was never merged depends on the order of its rows; a merged one's does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def _merge_sketches(sketches: DataFrame, *keys: str) -> DataFrame:
     return sketches.groupBy(*keys).agg(
         F.sum("price_count").alias("price_count"), F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch")

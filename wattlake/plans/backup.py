@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from wattlake.scaling.scratch import materialize
+from wattlake.errors import RejectedInputError
+from wattlake.scaling.scratch import materialize_measured
 from wattlake.schemas import PRICE_HISTORY, TEXT
 from wattlake.sources.dated_table import DatedTable
+from wattlake.sources.filesystem import Folder
 from wattlake.sources.formats import CSV
 
 BACKUP = StructType([*PRICE_HISTORY.fields, StructField("date_text", TEXT)])
@@ -21,18 +23,30 @@ def date_text() -> Column:
 
 
 def write_backup(history: DataFrame, folder: str) -> str:
-    """Write the rows to ``<folder>/<span>`` and return the span, their first and last date as ``YYYYMMDD_YYYYMMDD``."""
+    """Write the rows to ``<folder>/<span>`` and return the span, their first and last date as ``YYYYMMDD_YYYYMMDD``.
+
+    A marker with the number of rows is written last.
+    """
     bounds = [F.date_format(extreme("price_date"), "yyyyMMdd") for extreme in (F.min, F.max)]
-    span = history.agg(F.concat_ws("_", *bounds)).first()[0] or EMPTY_SPAN
+    span, rows = history.agg(F.concat_ws("_", *bounds), F.count("*")).first()
+    span = span or EMPTY_SPAN
     CSV.replace(history.select(*PRICE_HISTORY.names, date_text()), f"{folder}/{span}")
+    Folder(history.sparkSession, f"{folder}/{span}").mark(_count_marker(rows))
     return span
 
 
 def restore_backup(backup: str, table: DatedTable, replace: bool = False) -> None:
-    """Create a history table from a backup alone. A missing backup or a damaged line fails the job.
+    """Create a history table from a backup alone. A missing backup or a damaged or lost line fails the job.
 
     An existing table is replaced only on request, and only after the whole backup has proved readable.
     """
     lines = CSV.read(table.spark, BACKUP, backup)
     is_whole = F.assert_true(F.col("date_text") == date_text(), f"A line of {backup} is damaged").isNull()
-    table.create(materialize(lines.where(is_whole).select(*PRICE_HISTORY.names)), replace)
+    history, found = materialize_measured(lines.where(is_whole).select(*PRICE_HISTORY.names), rows=F.count("*"))
+    if not (Folder(table.spark, backup) / _count_marker(found["rows"])).exists():
+        raise RejectedInputError(f"{backup} is incomplete: it was not written with the {found['rows']} rows it has")
+    table.create(history, replace)
+
+
+def _count_marker(rows: int) -> str:
+    return f"_ROWS_{rows}"

@@ -77,7 +77,7 @@ def extract_days(
     of the attempts, and no others. If ``strict``, a failed or rejected response raises before any write.
     """
     run_dates = dates_in(attempts, "run_date") if run_dates is None else run_dates
-    by_run_date = {"sort_by": ["request_id"], "date_column": "run_date", "grain": "day"}
+    by_run_date = {"key": ["request_id"], "date_column": "run_date", "grain": "day"}
     processed = DatedTable(lake.spark, lake.path("processed/days"), DAY_CSV, file_format=CSV, **by_run_date)
     quarantine = DatedTable(lake.spark, lake.path("quarantine/day_responses"), REJECTED_DAYS, **by_run_date)
 

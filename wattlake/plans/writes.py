@@ -28,7 +28,8 @@ def insert_absent(table: DatedTable, rows: DataFrame, dates: Collection[date] |
 def upsert_into(table: DatedTable, rows: DataFrame, dates: Collection[date]) -> None:
     """Merge rows with unique keys, all on ``dates``, into the table. The incoming row wins."""
     table.prepare()
-    table.replace_dates(upsert(table.read_dates(dates), rows, table.key), dates, in_ranges=True)
+    date_first = [table.date_column, *(name for name in table.key if name != table.date_column)]
+    table.replace_dates(upsert(table.read_dates(dates), rows, date_first), dates, in_ranges=True)
 
 
 def created(rows: DataFrame, run_time: datetime) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.scaling.parallel import run_together
 from wattlake.scaling.scratch import scratch_folder
@@ -16,15 +16,19 @@ AS_OF = date(2024, 10, 28)
 RUN_DATE = date(2024, 10, 27)
 RUN_TIME = datetime(2024, 10, 28, 3)
 
+# A table that takes this many tasks to scan has about a file's worth of rows for every day.
+DAILY_GRAIN_TASKS = 1000
 
-def scratch_lake(spark: SparkSession) -> Lake:
-    """A new, empty lake in the shared checkpoint folder."""
-    return Lake(spark, scratch_folder(spark, "lake"))
+
+def scratch_lake(spark: SparkSession, sized_for: DataFrame | None = None) -> Lake:
+    """A new, empty lake in the shared checkpoint folder, partitioned by day if ``sized_for`` is a large scan."""
+    is_large = sized_for is not None and sized_for.rdd.getNumPartitions() >= DAILY_GRAIN_TASKS
+    return Lake(spark, scratch_folder(spark, "lake"), "day" if is_large else "month")
 
 
 def lake_with_copies(spark: SparkSession, data_dir: str, *names: str) -> Lake:
-    """A scratch lake that starts with copies of the named stored tables."""
-    lake = scratch_lake(spark)
+    """A scratch lake that starts with copies of the named stored tables, the largest of which comes first."""
+    lake = scratch_lake(spark, sized_for=read_table(spark, data_dir, names[0]))
     targets = {
         "price_history": lake.history,
         "hourly_prices": lake.hourly_prices,

@@ -43,36 +43,37 @@ def stream_curated_load(spark: SparkSession, data_dir: str, deliveries: int = DE
 def stream_threshold_alerts(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """One alert for each hour whose arriving price passed its series' threshold."""
     series = read_table(spark, data_dir, "price_series")
-    return _watch(ThresholdAlerts(scratch_lake(spark), series), data_dir, deliveries)
+    return _watch(spark, data_dir, deliveries, partial(ThresholdAlerts, series=series))
 
 
 def stream_band_risk(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Mean, maximum and high hours of every day and band, after all revisions."""
-    return _watch(BandRisk(scratch_lake(spark), read_bands(spark, data_dir)), data_dir, deliveries)
+    return _watch(spark, data_dir, deliveries, partial(BandRisk, bands=read_bands(spark, data_dir)))
 
 
 def stream_sliding_volatility(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The volatility of every series over sliding 24-hour windows."""
-    return _watch(SlidingVolatility(scratch_lake(spark)), data_dir, deliveries)
+    return _watch(spark, data_dir, deliveries, SlidingVolatility)
 
 
 def stream_high_price_sessions(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The arriving high-price hours, grouped into incidents."""
-    return _watch(HighPriceSessions(scratch_lake(spark)), data_dir, deliveries)
+    return _watch(spark, data_dir, deliveries, HighPriceSessions)
 
 
 def stream_ignored_corrections(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """The stored hours that the latest arriving price contradicts."""
-    return _watch(IgnoredCorrections(scratch_lake(spark), read_history(spark, data_dir)), data_dir, deliveries)
+    return _watch(spark, data_dir, deliveries, partial(IgnoredCorrections, history=read_history(spark, data_dir)))
 
 
 def stream_feed_freshness(spark: SparkSession, data_dir: str, deliveries: int = DELIVERIES) -> DataFrame:
     """Volume, redeliveries, null prices and late rows of every series' feed, by day of arrival."""
-    return _watch(FeedFreshness(scratch_lake(spark)), data_dir, deliveries)
+    return _watch(spark, data_dir, deliveries, FeedFreshness)
 
 
-def _watch(monitor: Monitor, data_dir: str, deliveries: int) -> DataFrame:
-    batches = read_table(monitor.lake.spark, data_dir, "price_batches")
+def _watch(spark: SparkSession, data_dir: str, deliveries: int, make_monitor: Callable[[Lake], Monitor]) -> DataFrame:
+    batches = read_table(spark, data_dir, "price_batches")
+    monitor = make_monitor(scratch_lake(spark, sized_for=batches))
     _replay(batches, "arrived_at", monitor.lake, monitor.start, deliveries)
     return monitor.read()
 

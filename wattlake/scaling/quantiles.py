@@ -58,7 +58,8 @@ def percentiles_in_slices(rows: DataFrame, keys: list[str], value: str, fraction
         return _interpolate(value_at(F.floor(position)), value_at(F.ceil(position)), F.max(position))
 
     return placed.groupBy(*keys).agg(
-        F.sum("count").alias("value_count"), *(percentile(fraction).alias(name) for name, fraction in fractions.items())
+        F.max("group_weight").alias("value_count"),
+        *(percentile(fraction).alias(name) for name, fraction in fractions.items()),
     )
 
 

@@ -48,7 +48,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, plus the named aggregates of all rows, which are taken during the write."""
     written = Observation()
     table = materialize(rows.observe(written, *(measure.alias(name) for name, measure in measures.items())))

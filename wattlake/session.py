@@ -14,6 +14,8 @@ SETTINGS = {
     # Prices compress to a few bytes a row, so even a small file or shuffle is worth splitting among cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A response body can have 200 KB, and the reader holds a whole batch of them in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # Some years of monthly partitions are listed faster without a job of their own.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A load runs some dozen stages, and a stream runs them again and again. Both settings let it reuse

@@ -35,22 +35,18 @@ class Appended:
 class DatedTable:
     """A folder with one partition per month or day of ``date_column``. It has one writer at a time.
 
-    Each file holds a range of the date and ``sort_by``, in order. A missing folder reads as an empty table.
+    Each file holds a range of the ``key``, in order. A series' rows thus lie together, which lets reports
+    reduce them before they shuffle. A missing folder reads as an empty table.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
-    sort_by: list[str]
+    key: list[str]
     date_column: str = "price_date"
     grain: Grain = "month"
     file_format: FileFormat = PARQUET
 
-    @property
-    def key(self) -> list[str]:
-        """The columns by which rows are ordered, and by which an upsert matches them."""
-        return [self.date_column, *self.sort_by]
-
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._folder.exists()
@@ -93,7 +89,7 @@ class DatedTable:
         """Write the table from a scan. An existing table is an error unless ``replace`` is set."""
         # Ranging over the input split as well lets many tasks share a key that has very many rows.
         splits = rows.withColumn("input_split", F.spark_partition_id())
-        ranges = splits.repartitionByRange(*self.key, "input_split")
+        ranges = splits.repartitionByRange(self._partition, *self.key, "input_split")
         self._write(ranges, self.path, "overwrite" if replace else "errorifexists")
 
     def append(self, rows: DataFrame) -> Appended:
@@ -112,7 +108,7 @@ class DatedTable:
 
         Swapping partitions is not atomic. Their new content is therefore first written beside the table,
         from where ``prepare`` finishes the swap if this job stops in the middle of it. Rows that are
-        ``in_ranges`` of the key already, and the other dates of a month, are written without a shuffle.
+        ``in_ranges`` of dates already, and the other dates of a month, are written without a shuffle.
         """
         if not dates:
             return
@@ -164,7 +160,7 @@ class DatedTable:
         writer.option("partitionOverwriteMode", overwrite_mode).mode(mode).partitionBy(self.grain).save(path)
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).repartitionByRange(*self.key)
+        return rows.select(*self.schema.names).repartitionByRange(self._partition, *self.key)
 
     def _read_partitions(self, root: str, partitions: Collection[date]) -> DataFrame:
         paths = [f"{root}/{self._partition_name(partition)}" for partition in sorted(partitions)]

@@ -33,20 +33,18 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         self.grain = grain
-        self.history = self.table("history", schemas.PRICE_HISTORY, ["series_id", "price_hour"])
-        self.hourly_prices = self.table("hourly_prices", schemas.HOURLY_PRICES, ["series_id", "price_hour"])
-        self.daily_stats = self.table("daily_stats", schemas.DAILY_STATS)
+        self.history = self.table("history", schemas.PRICE_HISTORY, schemas.HOUR_KEY)
+        self.hourly_prices = self.table("hourly_prices", schemas.HOURLY_PRICES, schemas.HOUR_KEY)
+        self.daily_stats = self.table("daily_stats", schemas.DAILY_STATS, schemas.DAY_KEY)
         self.archive = ResponseArchive(spark, self.path("archive"), grain)
 
     def path(self, name: str) -> str:
         """The location of a folder inside the lake."""
         return f"{self.root}/{name}"
 
-    def table(
-        self, name: str, schema: StructType, sort_by: list[str] = schemas.SERIES_KEY, date_column: str = "price_date"
-    ) -> DatedTable:
+    def table(self, name: str, schema: StructType, key: list[str], date_column: str = "price_date") -> DatedTable:
         """A table inside the lake, partitioned at the lake's grain."""
-        return DatedTable(self.spark, self.path(name), schema, sort_by, date_column, self.grain)
+        return DatedTable(self.spark, self.path(name), schema, key, date_column, self.grain)
 
     def publish(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a Parquet table in place of an earlier one of that name, and return it as written."""

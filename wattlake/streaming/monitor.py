@@ -8,7 +8,7 @@ and partitions that no longer change cost nothing.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import ClassVar
 
@@ -32,7 +32,7 @@ class Monitor(ABC):
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self.results = lake.table(f"monitors/{self.name}/results", self.schema, date_column=self.date_column)
+        self.results = self._table("results", self.schema, self.date_column)
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Follow the batches in a landing folder, from where this monitor last stopped."""
@@ -46,6 +46,9 @@ class Monitor(ABC):
     def absorb(self, rows: DataFrame, epoch: int) -> None:
         """Bring the results up to date with one micro-batch. Absorbing it again changes nothing."""
 
+    def _table(self, part: str, schema: StructType, date_column: str) -> DatedTable:
+        return self.lake.table(f"monitors/{self.name}/{part}", schema, ["series_id", date_column], date_column)
+
 
 class LedgerMonitor(Monitor):
     """A monitor whose results for a series and day follow from entries that micro-batches add to a ledger.
@@ -69,22 +72,38 @@ class LedgerMonitor(Monitor):
     def absorb(self, rows: DataFrame, epoch: int) -> None:
         self.results.prepare()
         entries = materialize(self.condense(rows, epoch))
-        ledger = self.lake.table(f"monitors/{self.name}/ledger", entries.schema, date_column=self.ledger_date_column)
-        new_dates = ledger.append(entries).dates
+        ledger = self._table("ledger", entries.schema, self.ledger_date_column)
+        appended = ledger.append(entries)
+
+        pairs = entries.select("series_id", F.col(ledger.date_column).alias("day")).distinct()
+        touched = _SeriesDays(pairs, set(appended.dates))
+        affected = touched.widened(before=self.days_ahead, after=0)
+        needed = touched.widened(before=self.days_ahead, after=self.days_ahead)
+
+        derived = self.derive(needed.keep(ledger.read_dates(needed.dates), ledger.date_column))
+        fresh = affected.keep(derived.select(*self.schema.names), self.date_column)
+        unchanged = affected.leave_out(self.results.read_dates(affected.dates), self.date_column)
+        self.results.replace_dates(fresh.unionByName(unchanged), affected.dates)
+
+
+@dataclass(frozen=True)
+class _SeriesDays:
+    """Some ``pairs`` of ``series_id`` and ``day``, and the ``dates`` among them for pruning partitions."""
 
-        new_days = entries.select("series_id", F.col(self.ledger_date_column).alias("day")).distinct()
-        changed, needed = range(-self.days_ahead, 1), range(-self.days_ahead, self.days_ahead + 1)
+    pairs: DataFrame
+    dates: set[date]
 
-        def near_new_days(table: DataFrame, date_column: str, offsets: range, how: str) -> DataFrame:
-            days = new_days.withColumn("day", F.explode(F.array(*(F.date_add("day", offset) for offset in offsets))))
-            return table.withColumn("day", F.to_date(date_column)).join(days, days.columns, how).drop("day")
+    def widened(self, before: int, after: int) -> _SeriesDays:
+        offsets = range(-before, after + 1)
+        nearby = F.explode(F.array(*(F.date_add("day", offset) for offset in offsets)))
+        dates = {day + timedelta(days=offset) for day in self.dates for offset in offsets}
+        return _SeriesDays(self.pairs.withColumn("day", nearby), dates)
 
-        inputs = near_new_days(ledger.read_dates(_shifted(new_dates, needed)), ledger.date_column, needed, "left_semi")
-        fresh = near_new_days(self.derive(inputs).select(*self.schema.names), self.date_column, changed, "left_semi")
-        dates = _shifted(new_dates, changed)
-        unchanged = near_new_days(self.results.read_dates(dates), self.date_column, changed, "left_anti")
-        self.results.replace_dates(fresh.unionByName(unchanged), dates)
+    def keep(self, rows: DataFrame, date_column: str) -> DataFrame:
+        return self._match(rows, date_column, "left_semi")
 
+    def leave_out(self, rows: DataFrame, date_column: str) -> DataFrame:
+        return self._match(rows, date_column, "left_anti")
 
-def _shifted(dates: Iterable[date], offsets: range) -> set[date]:
-    return {day + timedelta(days=offset) for day in dates for offset in offsets}
+    def _match(self, rows: DataFrame, date_column: str, how: str) -> DataFrame:
+        return rows.withColumn("day", F.to_date(date_column)).join(self.pairs, self.pairs.columns, how).drop("day")
