@@ -93,6 +93,15 @@ def test_later_row_of_the_same_batch_is_no_revision(spark, lake):
     assert rows_of(monitor.read()) == [("s", DAY, "Valle", 1, 10, 10, 0)]
 
 
+def test_compacted_ledger_still_counts_a_replayed_batch_once(spark, lake):
+    monitor = FeedFreshness(lake)
+    monitor.compact_every = 2
+    for epoch in (0, 1, 1):
+        monitor.absorb(batch(spark, 1, (0, DAY, 2, 10.0)), epoch)
+    assert rows_of(monitor.read(), "delivered_rows", "distinct_rows") == [(2, 1)]
+    assert len(spark.read.parquet(lake.path("monitors/feed_freshness/ledger")).inputFiles()) == 1
+
+
 def test_running_stream_follows_files_as_they_land(spark, lake):
     landing = Landing(spark, lake.path("landing"), interval="100 milliseconds", max_files_per_batch=1)
     monitor = BandRisk(lake)

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 
 from wattlake.market import CRITICAL_PRICE, Period
+from wattlake.operators.periods import default_period
 from wattlake.plans import backup, curated_load, history_load, publishing
 from wattlake.queries.catalog import named_queries
 from wattlake.session import build_session
@@ -65,9 +66,10 @@ def load_files(options: Options) -> None:
 
 def publish_report(options: Options) -> None:
     """Refresh the tables behind the dashboard."""
-    lake = _lake(options)
-    publishing.publish_summaries(lake.history.read(), lake, _period(options), options.threshold)
-    publishing.publish_report(lake.history.read(), lake, _period(options), options.threshold)
+    lake, period = _lake(options), _period(options)
+    history = lake.history.read_dates(period.with_previous().dates()) if period else lake.history.read()
+    publishing.publish_summaries(history, lake, period, options.threshold)
+    publishing.publish_report(history, lake, period, options.threshold)
 
 
 def publish_stats(options: Options) -> None:
@@ -88,7 +90,7 @@ def restore(options: Options) -> None:
 
 def compact(options: Options) -> None:
     """Merge the small files that daily loads leave in the history, by default those of the last 31 days."""
-    period = _period(options) or Period(date.today() - timedelta(days=30), date.today())
+    period = _period(options) or default_period(date.today())
     _lake(options).history.compact(period.dates())
 
 

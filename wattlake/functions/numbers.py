@@ -11,6 +11,8 @@ from wattlake.schemas import CURATED_PRICE
 TRUSTED_DECIMALS = 9
 TOLERANCE = 1e-9
 
+UNITS_PER_EURO = 10**CURATED_PRICE.scale
+
 
 def percent(part: Column | str, whole: Column | str) -> Column:
     """``part`` as a percentage of ``whole``."""
@@ -45,12 +47,17 @@ def ties_with(value: Column, target: Column) -> Column:
     return F.abs(value - target) <= TOLERANCE
 
 
-def curated_mean(price: Column | str) -> Column:
-    """Aggregate: the exact mean of decimal prices at five places, halves away from zero.
+def price_units(price: Column) -> Column:
+    """A curated price as a whole number of its last decimal place. Longs aggregate twice as fast as decimals.
 
-    ``avg`` would first cut the mean to nine places, and rounding twice can change the last digit.
+    A double holds all ten digits of the price, so the way through it is exact.
     """
-    return (F.sum(price) / F.count(price)).cast(CURATED_PRICE)
+    return F.rint(price.cast("double") * UNITS_PER_EURO).cast("long")
+
+
+def price_of_units(units: Column, divided_by: Column | int = 1) -> Column:
+    """The curated price for some ``price_units``, or for their exact share, halves away from zero."""
+    return (units.cast("decimal(20, 0)") / (F.lit(divided_by) * UNITS_PER_EURO)).cast(CURATED_PRICE)
 
 
 def moments(value: Column | str) -> Column:

@@ -43,14 +43,13 @@ class Period:
         """The period from ``start`` to ``end``; a single date means that one day."""
         return cls(start, end or start)
 
-    @property
-    def previous_start(self) -> date:
-        """Where the period of comparison begins.
+    def with_previous(self) -> Period:
+        """This period together with the one it is compared with.
 
-        It lies ``end - start`` days before the start, so the previous period is one day shorter than
-        this one, and a single day has none.
+        That one begins ``end - start`` days before the start, so it is one day shorter, and a single day
+        has none.
         """
-        return self.start - (self.end - self.start)
+        return Period(self.start - (self.end - self.start), self.end)
 
     def dates(self) -> list[date]:
         """Every date of the period, in order."""

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wattlake.functions.hours import hourly_slots
-from wattlake.functions.numbers import curated_mean
+from wattlake.functions.numbers import price_of_units, price_units
 from wattlake.market import HOURS_PER_DAY
-from wattlake.schemas import CURATED_PRICE, DAILY_MEASURES, DAY_KEY
+from wattlake.schemas import DAILY_MEASURES, DAY_KEY
 
 
 def daily_stats(prices: DataFrame) -> DataFrame:
@@ -18,12 +18,12 @@ def daily_stats(prices: DataFrame) -> DataFrame:
     """
     units = F.col("price_units")
     return (
-        prices.withColumn("price_units", price_units())
+        prices.withColumn("price_units", price_units(F.col("price")))
         .groupBy(*DAY_KEY)
         .agg(
-            curated_mean("price").alias("avg_price"),
-            F.max("price").alias("max_price"),
-            F.min("price").alias("min_price"),
+            price_of_units(F.sum(units), divided_by=F.count("*")).alias("avg_price"),
+            price_of_units(F.max(units)).alias("max_price"),
+            price_of_units(F.min(units)).alias("min_price"),
             _hour_of_lowest(-units).alias("peak_hour"),
             _hour_of_lowest(units).alias("valley_hour"),
         )
@@ -83,11 +83,6 @@ def days_earlier(column: str, days: int) -> Column:
     return F.first(column).over(calendar_days(-days, -days))
 
 
-def price_units() -> Column:
-    """A curated price as a whole number of its last decimal place."""
-    return (F.col("price") * 10**CURATED_PRICE.scale).cast("long")
-
-
 def _hour_of_lowest(units: Column) -> Column:
     """Value and hour are packed into one long, because a minimum of structs would force a sort."""
     return F.pmod(F.min(units * HOURS_PER_DAY + F.col("price_hour")), HOURS_PER_DAY).cast("int")

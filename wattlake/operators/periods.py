@@ -6,23 +6,37 @@ latest date and the 30 days before it.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import local_time
 from wattlake.market import Period
 from wattlake.operators.daily import daily_average
-from wattlake.scaling.skew import Lookup, with_group_values
+from wattlake.scaling.pruning import dates_in, is_one_of_dates
+from wattlake.scaling.skew import Lookup
 from wattlake.schemas import DAY_KEY, SERIES_KEY
 
 LOOKBACK_DAYS = 30
 
 
+def default_period(latest: date) -> Period:
+    """The default period of a series with that latest date."""
+    return Period(latest - timedelta(days=LOOKBACK_DAYS), latest)
+
+
 def rows_in_period(prices: DataFrame, period: Period | None = None) -> DataFrame:
-    """The price rows of the period, each with its ``start_date`` and ``end_date``."""
+    """The price rows of the period, each with its ``start_date`` and ``end_date``.
+
+    Only the dates that lie in some series' period are read in full.
+    """
     if period:
         return _with_fixed_period(prices, period).where(in_period())
-    dated = with_group_values(prices, SERIES_KEY, F.max("price_date").alias("end_date")).drop("group_rows")
+    latest = prices.groupBy("series_id").agg(F.max("price_date").alias("end_date"), F.count("*").alias("series_rows"))
+    ends = Lookup(latest, SERIES_KEY, "series_rows")
+    dates = {day for end in dates_in(ends.table, "end_date") for day in default_period(end).dates()}
+    dated = ends.join_to(prices.where(is_one_of_dates("price_date", dates))).drop("series_rows")
     return _with_default_start(dated).where(in_period())
 
 
@@ -48,11 +62,10 @@ def in_either_period() -> Column:
 def price_curve(history: DataFrame, period: Period | None = None) -> DataFrame:
     """Every stored price of the period with its wall-clock time and the mean of its day."""
     days = days_with_period(daily_average(history), period).where(in_period())
-    rows = rows_in_period(history, period) if period else history
-    return (
-        Lookup(days.select(*DAY_KEY, "total_hours", "avg_price"), DAY_KEY, "total_hours")
-        .join_to(rows)
-        .select("series_id", local_time().alias("local_time"), "price", F.col("avg_price").alias("day_avg_price"))
+    means = Lookup(days.select(*DAY_KEY, "total_hours", "avg_price"), DAY_KEY, "total_hours")
+    rows = history.where(is_one_of_dates("price_date", dates_in(means.table)))
+    return means.join_to(rows).select(
+        "series_id", local_time().alias("local_time"), "price", F.col("avg_price").alias("day_avg_price")
     )
 
 

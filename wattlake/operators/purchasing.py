@@ -11,10 +11,9 @@ from pyspark.sql.types import ArrayType, DecimalType
 from wattlake.functions import kernels
 from wattlake.functions.dates import month_start
 from wattlake.functions.hours import hourly_slots
-from wattlake.functions.numbers import settled
+from wattlake.functions.numbers import UNITS_PER_EURO, price_units, settled
 from wattlake.market import HOURS_PER_DAY
-from wattlake.operators.daily import price_units
-from wattlake.schemas import CURATED_PRICE, DAY_KEY, INT, schema_of
+from wattlake.schemas import DAY_KEY, INT, schema_of
 
 COST = DecimalType(18, 5)
 
@@ -29,17 +28,16 @@ def cheapest_windows(prices: DataFrame, hours: int = 4) -> DataFrame:
     starts = range(HOURS_PER_DAY - hours + 1)
     sums = ", ".join(" + ".join(f"curve[{start + step}]" for step in range(hours)) for start in starts)
     lowest = F.array_min("sums")
-    units_per_price = 10**CURATED_PRICE.scale
     return (
-        prices.withColumn("units", price_units())
+        prices.withColumn("units", price_units(F.col("price")))
         .groupBy(*DAY_KEY)
-        .agg(hourly_slots("max", "units").alias("curve"), (F.avg("units") / units_per_price).alias("day_avg"))
+        .agg(hourly_slots("max", "units").alias("curve"), (F.avg("units") / UNITS_PER_EURO).alias("day_avg"))
         .withColumn("sums", F.expr(f"array({sums})"))
         .where(lowest.isNotNull())
         .select(
             *DAY_KEY,
             (F.array_position("sums", lowest).cast("int") - 1).alias("start_hour"),
-            (lowest / (hours * units_per_price)).alias("window_avg"),
+            (lowest / (hours * UNITS_PER_EURO)).alias("window_avg"),
             "day_avg",
         )
         .withColumn("saving", settled(F.col("day_avg") - F.col("window_avg")))
@@ -56,7 +54,7 @@ def storage_plan(prices: DataFrame, capacity: int = 4) -> DataFrame:
         partial(kernels.plan_storage, capacity=capacity),
         schema_of(bought_mwh=ArrayType(INT), stored_mwh=ArrayType(INT)),
     )
-    hour = F.struct("price_date", "price_hour", "price", price_units().alias("units"))
+    hour = F.struct("price_date", "price_hour", "price", price_units(F.col("price")).alias("units"))
     return (
         prices.groupBy("series_id", month_start())
         .agg(F.sort_array(F.collect_list(hour)).alias("hour"))

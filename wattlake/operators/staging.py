@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions import parsing
-from wattlake.functions.numbers import curated_mean
 from wattlake.market import HOURS_PER_DAY, PRICE_UNIT
 from wattlake.scaling.skew import Lookup
 from wattlake.schemas import CURATED_PRICE, HOUR_KEY
@@ -63,7 +62,8 @@ def unfit_history_rows(history: DataFrame) -> DataFrame:
 
 def curated_hours(history: DataFrame) -> DataFrame:
     """One curated price per hour of the history: the exact mean of its fit prices at five decimals."""
-    price = curated_mean(F.col("price").try_cast(CURATED_PRICE))
+    # An hour can have any number of readings, so the sum is a decimal; ``avg`` would round twice.
+    price = (F.sum(F.col("price").try_cast(CURATED_PRICE)) / F.count("*")).cast(CURATED_PRICE)
     fit = history.where(_unfit_reason().isNull())
     return fit.groupBy(*HOUR_KEY).agg(price.alias("price")).withColumn("unit", F.lit(PRICE_UNIT))
 

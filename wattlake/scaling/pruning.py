@@ -18,5 +18,8 @@ def is_one_of_dates(column: str, dates: Collection[date]) -> Column:
     """Whether a date or timestamp column falls on one of the dates, as a filter that scans can push down."""
     if not dates:
         return F.lit(False)
+    first, last = min(dates), max(dates)
+    if len(set(dates)) == (last - first).days + 1:
+        return F.col(column).cast("date").between(first, last)
     literals = ", ".join(f"DATE'{day.isoformat()}'" for day in sorted(dates))
     return F.expr(f"CAST(`{column}` AS DATE) IN ({literals})")

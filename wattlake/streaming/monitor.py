@@ -60,6 +60,8 @@ class LedgerMonitor(Monitor):
     ledger_date_column: ClassVar[str] = "price_date"
     # How many days past its own date a result looks.
     days_ahead: ClassVar[int] = 0
+    # After how many micro-batches the ledger's small files are merged.
+    compact_every: int = 50
 
     @abstractmethod
     def condense(self, rows: DataFrame, epoch: int) -> DataFrame:
@@ -73,7 +75,10 @@ class LedgerMonitor(Monitor):
         self.results.prepare()
         entries = materialize(self.condense(rows, epoch))
         ledger = self._table("ledger", entries.schema, self.ledger_date_column)
+        ledger.prepare()
         appended = ledger.append(entries)
+        if (epoch + 1) % self.compact_every == 0:
+            ledger.compact(appended.dates)
 
         pairs = entries.select("series_id", F.col(ledger.date_column).alias("day")).distinct()
         touched = _SeriesDays(pairs, set(appended.dates))
