@@ -68,6 +68,14 @@ def test_swap_that_lost_a_partition_is_finished_by_the_next_job(spark, table, mo
     assert prices(table.read()) == [1, 2, 30, 40]
 
 
+def test_append_ignores_the_finished_tasks_of_a_killed_job(spark, table):
+    rows = history(spark, [("s", DAY, 1, 4.0)])
+    partition = Path(table.read_dates([DAY]).inputFiles()[0]).parent.name
+    rows.write.parquet(f"{table.path}/_temporary/0/task_made_up/{partition}")
+    table.append(rows)
+    assert prices(table.read()) == [1, 2, 3, 4]
+
+
 def test_compacting_merges_files_and_keeps_rows(spark, table):
     for _ in range(2):
         table.append(history(spark, [("s", DAY, 0, 3.0)]))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
@@ -157,6 +158,8 @@ class DatedTable:
     def _write(self, rows: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
         partitioned = rows.select(*self.schema.names, self._partition.alias(self.grain))
         writer = self.file_format.writer(partitioned.sortWithinPartitions(self.grain, *self.key))
+        # Hadoop commits all finished tasks that share an attempt number, so a killed job's must not come again.
+        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
         writer.option("partitionOverwriteMode", overwrite_mode).mode(mode).partitionBy(self.grain).save(path)
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
