@@ -1,11 +1,15 @@
 """The command line, from an empty lake to a published report."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from tests.building import rows_of
 from wattlake import cli
+from wattlake.plans.publishing import read_published_stats
 from wattlake.queries.catalog import named_queries
+from wattlake.sources.database import Database
 from wattlake.sources.lake import Lake
 
 
@@ -19,6 +23,11 @@ def test_list_describes_every_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(named_queries())
 
 
+def test_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in readme] == []
+
+
 def test_query_writes_its_result(spark, sample_dir, tmp_path):
     cli.main(["query", "band_spread", "--data", sample_dir, "--output", str(tmp_path / "result")])
     assert spark.read.parquet(str(tmp_path / "result")).count() > 0
@@ -50,3 +59,17 @@ def test_csv_files_are_merged_in_order_of_their_dates(lake, tmp_path):
 
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         cli.main(["load-files", str(tmp_path / "prices_2024-10-29.csv"), "--series", "s", "--lake", lake.root])
+
+
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_stream_with_nothing_landed_stops_at_once(sample_dir, lake, name):
+    cli.main(["stream", name, "--lake", lake.root, "--landing", lake.path("landing"), "--data", sample_dir])
+    assert Path(lake.path("checkpoints")).exists()
+
+
+def test_nightly_statistics_reach_the_database(spark, sample_dir, lake, monkeypatch):
+    database = Database.embedded(spark)
+    monkeypatch.setenv("PRICE_DB_URL", database.url)
+    cli.main(["load-curated", "--data", sample_dir, "--lake", lake.root, "--from", "2024-10-27"])
+    cli.main(["publish-stats", "--lake", lake.root])
+    assert rows_of(read_published_stats(database)) == rows_of(lake.daily_stats.read().drop("created_at")) != []
