@@ -29,9 +29,9 @@ def local_time() -> Column:
     return at_hour(F.col("price_date"), F.col("price_hour"))
 
 
-def hour_index() -> Column:
-    """A price row's date and hour as the number of hours since 1970, so neighbours differ by one."""
-    return F.unix_date("price_date") * HOURS_PER_DAY + F.col("price_hour")
+def hour_index(hour: Column | None = None) -> Column:
+    """A price row's date and its own or another ``hour`` as hours since 1970, so neighbours differ by one."""
+    return F.unix_date("price_date") * HOURS_PER_DAY + (F.col("price_hour") if hour is None else hour)
 
 
 def time_of_index(index: Column) -> Column:

@@ -15,15 +15,10 @@ ALL_HOURS_MASK = (1 << HOURS_PER_DAY) - 1
 
 
 def per_hour(template: str) -> Column:
-    """An array of one SQL expression evaluated for each ``{hour}`` of the day."""
+    """An array of one SQL aggregate for each ``{hour}`` of the day."""
     return F.expr(f"array({', '.join(template.format(hour=hour) for hour in HOURS)})")
 
 
-def sum_over_hours(template: str) -> Column:
-    """The sum of one SQL expression over each ``{hour}`` of the day. Unlike a lambda, it is compiled."""
-    return F.expr(" + ".join(template.format(hour=hour) for hour in HOURS))
-
-
 def hourly_slots(aggregate: str, column: str) -> Column:
     """Aggregate: an array whose slot ``h`` is the SQL ``aggregate`` of ``column`` over the rows of hour ``h``."""
     return per_hour(f"{aggregate}({column}) FILTER (WHERE price_hour = {{hour}})")
@@ -39,6 +34,11 @@ def hours_in_mask(mask: Column) -> Column:
     return F.filter(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), lambda hour: F.bit_get(mask, hour) == 1)
 
 
+def first_hour_in(mask: Column) -> Column:
+    """The lowest hour whose bit is set; null if there is none."""
+    return F.when(mask != 0, F.bit_count(mask.bitwiseAND(-mask) - 1))
+
+
 def in_band(band: HourBand) -> Column:
     """Whether a row's hour lies in the band."""
     return F.col("price_hour").between(band.start_hour, band.end_hour)

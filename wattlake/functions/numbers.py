@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,6 +62,21 @@ def price_of_units(units: Column, divided_by: Column | int = 1) -> Column:
     return (units.cast("decimal(20, 0)") / (F.lit(divided_by) * UNITS_PER_EURO)).cast(CURATED_PRICE)
 
 
+def sum_of(values: Column | str, term: Callable[[Column], Column] = lambda value: value) -> Column:
+    """The sum of ``term`` over the non-null doubles of an array."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: F.coalesce(total + term(value), total))
+
+
+def differences(left: Column | str, right: Column | str) -> Column:
+    """Two arrays subtracted slot by slot."""
+    return F.zip_with(left, right, lambda one, other: one - other)
+
+
+def squared(value: Column) -> Column:
+    """The value times itself."""
+    return value * value
+
+
 def moments(value: Column | str) -> Column:
     """Aggregate: the count, mean and sum of squared deviations that ``pooled_std`` combines.
 

@@ -8,8 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.functions.hours import per_hour, sum_over_hours
-from wattlake.functions.numbers import TOLERANCE
+from wattlake.functions.numbers import TOLERANCE, differences, squared, sum_of
 from wattlake.market import HOURS_PER_DAY
 from wattlake.operators.daily import day_curves, is_complete_curve
 from wattlake.schemas import DAY_KEY
@@ -19,12 +18,17 @@ MAX_STARTS = 5
 
 def day_shapes(history: DataFrame) -> DataFrame:
     """The ``shape`` of each complete day that is not flat: its 24 values scaled to mean 0 and deviation 1."""
+
+    def for_each_hour(value: Column) -> Column:
+        """Used inside a lambda instead, the value would be computed again for every hour."""
+        return F.array_repeat(value, HOURS_PER_DAY)
+
+    std = F.sqrt(sum_of("centred", squared) / HOURS_PER_DAY)
     return (
         day_curves(history)
         .where(is_complete_curve() & (F.array_max("curve") - F.array_min("curve") > TOLERANCE))
-        .withColumn("mean", sum_over_hours("curve[{hour}]") / HOURS_PER_DAY)
-        .withColumn("std", F.sqrt(sum_over_hours("pow(curve[{hour}] - mean, 2)") / HOURS_PER_DAY))
-        .select(*DAY_KEY, per_hour("(curve[{hour}] - mean) / std").alias("shape"))
+        .withColumn("centred", differences("curve", for_each_hour(sum_of("curve") / HOURS_PER_DAY)))
+        .select(*DAY_KEY, F.zip_with("centred", for_each_hour(std), F.try_divide).alias("shape"))
     )
 
 
@@ -49,7 +53,7 @@ def assign_clusters(shapes: DataFrame, centres: list[np.ndarray]) -> DataFrame:
     """Each day's nearest centre and its Euclidean distance from it."""
 
     def squared_distance(centre: np.ndarray) -> Column:
-        return F.expr(" + ".join(f"pow(shape[{hour}] - ({value:.17e}), 2)" for hour, value in enumerate(centre)))
+        return sum_of(differences("shape", F.lit(centre)), squared)
 
     nearest = F.array_min("distances")
     return shapes.withColumn("distances", F.array(*map(squared_distance, centres)).cast("array<double>")).select(

@@ -28,7 +28,6 @@ def tamed_days(history: DataFrame) -> DataFrame:
         .withColumn("level", percentile_of_sorted(ordered, 0.5))
         .withColumn("spread", percentile_of_sorted(ordered, 0.9) - percentile_of_sorted(ordered, 0.1))
         .withColumn("tamed", F.transform("curve", lambda value: clamp(value, level - 2 * spread, level + 2 * spread)))
-        .withColumn("priced_hours", F.size(ordered))
         .drop("ordered")
     )
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.hours import per_hour, sum_over_hours
+from wattlake.functions.hours import per_hour
+from wattlake.functions.numbers import differences, squared, sum_of
 from wattlake.models.features import MIN_SCALE, tamed_days
 from wattlake.operators.daily import calendar_days
 from wattlake.operators.outliers import MAD_TO_STD
@@ -27,12 +28,12 @@ def unusual_days(history: DataFrame, limit: float = 4.0, reach_days: int = 14) -
     """
     series = Window.partitionBy("series_id")
     kind_of_day = Window.partitionBy("series_id", F.weekday("price_date") >= 5)
-    level, hours = F.col("level"), F.col("priced_hours")
-    squared_gaps = sum_over_hours("zeroifnull(pow(curve[{hour}] - pattern[{hour}] - level, 2))")
+    level, hours = F.col("level"), F.bit_count("known_hours")
+    squared_gaps = sum_of(differences("curve", "pattern"), lambda rest: squared(rest - level))
     days = (
         tamed_days(history)
         .withColumn("pattern", per_hour("avg(tamed[{hour}] - level) OVER (PARTITION BY series_id)"))
-        .withColumn("level", sum_over_hours("zeroifnull(tamed[{hour}] - pattern[{hour}])") / hours)
+        .withColumn("level", sum_of(differences("tamed", "pattern")) / hours)
         .select(*DAY_KEY, level, F.sqrt(squared_gaps / hours).alias("shape_distance"))
         .withColumn("nearby", F.sort_array(F.collect_list(level).over(calendar_days(-reach_days, reach_days))))
         .withColumn("nearby", percentile_of_sorted(F.col("nearby"), 0.5))

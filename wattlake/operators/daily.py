@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattlake.functions.hours import hourly_slots
+from wattlake.functions.hours import ALL_HOURS_MASK, hour_bit, hourly_slots
 from wattlake.functions.numbers import price_of_units, price_units
 from wattlake.market import HOURS_PER_DAY
 from wattlake.schemas import DAILY_MEASURES, DAY_KEY
@@ -55,14 +55,15 @@ def daily_average(history: DataFrame) -> DataFrame:
 def day_curves(prices: DataFrame, aggregate: str = "avg") -> DataFrame:
     """Each priced day as a ``curve`` of 24 hourly values, null where an hour has no price.
 
-    ``aggregate`` says how the readings of one hour combine.
+    ``aggregate`` says how the readings of one hour combine. ``known_hours`` is the mask of the priced hours.
     """
-    return priced(prices).groupBy(*DAY_KEY).agg(hourly_slots(aggregate, "price").alias("curve"))
+    curve, known_hours = hourly_slots(aggregate, "price"), F.bit_or(hour_bit())
+    return priced(prices).groupBy(*DAY_KEY).agg(curve.alias("curve"), known_hours.alias("known_hours"))
 
 
 def is_complete_curve() -> Column:
     """Whether a day's ``curve`` has a value in every hour."""
-    return F.forall("curve", lambda value: value.isNotNull())
+    return F.col("known_hours") == ALL_HOURS_MASK
 
 
 def priced(prices: DataFrame) -> DataFrame:

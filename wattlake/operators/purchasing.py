@@ -25,14 +25,14 @@ def cheapest_windows(prices: DataFrame, hours: int = 4) -> DataFrame:
     """
     if not 1 <= hours <= HOURS_PER_DAY:
         raise ValueError(f"A window has 1 to {HOURS_PER_DAY} hours")
-    starts = range(HOURS_PER_DAY - hours + 1)
-    sums = ", ".join(" + ".join(f"curve[{start + step}]" for step in range(hours)) for start in starts)
+    starts = F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - hours))
+    sums = F.transform(starts, lambda start: sum(F.col("curve")[start + step] for step in range(hours)))
     lowest = F.array_min("sums")
     return (
         prices.withColumn("units", price_units(F.col("price")))
         .groupBy(*DAY_KEY)
         .agg(hourly_slots("max", "units").alias("curve"), (F.avg("units") / UNITS_PER_EURO).alias("day_avg"))
-        .withColumn("sums", F.expr(f"array({sums})"))
+        .withColumn("sums", sums)
         .where(lowest.isNotNull())
         .select(
             *DAY_KEY,

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import clocks_go_back, clocks_go_forward, hour_index, time_of_index
-from wattlake.functions.hours import ALL_HOURS_MASK, hour_bit, hourly_slots, hours_in_mask
+from wattlake.functions.hours import ALL_HOURS_MASK, first_hour_in, hour_bit, hourly_slots, hours_in_mask
 from wattlake.functions.labels import date_label
 from wattlake.market import HOURS_PER_DAY
 from wattlake.operators.daily import day_curves
@@ -114,23 +114,28 @@ def repeated_hours(history: DataFrame) -> DataFrame:
 def fill_gaps(history: DataFrame) -> DataFrame:
     """A regular hourly curve per series: repeats averaged, gaps interpolated linearly, nothing extrapolated.
 
-    ``gap_hours`` is the length of the gap that an interpolated hour lies in. Whole days are shuffled and
-    only then unpacked into hours.
+    ``gap_hours`` is the length of the gap that an interpolated hour lies in. An hour finds the next known one
+    in its own day's curve or else at the start of the next day's, so only whole days are shuffled and sorted.
     """
-    index, price, step, distance = F.col("hour_index"), F.col("price"), F.col("step"), F.col("distance")
-    in_time = Window.partitionBy("series_id").orderBy(index)
+    price, step, distance, known = F.col("price"), F.col("step"), F.col("distance"), F.col("known_hours")
+
+    def point_at(hour: Column) -> Column:
+        return F.when(hour.isNotNull(), F.struct(hour_index(hour).alias("index"), F.col("curve")[hour].alias("price")))
+
+    next_day = F.lead(point_at(first_hour_in(known))).over(Window.partitionBy("series_id").orderBy("price_date"))
+    later_hours = known.bitwiseAND(-2 * hour_bit())
+    following = F.coalesce(point_at(first_hour_in(later_hours)), "next_day")
     is_known = step == 0
     return (
         day_curves(history)
-        .repartition("series_id")
-        .select(*DAY_KEY, F.posexplode("curve").alias("price_hour", "price"))
+        .withColumn("next_day", next_day)
+        .select("*", F.posexplode("curve").alias("price_hour", "price"))
         .where(price.isNotNull())
-        .select("series_id", hour_index().alias("hour_index"), price)
-        .withColumns({"distance": F.lead(index).over(in_time) - index, "rise": F.lead(price).over(in_time) - price})
+        .withColumns({"distance": following["index"] - hour_index(), "rise": following["price"] - price})
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.zeroifnull(distance - 1))))
         .select(
             "series_id",
-            time_of_index(index + step).alias("local_time"),
+            time_of_index(hour_index() + step).alias("local_time"),
             F.when(is_known, price).otherwise(price + F.col("rise") * step / distance).alias("price"),
             F.when(is_known, 0).otherwise(distance - 1).alias("gap_hours"),
         )
