@@ -2,13 +2,13 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
 from tests.building import TIGHT_LIMITS
 from tests.odd_tables import write_odd_tables
-from wattlake.session import build_session
+from wattlake.session import build_session, changed_settings
 from wattlake.sources.lake import Lake
 
 
@@ -53,22 +53,7 @@ def lake(spark, tmp_path):
 @pytest.fixture(scope="session")
 def settings(spark):
     """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture

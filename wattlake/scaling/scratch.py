@@ -3,18 +3,31 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, Concatenate, ParamSpec
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wattlake.errors import ConfigurationError
+from wattlake.session import changed_settings
 from wattlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_STEP_SETTINGS = {
+    # Once a step is written down, nothing will read its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task that is run again after a loss may batch its rows differently; its readers must then start over too.
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
+Options = ParamSpec("Options")
+Operator = Callable[Concatenate[DataFrame, Options], DataFrame]
+
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -27,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str = "step") -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Discard the scratch folders made inside the block when it ends, as an endless stream must."""
+    """Discard the scratch folders made inside the block when it ends."""
     made: list[TemporaryFolder] = []
     outer = _made_in_scope.set(made)
     try:
@@ -43,9 +56,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, and later steps get column pruning and true size statistics.
     """
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
 
 
 def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -55,6 +66,23 @@ def materialize_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFr
     return table, written.get
 
 
+def keeps_only_result(operator: Operator[Options]) -> Operator[Options]:
+    """Make an operator of several steps run at once, store its result and free all else that it put on disk."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: Options.args, **kwargs: Options.kwargs) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession, "result")
+        with scratch_scope(), changed_settings(rows.sparkSession, _STEP_SETTINGS):
+            return _store(operator(rows, *args, **kwargs), folder)
+
+    return run
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

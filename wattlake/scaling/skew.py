@@ -1,6 +1,6 @@
 """Size checks that send the heaviest keys down another path than the rest.
 
-Two session settings hold the limits. They choose between plans and never change a result.
+Three session settings hold the limits. They choose between plans and never change a result.
 """
 
 from __future__ import annotations
@@ -10,12 +10,14 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from wattlake.scaling.scratch import materialize_measured
 
 MAX_BROADCAST_ROWS = "spark.wattlake.maxBroadcastRows"
+MAX_BROADCAST_BYTES = "spark.wattlake.maxBroadcastBytes"
 MAX_GROUP_ROWS = "spark.wattlake.maxGroupRows"
-_DEFAULT_LIMITS = {MAX_BROADCAST_ROWS: 500_000, MAX_GROUP_ROWS: 250_000}
+_DEFAULT_LIMITS = {MAX_BROADCAST_ROWS: 500_000, MAX_BROADCAST_BYTES: 16 << 20, MAX_GROUP_ROWS: 250_000}
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -23,20 +25,26 @@ Transform = Callable[[DataFrame], DataFrame]
 class Lookup:
     """A stored table with one row per key, for joining to rows among which a few keys may dominate.
 
-    ``weight`` names the column that tells how many rows each key will meet. A table within the broadcast
-    limit is broadcast whole. Of a larger one only the hot keys are, and their rows stay where they are while
-    the others are shuffled. A hot key is too large for one task and has more than ``1 / limit`` of the whole
-    weight, so there are always fewer of them than the limit.
+    ``weight`` names the column that tells how many rows each key will meet. The limit is the number of rows
+    that may be broadcast, and that stay within the byte limit even if all are as wide as the widest. A table
+    within it is broadcast whole. Of a larger one only the hot keys are, and their rows stay where they are
+    while the others are shuffled. A hot key is too large for one task and has more than ``1 / limit`` of the
+    whole weight, so there are always fewer of them than the limit.
     """
 
     def __init__(self, table: DataFrame, keys: list[str], weight: str):
         self.keys = keys
-        self.table, size = materialize_measured(table, keys=F.count("*"), total=F.sum(weight), heaviest=F.max(weight))
-        limit = _limit(table.sparkSession, MAX_BROADCAST_ROWS)
+        spark = table.sparkSession
+        width = _bytes_in_memory(F.struct(*table.columns), table.schema)
+        self.table, size = materialize_measured(
+            table, keys=F.count("*"), total=F.sum(weight), heaviest=F.max(weight), widest=F.max(width)
+        )
+        rows_within_bytes = _limit(spark, MAX_BROADCAST_BYTES) // (size["widest"] or 1)
+        limit = max(1, min(_limit(spark, MAX_BROADCAST_ROWS), rows_within_bytes))
         self._fits = size["keys"] <= limit
         self._hot = None
         if not self._fits:
-            hot_weight = max(size["total"] / limit, _limit(table.sparkSession, MAX_GROUP_ROWS))
+            hot_weight = max(size["total"] / limit, _limit(spark, MAX_GROUP_ROWS))
             if size["heaviest"] > hot_weight:
                 self._hot = F.broadcast(self.table.where(F.col(weight) > hot_weight))
 
@@ -76,5 +84,18 @@ def by_group_size(rows: DataFrame, keys: list[str], small: Transform, large: Tra
     return small(small_rows).unionByName(large(large_rows))
 
 
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in a row: a slot of eight bytes, and any content of variable length."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, StructType):
+        return sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, slot, lambda total, element: total + _bytes_in_memory(element, kind.elementType))
+        return F.coalesce(elements, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return F.coalesce(slot + F.octet_length(value), slot)
+    return slot
+
+
 def _limit(spark: SparkSession, setting: str) -> int:
     return int(spark.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
