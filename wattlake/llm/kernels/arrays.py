@@ -40,6 +40,19 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def sort_into_groups(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that sorts the values and, in that order, which are the first of their kind and which have company."""
+    order = np.argsort(values)
+    is_first = changes(values[order])
+    return order, is_first, ~(is_first & np.roll(is_first, -1))
+
+
+def count_pairs(firsts: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of two arrays of numbers below 2^31, in order, and how often each occurs."""
+    pairs, counts = np.unique(firsts << 32 | seconds, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the union of half-open spans, in order. Spans that touch become one."""
     order = np.argsort(starts, kind="stable")

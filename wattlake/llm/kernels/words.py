@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -104,11 +104,15 @@ def cut_at(data: bytes, edges: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that the column ``text`` of each has at most ``max_bytes``, not counting its last text."""
+def bounded_batches(
+    batches: Iterable[pa.RecordBatch],
+    limit: int = BATCH_BYTES,
+    sizes: Callable[[pa.RecordBatch], pa.Array] = lambda rows: pc.binary_length(rows["text"]),
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the ``sizes`` of their rows, all but the last, add up to at most ``limit``."""
     for batch in batches:
-        before = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
-        for first, end in pairwise([*np.flatnonzero(changes(before // max_bytes)), len(batch)]):
+        before = offsets_of(sizes(batch).fill_null(0).to_numpy())[:-1]
+        for first, end in pairwise([*np.flatnonzero(changes(before // limit)), len(batch)]):
             yield batch.slice(first, end - first)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattlake.llm.corpus import identified_texts
-from wattlake.llm.kernels.arrays import changes, merge_spans, mix, ranges
+from wattlake.llm.kernels.arrays import changes, merge_spans, mix, ranges, sort_into_groups
 from wattlake.llm.kernels.parcels import PARCELS, pack, unpack
 from wattlake.llm.kernels.words import Words, bounded_batches, split_words
 from wattlake.llm.passages import cut_passages
@@ -110,9 +110,7 @@ def _fingerprint_windows(batches: Iterator[pa.RecordBatch], window: int, buckets
 
 def _repeats_among(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows whose fingerprint also stands earlier in the corpus, and for each the earliest row that has it."""
-    order = np.argsort(windows[:, 0])
-    new = changes(windows[order, 0])
-    shared = ~(new & np.roll(new, -1))
+    order, new, shared = sort_into_groups(windows[:, 0])
     order, new = order[shared], new[shared]
     group = np.cumsum(new) - 1
     order = order[np.lexsort((windows[order, 2], windows[order, 1], group))]

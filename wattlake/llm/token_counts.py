@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattlake.llm.corpus import identified_texts
-from wattlake.llm.kernels.arrays import offsets_of, owners, ranges
+from wattlake.llm.kernels.arrays import count_pairs, offsets_of, owners, ranges
 from wattlake.llm.kernels.words import bounded_batches, cut_at, text_bytes
 from wattlake.scaling.scratch import keeps_only_result, materialize
 
@@ -91,8 +91,7 @@ def _join_frequent(
     splitter, known = _PreTokenizer(tokenizer.value), frequent.value
     for batch in bounded_batches(batches):
         pre_tokens, text, used = splitter.occurrences(batch["text"])
-        pairs, frequency = np.unique(text * len(pre_tokens) + used, return_counts=True)
-        text, used = np.divmod(pairs, len(pre_tokens))
+        text, used, frequency = count_pairs(text, used)
         pieces = known["pieces"].take(pc.index_in(pre_tokens, known["pre_token"])).fill_null(0).to_numpy()[used]
         is_rare = pieces == 0
         rare = pa.record_batch({"pre_token": pre_tokens.take(used[is_rare]), "frequency": frequency[is_rare]})

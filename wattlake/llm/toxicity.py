@@ -20,12 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.kernels.arrays import mix, offsets_of, owners
+from wattlake.llm.kernels.arrays import count_pairs, mix, offsets_of, owners
 from wattlake.llm.kernels.words import Words, bounded_batches, split_terms
 from wattlake.scaling.scratch import materialize_measured, scratch_scope
 
 # A cue is a word or its first few bytes, which inflected forms share, hashed into one of these buckets.
 _BUCKETS = 1 << 22
+_NO_CUE = _BUCKETS - 1
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The log-likelihood ratio by which a cue must be more common in toxic text; chance gives it to about 1 in 30,000.
 _MIN_EVIDENCE = 8.0
@@ -115,25 +116,26 @@ def _cue_shares(texts: DataFrame, n_texts: int, name: str) -> DataFrame:
     def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_BUCKETS, dtype=np.int64)
         for batch in bounded_batches(batches):
-            text, cue = _cues_in(split_terms(batch["text"]))
-            pairs, _ = np.unique(text * _BUCKETS + cue, return_counts=True)
-            np.add.at(counts, pairs % _BUCKETS, 1)
-        seen = np.flatnonzero(counts)
+            words = split_terms(batch["text"])
+            numbers, cues = _cues_of(words)
+            text, number, _ = count_pairs(owners(words.counts), numbers)
+            _, cue, _ = count_pairs(text[:, None], cues.take(number, axis=0))
+            np.add.at(counts, cue, 1)
+        seen = np.flatnonzero(counts[:_NO_CUE])
         yield pa.record_batch({"cue": seen, "texts": counts[seen]})
 
     per_task = texts.select("text").mapInArrow(count_texts, "cue long, texts long")
     return per_task.groupBy("cue").agg((F.sum("texts") / (n_texts + 1)).alias(name))
 
 
-def _cues_in(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the bucket of every occurrence of a cue."""
-    text, lengths = owners(words.counts), words.ends - words.starts
-    texts, hashes = [text], [words.hashes()]
-    for size in _STEM_BYTES:
-        long_enough = np.flatnonzero(lengths >= size)
-        texts.append(text[long_enough])
-        hashes.append(mix(words.read(words.starts[long_enough], size)))
-    return np.concatenate(texts), (np.concatenate(hashes) & (_BUCKETS - 1)).view(np.int64)
+def _cues_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each word among the distinct ones, and for those a row of cues, filled up with ``_NO_CUE``."""
+    distinct = pa.array(words.hashes()).dictionary_encode()
+    numbers, example = distinct.indices.to_numpy(), np.zeros(len(distinct.dictionary), dtype=np.int64)
+    example[numbers] = np.arange(len(numbers))
+    starts, lengths = words.starts[example], words.ends[example] - words.starts[example]
+    hashes = np.column_stack([distinct.dictionary.to_numpy(), *(mix(words.read(starts, size)) for size in _STEM_BYTES)])
+    return numbers, np.where(lengths[:, None] >= (0, *_STEM_BYTES), (hashes % _NO_CUE).view(np.int64), _NO_CUE)
 
 
 class _CueReader:
@@ -150,10 +152,11 @@ class _CueReader:
 
     def _read(self, texts: pa.Array) -> pa.ListArray:
         words = split_terms(texts)
-        text, cue = _cues_in(words)
-        column = self.columns[cue]
-        pairs, counts = np.unique(text[column >= 0] * _BUCKETS + column[column >= 0], return_counts=True)
-        text, column = np.divmod(pairs, _BUCKETS)
+        numbers, cues = _cues_of(words)
+        columns = self.columns[cues]
+        telling = np.flatnonzero((columns >= 0).any(axis=1)[numbers])
+        word, cue = np.nonzero(columns[numbers[telling]] >= 0)
+        text, column, counts = count_pairs(owners(words.counts)[telling[word]], columns[numbers[telling[word]], cue])
         values = np.minimum(1, (100 * counts / words.counts[text]) ** 0.5)
         entries = pc.make_struct(column.astype(np.int32), values.astype(np.float32), field_names=["column", "value"])
         return pa.ListArray.from_arrays(offsets_of(np.bincount(text, minlength=len(texts))), entries)
