@@ -41,7 +41,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
 
     ``tokenizer_path`` is a tokenizer's JSON file on the submitting machine. No begin or end tokens are added and
     nothing is truncated; a special token's string inside a text counts as that one token. Null and empty texts
-    have no bytes and no tokens. A repeated row is returned once, and rows without an id are left out.
+    have no bytes and no tokens. A repeated row is returned each time, and rows without an id are left out.
 
     At most ``broadcast_pre_tokens`` pre-tokens of at most 64 bytes are broadcast. That never changes a count.
     """
@@ -53,16 +53,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     vocabulary = materialize(_vocabulary(texts, tokenizer))
     short = vocabulary.where(F.octet_length("pre_token") <= _MAX_BROADCAST_PRE_TOKEN_BYTES)
     frequent = context.broadcast(short.orderBy(F.desc("uses"), "pre_token").limit(broadcast_pre_tokens).toArrow())
-    partly_counted = texts.withColumn("text_hash", F.xxhash64("text")).mapInArrow(
+    partly_counted = texts.mapInArrow(
         partial(_join_frequent, tokenizer=tokenizer, frequent=frequent),
-        "doc_id long, text_hash long, n_bytes long, counted long, rare array<struct<pre_token string, frequency long>>",
+        "doc_id long, n_bytes long, counted long, rare array<struct<pre_token string, frequency long>>",
     )
-    row = ["doc_id", "text_hash"]
-    partly_counted = materialize(partly_counted.dropDuplicates(row))
-    rare = partly_counted.select(*row, F.inline("rare")).join(vocabulary, "pre_token")
-    rest = rare.groupBy(*row).agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rest"))
-    n_tokens = F.col("counted") + F.coalesce("rest", F.lit(0))
-    return partly_counted.join(rest, row, "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
+    partly_counted = materialize(partly_counted.withColumn("row", F.monotonically_increasing_id()))
+    rare = partly_counted.select("row", F.inline("rare")).join(vocabulary, "pre_token")
+    rest = rare.groupBy("row").agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rest"))
+    n_tokens = F.col("counted") + F.zeroifnull("rest")
+    return partly_counted.join(rest, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
 def _vocabulary(texts: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
@@ -99,7 +98,6 @@ def _join_frequent(
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
-                "text_hash": batch["text_hash"],
                 "n_bytes": pc.binary_length(batch["text"]).cast(pa.int64()),
                 "counted": np.bincount(text, frequency * pieces, len(batch)).astype(np.int64),
                 "rare": pa.ListArray.from_arrays(rare_offsets, rare.to_struct_array()),
