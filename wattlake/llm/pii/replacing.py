@@ -36,7 +36,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     texts = identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     gaps = F.split("text", mention_regex(F.col("family_names")))
     rewritten = F.array_join(F.zip_with(gaps, "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
-    return texts.join(_replacements(texts, key), _ROW, "left").select(
+    # The replacements grow with the corpus, so they are never broadcast.
+    return texts.join(_replacements(texts, key).hint("merge"), _ROW, "left").select(
         "doc_id",
         F.when(F.col("replacements").isNull(), F.col("text")).otherwise(rewritten).alias("text"),
         F.coalesce(F.array_size("replacements"), F.lit(0)).alias("n_mentions"),
