@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.scaling.scratch import materialize
+from wattlake.scaling.scratch import keeps_only_result, materialize
 from wattlake.scaling.skew import Lookup
 
 
@@ -17,19 +17,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps (Kiveris et al., 2014) alternate until every component is a star. They
     never add to the number of edges, and they halve a chain each time.
     """
-    while True:
-        edges = materialize(edges.distinct())
-        both_ways = edges.union(edges.select("neighbour", "node"))
-        smallest = _smallest_neighbours(both_ways)
-        neither_root_nor_leaf = (F.col("smallest") < F.col("node")) & (F.col("degree") > 1)
-        if smallest.table.where(neither_root_nor_leaf).isEmpty():
-            return edges.withColumnRenamed("neighbour", "root")
-        edges = _small_star(_large_star(both_ways, smallest))
+    edges = materialize(edges.distinct())
+    while (smallest := _smallest_neighbours(_both_ways(edges))).measures["inner_nodes"]:
+        edges = _contract(edges, smallest)
+    return edges.withColumnRenamed("neighbour", "root")
+
+
+@keeps_only_result
+def _contract(edges: DataFrame, smallest: Lookup) -> DataFrame:
+    return _small_star(_large_star(_both_ways(edges), smallest)).distinct()
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.union(edges.select("neighbour", "node"))
 
 
 def _smallest_neighbours(edges: DataFrame) -> Lookup:
     per_node = edges.groupBy("node").agg(F.min("neighbour").alias("smallest"), F.count("*").alias("degree"))
-    return Lookup(per_node, ["node"], "degree")
+    neither_root_nor_leaf = (F.col("smallest") < F.col("node")) & (F.col("degree") > 1)
+    return Lookup(per_node, ["node"], "degree", inner_nodes=F.count_if(neither_root_nor_leaf))
 
 
 def _large_star(both_ways: DataFrame, smallest: Lookup) -> DataFrame:

@@ -30,15 +30,18 @@ class Lookup:
     within it is broadcast whole. Of a larger one only the hot keys are, and their rows stay where they are
     while the others are shuffled. A hot key is too large for one task and has more than ``1 / limit`` of the
     whole weight, so there are always fewer of them than the limit.
+
+    Any further aggregates of the table are taken while it is written, and kept in ``measures``.
     """
 
-    def __init__(self, table: DataFrame, keys: list[str], weight: str):
+    def __init__(self, table: DataFrame, keys: list[str], weight: str, **measures: Column):
         self.keys = keys
         spark = table.sparkSession
         width = _bytes_in_memory(F.struct(*table.columns), table.schema)
         self.table, size = materialize_measured(
-            table, keys=F.count("*"), total=F.sum(weight), heaviest=F.max(weight), widest=F.max(width)
+            table, keys=F.count("*"), total=F.sum(weight), heaviest=F.max(weight), widest=F.max(width), **measures
         )
+        self.measures = {name: size[name] for name in measures}
         rows_within_bytes = _limit(spark, MAX_BROADCAST_BYTES) // (size["widest"] or 1)
         limit = max(1, min(_limit(spark, MAX_BROADCAST_ROWS), rows_within_bytes))
         self._fits = size["keys"] <= limit
