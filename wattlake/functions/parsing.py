@@ -15,7 +15,7 @@ _HOUR = r"(?:[01]\d|2[0-3])"
 _OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 _DATETIME = rf"{_DATE}T{_HOUR}:[0-5]\d:[0-5]\d(?:\.\d+)?{_OFFSET}?"
 _INTEGER = r"[+-]?\d+"
-_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d{1,3})?"
+_NUMBER = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?"
 
 
 def iso_date(text: Column) -> Column:
@@ -35,7 +35,22 @@ def integer(text: Column) -> Column:
 
 def curated_price(text: Column) -> Column:
     """The number at five decimals, halves away from zero, if it fits the curated price type."""
-    return F.when(_is_exactly(text, _NUMBER), text.try_cast(CURATED_PRICE))
+    return F.when(_is_exactly(text, _NUMBER), rounded_price(text))
+
+
+def rounded_price(number: Column) -> Column:
+    """``curated_price`` of a decimal, or of a text that is known to be a number.
+
+    The cast to a decimal refuses or chokes on extreme exponents, so those are settled by their magnitude.
+    """
+    magnitude = F.abs(number.try_cast("double"))
+    return F.when(magnitude < 1e-9, F.lit(0).cast(CURATED_PRICE)).when(magnitude < 1e9, number.try_cast(CURATED_PRICE))
+
+
+def finite(number: Column) -> Column:
+    """A number's text as a double; null if it is too large for one."""
+    double = number.try_cast("double")
+    return F.when(F.abs(double) < float("inf"), double)
 
 
 def is_datetime(text: Column) -> Column:

@@ -13,8 +13,18 @@ from wattlake.schemas import TEXT, schema_of
 LINE_SCHEMA = schema_of(fecha=TEXT, hora=TEXT, precio_kwh=TEXT, unidad=TEXT, fecha_str=TEXT)
 HEADERS = [",".join(LINE_SCHEMA.names[:-1]), ",".join(LINE_SCHEMA.names)]
 MAX_DATE_LENGTH = 10
+FILE_KEY = ["series_id", "run_date"]
 
-_UNQUOTED = {"quote": ""}
+
+def format_files(readings: DataFrame) -> DataFrame:
+    """One four-column file for each series and run date of extracted day responses, with lines in body order.
+
+    A file's lines come from a single body, which bounds what is gathered for it.
+    """
+    line = F.concat_ws(",", "price_date", "price_hour", F.coalesce("price", F.lit("")), "unit").alias("line")
+    lines = F.sort_array(F.collect_list(F.struct("request_id", "seq", line)))["line"]
+    files = readings.groupBy(*FILE_KEY).agg(F.concat_ws("\n", F.lit(HEADERS[0]), lines, F.lit("")).alias("csv_text"))
+    return files.select(F.xxhash64(*FILE_KEY).alias("file_id"), "*")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -32,8 +42,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     accepted = F.col("reason").isNull()
     return (
         files.withColumn("lines", F.array_remove(F.split("csv_text", r"\r?\n"), ""))
-        .withColumn("header_fields", _field_count(header))
-        .withColumn("records", F.transform(F.slice(lines, 2, F.array_size(lines)), _record))
+        .withColumn("header_fields", F.array_size(_values(header)))
+        .withColumn("records", F.transform(F.transform(F.slice(lines, 2, F.array_size(lines)), _values), _record))
         .withColumn("reason", reason)
         .withColumn("csv_text", F.when(~accepted, F.col("csv_text")))
         .select(*files.columns, "reason", F.posexplode_outer(F.when(accepted, F.col("records"))).alias("pos", "record"))
@@ -61,9 +71,9 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select("file_id", "series_id", "run_date", "csv_text", "reason")
 
 
-def _record(line: Column) -> Column:
-    fields = F.from_csv(line, LINE_SCHEMA.simpleString(), _UNQUOTED)
-    return F.struct(fields.alias("fields"), _field_count(line).alias("field_count"))
+def _record(values: Column) -> Column:
+    fields = (F.nullif(F.get(values, place), F.lit("")).alias(name) for place, name in enumerate(LINE_SCHEMA.names))
+    return F.struct(F.struct(*fields).alias("fields"), F.array_size(values).alias("field_count"))
 
 
 def _fault(record: Column) -> Column:
@@ -78,5 +88,5 @@ def _fault(record: Column) -> Column:
     )
 
 
-def _field_count(line: Column) -> Column:
-    return F.array_size(F.split(line, ","))
+def _values(line: Column) -> Column:
+    return F.split(line, ",")

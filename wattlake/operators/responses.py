@@ -12,39 +12,17 @@ from pyspark.sql import functions as F
 
 from wattlake.functions import parsing
 from wattlake.market import MAINLAND_GEO, PRICE_UNIT
+from wattlake.operators import bodies
 
 HTTP_OK = 200
 ACCEPTED = "ok"
 
-# A variant tells a missing key from a null one, and the number 1.5 from the text "1.5".
-ELEMENT = "struct<value: variant, price: variant, datetime: string, geo_id: string>"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "mismatch",
-}
+ELEMENT = "struct<value: string, price: string, datetime: string, geo_id: string>"
 
 
 def parse_bodies(responses: DataFrame, element: str = ELEMENT) -> DataFrame:
-    """Add ``is_json``, ``has_indicator`` and ``elements``, the array at ``indicator.values`` or null.
-
-    Only bodies with status 200 are parsed. Spark's JSON readers ignore whatever follows the first value,
-    so the body is put inside a frame whose end the reader must reach. The few bodies that do not fit the
-    declared schema get a second, slower reading that keeps whatever part of them does.
-    """
-    body_type = f"struct<indicator: struct<values: array<{element}>>>"
-    frame_type = f"struct<bodies: array<{body_type}>, complete: boolean, mismatch: string>"
-    framed = F.when(succeeded(), F.concat(F.lit('{"bodies":['), F.col("body"), F.lit('],"complete":true}')))
-    frame = F.col("frame")
-    salvaged = F.try_parse_json(framed).try_cast(frame_type)
-    indicator = F.when(F.col("is_json"), frame["bodies"][0]["indicator"])
-    return (
-        responses.withColumn("frame", F.from_json(framed, frame_type, _STRICT_JSON))
-        .withColumn("frame", F.when(frame["mismatch"].isNull(), frame).otherwise(salvaged))
-        .withColumn("is_json", F.coalesce(frame["complete"] & (F.size(frame["bodies"]) == 1), F.lit(False)))
-        .withColumns({"has_indicator": indicator.isNotNull(), "elements": indicator["values"]})
-        .drop("frame")
-    )
+    """Add ``is_json``, ``has_indicator`` and ``elements``. Only bodies with status 200 are parsed."""
+    return bodies.parse_values(responses, F.when(succeeded(), F.col("body")), element)
 
 
 def succeeded() -> Column:
@@ -75,12 +53,12 @@ def extract_ranges(responses: DataFrame) -> DataFrame:
     geographies at all. ``price`` is null unless the body gives a number.
     """
     element = F.col("element")
-    is_wanted = ~F.col("names_geos") | (element["geo_id"] == F.col("geo_code"))
+    is_wanted = ~F.col("names_geos") | (bodies.text_in(element["geo_id"]) == F.col("geo_code"))
     amount = F.when(F.col("price_key") == "value", element["value"]).otherwise(element["price"])
     return (
-        _explode_accepted(validate_ranges(responses).withColumn("names_geos", _has_text_key("geo_id")))
+        _explode_accepted(validate_ranges(responses).withColumn("names_geos", _has_key("geo_id")))
         .where(~_is_accepted() | (is_wanted & parsing.is_datetime(element["datetime"])))
-        .select(*responses.columns, *_reading_columns(), _as_json(amount).try_cast("double").alias("price"))
+        .select(*responses.columns, *_reading_columns(), parsing.finite(bodies.number_in(amount)).alias("price"))
     )
 
 
@@ -98,19 +76,17 @@ def extract_days(responses: DataFrame) -> DataFrame:
         .when(F.exists("elements", lambda found: ~parsing.is_datetime(found["datetime"])), "bad_datetime")
         .otherwise(ACCEPTED)
     )
-    series_id = F.concat("indicator_code", F.lit(":"), F.coalesce(element["geo_id"], F.lit(MAINLAND_GEO)))
-    price = F.col("price")
+    geo_code = F.coalesce(bodies.text_in(element["geo_id"]), F.lit(MAINLAND_GEO))
     return (
         _explode_accepted(parse_bodies(responses).withColumn("verdict", verdict))
         .select(
             *responses.columns,
             *_reading_columns(),
-            series_id.alias("series_id"),
+            F.concat("indicator_code", F.lit(":"), geo_code).alias("series_id"),
             parsing.utc_time(element["datetime"]).alias("utc_time"),
-            _as_json(element["value"]).alias("price"),
+            bodies.number_in(element["value"]).alias("price"),
         )
         .withColumn("price_date", F.col("price_date").cast("string"))
-        .withColumn("price", F.when(price.try_cast("double").isNotNull(), price))
     )
 
 
@@ -133,14 +109,15 @@ def recover_times(responses: DataFrame) -> DataFrame:
     minutes is taken as hour 0.
     """
     datetime, raw = F.col("element")["datetime"], F.col("raw_datetime")
-    is_valid = parsing.is_datetime(F.btrim(_as_json(datetime), F.lit('"')))
+    text = datetime.try_cast("string")
+    is_string = (F.schema_of_variant(datetime) == "STRING") & ~bodies.is_number_or_null(text)
     price_date = parsing.iso_date(F.substring(raw, 1, 10))
     price_hour = F.when(F.length(raw) <= 13, 0).otherwise(parsing.two_digit_hour(F.substring(raw, 12, 2)))
     return (
         parse_bodies(responses.where(succeeded()), "struct<datetime: variant>")
         .select("request_id", F.posexplode_outer("elements").alias("seq", "element"))
-        .where(~is_valid & (F.schema_of_variant(datetime) == "STRING"))
-        .select("request_id", "seq", datetime.cast("string").alias("raw_datetime"))
+        .where(~parsing.is_datetime(text) & is_string)
+        .select("request_id", "seq", text.alias("raw_datetime"))
         .withColumns({"price_date": price_date, "price_hour": price_hour})
         .withColumn("recovered", F.col("price_date").isNotNull() & F.col("price_hour").isNotNull())
     )
@@ -152,7 +129,7 @@ def _structural_verdict() -> Column:
         .when(~F.col("is_json"), "bad_json")
         .when(~F.col("has_indicator"), "no_indicator")
         .when(element_count() == 0, "no_values")
-        .when(~_has_text_key("datetime"), "no_datetime")
+        .when(~_has_key("datetime"), "no_datetime")
     )
 
 
@@ -177,16 +154,5 @@ def _is_accepted() -> Column:
     return F.col("verdict") == ACCEPTED
 
 
-def _has_key(key: str, elements: Column | str = "elements") -> Column:
-    return F.exists(elements, lambda element: element[key].isNotNull())
-
-
-def _has_text_key(key: str) -> Column:
-    """A text field is null both for a null and for a missing key, so a body with only nulls is read again."""
-    as_variants = F.try_variant_get(F.try_parse_json("body"), "$.indicator.values", f"array<struct<{key}: variant>>")
-    return (element_count() > 0) & (_has_key(key) | _has_key(key, as_variants).eqNullSafe(True))
-
-
-def _as_json(value: Column) -> Column:
-    """A variant as JSON text. Strings keep their quotes, so nothing but a number will cast to one."""
-    return F.to_json(value)
+def _has_key(key: str) -> Column:
+    return F.exists("elements", lambda element: element[key].isNotNull())

@@ -29,7 +29,7 @@ def check_constraints(staged: DataFrame, scope: Sequence[str] = ()) -> DataFrame
         "bad_date": parsing.iso_date(F.col("price_date")).isNull(),
         "bad_hour": hour.isNull() | ~hour.between(0, HOURS_PER_DAY - 1),
         "null_price": price.isNull(),
-        "price_overflow": price.isNotNull() & price.try_cast(CURATED_PRICE).isNull(),
+        "price_overflow": price.isNotNull() & parsing.rounded_price(price).isNull(),
         "bad_unit": unit.isNull() | (F.length(unit) > MAX_UNIT_LENGTH),
         "repeated_key": F.col("seq") > F.col("first_seq"),
     }
@@ -44,7 +44,7 @@ def violating_rows(checked: DataFrame) -> DataFrame:
 
 def clean_rows(checked: DataFrame) -> DataFrame:
     """The checked rows that break no constraint, cast to the curated types."""
-    typed = {"price_date": F.col("price_date").try_cast("date"), "price": F.col("price").try_cast(CURATED_PRICE)}
+    typed = {"price_date": F.col("price_date").try_cast("date"), "price": parsing.rounded_price(F.col("price"))}
     return checked.where(F.size("violations") == 0).drop("violations").withColumns(typed)
 
 
