@@ -9,6 +9,7 @@ from datetime import date
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -137,12 +138,13 @@ def test_regimes_cover_every_priced_day(spark, data_dir):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.integers(-5, 9), min_size=1, max_size=30), st.integers(0, 5))
-def test_storage_plan_is_feasible_and_cheapest(prices, capacity):
-    plan = kernels.plan_storage(np.array(prices), capacity)
-    assert set(plan["bought_mwh"]) <= {0, 1, 2}
-    assert set(plan["stored_mwh"]) <= set(range(capacity + 1)) and plan["stored_mwh"][-1] == 0
-    assert np.dot(plan["bought_mwh"], prices) == lowest_cost(prices, capacity)
+@given(st.lists(st.lists(st.integers(-5, 9), min_size=1, max_size=30), min_size=1, max_size=4), st.integers(0, 5))
+def test_storage_plan_is_feasible_and_cheapest(months, capacity):
+    for prices, plan in zip(months, kernels.plan_storage(pa.array(months), capacity), strict=True):
+        bought, stored = (field.to_pylist() for field in plan.values.flatten())
+        assert set(bought) <= {0, 1, 2} and stored == np.cumsum(np.subtract(bought, 1)).tolist()
+        assert set(stored) <= set(range(capacity + 1)) and stored[-1] == 0
+        assert np.dot(bought, prices) == lowest_cost(prices, capacity)
 
 
 def test_storage_costs(spark, data_dir):

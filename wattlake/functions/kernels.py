@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import bisect
 import sys
 from collections.abc import Callable
 
@@ -30,18 +29,6 @@ def per_array(kernel: Callable[[np.ndarray], dict], result: StructType) -> Calla
     return F.arrow_udf(apply, result)
 
 
-def holt(values: np.ndarray, level_weight: float, slope_weight: float) -> dict:
-    """Holt's smoothed level and one-step forecast after each value, starting level with no slope."""
-    level, slope = float(values[0]), 0.0
-    levels, forecasts = [level], [level]
-    for value in values[1:].tolist():
-        level = level_weight * value + (1 - level_weight) * forecasts[-1]
-        slope = slope_weight * (level - levels[-1]) + (1 - slope_weight) * slope
-        levels.append(level)
-        forecasts.append(level + slope)
-    return {"smoothed_price": levels, "next_forecast": forecasts}
-
-
 def clip(values: np.ndarray, deviations: float, max_passes: int, margin: float) -> dict:
     """Sigma clipping: the passes that removed something, and the values that are left."""
     kept, passes = values, 0
@@ -88,18 +75,27 @@ def segment(values: np.ndarray, min_length: int, min_variance: float) -> dict:
     return {"first": firsts, "day_count": [len(part) for part in parts], "level": [part.mean() for part in parts]}
 
 
-def plan_storage(prices: np.ndarray, capacity: int) -> dict:
-    """The cheapest purchases of 0 to 2 units per step that cover one unit per step through a store.
+def plan_storage(months: pa.ListArray, capacity: int) -> pa.ListArray:
+    """For each list of prices, the cheapest purchases of 0 to 2 units per step that cover one unit through a store.
 
-    Every step offers two units. Its demand takes the cheapest offer so far, and only the ``capacity``
-    cheapest of the rest stay open, since no more could have been carried into the next step. The cost of a
-    store level is convex, which makes this greedy choice optimal.
+    This is dynamic programming over the store's levels. Each step is taken for all lists of the batch at once.
     """
-    bought = [0] * len(prices)
-    offers: list[tuple[int, int]] = []
-    for step, price in enumerate(prices.tolist()):
-        place = bisect.bisect(offers, (price, -step))
-        offers[place:place] = [(price, -step)] * 2
-        bought[-offers.pop(0)[1]] += 1
-        del offers[capacity:]
-    return {"bought_mwh": bought, "stored_mwh": np.cumsum(np.subtract(bought, 1)).tolist()}
+    prices, lengths = months.flatten().to_numpy(), months.value_lengths().to_numpy()
+    offsets = np.append(0, np.cumsum(lengths))
+    # The lowest cost of reaching each level, between two levels that do not exist.
+    costs = np.full((len(lengths), capacity + 3), np.inf)
+    costs[:, 1] = 0
+    best_purchase = np.zeros((len(prices), capacity + 1), dtype=np.int8)
+    for step in range(lengths.max(initial=0)):
+        running = np.flatnonzero(lengths > step)
+        before, price = costs[running], prices[offsets[running] + step, None]
+        options = np.stack([before[:, 2:], before[:, 1:-1] + price, before[:, :-2] + 2 * price])
+        best_purchase[offsets[running] + step], costs[running, 1:-1] = options.argmin(axis=0), options.min(axis=0)
+
+    levels, (bought, stored) = np.zeros_like(lengths), np.zeros((2, len(prices)), dtype=np.int32)
+    for step in reversed(range(lengths.max(initial=0))):
+        running = np.flatnonzero(lengths > step)
+        places = offsets[running] + step
+        stored[places], bought[places] = levels[running], best_purchase[places, levels[running]]
+        levels[running] += 1 - bought[places]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([bought, stored], ["bought_mwh", "stored_mwh"]))

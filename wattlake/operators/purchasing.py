@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DecimalType
 
-from wattlake.functions import kernels
 from wattlake.functions.dates import month_start
 from wattlake.functions.hours import hourly_slots
+from wattlake.functions.kernels import plan_storage
 from wattlake.functions.numbers import UNITS_PER_EURO, price_units, settled
 from wattlake.market import HOURS_PER_DAY
 from wattlake.schemas import DAY_KEY, INT, schema_of
@@ -50,18 +48,15 @@ def storage_plan(prices: DataFrame, capacity: int = 4) -> DataFrame:
     Each hour 0, 1 or 2 MWh are bought. The store holds up to ``capacity`` MWh and is empty at the start and
     end of every calendar month, so a month of a series, at most 744 hours, is a problem of its own.
     """
-    solve = kernels.per_array(
-        partial(kernels.plan_storage, capacity=capacity),
-        schema_of(bought_mwh=ArrayType(INT), stored_mwh=ArrayType(INT)),
-    )
+    steps = ArrayType(schema_of(bought_mwh=INT, stored_mwh=INT))
+    solve = F.arrow_udf(lambda months: plan_storage(months, capacity), steps)
     hour = F.struct("price_date", "price_hour", "price", price_units(F.col("price")).alias("units"))
     return (
         prices.groupBy("series_id", month_start())
         .agg(F.sort_array(F.collect_list(hour)).alias("hour"))
         .withColumn("plan", solve("hour.units"))
-        .select("series_id", "month_start", "hour", "plan.*")
-        .select("series_id", "month_start", F.inline(F.arrays_zip("hour", "bought_mwh", "stored_mwh")))
-        .select("series_id", "month_start", "hour.*", "bought_mwh", "stored_mwh")
+        .select("series_id", "month_start", F.inline(F.arrays_zip("hour", "plan")))
+        .select("series_id", "month_start", "hour.*", "plan.*")
         .drop("units")
     )
 

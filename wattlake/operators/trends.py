@@ -17,13 +17,21 @@ from wattlake.schemas import DOUBLE, INT, schema_of
 
 def smoothed_trend(history: DataFrame, level_weight: float = 0.3, slope_weight: float = 0.1) -> DataFrame:
     """Holt's linear smoothing of each series' daily means, with the forecast for the next priced day."""
-    smooth = kernels.per_array(
-        partial(kernels.holt, level_weight=level_weight, slope_weight=slope_weight),
-        schema_of(smoothed_price=ArrayType(DOUBLE), next_forecast=ArrayType(DOUBLE)),
+
+    def with_next_day(fits: Column, price: Column) -> Column:
+        last = F.try_element_at(fits, F.lit(-1))
+        level = F.coalesce(level_weight * price + (1 - level_weight) * (last["level"] + last["slope"]), price)
+        slope = F.zeroifnull(slope_weight * (level - last["level"]) + (1 - slope_weight) * last["slope"])
+        return F.concat(fits, F.array(F.struct(level.alias("level"), slope.alias("slope"))))
+
+    fits = F.aggregate("avg_price", F.array().cast("array<struct<level: double, slope: double>>"), with_next_day)
+    return (
+        _daily_means_as_arrays(history)
+        .withColumn("fit", fits)
+        .select("series_id", F.inline(F.arrays_zip("price_date", "avg_price", "fit")))
+        .withColumns({"smoothed_price": F.col("fit.level"), "next_forecast": F.col("fit.level") + F.col("fit.slope")})
+        .drop("fit")
     )
-    columns = ["price_date", "avg_price", "smoothed_price", "next_forecast"]
-    fitted = _daily_means_as_arrays(history).withColumn("fit", smooth("avg_price")).select("*", "fit.*")
-    return fitted.select("series_id", F.inline(F.arrays_zip(*columns)))
 
 
 def price_regimes(history: DataFrame, min_days: int = 7) -> DataFrame:
