@@ -133,4 +133,5 @@ def test_planted_days_are_the_unusual_ones(spark):
     assert scores.count() == scores.dropna().count() == 145
     by_level = F.abs("level_score") > F.col("shape_score")
     flagged = scores.where("is_unusual").select(*DAY_KEY, by_level.alias("by_level"))
-    assert rows_of(flagged) == [("s", dear_day, True), ("s", inverted_day, False)]
+    assert rows_of(flagged) == [("s", dear_day, True), ("s", inverted_day, False), ("young", days[2], True)]
+    assert dict(rows_of(scores, "series_id", "series_days")) == {"s": 120, "constant": 20, "young": 5}

@@ -13,9 +13,6 @@ from wattlake.operators.outliers import MAD_TO_STD
 from wattlake.scaling.quantiles import percentile_of_sorted
 from wattlake.schemas import DAY_KEY
 
-# A series with fewer priced days has no normal yet: its days are scored but never flagged.
-MIN_DAYS = 14
-
 
 def unusual_days(history: DataFrame, limit: float = 4.0, reach_days: int = 14) -> DataFrame:
     """Score every priced day by its level and by its shape, and flag those whose ``score`` passes ``limit``.
@@ -25,6 +22,7 @@ def unusual_days(history: DataFrame, limit: float = 4.0, reach_days: int = 14) -
     ``expected_level`` is the median level within ``reach_days``, which follows lasting changes, plus the
     series' usual difference on working days or weekends. Both gaps become robust z-scores within the series,
     and ``score`` is their Euclidean sum. A shape that is closer to the pattern than usual adds nothing.
+    ``series_days`` tells how many days the normal was learned from; with few, a score says little.
     """
     series = Window.partitionBy("series_id")
     kind_of_day = Window.partitionBy("series_id", F.weekday("price_date") >= 5)
@@ -49,7 +47,8 @@ def unusual_days(history: DataFrame, limit: float = 4.0, reach_days: int = 14) -
         "shape_distance",
         "shape_score",
         score.alias("score"),
-        ((score > limit) & (F.count("*").over(series) >= MIN_DAYS)).alias("is_unusual"),
+        (score > limit).alias("is_unusual"),
+        F.count("*").over(series).alias("series_days"),
     )
 
 
