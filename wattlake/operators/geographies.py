@@ -20,6 +20,7 @@ from wattlake.scaling.skew import Lookup, by_group_size, with_group_values
 
 ALL = "all"
 UNKNOWN_GEO = "unknown"
+_BLOCK_PAIR = ["low_block", "high_block"]
 
 
 def with_geography(summaries: DataFrame, series: DataFrame) -> DataFrame:
@@ -113,31 +114,37 @@ def geography_correlation(history: DataFrame, series: DataFrame, block_size: int
     """Correlation and mean gap of each two geographies of an indicator over the hours they share.
 
     Day curves are joined on indicator and date, so only series that overlap in time ever meet. The series
-    of a wide indicator are dealt into blocks of about ``block_size``, and each two blocks get a join key of
-    their own, which bounds the work behind any key.
+    of a wide indicator are dealt into blocks of about ``block_size``, and each unordered pair of blocks gets a
+    join key of its own, which bounds the work behind any key. Hours are summed up where the curves meet.
     """
     sized = with_group_values(series, ["indicator_code"]).where(F.col("group_rows") > 1)
     blocks = F.ceil(F.col("group_rows") / block_size).cast("int")
     dealt = sized.withColumns({"last_block": blocks - 1, "block": F.pmod(F.hash("series_id"), blocks)})
     curves = materialize(_listed_curves(history, dealt.select("series_id", "indicator_code", "block", "last_block")))
 
-    def side(own: str, other: str) -> DataFrame:
+    def side(own: str, other: str, other_blocks: Column) -> DataFrame:
         return curves.select(
             "indicator_code",
             "price_date",
-            F.col("block").alias(f"block_{own}"),
-            F.explode(F.sequence(F.lit(0), "last_block")).alias(f"block_{other}"),
-            F.col("series_id").alias(f"series_{own}"),
-            F.col("curve").alias(own),
+            F.col("block").alias(f"{own}_block"),
+            F.explode(other_blocks).alias(f"{other}_block"),
+            F.col("series_id").alias(f"{own}_series"),
+            F.col("curve").alias(f"{own}_curve"),
         )
 
-    a, b = F.col("a"), F.col("b")
+    def in_series_order(column: str, *names: str) -> list[Column]:
+        low, high = F.col(f"low_{column}"), F.col(f"high_{column}")
+        ordered = F.when(is_in_order, low).otherwise(high), F.when(is_in_order, high).otherwise(low)
+        return [value.alias(name) for value, name in zip(ordered, names, strict=True)]
+
+    a, b, is_in_order = F.col("a"), F.col("b"), F.col("low_series") < F.col("high_series")
     both_vary = (F.max(a) - F.min(a) >= TOLERANCE) & (F.max(b) - F.min(b) >= TOLERANCE)
     correlation = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
     return (
-        side("a", "b")
-        .join(side("b", "a"), ["indicator_code", "price_date", "block_a", "block_b"])
-        .where(F.col("series_a") < F.col("series_b"))
+        side("low", "high", F.sequence("block", "last_block"))
+        .join(side("high", "low", F.sequence(F.lit(0), "block")), ["indicator_code", "price_date", *_BLOCK_PAIR])
+        .where(is_in_order | (F.col("low_block") < F.col("high_block")))
+        .select(*in_series_order("series", "series_a", "series_b"), *in_series_order("curve", "a", "b"))
         .select("series_a", "series_b", F.inline(F.arrays_zip(a, b)))
         .dropna()
         .groupBy("series_a", "series_b")

@@ -12,7 +12,7 @@ from wattlake.functions.labels import month_label, year_label
 from wattlake.operators.daily import priced
 from wattlake.operators.distribution import RISK_PERCENTILES
 from wattlake.operators.geographies import ALL, with_geography
-from wattlake.schemas import HOUR_KEY
+from wattlake.schemas import HOUR_KEY, SERIES_KEY
 
 # A KLL sketch of this size takes about 20 KB and has a rank error of about 0.35 percent.
 KLL_SIZE = 800
@@ -37,14 +37,15 @@ def approximate_percentiles(
 def monthly_price_sketches(history: DataFrame, series: DataFrame) -> DataFrame:
     """One mergeable quantile ``sketch`` per geography and month.
 
-    Series are sketched before the join, so it moves one row per series and month.
+    Prices get their geography before they are sketched, since one series has too few a month for a sketch to shrink.
     """
-    per_series = (
-        priced(history)
-        .groupBy("series_id", month_start())
+    prices = priced(history)
+    geographies = Lookup(with_geography(prices.groupBy("series_id").count(), series), SERIES_KEY, "count")
+    return (
+        geographies.join_to(prices)
+        .groupBy("geo_code", month_start())
         .agg(F.count("*").alias("price_count"), F.kll_sketch_agg_double("price", KLL_SIZE).alias("sketch"))
     )
-    return _merge_sketches(with_geography(per_series, series), "geo_code", "month_start")
 
 
 def rolled_up_percentiles(sketches: DataFrame) -> DataFrame:
