@@ -12,16 +12,14 @@ from pyspark.sql import SparkSession
 
 from wattlake.queries.catalog import named_queries
 from wattlake.queries.expected import expected_sql
-from wattlake.sources.datasets import INPUT_TABLES
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
-                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in statement:
+                connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 

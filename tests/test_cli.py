@@ -35,7 +35,8 @@ def test_query_writes_its_result(spark, sample_dir, tmp_path):
 
 def test_load_report_back_up_and_restore(spark, sample_dir, lake, tmp_path, capsys):
     cli.main(["load-history", "--data", sample_dir, "--lake", lake.root, "--as-of", "2024-10-28"])
-    cli.main(["report", "--lake", lake.root, "--from", "2024-10-01", "--to", "2024-10-28"])
+    cli.main(["report", "--lake", lake.root, "--from", "2024-10-01", "--to", "2024-10-28", "--bands", "Night=0-7"])
+    assert set(rows_of(spark.read.parquet(lake.path("reports/band_cards")), "title")) == {("Night (0-7h)",)}
     for table in ("kpis", "cards", "findings", "recommendations", "charts"):
         assert not spark.read.parquet(lake.path(f"reports/{table}")).isEmpty()
 

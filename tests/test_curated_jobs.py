@@ -4,6 +4,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.building import DAY, NOON, body, element, frame, history, rows_of, write_tables
@@ -85,7 +86,7 @@ def test_rerun_repairs_a_stop_between_the_two_writes(source, stocked, monkeypatc
 def test_catching_up_equals_loading_night_by_night(spark, odd_dir, tmp_path):
     source = RecordedSource(spark, odd_dir)
     run_dates = dates_in(read_table(spark, odd_dir, "day_responses"), "run_date")[-2:]
-    at_once, nightly = Lake(spark, str(tmp_path / "at_once")), Lake(spark, str(tmp_path / "nightly"), grain="day")
+    at_once, nightly = Lake(spark, str(tmp_path / "at_once")), Lake(spark, str(tmp_path / "nightly"))
     curated_load.load_days(source, at_once, run_dates)
     for run_date in run_dates:
         curated_load.load_day(source, nightly, run_date)
@@ -105,6 +106,33 @@ def test_merging_staged_rows_twice_equals_merging_them_once(spark, stocked):
     assert rows_of(stocked.daily_stats.read().drop("created_at")) == rows_of(daily_stats(touched))
 
 
+def test_merging_one_row_writes_its_date_once_and_touches_no_other(spark, stocked):
+    folder = Path(stocked.hourly_prices.path)
+    before = set(folder.rglob("*.parquet"))
+    curated_load.merge_staged(staged(spark, (1, "25")), stocked, NIGHT)
+    after = set(folder.rglob("*.parquet"))
+    assert {file.parent.name for file in before ^ after} == {f"price_date={DAY}"}
+    assert sum(pq.read_metadata(file).num_rows for file in after - before) == 2
+
+
+def test_csv_handover_stages_its_own_files_and_keeps_the_others(spark, lake):
+    def hand_over(*bodies):
+        attempts = [(number, indicator, DAY, NOON, 200, text) for number, (indicator, text) in enumerate(bodies)]
+        staging = extracts.hand_over_days(frame(spark, schemas.DAY_RESPONSES, attempts), lake)
+        return rows_of(staging, "series_id", "line_no", "price_hour", "price")
+
+    first = body(element(DAY, 5, 1.000005), element(DAY, 0, 1e5, geo_id=9), element(NEXT_DAY, 0, "2"))
+    assert hand_over(("1", first), ("2", "{}")) == [("1:8741", 1, 5, Decimal("1.00001")), ("1:8741", 2, 0, None)]
+    assert rows_of(spark.read.parquet(lake.path("quarantine/processed_files")), "reason") == [("bad_price",)]
+    assert rows_of(spark.read.parquet(lake.path("quarantine/day_responses")), "verdict") == [("no_indicator",)]
+
+    assert hand_over(("1", body(element(DAY, 0, 7, geo_id=9)))) == [("1:9", 1, 0, 7)]
+    assert rows_of(spark.read.parquet(lake.path("processed/files")), "series_id", "csv_text") == [
+        ("1:8741", "fecha,hora,precio_kwh,unidad\n2024-10-27,5,1.000005,EUR/MWh\n2024-10-28,0,,EUR/MWh\n"),
+        ("1:9", "fecha,hora,precio_kwh,unidad\n2024-10-27,0,7,EUR/MWh\n"),
+    ]
+
+
 STRICT_JOBS = {
     "price_staging": lambda rows, lake: curated_load.merge_staged(rows, lake, NIGHT, strict=True),
     "day_responses": lambda rows, lake: extracts.extract_days(rows, lake, strict=True),

@@ -13,9 +13,11 @@ from wattlake import schemas
 from wattlake.errors import RejectedInputError
 from wattlake.market import Period
 from wattlake.operators.requests import period_windows
-from wattlake.plans import backup, history_load
+from wattlake.plans import backup, compaction, history_load, morning
 from wattlake.plans.history_load import LoadPolicy
 from wattlake.plans.writes import insert_absent
+from wattlake.scaling.scratch import scratch_folder
+from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.formats import CSV
 from wattlake.sources.price_source import RecordedSource
 
@@ -72,6 +74,37 @@ def test_daily_update_backs_up_stored_hours_too(spark, source, lake):
     assert rows_of(backed_up, "price") == [(26,), (40,)]
 
 
+def test_morning_report_includes_the_load_and_a_rerun_changes_only_new_hours(spark, source, lake):
+    lake.history.create(history(spark, [("s", DAY, 1, 20.0), ("s", DAY - timedelta(days=30), 0, 15.0)]))
+    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
+    before = set(scratch.iterdir())
+    for new_hours in (1, 0):
+        report = morning.load_and_report(source, lake, AS_OF, threshold=30)
+        assert rows_of(report) == [("s", AS_OF, 2, new_hours, 1, 30, 40, 20, pytest.approx(200**0.5), 100)]
+    assert set(scratch.iterdir()) == before
+
+
+def test_compaction_drops_copies_merges_files_and_can_be_restarted(spark, lake, monkeypatch):
+    september, august = date(2024, 9, 1), date(2024, 8, 1)
+    lake.history.create(history(spark, [("s", august, 0, 1.0), ("s", september, 0, 2.0), ("s", DAY, 0, 3.0)]))
+    for hour in (1, 2, 3):
+        lake.history.append(history(spark, [("s", september, hour, 2.0), ("s", DAY, 0, None), ("s", DAY, 2, 4.0)]))
+    untouched = lake.history.read_dates([august]).inputFiles()
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DatedTable, "replace_dates", stop)
+        compaction.compact_history(lake)
+    assert compaction.compact_history(lake) == compaction.Compaction(3, [september, date(2024, 10, 1)], 9, 3)
+    assert prices_in(lake) == [1, 2, 2, 2, 2, None, 3, 4, 4]
+    assert rows_of(compaction.removed_rows(lake).read(), "price", "copies") == [(None, 2), (4, 1)]
+    assert lake.history.read_dates([august]).inputFiles() == untouched
+    assert compaction.compact_history(lake) == compaction.Compaction(0, [], 3, 3)
+    assert insert_absent(lake.history, history(spark, [("s", DAY, 2, 9.0), ("s", DAY, 3, 9.0)])).rows == 1
+
+
 def test_auto_load_creates_the_table_and_then_switches_to_daily(source, lake):
     assert rows_of(history_load.auto_load(source, lake, AS_OF, "anything", SHORT)) == [
         ("s", "initial", 0, 4, 4, 4, True),
@@ -98,7 +131,7 @@ def test_batches_are_saved_as_if_in_order_and_only_once(spark, lake):
 
 def test_empty_input_writes_nothing(spark, lake):
     assert history_load.save_batches(frame(spark, schemas.PRICE_BATCHES, []), lake).isEmpty()
-    assert insert_absent(lake.history, history(spark, [])) == 0
+    assert insert_absent(lake.history, history(spark, [])).rows == 0
     assert not list(Path(lake.history.path).iterdir())
 
 
@@ -135,6 +168,12 @@ def test_restore_replaces_a_table_only_on_request(spark, lake, saved):
     assert prices_in(lake) == [0.1 + 0.2, None]
 
 
+def test_backup_keeps_every_text(spark, lake, tmp_path):
+    rows = history(spark, [(name, DAY, 0, None) for name in ["\uffff", "", "null", ' "a",\r\n']])
+    backup.restore_backup(str(tmp_path / backup.write_backup(rows, str(tmp_path))), lake.history)
+    assert rows_of(lake.history.read()) == rows_of(rows)
+
+
 def test_missing_backup_fails(lake, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         backup.restore_backup(str(tmp_path / "nowhere"), lake.history)

@@ -16,11 +16,13 @@ WITH_SIZE_CHECKS = [
     "history_save_batches",
     "monthly_report",
     "period_price_curve",
+    "period_report",
     "price_duration_curve",
     "price_histogram",
     "price_percentiles",
     "price_revision_log",
     "price_spikes",
+    "raw_response_archive",
     "repeated_hour_audit",
     "report_publish",
     "staging_violations",

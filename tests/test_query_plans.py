@@ -5,8 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows, run_sql
+from wattlake.operators.geographies import geography_correlation
 from wattlake.queries.catalog import named_queries
-from wattlake.scaling.skew import Lookup
+from wattlake.queries.expected import expected_sql
+from wattlake.scaling.skew import MAX_BROADCAST_BYTES, Lookup
+from wattlake.sources.datasets import read_history, read_table
 
 SINGLE_SCAN_QUERIES = {
     "band_spread": 1,
@@ -22,9 +26,6 @@ SINGLE_SCAN_QUERIES = {
     "hourly_risk": 2,
     "naive_forecast_backtest": 2,
     "period_comparison": 2,
-    "period_report": 2,
-    "report_findings": 2,
-    "report_labels": 2,
     "rolling_period_kpis": 2,
     "threshold_sweep": 2,
     "trend_fit": 2,
@@ -52,6 +53,29 @@ def test_one_scan_is_reduced_before_any_shuffle(plan_of, name, shuffles):
     assert "unit" not in plan.rpartition("ReadSchema")[2]
 
 
+@pytest.mark.parametrize("name", ["period_report", "report_findings", "report_labels", "report_recommendations"])
+def test_default_periods_are_cut_out_at_the_scan_and_reduced_before_any_shuffle(plan_of, name):
+    plan = plan_of(name)
+    (scan,) = (line for line in plan.splitlines() if "FileScan" in line and "price_history" in line)
+    assert re.search(r"PushedFilters: \[.*(In|GreaterThanOrEqual)\(price_date", scan)
+    assert "unit" not in scan.rpartition("ReadSchema")[2]
+    assert plan.count("Exchange hash") == 2 and "partial_" in plan.rpartition("Exchange hash")[2]
+    assert not re.search("SinglePartition|Python|NestedLoop|Cartesian", plan)
+
+
+def test_lookup_of_few_but_wide_rows_is_not_broadcast(spark, settings, capsys):
+    table = spark.range(10).select("id", F.lit(1).alias("weight"), F.array_repeat(F.lit("text"), 100).alias("wide"))
+    for limit, is_broadcast in [(20_000, True), (2_000, False)]:
+        with settings({MAX_BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": -1}):
+            Lookup(table, ["id"], "weight").join_to(spark.range(5)).explain()
+        assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+
+
+def test_correlations_do_not_depend_on_the_blocks(spark, odd_dir):
+    in_pairs = geography_correlation(read_history(spark, odd_dir), read_table(spark, odd_dir, "price_series"), 2)
+    assert_same_rows(in_pairs.toArrow(), run_sql(expected_sql("geography_correlation"), odd_dir))
+
+
 def test_daily_stats_need_no_sort(plan_of):
     assert "Sort" not in plan_of("daily_stats")
 

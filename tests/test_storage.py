@@ -1,5 +1,7 @@
 """Dated tables, the archive, the lake, exports and scratch space."""
 
+import re
+from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
 
@@ -8,24 +10,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.building import DAY, NOON, frame, history, rows_of
+from tests.building import DAY, NOON, frame, history, rows_of, write_tables
 from wattlake import schemas
 from wattlake.errors import ConfigurationError
 from wattlake.plans import publishing
+from wattlake.plans.writes import insert_absent
 from wattlake.scaling import scratch
 from wattlake.scaling.parallel import run_together
 from wattlake.sources.archive import day_entries
-from wattlake.sources.datasets import read_table
+from wattlake.sources.datasets import read_bands, read_table
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.filesystem import Folder
-from wattlake.sources.lake import Lake
 
 SEPTEMBER, DAY_BEFORE = date(2024, 9, 30), DAY - timedelta(days=1)
 
 
 @pytest.fixture(params=["month", "day"])
 def table(request, spark, tmp_path):
-    stored = Lake(spark, str(tmp_path), request.param).history
+    stored = DatedTable(spark, str(tmp_path / "table"), schemas.PRICE_HISTORY, schemas.HOUR_KEY, grain=request.param)
     stored.create(history(spark, [("s", SEPTEMBER, 0, 1.0), ("s", DAY_BEFORE, 0, 2.0), ("s", DAY, 0, 3.0)]))
     return stored
 
@@ -51,38 +53,49 @@ def test_replacing_dates_with_nothing_empties_them(spark, table):
     assert prices(table.read()) == [2]
 
 
-def test_swap_that_lost_a_partition_is_finished_by_the_next_job(spark, table, monkeypatch):
-    def lose_partitions_and_stop(self, rows, partitions):
-        for partition in partitions:
-            rows.limit(0).write.mode("overwrite").parquet(f"{self.path}/{self.grain}={partition}")
-        raise InterruptedError
-
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(DatedTable, "_overwrite", lose_partitions_and_stop)
-        table.replace_dates(history(spark, [("s", DAY, 0, 30.0)]), [DAY])
-    assert table.read_dates([DAY]).isEmpty()
+def test_swap_that_lost_a_partition_is_finished_by_the_next_job(spark, table):
+    # This is what Spark leaves when it is killed between dropping a partition and moving the new one in.
+    november, staging = date(2024, 11, 1), replace(table, path=f"{table.path}/.spark-staging-made-up")
+    staging.create(history(spark, [("s", november, 0, 30.0), ("s", SEPTEMBER, 0, 99.0)]))
+    assert table.read_dates([november]).isEmpty()
 
     table.prepare()
-    table.append(history(spark, [("s", DAY, 1, 40.0)]))
+    table.append(history(spark, [("s", november, 1, 40.0)]))
     table.prepare()
-    assert prices(table.read()) == [1, 2, 30, 40]
+    assert prices(table.read()) == [1, 2, 3, 30, 40]
+
+
+def test_crowded_hour_is_shared_by_tasks_and_survives_a_stop_between_its_files(spark, table, settings, monkeypatch):
+    readings = spark.range(4000).select(F.lit(DAY), (F.col("id") % 2 * F.col("id") % 22 + 1).cast("int"), "id")
+    rows = readings.toDF("price_date", "price_hour", "seq").withColumns(
+        {"series_id": F.lit("s"), "price": F.lit(7.0), "unit": F.lit("EUR/MWh")}
+    )
+    move_to = Folder.move_to
+
+    def move_one_and_stop(file, target):
+        move_to(file, target)
+        raise InterruptedError
+
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(Folder, "move_to", move_one_and_stop)
+            insert_absent(table, rows)
+        assert 3 < table.read().count() < 4003
+        assert insert_absent(table, rows).rows == 0
+    per_file = table.read().where("price_hour = 1").groupBy(F.input_file_name()).count()
+    assert table.read().count() == 4003 and max(rows_of(per_file, "count")) < (1500,)
 
 
 def test_append_ignores_the_finished_tasks_of_a_killed_job(spark, table):
     rows = history(spark, [("s", DAY, 1, 4.0)])
     partition = Path(table.read_dates([DAY]).inputFiles()[0]).parent.name
     rows.write.parquet(f"{table.path}/_temporary/0/task_made_up/{partition}")
+    rows.write.parquet(f"{table.path}/_incoming-made-up/{partition}")
+    table.prepare()
     table.append(rows)
     assert prices(table.read()) == [1, 2, 3, 4]
 
 
-def test_compacting_merges_files_and_keeps_rows(spark, table):
-    for _ in range(2):
-        table.append(history(spark, [("s", DAY, 0, 3.0)]))
-    table.compact([DAY_BEFORE, DAY])
-    assert len(table.read_dates([DAY]).inputFiles()) == 1 and prices(table.read()) == [1, 2, 3, 3, 3]
-
-
 def test_catalog_tables_follow_the_lake(spark, lake):
     lake.create_tables("energy")
     assert spark.table("energy.daily_stats").isEmpty()
@@ -91,10 +104,10 @@ def test_catalog_tables_follow_the_lake(spark, lake):
     assert prices(spark.sql("SELECT price FROM energy.history WHERE month = '2024-10-01'")) == [3]
 
 
-def test_lake_opened_with_another_grain_is_refused(spark, table, tmp_path):
-    other = Lake(spark, str(tmp_path), "day" if table.grain == "month" else "month")
+def test_table_opened_with_another_grain_is_refused(table):
+    other = replace(table, grain="day" if table.grain == "month" else "month")
     with pytest.raises(ConfigurationError):
-        other.history.read_dates([DAY])
+        other.read_dates([DAY])
 
 
 def test_later_run_overwrites_only_the_names_it_brings(spark, lake):
@@ -111,11 +124,37 @@ def test_later_run_overwrites_only_the_names_it_brings(spark, lake):
     assert lake.archive.find("day/c/2024-10-27").first().body == "ñ\r\n\x00"
 
 
+def test_new_name_changes_no_file_of_the_archive(spark, lake):
+    files = []
+    for request_id, indicator in enumerate("ab"):
+        attempts = frame(spark, schemas.DAY_RESPONSES, [(request_id, indicator, DAY, NOON, 200, "")])
+        lake.archive.put(day_entries(attempts))
+        files.append(set(lake.archive.listing().inputFiles()))
+    assert files[0] < files[1] and lake.archive.listing().count() == 2
+
+
+def test_sql_and_reports_open_only_the_partitions_they_need(spark, lake, capsys):
+    stored = [("s", DAY, 0, 1.0), ("s", date(2024, 8, 28), 0, 2.0), ("s", date(2024, 7, 1), 0, 3.0)]
+    lake.history.create(history(spark, stored))
+    lake.sql("SELECT price FROM {history} WHERE month = :month", month=date(2024, 10, 1)).explain("formatted")
+    assert re.search(r"PartitionFilters: .*= 2024-10-01", capsys.readouterr().out)
+    reported = publishing.history_to_report(lake)
+    assert prices(reported) == [1, 2] and not any("2024-07" in name for name in reported.inputFiles())
+
+
+def test_any_number_of_bands_is_read(spark, tmp_path):
+    folder = write_tables(tmp_path, hour_bands=[(-order, f"band {order}", 0, 23) for order in range(400)])
+    assert [band.order for band in read_bands(spark, folder)] == list(range(-399, 1))
+
+
 def test_sql_binds_parameters_and_raises_on_errors(spark, lake):
     lake.history.create(history(spark, [("it's", DAY, 0, 1.0), ("other", DAY, 0, 2.0)]))
     assert prices(lake.sql("SELECT price FROM {history} WHERE series_id = :name", name="it's")) == [1]
     with pytest.raises(Exception, match="UNRESOLVED_COLUMN"):
         lake.sql("SELECT nothing FROM {daily_stats}")
+    with pytest.raises(Exception, match="UNBOUND_SQL_PARAMETER"):
+        lake.sql("SELECT price FROM {history} WHERE series_id = :name")
+    assert lake.sql("SELECT price FROM {history} WHERE series_id = :query", query="' OR true --").isEmpty()
 
 
 def test_republished_report_has_no_stale_panels(spark, lake, settings):

@@ -13,6 +13,7 @@ from wattlake import schemas
 from wattlake.queries.catalog import named_queries
 from wattlake.queries.expected import expected_sql
 from wattlake.sources.datasets import read_table
+from wattlake.sources.dated_table import DatedTable
 from wattlake.streaming.feed_monitors import FeedFreshness, IgnoredCorrections
 from wattlake.streaming.landing import Landing
 from wattlake.streaming.price_monitors import BandRisk, HighPriceSessions, SlidingVolatility
@@ -76,6 +77,31 @@ def test_late_hour_joins_two_sessions_across_months(spark, lake):
     assert rows_of(monitor.read()) == [("s", datetime(2024, 10, 31, 20), datetime(2024, 11, 1, 2), 3, 170)]
 
 
+def test_late_hour_rewrites_only_the_date_whose_session_changes(spark, lake):
+    monitor, old_day = HighPriceSessions(lake), DAY - timedelta(days=9)
+    monitor.absorb(batch(spark, 1, (0, DAY, 1, 160.0), (1, DAY - timedelta(days=1), 1, 160.0)), 0)
+    before = set(monitor.read().inputFiles())
+    monitor.absorb(batch(spark, 2, (0, old_day, 1, 170.0), (1, DAY, 1, 155.0)), 1)
+    assert [f"day={old_day}" in name for name in before ^ set(monitor.read().inputFiles())] == [True]
+    assert rows_of(monitor.read(), "high_hours", "peak_price") == [(1, 160), (1, 160), (1, 170)]
+
+
+def test_session_survives_a_stop_while_it_moves_to_another_date(spark, lake, monkeypatch):
+    monitor, eve, replace_dates = HighPriceSessions(lake), DAY - timedelta(days=1), DatedTable.replace_dates
+    monitor.absorb(batch(spark, 1, (0, eve, 23, 160.0)), 0)
+
+    def empty_the_old_date_and_stop(table, rows, dates):
+        replace_dates(table, rows.where(F.to_date("end_time") == F.lit(eve)), [eve])
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(DatedTable, "replace_dates", empty_the_old_date_and_stop)
+        monitor.absorb(batch(spark, 2, (0, DAY, 1, 155.0)), 1)
+    assert monitor.read().isEmpty()
+    monitor.absorb(batch(spark, 2, (0, DAY, 1, 155.0)), 1)
+    assert rows_of(monitor.read()) == [("s", datetime(2024, 10, 26, 23), datetime(2024, 10, 27, 1), 2, 160)]
+
+
 def test_offer_that_agrees_again_closes_the_correction(spark, lake):
     lake.history.create(history(spark, [("s", DAY, 0, 10.0), ("s", DAY, 0, None)]))
     monitor = IgnoredCorrections(lake)

@@ -5,15 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import re
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from wattlake.market import CRITICAL_PRICE, Period
-from wattlake.operators.periods import default_period
-from wattlake.plans import backup, curated_load, history_load, publishing
+from wattlake.market import CRITICAL_PRICE, TARIFF_BANDS, HourBand, Period
+from wattlake.plans import backup, compaction, curated_load, history_load, morning, publishing
 from wattlake.queries.catalog import named_queries
+from wattlake.scaling.scratch import scratch_scope
 from wattlake.session import build_session
 from wattlake.sources.database import Database
 from wattlake.sources.datasets import read_csv_files, read_table
@@ -41,7 +42,7 @@ def run_query(options: Options) -> None:
 
 def run_sql(options: Options) -> None:
     """Run Spark SQL over a lake's {history}, {hourly_prices} and {daily_stats}."""
-    _emit(_lake(options).sql(options.statement), options)
+    _emit(_lake(options).sql(options.statement, **dict(options.parameter)), options)
 
 
 def load_history(options: Options) -> None:
@@ -52,6 +53,11 @@ def load_history(options: Options) -> None:
         raise SystemExit("No series got any price")
 
 
+def run_morning(options: Options) -> None:
+    """Load yesterday and today into the history, then report every series from it."""
+    _emit(morning.load_and_report(_source(options), _lake(options), options.as_of, options.threshold), options)
+
+
 def load_curated(options: Options) -> None:
     """Run the nightly curated load for one date, by default yesterday, or for a range of dates."""
     period = _period(options) or Period.of(date.today() - timedelta(days=1))
@@ -67,9 +73,9 @@ def load_files(options: Options) -> None:
 def publish_report(options: Options) -> None:
     """Refresh the tables behind the dashboard."""
     lake, period = _lake(options), _period(options)
-    history = lake.history.read_dates(period.with_previous().dates()) if period else lake.history.read()
-    publishing.publish_summaries(history, lake, period, options.threshold)
-    publishing.publish_report(history, lake, period, options.threshold)
+    history = publishing.history_to_report(lake, period)
+    publishing.publish_summaries(history, lake, period, options.threshold, options.bands)
+    publishing.publish_report(history, lake, period, options.threshold, options.bands)
 
 
 def publish_stats(options: Options) -> None:
@@ -89,15 +95,14 @@ def restore(options: Options) -> None:
 
 
 def compact(options: Options) -> None:
-    """Merge the small files that daily loads leave in the history, by default those of the last 31 days."""
-    period = _period(options) or default_period(date.today())
-    _lake(options).history.compact(period.dates())
+    """Remove rows that were loaded twice from the history, and merge the small files that loads leave."""
+    compaction.compact_history(_lake(options), _period(options))
 
 
 def run_stream(options: Options) -> None:
     """Run a streaming load or monitor over a landing folder."""
     lake = _lake(options)
-    landing = Landing(lake.spark, options.landing, options.interval)
+    landing = Landing(lake.spark, options.landing, options.interval, options.max_files)
     if options.name == "alerts" and not options.data:
         raise SystemExit("Alerts need --data, for the thresholds in price_series")
     starts = {
@@ -118,13 +123,14 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wattlake", description="Load, check and analyse hourly electricity prices.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    lake, source, period, strict, output = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    lake, source, period, as_of, threshold, strict, output = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     lake.add_argument("--lake", required=True, help="the folder of the stored tables")
-    lake.add_argument("--grain", choices=["month", "day"], default="month", help="the lake's partitioning")
     source.add_argument("--data", required=True, help="the folder with price_series and any recorded responses")
     source.add_argument("--live", action="store_true", help="fetch from PRICE_API_URL, not from recorded responses")
     period.add_argument("--from", dest="start", type=date.fromisoformat, help="the first or only date")
     period.add_argument("--to", dest="end", type=date.fromisoformat, help="the last date")
+    as_of.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the day of the run")
+    threshold.add_argument("--threshold", type=float, default=CRITICAL_PRICE, help="prices above it are high")
     strict.add_argument("--strict", action="store_true", help="fail on bad input instead of quarantining it")
     output.add_argument("--output", help="write Parquet to this new folder, instead of showing the first rows")
 
@@ -137,15 +143,18 @@ def build_parser() -> argparse.ArgumentParser:
     query = command("query", run_query, output)
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder with the input tables")
-    command("sql", run_sql, lake, output).add_argument("statement")
-    history = command("load-history", load_history, source, lake)
-    history.add_argument("--as-of", type=date.fromisoformat, default=date.today())
+    sql = command("sql", run_sql, lake, output)
+    sql.add_argument("statement")
+    sql.add_argument("--parameter", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    command("morning", run_morning, source, lake, as_of, threshold, output)
+    history = command("load-history", load_history, source, lake, as_of)
     history.add_argument("--mode", choices=[history_load.INITIAL, history_load.DAILY], help="one mode for all series")
     command("load-curated", load_curated, source, lake, period, strict)
     files = command("load-files", load_files, lake, strict)
     files.add_argument("files", help="a file, folder or pattern; each name ends in its run date")
     files.add_argument("--series", required=True, help="the series that the files belong to")
-    command("report", publish_report, lake, period).add_argument("--threshold", type=float, default=CRITICAL_PRICE)
+    report = command("report", publish_report, lake, period, threshold)
+    report.add_argument("--bands", nargs="*", type=_band, default=TARIFF_BANDS, help="like Night=0-7, or none")
     command("publish-stats", publish_stats, lake)
     command("backup", back_up, lake).add_argument("folder")
     restoring = command("restore", restore, lake)
@@ -156,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="the folder in which Parquet files land")
     stream.add_argument("--interval", help='such as "5 minutes"; without it the stream stops when it has caught up')
+    stream.add_argument("--max-files", type=int, default=1000, help="the most files in one micro-batch")
     stream.add_argument("--data", help="the folder with price_series, for alerts")
     return parser
 
@@ -165,11 +175,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("wattlake").setLevel(logging.INFO)
     options = build_parser().parse_args(arguments)
-    options.run(options)
+    with scratch_scope():
+        options.run(options)
 
 
 def _lake(options: Options) -> Lake:
-    return Lake(build_session(), options.lake, options.grain)
+    return Lake(build_session(), options.lake)
 
 
 def _series(options: Options) -> DataFrame:
@@ -182,6 +193,12 @@ def _source(options: Options) -> PriceSource:
     return RecordedSource(build_session(), options.data)
 
 
+def _band(text: str) -> HourBand:
+    if not (parts := re.fullmatch(r"(.+)=(\d+)-(\d+)", text)):
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=FIRST-LAST")
+    return HourBand(parts[1], int(parts[2]), int(parts[3]))
+
+
 def _period(options: Options) -> Period | None:
     return Period.of(options.start or options.end, options.end) if options.start or options.end else None
 

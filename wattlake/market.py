@@ -16,11 +16,15 @@ HOURS = range(HOURS_PER_DAY)
 
 @dataclass(frozen=True)
 class HourBand:
-    """A named range of hours of the day, inclusive at both ends. Bands may overlap or leave gaps."""
+    """A named range of hours of the day, inclusive at both ends. Bands may overlap or leave gaps.
+
+    ``order`` is the number under which the band is shown, by default its place in the list.
+    """
 
     name: str
     start_hour: int
     end_hour: int
+    order: int | None = None
 
 
 # The tariff bands: off-peak, shoulder and peak. When bands tie, the one listed first wins.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattlake.functions.dates import month_start
 from wattlake.functions.hours import band_price, in_band
+from wattlake.functions.labels import percent_label, price_label
 from wattlake.functions.numbers import percent, percent_change, ties_with
 from wattlake.market import CRITICAL_PRICE, TARIFF_BANDS, HourBand
 from wattlake.operators.measures import price_measures
@@ -71,6 +72,22 @@ def band_stats(
     )
 
 
+def band_cards(
+    history: DataFrame, bands: Sequence[HourBand] = TARIFF_BANDS, threshold: float = CRITICAL_PRICE
+) -> DataFrame:
+    """The text of each series' band cards: title, mean price and share of high hours. No bands give no cards."""
+    orders = {band: place if band.order is None else band.order for place, band in enumerate(bands, start=1)}
+
+    def heading(band: HourBand) -> Column:
+        title = F.lit(f"{band.name} ({band.start_hour}-{band.end_hour}h)")
+        return F.struct(F.lit(orders.get(band)).cast("long").alias("band_order"), title.alias("title"))
+
+    own_heading = F.get(per_band(bands, heading), F.array_position(_names(bands), F.col("band")).cast("int") - 1)
+    labels = price_label(F.col("avg_price")).alias("avg_label"), percent_label(F.col("high_pct")).alias("risk_label")
+    headed = band_stats(history, bands, threshold).withColumn("heading", own_heading)
+    return headed.select("series_id", "band", "heading.*", *labels)
+
+
 def band_hourly_profile(history: DataFrame, bands: Sequence[HourBand] = TARIFF_BANDS) -> DataFrame:
     """The mean price of each hour inside each band."""
     hourly = history.groupBy("series_id", "price_hour").agg(F.avg("price").alias("avg_price"))

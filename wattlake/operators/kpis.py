@@ -1,7 +1,7 @@
 """Key figures of a period and their changes against earlier periods.
 
-Prices are first reduced to one summary per series and day. Periods are then put together from those
-summaries, so the history is read once and a series with very many readings costs no more than another.
+Prices are first reduced to summaries, one per series and period or per series and day. The figures are put
+together from those, so a series with very many readings costs no more than another.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from wattlake.operators.bands import with_extreme_bands
 from wattlake.operators.daily import calendar_days
 from wattlake.operators.findings import FindingLimits, trend
 from wattlake.operators.measures import is_high, price_measures
-from wattlake.operators.periods import LOOKBACK_DAYS, days_with_period, in_either_period, in_period
+from wattlake.operators.periods import LOOKBACK_DAYS, in_period, rows_in_period
 from wattlake.scaling.quantiles import exact_percentiles
 from wattlake.scaling.ranking import running_total_in_slices
 from wattlake.scaling.scratch import materialize
@@ -32,7 +32,7 @@ CHANGE_COLUMNS = ["avg_change_pct", "max_change_pct", "min_change_pct"]
 MONTHLY_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 RANKED_DECIMALS = 6
 
-# Applies an aggregate function to a column of the daily summaries, over some range of days.
+# Applies an aggregate function to a column of the summaries, over some range of days.
 OverDays = Callable[[Callable[[Column], Column], str], Column]
 
 
@@ -46,8 +46,8 @@ def period_kpis(
 
     Select what you need: Spark does not compute the rest.
     """
-    days = days_with_period(_day_summaries(history, threshold, bands), period).where(in_either_period())
-    current = F.col("is_current")
+    rows = rows_in_period(history, period, with_previous=True).withColumn("is_current", in_period())
+    report_key, current = ["series_id", "start_date", "end_date"], F.col("is_current")
 
     def over(where: Column) -> OverDays:
         return lambda aggregate, name: aggregate(F.when(where, F.col(name)))
@@ -58,8 +58,8 @@ def period_kpis(
     most_high_hours = F.array_max("high_by_hour")
     worst_hour = F.array_position("high_by_hour", most_high_hours).cast("int") - 1
     totals = (
-        days.withColumn("is_current", in_period())
-        .groupBy("series_id", "start_date", "end_date")
+        _summaries(rows, [*report_key, "is_current"], threshold, bands)
+        .groupBy(*report_key)
         .agg(
             *_period_measures(over(current), over(~current)),
             F.array(*map(band_mean, range(len(bands)))).cast("array<double>").alias("band_means"),
@@ -116,7 +116,8 @@ def rolling_kpis(
         return lambda aggregate, name: aggregate(F.col(name)).over(calendar_days(first, last))
 
     measures = _period_measures(over(-LOOKBACK_DAYS, 0), over(-2 * LOOKBACK_DAYS, -LOOKBACK_DAYS - 1))
-    periods = _day_summaries(history, threshold).select("series_id", F.col("price_date").alias("end_date"), *measures)
+    days = _summaries(history, DAY_KEY, threshold)
+    periods = days.select("series_id", F.col("price_date").alias("end_date"), *measures)
     verdict = F.coalesce(trend(limits), F.lit("none")).alias("trend")
     return _with_ratios(periods).select(
         "series_id", "end_date", "total_hours", *LEVEL_COLUMNS, "std_price", "high_pct", "avg_change_pct", verdict
@@ -179,17 +180,17 @@ def volatility_ranking(history: DataFrame) -> DataFrame:
     return by_group_size(monthly, month, in_window, in_slices)
 
 
-def _day_summaries(history: DataFrame, threshold: float, bands: Sequence[HourBand] = ()) -> DataFrame:
+def _summaries(history: DataFrame, key: list[str], threshold: float, bands: Sequence[HourBand] = ()) -> DataFrame:
     prices = {"price": F.col("price")} | {f"band_{place}": band_price(band) for place, band in enumerate(bands)}
     return (
         history.withColumn("is_high", is_high(threshold))
-        .groupBy(*DAY_KEY)
+        .groupBy(*key)
         .agg(
             F.count("*").alias("row_count"),
             *(F.sum(price).alias(f"{name}_sum") for name, price in prices.items()),
             *(F.count(price).alias(f"{name}_count") for name, price in prices.items()),
-            F.max("price").alias("day_max"),
-            F.min("price").alias("day_min"),
+            F.max("price").alias("highest"),
+            F.min("price").alias("lowest"),
             moments("price").alias("moments"),
             F.count_if("is_high").alias("high_count"),
             hourly_slots("count_if", "is_high").alias("high_by_hour"),
@@ -205,14 +206,14 @@ def _period_measures(current: OverDays, previous: OverDays) -> list[Column]:
     return [
         current(F.sum, "row_count").alias("total_hours"),
         _mean(current, "price").alias("avg_price"),
-        current(F.max, "day_max").alias("max_price"),
-        current(F.min, "day_min").alias("min_price"),
+        current(F.max, "highest").alias("max_price"),
+        current(F.min, "lowest").alias("min_price"),
         pooled_std(current(F.collect_list, "moments")).alias("std_price"),
         current(F.sum, "high_count").alias("high_hours"),
         F.zeroifnull(previous(F.sum, "row_count")).alias("previous_hours"),
         _mean(previous, "price").alias("previous_avg"),
-        previous(F.max, "day_max").alias("previous_max"),
-        previous(F.min, "day_min").alias("previous_min"),
+        previous(F.max, "highest").alias("previous_max"),
+        previous(F.min, "lowest").alias("previous_min"),
     ]
 
 

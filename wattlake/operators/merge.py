@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.hours import hour_bit
+from wattlake.scaling.skew import Lookup
 from wattlake.schemas import DAY_KEY, HOUR_KEY
 
 
@@ -21,15 +23,30 @@ def first_per_key(rows: DataFrame, key: list[str], *order: Column | str) -> Data
 
     Spark applies the limit before the shuffle as well, so a hot key sends one row from each task.
     """
-    return _in_first_place(rows, F.row_number().over(Window.partitionBy(*key).orderBy(*order)))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
 
 
-def earliest_delivery(rows: DataFrame, *order: str) -> DataFrame:
-    """For each hour, all rows of the first delivery that has it. ``order`` identifies and ranks deliveries.
+def winners_per_key(
+    rows: DataFrame, key: list[str], best: Callable[[Column], Column], *order: Column | str
+) -> DataFrame:
+    """For each key, all rows whose values of ``order`` are the ``best``, which is ``F.min`` or ``F.max``.
 
-    As with ``first_per_key``, each task drops all but its own first delivery before the shuffle.
+    The winners are found by aggregating those columns alone, and only contested keys are looked up. So wide rows
+    stay where they are, and no key is gathered in one task. ``rows`` is read twice.
     """
-    return _in_first_place(rows, F.rank().over(Window.partitionBy(*HOUR_KEY).orderBy(*order)))
+    rank = F.struct(*order)
+    per_key = rows.groupBy(*key).agg(
+        best(rank).alias("winner"), F.count("*").alias("rivals"), (F.min(rank) != F.max(rank)).alias("is_contested")
+    )
+    contested = Lookup(per_key.where("is_contested"), key, "rivals")
+    wins = F.col("winner").isNull() | (F.col("winner") == rank)
+    return contested.join_to(rows, "left").where(wins).select(*rows.columns)
+
+
+def earliest_delivery(rows: DataFrame, *order: str) -> DataFrame:
+    """For each hour, all rows of the first delivery that has it. ``order`` identifies and ranks deliveries."""
+    return winners_per_key(rows, HOUR_KEY, F.min, *order)
 
 
 def absent_hours(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -57,7 +74,3 @@ def upsert(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:
 
     both = side(stored, 0).union(side(incoming, 1)).repartitionByRange(*key)
     return both.groupBy(*key).agg(*(merged(name) for name in stored.columns if name not in key)).select(*stored.columns)
-
-
-def _in_first_place(rows: DataFrame, place: Column) -> DataFrame:
-    return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")

@@ -6,6 +6,7 @@ latest date and the 30 days before it.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,18 +27,28 @@ def default_period(latest: date) -> Period:
     return Period(latest - timedelta(days=LOOKBACK_DAYS), latest)
 
 
-def rows_in_period(prices: DataFrame, period: Period | None = None) -> DataFrame:
-    """The price rows of the period, each with its ``start_date`` and ``end_date``.
+def report_dates(latest_dates: Collection[date], with_previous: bool = True) -> set[date]:
+    """All dates in the default periods that end on these dates, and in the periods before them if wanted."""
+    periods = (default_period(latest) for latest in latest_dates)
+    return {day for period in periods for day in (period.with_previous() if with_previous else period).dates()}
+
+
+def series_ends(prices: DataFrame) -> DataFrame:
+    """Each series' latest date, ``end_date``, and its number of rows."""
+    return prices.groupBy("series_id").agg(F.max("price_date").alias("end_date"), F.count("*").alias("series_rows"))
+
+
+def rows_in_period(prices: DataFrame, period: Period | None = None, with_previous: bool = False) -> DataFrame:
+    """The price rows of the period, and of the one before if wanted, each with ``start_date`` and ``end_date``.
 
     Only the dates that lie in some series' period are read in full.
     """
+    is_wanted = in_either_period() if with_previous else in_period()
     if period:
-        return _with_fixed_period(prices, period).where(in_period())
-    latest = prices.groupBy("series_id").agg(F.max("price_date").alias("end_date"), F.count("*").alias("series_rows"))
-    ends = Lookup(latest, SERIES_KEY, "series_rows")
-    dates = {day for end in dates_in(ends.table, "end_date") for day in default_period(end).dates()}
-    dated = ends.join_to(prices.where(is_one_of_dates("price_date", dates))).drop("series_rows")
-    return _with_default_start(dated).where(in_period())
+        return _with_fixed_period(prices, period).where(is_wanted)
+    ends = Lookup(series_ends(prices), SERIES_KEY, "series_rows", dates=F.collect_set("end_date"))
+    on_wanted_dates = prices.where(is_one_of_dates("price_date", report_dates(ends.measures["dates"], with_previous)))
+    return _with_default_start(ends.join_to(on_wanted_dates).drop("series_rows")).where(is_wanted)
 
 
 def days_with_period(days: DataFrame, period: Period | None = None) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import days_spanned
 from wattlake.functions.labels import join_text
 from wattlake.market import Period
-from wattlake.operators.merge import first_per_key
+from wattlake.operators.merge import winners_per_key
 from wattlake.operators.responses import element_count, parse_bodies, succeeded
 from wattlake.scaling.pruning import dates_in, is_one_of_dates
 from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY, RANGE_REQUEST_KEY
@@ -44,7 +44,7 @@ def period_windows(series: DataFrame, period: Period, window_days: int = WINDOW_
 
 def best_attempts(attempts: DataFrame, request_key: list[str]) -> DataFrame:
     """Each request's latest success or, failing that, its latest failure, by ``fetched_at`` and ``request_id``."""
-    return first_per_key(attempts, request_key, succeeded().desc(), F.desc("fetched_at"), F.desc("request_id"))
+    return winners_per_key(attempts, request_key, F.max, succeeded().alias("succeeded"), "fetched_at", "request_id")
 
 
 def range_request_name() -> Column:

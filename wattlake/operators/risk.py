@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.functions.dates import days_spanned, hour_index, time_of_index
+from wattlake.functions.dates import days_spanned, local_time
 from wattlake.functions.numbers import percent
 from wattlake.market import CRITICAL_PRICE, Period
 from wattlake.operators.measures import fill_slots, is_high
@@ -76,36 +76,37 @@ def threshold_sweep(history: DataFrame, thresholds: Sequence[int] = THRESHOLD_CH
 
 def high_price_episodes(history: DataFrame, threshold: float = CRITICAL_PRICE) -> DataFrame:
     """Unbroken runs of hours that have a high price."""
-    runs = group_into_runs(high_hour_marks(history, threshold), max_gap_hours=1)
-    return runs.select("series_id", "start_time", "end_time", F.col("high_hours").alias("hour_count"), "peak_price")
+    runs = group_into_runs(as_runs(hourly_peaks(history, threshold), F.lit(1)), max_gap_hours=1)
+    return runs.withColumnRenamed("high_hours", "hour_count")
 
 
-def high_hour_marks(prices: DataFrame, threshold: float) -> DataFrame:
-    """The high rows as the ``series_id``, ``hour_index`` and ``peak_price`` that ``group_into_runs`` takes."""
-    return prices.where(is_high(threshold)).select(
-        "series_id", hour_index().alias("hour_index"), F.col("price").alias("peak_price")
-    )
+def hourly_peaks(prices: DataFrame, threshold: float) -> DataFrame:
+    """Each high hour with its ``peak_price``."""
+    return prices.where(is_high(threshold)).groupBy(*HOUR_KEY).agg(F.max("price").alias("peak_price"))
+
+
+def as_runs(peaks: DataFrame, counts_as: Column) -> DataFrame:
+    """``hourly_peaks`` as runs of a single hour, each of which adds ``counts_as`` to the hours of a longer run."""
+    times = (local_time().alias(name) for name in ("start_time", "end_time"))
+    return peaks.select("series_id", *times, counts_as.cast("long").alias("high_hours"), "peak_price")
 
 
-def group_into_runs(marks: DataFrame, max_gap_hours: int) -> DataFrame:
-    """Join each series' marked hours into runs wherever they are at most ``max_gap_hours`` apart.
+def group_into_runs(runs: DataFrame, max_gap_hours: int) -> DataFrame:
+    """Join each series' runs wherever they overlap or are at most ``max_gap_hours`` apart.
 
-    Marks are reduced to one per hour before the window, so the calendar bounds what a task sees of a series.
+    Readings are reduced to hours before this, so the calendar bounds what a task sees of a series.
     """
-    index = F.col("hour_index")
-    in_time = Window.partitionBy("series_id").orderBy(index)
+    in_time = Window.partitionBy("series_id").orderBy("start_time")
+    reached = F.max("end_time").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        marks.groupBy("series_id", index)
-        .agg(F.max("peak_price").alias("peak_price"))
-        .withColumn("follows_gap", index - F.lag(index).over(in_time) > max_gap_hours)
+        runs.withColumn("follows_gap", F.col("start_time") > F.timestamp_add("HOUR", F.lit(max_gap_hours), reached))
         .withColumn("run_no", F.count_if("follows_gap").over(in_time))
         .groupBy("series_id", "run_no")
         .agg(
-            time_of_index(F.min(index)).alias("start_time"),
-            time_of_index(F.max(index)).alias("end_time"),
-            F.count("*").alias("high_hours"),
+            F.min("start_time").alias("start_time"),
+            F.max("end_time").alias("end_time"),
+            F.sum("high_hours").alias("high_hours"),
             F.max("peak_price").alias("peak_price"),
-            F.collect_list(index).alias("hour_indexes"),
         )
         .drop("run_no")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from wattlake.errors import RejectedInputError
-from wattlake.scaling.scratch import materialize_measured
+from wattlake.scaling.scratch import materialize_measured, scratch_scope
 from wattlake.schemas import PRICE_HISTORY, TEXT
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.filesystem import Folder
@@ -35,6 +35,7 @@ def write_backup(history: DataFrame, folder: str) -> str:
     return span
 
 
+@scratch_scope()
 def restore_backup(backup: str, table: DatedTable, replace: bool = False) -> None:
     """Create a history table from a backup alone. A missing backup or a damaged or lost line fails the job.
 

@@ -20,7 +20,7 @@ from wattlake.plans.extracts import extract_days, stage_files
 from wattlake.plans.writes import created, insert_absent, upsert_into
 from wattlake.scaling.parallel import run_together
 from wattlake.scaling.pruning import dates_in
-from wattlake.scaling.scratch import materialize
+from wattlake.scaling.scratch import materialize, scratch_scope
 from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY
 from wattlake.sources.archive import day_entries
 from wattlake.sources.lake import Lake
@@ -35,6 +35,7 @@ def load_day(source: PriceSource, lake: Lake, run_date: date, strict: bool = Fal
     load_days(source, lake, [run_date], strict)
 
 
+@scratch_scope()
 def load_days(source: PriceSource, lake: Lake, run_dates: Collection[date], strict: bool = False) -> None:
     """The nightly loads of many dates in one job, with the prices that running them in order would leave.
 
@@ -63,6 +64,7 @@ def load_days(source: PriceSource, lake: Lake, run_dates: Collection[date], stri
     upsert_into(lake.daily_stats, stats.withColumn("created_at", _nightly_run_time("price_date")), run_dates)
 
 
+@scratch_scope()
 def load_files(files: DataFrame, lake: Lake, strict: bool = False) -> None:
     """Stage processed CSV files and upsert them as if each were a nightly run, in order of date and id."""
     lines = stage_files(files, lake, strict).withColumnRenamed("line_no", "seq")
@@ -72,6 +74,7 @@ def load_files(files: DataFrame, lake: Lake, strict: bool = False) -> None:
     merge_prices(lake, materialize(staging.latest_offers(offers, "run_date", "file_id")))
 
 
+@scratch_scope()
 def merge_staged(
     staged: DataFrame, lake: Lake, run_time: datetime, refresh_stats: bool = True, strict: bool = False
 ) -> None:
@@ -105,7 +108,7 @@ def fill_from_history(history: DataFrame, lake: Lake, run_time: datetime) -> int
         lambda: insert_absent(lake.hourly_prices, prices, dates_in(history)),
         lambda: lake.quarantine("history_rows", staging.unfit_history_rows(history)),
     )
-    return inserted
+    return inserted.rows
 
 
 def repair_stats(prices: DataFrame, lake: Lake, run_time: datetime) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,10 @@ from pyspark.sql.types import StructField, StructType
 from wattlake import schemas
 from wattlake.market import Period
 from wattlake.operators import processed_files, requests, responses, staging
+from wattlake.plans.writes import upsert_into
 from wattlake.scaling.parallel import run_together, spread_over_cores
 from wattlake.scaling.pruning import dates_in
-from wattlake.scaling.scratch import materialize
+from wattlake.scaling.scratch import materialize, scratch_scope
 from wattlake.schemas import DATE, INT, LONG, TEXT, WALL_CLOCK
 from wattlake.sources.archive import day_entries, range_entries
 from wattlake.sources.dated_table import DatedTable
@@ -36,6 +38,7 @@ DAY_CSV = schemas.schema_of(
 REJECTED_DAYS = StructType([*schemas.DAY_RESPONSES.fields, StructField("verdict", TEXT)])
 
 
+@scratch_scope()
 def fetch_to_archive(source: PriceSource, lake: Lake, period: Period, run_dates: Collection[date]) -> DataFrame:
     """Archive a period of every series and single days of every indicator; return each request's status."""
     ranges = source.fetch_ranges(requests.period_windows(source.series, period))
@@ -44,6 +47,7 @@ def fetch_to_archive(source: PriceSource, lake: Lake, period: Period, run_dates:
     return requests.request_status(ranges, days)
 
 
+@scratch_scope()
 def validate_responses(attempts: DataFrame, lake: Lake) -> DataFrame:
     """Return the verdict on every range response, and quarantine those that are not ``ok``."""
     is_rejected = F.col("verdict") != responses.ACCEPTED
@@ -53,9 +57,11 @@ def validate_responses(attempts: DataFrame, lake: Lake) -> DataFrame:
         .withColumn("body", F.when(is_rejected, F.col("body")))
     )
     lake.quarantine("range_responses/validation", verdicts.where(is_rejected).select(*attempts.columns, "verdict"))
-    return verdicts.select("request_id", "series_id", "verdict", "element_count", "price_key")
+    summary = verdicts.select("request_id", "series_id", "verdict", "element_count", "price_key")
+    return lake.publish("reports/response_verdicts", summary)
 
 
+@scratch_scope()
 def extract_ranges(attempts: DataFrame, lake: Lake) -> DataFrame:
     """Write the hourly rows of range responses to ``processed/ranges`` as CSV, and return them as written."""
     extracted = materialize(responses.extract_ranges(spread_over_cores(attempts, "request_id")))
@@ -68,6 +74,7 @@ def extract_ranges(attempts: DataFrame, lake: Lake) -> DataFrame:
     return written
 
 
+@scratch_scope()
 def extract_days(
     attempts: DataFrame, lake: Lake, run_dates: Collection[date] | None = None, strict: bool = False
 ) -> DataFrame:
@@ -77,22 +84,38 @@ def extract_days(
     of the attempts, and no others. If ``strict``, a failed or rejected response raises before any write.
     """
     run_dates = dates_in(attempts, "run_date") if run_dates is None else run_dates
-    by_run_date = {"key": ["request_id"], "date_column": "run_date", "grain": "day"}
-    processed = DatedTable(lake.spark, lake.path("processed/days"), DAY_CSV, file_format=CSV, **by_run_date)
-    quarantine = DatedTable(lake.spark, lake.path("quarantine/day_responses"), REJECTED_DAYS, **by_run_date)
-
+    processed = replace(lake.table("processed/days", DAY_CSV, ["request_id"], "run_date"), file_format=CSV)
     extracted = materialize(responses.extract_days(spread_over_cores(attempts, "request_id")))
     rejected = responses.rejections(extracted)
     if strict:
         fail_on_any(rejected, "day responses")
     run_together(
         lake.spark,
-        lambda: processed.overwrite_partitions(responses.readings(extracted), run_dates),
-        lambda: quarantine.overwrite_partitions(rejected, run_dates),
+        lambda: processed.replace_dates(responses.readings(extracted), run_dates),
+        lambda: _rejected_days(lake).replace_dates(rejected, run_dates),
     )
     return processed.read_dates(run_dates)
 
 
+@scratch_scope()
+def hand_over_days(attempts: DataFrame, lake: Lake) -> DataFrame:
+    """Store each series and run date of the best day responses as a four-column CSV, and stage those files.
+
+    The files are rows of the table ``processed/files``. A run replaces the ones it brings and keeps all others.
+    """
+    stored = lake.table("processed/files", schemas.PROCESSED_FILES, processed_files.FILE_KEY, "run_date")
+    run_dates, answers = dates_in(attempts, "run_date"), requests.best_attempts(attempts, schemas.DAY_REQUEST_KEY)
+    extracted = materialize(responses.extract_days(spread_over_cores(answers, "request_id")).drop("utc_time"))
+    files = materialize(processed_files.format_files(responses.readings(extracted)))
+    run_together(
+        lake.spark,
+        lambda: upsert_into(stored, files, run_dates),
+        lambda: _rejected_days(lake).replace_dates(responses.rejections(extracted), run_dates),
+    )
+    return stage_files(stored.read_dates(run_dates).join(files, processed_files.FILE_KEY, "left_semi"), lake)
+
+
+@scratch_scope()
 def stage_files(files: DataFrame, lake: Lake, strict: bool = False) -> DataFrame:
     """Replace the staging table with the lines of processed CSV files, and return it.
 
@@ -108,3 +131,7 @@ def audit_staging(staged: DataFrame, lake: Lake, strict: bool = False) -> DataFr
     violating = materialize(staging.violating_rows(staging.check_constraints(staged)))
     lake.quarantine("staged_rows/audit", violating, strict)
     return violating.select("seq", F.explode("violations").alias("violation"), "series_id")
+
+
+def _rejected_days(lake: Lake) -> DatedTable:
+    return lake.table("quarantine/day_responses", REJECTED_DAYS, ["request_id"], "run_date")

@@ -20,7 +20,7 @@ from wattlake.plans.backup import write_backup
 from wattlake.plans.writes import insert_absent
 from wattlake.scaling.parallel import run_together, spread_over_cores
 from wattlake.scaling.pruning import dates_in
-from wattlake.scaling.scratch import materialize
+from wattlake.scaling.scratch import materialize, scratch_scope
 from wattlake.scaling.skew import Lookup
 from wattlake.schemas import PRICE_HISTORY, RANGE_REQUEST_KEY
 from wattlake.sources.archive import range_entries
@@ -48,10 +48,11 @@ class LoadPolicy:
 
 @dataclass(frozen=True)
 class HistoryLoad:
-    """What a load did. ``windows`` has the ``outcome`` and ``rows_fetched`` of every window it asked for."""
+    """The ``outcome`` and ``rows_fetched`` of all ``windows`` that a load asked for, and the rows it ``inserted``."""
 
     windows: DataFrame
     rows_inserted: int
+    inserted: DataFrame
 
 
 def backfill(source: PriceSource, lake: Lake, as_of: date, policy: LoadPolicy = LoadPolicy()) -> HistoryLoad:
@@ -64,6 +65,7 @@ def daily_update(source: PriceSource, lake: Lake, as_of: date, policy: LoadPolic
     return _load(source, lake, source.series.withColumn("load_mode", F.lit(DAILY)), [DAILY], as_of, policy)
 
 
+@scratch_scope()
 def auto_load(
     source: PriceSource, lake: Lake, as_of: date, mode: str | None = None, policy: LoadPolicy = LoadPolicy()
 ) -> DataFrame:
@@ -104,6 +106,7 @@ def auto_load(
     return lake.publish(f"reports/history_series/{as_of}", summary)
 
 
+@scratch_scope()
 def save_batches(batches: DataFrame, lake: Lake) -> DataFrame:
     """Save overlapping batches as if one after another, and return the rows each offered and inserted.
 
@@ -120,38 +123,39 @@ def save_batches(batches: DataFrame, lake: Lake) -> DataFrame:
         appended = lake.history.append(new_rows)
         log.info("Saving batches inserted %d rows into the history", appended.rows)
     inserted = new_rows.groupBy("batch_id").agg(F.count("*").alias("rows_inserted"))
-    return arrivals.table.join(inserted, "batch_id", "left").select(
-        "batch_id", "rows_offered", F.zeroifnull("rows_inserted").alias("rows_inserted")
-    )
+    summary = arrivals.table.drop("since").join(inserted, "batch_id", "left").fillna({"rows_inserted": 0})
+    return lake.publish("reports/saved_batches", summary)
 
 
+@scratch_scope()
 def _load(
     source: PriceSource, lake: Lake, series: DataFrame, modes: Sequence[str], as_of: date, policy: LoadPolicy
 ) -> HistoryLoad:
     """Fetch, archive, extract and insert. ``modes`` are the values that the series' ``load_mode`` can have."""
     run = f"{as_of}_{'_'.join(modes)}"
 
-    def in_mode(rows: DataFrame, mode: str) -> DataFrame:
-        return rows.where(F.col("load_mode") == mode)
+    def in_mode(mode: str) -> DataFrame:
+        return series.where(F.col("load_mode") == mode)
 
     requests = union_batches(
-        *(period_windows(in_mode(series, mode), policy.period(mode, as_of), policy.window_days) for mode in modes)
+        *(period_windows(in_mode(mode), policy.period(mode, as_of), policy.window_days) for mode in modes)
     )
     planned = requests.select(*RANGE_REQUEST_KEY, "load_mode")
-    attempts = source.fetch_ranges(requests)
-    answers = materialize(best_attempts(attempts, RANGE_REQUEST_KEY).join(planned, RANGE_REQUEST_KEY))
+    answers = materialize(best_attempts(source.fetch_ranges(requests), RANGE_REQUEST_KEY))
     lake.archive.put(range_entries(answers))
     extracted = materialize(responses.extract_ranges(spread_over_cores(answers, "request_id")))
     fetched = responses.readings(extracted)
 
     def back_up(mode: str) -> None:
-        rows = in_mode(fetched, mode).select(*PRICE_HISTORY.names)
+        rows = fetched.select(*PRICE_HISTORY.names)
+        if len(modes) > 1:
+            rows = rows.join(in_mode(mode), "series_id", "left_semi")
         if mode == INITIAL:
             write_backup(rows, lake.path("backups/backfill"))
         else:
             CSV.replace(rows, lake.path(f"backups/daily/{as_of:%Y%m%d}"))
 
-    rows_inserted, windows, *_ = run_together(
+    appended, windows, *_ = run_together(
         lake.spark,
         lambda: insert_absent(lake.history, fetched),
         lambda: lake.publish(f"reports/history_windows/{run}", _window_outcomes(planned, extracted)),
@@ -159,8 +163,8 @@ def _load(
         lambda: CSV.replace(fetched.select(*PRICE_HISTORY.names), lake.path(f"processed/history/{run}")),
         *(partial(back_up, mode) for mode in modes),
     )
-    log.info("Load %s inserted %d rows into the history", run, rows_inserted)
-    return HistoryLoad(windows, rows_inserted)
+    log.info("Load %s inserted %d rows into the history", run, appended.rows)
+    return HistoryLoad(windows, appended.rows, lake.history.read_files(appended.files))
 
 
 def _window_outcomes(planned: DataFrame, extracted: DataFrame) -> DataFrame:

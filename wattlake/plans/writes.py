@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame
 from wattlake.functions.dates import wall_clock
 from wattlake.operators.merge import absent_hours, upsert
 from wattlake.scaling.pruning import dates_in
-from wattlake.sources.dated_table import DatedTable
+from wattlake.sources.dated_table import Appended, DatedTable
 
 
-def insert_absent(table: DatedTable, rows: DataFrame, dates: Collection[date] | None = None) -> int:
-    """Append the rows of hours that the table lacks, and return their number. The stored row wins.
+def insert_absent(table: DatedTable, rows: DataFrame, dates: Collection[date] | None = None) -> Appended:
+    """Append the rows of hours that the table lacks. The stored row wins.
 
     Pass the rows' ``dates`` if they are known, to save a pass.
     """
     table.prepare()
     dates = dates_in(rows) if dates is None else dates
     if not dates:
-        return 0
-    return table.append(absent_hours(rows, table.read_dates(dates))).rows
+        return Appended()
+    return table.append(absent_hours(rows, table.read_dates(dates)))
 
 
 def upsert_into(table: DatedTable, rows: DataFrame, dates: Collection[date]) -> None:

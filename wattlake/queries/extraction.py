@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.functions import parsing
 from wattlake.operators import requests, responses
 from wattlake.plans import extracts
 from wattlake.plans.history_load import DAILY, INITIAL, LoadPolicy
@@ -25,10 +26,16 @@ def range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 def day_extract(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The hourly rows of all day responses, for every geography, as written to processed CSV."""
     lines = extracts.extract_days(read_table(spark, data_dir, "day_responses"), scratch_lake(spark), strict=strict)
-    typed = {"price_date": F.col("price_date").cast("date"), "price": F.col("price").cast("double")}
+    typed = {"price_date": F.col("price_date").cast("date"), "price": parsing.finite(F.col("price"))}
     return lines.withColumns(typed).drop("run_date")
 
 
+def day_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staging table after writing the day responses as four-column CSV files and loading those files."""
+    staged = extracts.hand_over_days(read_table(spark, data_dir, "day_responses"), scratch_lake(spark))
+    return staged.select("series_id", "run_date", "line_no", "price_date", "price_hour", "price", "unit")
+
+
 def csv_to_staging(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The staging table after loading the processed CSV files that are free of faults."""
     staged = extracts.stage_files(read_table(spark, data_dir, "processed_files"), scratch_lake(spark), strict)

@@ -1,17 +1,32 @@
-"""Queries that load, back up and restore the price history."""
+"""Queries that load, maintain, back up and restore the price history."""
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.plans import backup, history_load
-from wattlake.queries.sandbox import AS_OF, lake_with_copies, scratch_lake
+from wattlake.market import CRITICAL_PRICE, Period
+from wattlake.operators.periods import default_period
+from wattlake.plans import backup, compaction, history_load, morning
+from wattlake.queries.sandbox import AS_OF, RUN_DATE, lake_with_copies, scratch_lake
+from wattlake.scaling.skew import Lookup
+from wattlake.schemas import PRICE_HISTORY, SERIES_KEY
 from wattlake.sources.datasets import read_table
 from wattlake.sources.price_source import RecordedSource
 
+_PRICES_BETWEEN = """
+SELECT series_id, price_date, price_hour, price, unit
+FROM {history}
+WHERE month BETWEEN trunc(:first, 'month') AND :last AND price_date BETWEEN :first AND :last
+"""
+_STORED_SPANS = """
+SELECT series_id, min(price_date) AS first_date, max(price_date) AS last_update, count(*) AS series_rows
+FROM {history}
+GROUP BY series_id
+"""
+
 
 def history_backfill(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The history after adding the absent hours of the last three years for every series."""
@@ -33,6 +48,14 @@ def history_auto_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF, m
     return history_load.auto_load(RecordedSource(spark, data_dir), lake, as_of, mode)
 
 
+def history_load_report(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, threshold: float = CRITICAL_PRICE
+) -> DataFrame:
+    """The figures of every series from the stored history, after the morning's load has been written to it."""
+    lake = lake_with_copies(spark, data_dir, "price_history")
+    return morning.load_and_report(RecordedSource(spark, data_dir), lake, as_of, threshold)
+
+
 def history_save_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arriving batch: the rows it offered to the history and the rows that were new."""
     lake = lake_with_copies(spark, data_dir, "price_history")
@@ -45,3 +68,23 @@ def history_backup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     span = backup.write_backup(read_table(spark, data_dir, "price_history"), lake.path("backups/history"))
     backup.restore_backup(lake.path(f"backups/history/{span}"), lake.history)
     return lake.history.read().select("*", backup.date_text(), F.lit(span).alias("backup_span"))
+
+
+def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history after removing the rows that were loaded twice and merging small files."""
+    lake = lake_with_copies(spark, data_dir, "price_history")
+    compaction.compact_history(lake)
+    return lake.history.read()
+
+
+def stored_table_sql(spark: SparkSession, data_dir: str, period: Period = default_period(RUN_DATE)) -> DataFrame:
+    """The stored rows of a period and of the one before, read by one SQL statement with date parameters."""
+    lake = lake_with_copies(spark, data_dir, "price_history")
+
+    def rows_between(first: date, last: date, label: str) -> DataFrame:
+        return lake.sql(_PRICES_BETWEEN, first=first, last=last).withColumn("period", F.lit(label))
+
+    current = rows_between(period.start, period.end, "current")
+    previous = rows_between(period.with_previous().start, period.start - timedelta(days=1), "previous")
+    spans = Lookup(lake.sql(_STORED_SPANS), SERIES_KEY, "series_rows")
+    return spans.join_to(current.union(previous)).select("period", *PRICE_HISTORY.names, "first_date", "last_update")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake.market import CRITICAL_PRICE, HourBand, Period
 from wattlake.operators import distribution, findings, kpis, periods, profiles, risk
-from wattlake.operators.bands import band_hourly_profile, band_stats
+from wattlake.operators.bands import band_cards, band_hourly_profile, band_stats
 from wattlake.plans import publishing
 from wattlake.queries.sandbox import scratch_lake
 from wattlake.sources.datasets import read_bands, read_history
@@ -70,6 +70,18 @@ def period_band_stats(
     return band_stats(_period_rows(spark, data_dir, period), read_bands(spark, data_dir), threshold)
 
 
+def band_card_labels(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period | None = None,
+    threshold: float = CRITICAL_PRICE,
+    bands: Sequence[HourBand] | None = None,
+) -> DataFrame:
+    """The text of every series' band cards. An empty list of ``bands`` switches them off."""
+    bands = read_bands(spark, data_dir) if bands is None else bands
+    return band_cards(_period_rows(spark, data_dir, period), bands, threshold)
+
+
 def period_band_hourly_profile(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The band charts: the period's mean price of each hour inside each band."""
     return band_hourly_profile(_period_rows(spark, data_dir, period), read_bands(spark, data_dir))

@@ -73,7 +73,7 @@ def stream_feed_freshness(spark: SparkSession, data_dir: str, deliveries: int =
 
 def _watch(spark: SparkSession, data_dir: str, deliveries: int, make_monitor: Callable[[Lake], Monitor]) -> DataFrame:
     batches = read_table(spark, data_dir, "price_batches")
-    monitor = make_monitor(scratch_lake(spark, sized_for=batches))
+    monitor = make_monitor(scratch_lake(spark))
     _replay(batches, "arrived_at", monitor.lake, monitor.start, deliveries)
     return monitor.read()
 

@@ -11,12 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.operators.merge import first_per_key
+from wattlake.operators.merge import winners_per_key
 from wattlake.operators.requests import day_request_name, range_request_name
 from wattlake.operators.responses import succeeded
-from wattlake.scaling.pruning import dates_in
+from wattlake.scaling.pruning import dates_in, is_one_of_dates
+from wattlake.scaling.scratch import scratch_scope
 from wattlake.schemas import DATE, LONG, TEXT, WALL_CLOCK, schema_of
-from wattlake.sources.dated_table import DatedTable, Grain
+from wattlake.sources.dated_table import DatedTable
 
 ARCHIVE = schema_of(archive_name=TEXT, request_date=DATE, request_id=LONG, fetched_at=WALL_CLOCK, body=TEXT)
 _NAME = ["archive_name"]
@@ -35,16 +36,27 @@ def day_entries(responses: DataFrame) -> DataFrame:
 class ResponseArchive:
     """One body per name, valid or not."""
 
-    def __init__(self, spark: SparkSession, path: str, grain: Grain = "month"):
-        self._table = DatedTable(spark, path, ARCHIVE, _NAME, "request_date", grain)
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = DatedTable(spark, path, ARCHIVE, _NAME, "request_date")
 
+    @scratch_scope()
     def put(self, entries: DataFrame) -> None:
-        """Store the latest of the entries under each name, overwriting that name and keeping all others."""
+        """Store the latest of the entries under each name, overwriting that name and keeping all others.
+
+        New names are appended. Only the dates on which a stored name comes again are rewritten.
+        """
         self._table.prepare()
-        dates = dates_in(entries, "request_date")
-        latest = first_per_key(entries, _NAME, F.desc("fetched_at"), F.desc("request_id"))
-        others = self._table.read_dates(dates).join(entries.select(*_NAME).distinct(), _NAME, "left_anti")
-        self._table.replace_dates(latest.unionByName(others), dates)
+        latest = winners_per_key(entries, _NAME, F.max, "fetched_at", "request_id")
+        dates = set(dates_in(entries, "request_date"))
+        clashing = dates.intersection(self._table.partitions())
+        if clashing:
+            clashing = set(dates_in(self._table.read_dates(clashing).join(entries, _NAME, "left_semi"), "request_date"))
+        if clashing:
+            others = self._table.read_dates(clashing).join(entries, _NAME, "left_anti")
+            replacing = latest.where(is_one_of_dates("request_date", clashing))
+            self._table.replace_dates(replacing.unionByName(others), clashing)
+        if dates - clashing:
+            self._table.append(latest.where(~is_one_of_dates("request_date", clashing)))
 
     def find(self, archive_name: str) -> DataFrame:
         """The entry of that name, if there is one."""

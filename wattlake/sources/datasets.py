@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake import schemas
-from wattlake.market import HOURS_PER_DAY, HourBand
+from wattlake.market import HourBand
 
 INPUT_TABLES = {
     "range_responses": schemas.RANGE_RESPONSES,
@@ -21,9 +21,6 @@ INPUT_TABLES = {
     "hour_bands": schemas.HOUR_BANDS,
 }
 
-# A day has only this many different ranges of hours.
-MAX_BANDS = HOURS_PER_DAY * (HOURS_PER_DAY + 1) // 2
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of ``INPUT_TABLES``, read with its declared schema."""
@@ -40,10 +37,8 @@ def read_bands(spark: SparkSession, data_dir: str) -> list[HourBand]:
 
     Operators turn bands into expressions, so assigning prices to bands needs no join.
     """
-    rows = read_table(spark, data_dir, "hour_bands").orderBy("band_order").take(MAX_BANDS + 1)
-    if len(rows) > MAX_BANDS:
-        raise ValueError(f"hour_bands has more rows than the {MAX_BANDS} hour ranges of a day")
-    return [HourBand(row.band, row.start_hour, row.end_hour) for row in rows]
+    rows = read_table(spark, data_dir, "hour_bands").collect()
+    return [HourBand(row.band, row.start_hour, row.end_hour, row.band_order) for row in sorted(rows)]
 
 
 def read_csv_files(spark: SparkSession, path: str, series_id: str) -> DataFrame:

@@ -2,42 +2,45 @@
 
 from __future__ import annotations
 
-import secrets
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from wattlake.errors import ConfigurationError
 from wattlake.scaling.pruning import is_one_of_dates
-from wattlake.sources.filesystem import Folder
+from wattlake.schemas import DATE
+from wattlake.sources.filesystem import Folder, TemporaryFolder
 from wattlake.sources.formats import PARQUET, FileFormat
 
-Grain = Literal["month", "day"]
+APPENDED_FILE_PREFIX = "appended-"
 
-PENDING_FOLDER = "_pending"
-READY_MARKER = "_READY"
-APPLIED_MARKER = "_APPLIED"
+_INCOMING_PREFIX, _READY_MARKER = "_incoming", "_READY"
+# Where Spark stages a dynamic overwrite, and the marker that it leaves there once all files are staged.
+_STAGING_PREFIX, _STAGED_MARKER = ".spark-staging", "_SUCCESS"
+_SETTLED_MARKER = "_SETTLED"
 
 
 @dataclass(frozen=True)
 class Appended:
-    """How many rows an append added, and on which dates."""
+    """How many rows an append added, on which dates and in which files."""
 
-    rows: int
-    dates: list[date]
+    rows: int = 0
+    dates: list[date] = field(default_factory=list)
+    files: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A folder with one partition per month or day of ``date_column``. It has one writer at a time.
+    """A folder with one partition per day of ``date_column``. It has one writer at a time.
 
-    Each file holds a range of the ``key``, in order. A series' rows thus lie together, which lets reports
-    reduce them before they shuffle. A missing folder reads as an empty table.
+    A table that only gains rows can have the ``grain`` "month" instead. Each file holds a range of the ``key``,
+    in order. A series' rows thus lie together, which lets reports reduce them before they shuffle. A missing
+    folder reads as an empty table.
     """
 
     spark: SparkSession
@@ -45,144 +48,154 @@ class DatedTable:
     schema: StructType
     key: list[str]
     date_column: str = "price_date"
-    grain: Grain = "month"
+    grain: Literal["day", "month"] = "day"
     file_format: FileFormat = PARQUET
 
+    @property
+    def partition_column(self) -> str:
+        """Where possible the date column itself, so that every filter on it prunes partitions."""
+        is_date = self.schema[self.date_column].dataType == DATE
+        return self.date_column if is_date and self.grain == "day" else self.grain
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._folder.exists()
 
     def read(self) -> DataFrame:
         """All rows stored at the time of the call."""
-        return self.file_format.read(self.spark, self.schema, *([self.path] if self.exists() else []))
+        return self.read_partitioned().select(*self.schema.names)
+
+    def read_partitioned(self) -> DataFrame:
+        """All rows with the ``partition_column``, a filter on which keeps other partitions from being opened."""
+        return self.file_format.read(self.spark, self._stored_schema, *([self.path] if self.exists() else []))
 
     def read_dates(self, dates: Collection[date]) -> DataFrame:
         """The rows of some dates. Other partitions are neither listed nor opened."""
-        rows = self._read_partitions(self.path, self._stored_partitions_of(dates))
-        return rows.where(is_one_of_dates(self.date_column, dates))
+        return self._read_partitions(self._stored_partitions_of(dates)).where(is_one_of_dates(self.date_column, dates))
 
     def read_since(self, first: date) -> DataFrame:
         """The rows from a date on. Earlier partitions are neither listed nor opened."""
-        partitions = [start for start in self._partitions_in(self._folder) if start >= self._partition_of(first)]
-        return self._read_partitions(self.path, partitions).where(self._date >= F.lit(first))
+        partitions = [start for start in self.partitions() if start >= self._partition_of(first)]
+        return self._read_partitions(partitions).where(self._date >= F.lit(first))
+
+    def read_files(self, paths: Collection[str]) -> DataFrame:
+        """The rows in some of the table's files or folders."""
+        rows = self.file_format.read(self.spark, self._stored_schema, *paths, root=self.path if paths else None)
+        return rows.select(*self.schema.names)
+
+    def partitions(self) -> list[date]:
+        """The first date of each stored partition, in order."""
+        found = [name.split("=") for name in self._folder.names() if "=" in name]
+        if any(column != self.partition_column for column, _ in found):
+            raise ConfigurationError(f"{self.path} is not partitioned by {self.partition_column}")
+        return [date.fromisoformat(start) for _, start in found]
+
+    def file_sizes(self, partition: date) -> dict[str, int]:
+        """The bytes of each data file of a stored partition, by name."""
+        sizes = (self._folder / self._partition_name(partition)).sizes()
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
 
     def prepare(self) -> None:
-        """Create the table if it is missing, and finish a ``replace_dates`` that was cut short.
+        """Create the table if it is missing, and settle a write that was killed while it moved its files.
 
         Every job calls this before it reads a table that it is going to change.
         """
         self._folder.create()
-        pending = self._folder / PENDING_FOLDER
-        if (pending / READY_MARKER).exists():
-            self._apply(pending)
+        for marker in self._folder.matching(f"{_INCOMING_PREFIX}-*/{_READY_MARKER}"):
+            self._adopt_files(marker.parent)
+            marker.move_to(marker.parent / _SETTLED_MARKER)
+        for marker in self._folder.matching(f"{_STAGING_PREFIX}-*/{_STAGED_MARKER}"):
+            for staged in marker.parent.matching("*=*"):
+                if not (self._folder / staged.name).exists():
+                    staged.move_to(self._folder / staged.name)
+            marker.move_to(marker.parent / _SETTLED_MARKER)
 
     def register(self, name: str) -> None:
         """List the table and its current partitions in Spark's catalog, as an external table."""
         self._folder.create()
         location = self.path.replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.schema.toDDL()}, {self.grain} DATE) "
-            f"USING {self.file_format.name} PARTITIONED BY ({self.grain}) LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._stored_schema.toDDL()}) "
+            f"USING {self.file_format.name} PARTITIONED BY ({self.partition_column}) LOCATION '{location}'"
         )
         self.spark.catalog.recoverPartitions(name)
 
     def create(self, rows: DataFrame, replace: bool = False) -> None:
         """Write the table from a scan. An existing table is an error unless ``replace`` is set."""
-        # Ranging over the input split as well lets many tasks share a key that has very many rows.
-        splits = rows.withColumn("input_split", F.spark_partition_id())
-        ranges = splits.repartitionByRange(self._partition, *self.key, "input_split")
-        self._write(ranges, self.path, "overwrite" if replace else "errorifexists")
+        self._write(self._in_ranges(rows), self.path, "overwrite" if replace else "errorifexists")
 
     def append(self, rows: DataFrame) -> Appended:
-        """Add rows.
+        """Add all of the rows or, if the job fails, none.
 
-        Rows with the same key go into one file. A job that stops while its files are being committed thus
-        never leaves half of an hour's readings behind, which would make the rerun skip the other half.
+        The files are written beside the partitions, marked as ready and then moved in. From the marker on,
+        ``prepare`` finishes the move, so a rerun never finds half of an hour's readings and skips the rest.
         """
-        written = Observation()
+        written, incoming = Observation(), TemporaryFolder(self.spark, self.path, _INCOMING_PREFIX)
         totals = F.count("*").alias("rows"), F.collect_set(self._date).alias("dates")
-        self._write(self._in_ranges(rows).observe(written, *totals), self.path, "append")
-        return Appended(**written.get)
+        self._write(self._in_ranges(rows).observe(written, *totals), incoming.path, "append")
+        incoming.outlive_application()
+        incoming.mark(_READY_MARKER)
+        files = self._adopt_files(incoming)
+        incoming.discard()
+        return Appended(**written.get, files=files)
 
     def replace_dates(self, rows: DataFrame, dates: Collection[date], in_ranges: bool = False) -> None:
-        """Make ``rows``, which may be computed from this table, the whole content of ``dates``.
+        """Make ``rows``, which may be computed from this table, the whole content of ``dates``, in one write.
 
-        Swapping partitions is not atomic. Their new content is therefore first written beside the table,
-        from where ``prepare`` finishes the swap if this job stops in the middle of it. Rows that are
-        ``in_ranges`` of dates already, and the other dates of a month, are written without a shuffle.
+        Spark swaps the partitions one by one. After a kill and ``prepare``, each is wholly old or wholly new, so
+        the job must be one that can be run again. Rows that are ``in_ranges`` of dates already are not shuffled.
         """
         if not dates:
             return
         content = rows.select(*self.schema.names) if in_ranges else self._in_ranges(rows)
-        stored = self._stored_partitions_of(dates)
-        if not stored:
-            self._overwrite(content, stored)
-            return
+        stored, written = self._stored_partitions_of(dates), Observation()
         if self.grain == "month":
-            other_dates = self._read_partitions(self.path, stored).where(~is_one_of_dates(self.date_column, dates))
-            content = content.union(other_dates)
-        pending = self._folder / PENDING_FOLDER
-        self._write(content, pending.path, "overwrite")
-        for emptied in stored.difference(self._partitions_in(pending)):
-            (pending / self._partition_name(emptied)).create()
-        pending.mark(READY_MARKER)
-        self._apply(pending)
-
-    def overwrite_partitions(self, rows: DataFrame, dates: Collection[date]) -> None:
-        """Make ``rows`` the whole content of the partitions of ``dates``, in a single write.
-
-        This suits rows that a rerun can compute again without reading this table.
-        """
-        if dates:
-            self._overwrite(self._in_ranges(rows), self._stored_partitions_of(dates))
-
-    def compact(self, dates: Collection[date]) -> None:
-        """Rewrite some dates into few, ordered files after many small appends. No row changes."""
-        self.prepare()
-        self.replace_dates(self.read_dates(dates), dates)
-
-    def _apply(self, pending: Folder) -> None:
-        partitions = self._partitions_in(pending)
-        self._overwrite(self._read_partitions(pending.path, partitions), partitions)
-        (pending / READY_MARKER).move_to(pending / APPLIED_MARKER)
-
-    def _overwrite(self, rows: DataFrame, partitions: Collection[date]) -> None:
-        written = Observation()
-        observed = rows.observe(written, F.collect_set(self._partition).alias("partitions"))
+            content = content.union(self._read_partitions(stored).where(~is_one_of_dates(self.date_column, dates)))
+        observed = content.observe(written, F.collect_set(self._partition).alias("partitions"))
         self._write(observed, self.path, "overwrite", overwrite_mode="dynamic")
         # A dynamic overwrite leaves a partition alone if it gets no rows.
-        for emptied in set(partitions).difference(written.get["partitions"]):
-            nothing = self.file_format.read(self.spark, self.schema)
+        for emptied in stored.difference(written.get["partitions"]):
+            nothing = self.read_files([]).drop(self.partition_column)
             self.file_format.replace(nothing, f"{self.path}/{self._partition_name(emptied)}")
 
     def _write(self, rows: DataFrame, path: str, mode: str, overwrite_mode: str = "static") -> None:
-        partitioned = rows.select(*self.schema.names, self._partition.alias(self.grain))
-        writer = self.file_format.writer(partitioned.sortWithinPartitions(self.grain, *self.key))
-        # Hadoop commits all finished tasks that share an attempt number, so a killed job's must not come again.
-        writer = writer.option("mapreduce.job.application.attempt.id", secrets.randbits(30))
-        writer.option("partitionOverwriteMode", overwrite_mode).mode(mode).partitionBy(self.grain).save(path)
+        column = self.partition_column
+        ordered = rows.withColumn(column, self._partition).sortWithinPartitions(column, *self.key)
+        writer = self.file_format.writer(ordered).option("partitionOverwriteMode", overwrite_mode)
+        writer.mode(mode).partitionBy(column).save(path)
+
+    def _adopt_files(self, incoming: Folder) -> list[str]:
+        adopted = []
+        for file in incoming.matching("*=*/part-*"):
+            target = self._folder / f"{file.parent.name}/{APPENDED_FILE_PREFIX}{file.name}"
+            target.parent.create()
+            file.move_to(target)
+            adopted.append(target.path)
+        return adopted
 
     def _in_ranges(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names).repartitionByRange(self._partition, *self.key)
+        """Ranging over the rows' split and numbering as well lets many tasks share a key that has very many rows."""
+        numbers = [column.name for column in rows.schema if isinstance(column.dataType, IntegralType)]
+        spread = rows.select(*self.schema.names, F.hash(F.spark_partition_id(), *numbers).alias("spread"))
+        return spread.repartitionByRange(self._partition, *self.key, "spread").drop("spread")
 
-    def _read_partitions(self, root: str, partitions: Collection[date]) -> DataFrame:
-        paths = [f"{root}/{self._partition_name(partition)}" for partition in sorted(partitions)]
-        return self.file_format.read(self.spark, self.schema, *paths)
+    def _read_partitions(self, partitions: Collection[date]) -> DataFrame:
+        return self.read_files([f"{self.path}/{self._partition_name(partition)}" for partition in sorted(partitions)])
 
     def _stored_partitions_of(self, dates: Collection[date]) -> set[date]:
-        return set(map(self._partition_of, dates)).intersection(self._partitions_in(self._folder))
-
-    def _partitions_in(self, folder: Folder) -> list[date]:
-        found = [name.split("=") for name in folder.names() if "=" in name]
-        if any(grain != self.grain for grain, _ in found):
-            raise ConfigurationError(f"{folder.path} is not partitioned by {self.grain}")
-        return [date.fromisoformat(start) for _, start in found]
+        return set(map(self._partition_of, dates)).intersection(self.partitions())
 
     def _partition_of(self, day: date) -> date:
         return day.replace(day=1) if self.grain == "month" else day
 
     def _partition_name(self, partition: date) -> str:
-        return f"{self.grain}={partition.isoformat()}"
+        return f"{self.partition_column}={partition.isoformat()}"
+
+    @property
+    def _stored_schema(self) -> StructType:
+        if self.partition_column == self.date_column:
+            return self.schema
+        return StructType([*self.schema, StructField(self.partition_column, DATE)])
 
     @property
     def _date(self) -> Column:

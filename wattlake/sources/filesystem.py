@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -13,12 +15,20 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Folder:
+        """The folder that this one lies in."""
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._location)
@@ -28,11 +38,22 @@ class Folder:
         if not self._files.mkdirs(self._location):
             raise OSError(f"Cannot create {self.path}")
 
-    def names(self) -> list[str]:
-        """The names of the folder's entries in order; none if the folder is missing."""
+    def names(self, pattern: str = "*") -> list[str]:
+        """The names of the folder's entries that match a shell pattern, in order; none if the folder is missing."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+        entries = self._files.listStatus(self._location, self._hadoop("GlobFilter")(pattern))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def sizes(self) -> dict[str, int]:
+        """The bytes of each of the folder's entries, by name."""
+        return {entry.getPath().getName(): entry.getLen() for entry in self._files.listStatus(self._location)}
+
+    def matching(self, pattern: str) -> list[Folder]:
+        """What lies below the folder under names that match a shell pattern, such as ``day=*/part-*``."""
+        first, _, rest = pattern.partition("/")
+        entries = [self / name for name in self.names(first)]
+        return [found for entry in entries for found in entry.matching(rest)] if rest else entries
 
     def mark(self, name: str) -> None:
         """Put an empty marker file into the folder."""
@@ -40,9 +61,20 @@ class Folder:
 
     def move_to(self, target: Folder) -> None:
         """Rename the folder to a path that is still free."""
-        if target.exists() or not self._files.rename(self._location, target._location):
+        if self._files.exists(target._location) or not self._files.rename(self._location, target._location):
             raise OSError(f"Cannot move {self.path} to {target.path}")
 
+    def _hadoop(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+    @cached_property
+    def _location(self) -> JavaObject:
+        return self._hadoop("Path")(self.path)
+
+    @cached_property
+    def _files(self) -> JavaObject:
+        return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
 
 class TemporaryFolder(Folder):
     """A folder that this application makes under a new, random name, and removes at the latest when it ends."""
@@ -52,6 +84,10 @@ class TemporaryFolder(Folder):
         self.create()
         self._files.deleteOnExit(self._location)
 
+    def outlive_application(self) -> None:
+        """Leave the folder in place when the application ends."""
+        self._files.cancelDeleteOnExit(self._location)
+
     def discard(self) -> None:
         """Remove the folder now."""
         self._files.delete(self._location, True)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -21,9 +22,14 @@ class FileFormat:
         """A writer for the rows in this format."""
         return rows.write.format(self.name).options(**self.write_options)
 
-    def read(self, spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
-        """Read folders with a declared schema. A missing folder raises; no folders give no rows."""
+    def read(self, spark: SparkSession, schema: StructType, *paths: str, root: str | None = None) -> DataFrame:
+        """Read folders with a declared schema. A missing folder raises; no folders give no rows.
+
+        If the paths lie within the partitioned table ``root``, their folder names give the partition column.
+        """
         reader = spark.read.format(self.name).schema(schema).options(**self.read_options)
+        if root:
+            reader = reader.option("basePath", root)
         return reader.load(list(paths)).select(*schema.names)
 
     def replace(self, rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -56,7 +62,8 @@ CSV = FileFormat(
         "multiLine": "true",
         "mode": "FAILFAST",
         "enforceSchema": "false",
-        # An empty field is read as null and "" as empty text only if null has a spelling of its own.
-        "nullValue": "\uffff",
+        # An empty field is read as null and "" as empty text only if the reader has a spelling of its own
+        # for null. It is never written, and no text can equal a random one.
+        "nullValue": uuid.uuid4().hex,
     },
 )

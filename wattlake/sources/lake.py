@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from wattlake import schemas
 from wattlake.errors import RejectedInputError
 from wattlake.sources.archive import ResponseArchive
-from wattlake.sources.dated_table import DatedTable, Grain
+from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.formats import PARQUET
 
 
@@ -26,25 +26,24 @@ class Lake:
     ``history`` keeps every reading and never changes a stored one. ``hourly_prices`` keeps one checked
     price per hour, the latest, and ``daily_stats`` summarises it.
 
-    An upsert rewrites whole partitions, so choose the ``grain`` "day" once a day's prices fill several files.
+    The history, to which loads only append, is partitioned by month. All other tables are partitioned by day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, grain: Grain = "month"):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.grain = grain
-        self.history = self.table("history", schemas.PRICE_HISTORY, schemas.HOUR_KEY)
+        self.history = DatedTable(spark, self.path("history"), schemas.PRICE_HISTORY, schemas.HOUR_KEY, grain="month")
         self.hourly_prices = self.table("hourly_prices", schemas.HOURLY_PRICES, schemas.HOUR_KEY)
         self.daily_stats = self.table("daily_stats", schemas.DAILY_STATS, schemas.DAY_KEY)
-        self.archive = ResponseArchive(spark, self.path("archive"), grain)
+        self.archive = ResponseArchive(spark, self.path("archive"))
 
     def path(self, name: str) -> str:
         """The location of a folder inside the lake."""
         return f"{self.root}/{name}"
 
     def table(self, name: str, schema: StructType, key: list[str], date_column: str = "price_date") -> DatedTable:
-        """A table inside the lake, partitioned at the lake's grain."""
-        return DatedTable(self.spark, self.path(name), schema, key, date_column, self.grain)
+        """A table inside the lake, partitioned by day."""
+        return DatedTable(self.spark, self.path(name), schema, key, date_column)
 
     def publish(self, name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write a Parquet table in place of an earlier one of that name, and return it as written."""
@@ -60,9 +59,13 @@ class Lake:
             fail_on_any(rejected, name)
         self.publish(f"quarantine/{name}", rejected)
 
-    def sql(self, query: str, **parameters: Any) -> DataFrame:
-        """Run Spark SQL over ``{history}``, ``{hourly_prices}`` and ``{daily_stats}``, binding ``:parameters``."""
-        used = {name: table.read() for name, table in self._main_tables().items() if f"{{{name}}}" in query}
+    def sql(self, query: str, /, **parameters: Any) -> DataFrame:
+        """Run Spark SQL over ``{history}``, ``{hourly_prices}`` and ``{daily_stats}``, binding ``:parameters``.
+
+        A parameter is only ever a value, and a missing one raises. Filters on the history's ``month`` and on the
+        other tables' ``price_date`` keep all other partitions from being opened.
+        """
+        used = {name: table.read_partitioned() for name, table in self._main_tables().items() if f"{{{name}}}" in query}
         return self.spark.sql(query, args=parameters, **used)
 
     def create_tables(self, namespace: str) -> None:

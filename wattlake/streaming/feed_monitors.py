@@ -40,8 +40,9 @@ class IgnoredCorrections(LedgerMonitor):
 
     def condense(self, rows: DataFrame, epoch: int) -> DataFrame:
         """Offers are judged as they arrive, so the ledger keeps only those for stored hours."""
-        history = self.lake.history.read() if self.history is None else self.history
-        stored = history.where(is_one_of_dates("price_date", dates_in(rows)))
+        dates = dates_in(rows)
+        history = self.lake.history.read_dates(dates) if self.history is None else self.history
+        stored = history.where(is_one_of_dates("price_date", dates))
         offers = materialize(current_offers(rows.drop("unit")))
         # Grouping by the offer as a whole, not by the join's key, lets adaptive execution split a crowded hour.
         return (

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from wattlake.scaling.scratch import materialize
 from wattlake.schemas import PRICE_BATCHES
+from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.lake import Lake
 from wattlake.streaming.landing import Landing
 
@@ -78,7 +79,7 @@ class LedgerMonitor(Monitor):
         ledger.prepare()
         appended = ledger.append(entries)
         if (epoch + 1) % self.compact_every == 0:
-            ledger.compact(appended.dates)
+            ledger.replace_dates(ledger.read_dates(appended.dates), appended.dates)
 
         pairs = entries.select("series_id", F.col(ledger.date_column).alias("day")).distinct()
         touched = _SeriesDays(pairs, set(appended.dates))

@@ -3,23 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from wattlake.functions.dates import local_time
+from wattlake.functions.hours import hour_bit
 from wattlake.functions.numbers import TOLERANCE, percent
 from wattlake.market import CRITICAL_PRICE, HOURS_PER_DAY, TARIFF_BANDS, HourBand
 from wattlake.operators.bands import assign_bands
 from wattlake.operators.measures import is_high
 from wattlake.operators.revisions import current_offers, first_offers
-from wattlake.operators.risk import group_into_runs, high_hour_marks
+from wattlake.operators.risk import as_runs, group_into_runs, hourly_peaks
 from wattlake.plans.writes import insert_absent
+from wattlake.scaling.parallel import run_together
 from wattlake.scaling.pruning import dates_in
+from wattlake.scaling.scratch import materialize_measured
 from wattlake.scaling.skew import Lookup
 from wattlake.schemas import DATE, DAY_KEY, DOUBLE, INT, LONG, SERIES_KEY, TEXT, WALL_CLOCK, schema_of
+from wattlake.sources.filesystem import Folder
 from wattlake.sources.lake import Lake
 from wattlake.streaming.monitor import LedgerMonitor, Monitor
 
@@ -119,43 +122,60 @@ class SlidingVolatility(LedgerMonitor):
 class HighPriceSessions(Monitor):
     """Stretches of high hours that lie at most ``max_gap_hours`` apart.
 
-    A session remembers its hours, so a late hour can extend it or join it to the next, and a redelivered
-    one changes nothing. Sessions are stored under the day they end, since only those that end near or after
-    a new hour can be affected by it.
+    A micro-batch reopens only the sessions near its own hours, and rewrites only the dates on which a changed
+    session ends. A side table with a mask of the high hours of each day lets a redelivered hour count once.
+
+    A growing session moves from one date to another, and a stop could come between the two. So the changes of a
+    micro-batch are written down first, and a rerun applies those again instead of working them out anew.
     """
 
     name = "high_price_sessions"
-    schema = schema_of(
-        series_id=TEXT,
-        start_time=WALL_CLOCK,
-        end_time=WALL_CLOCK,
-        high_hours=LONG,
-        peak_price=DOUBLE,
-        hour_indexes=ArrayType(INT),
-    )
+    schema = schema_of(series_id=TEXT, start_time=WALL_CLOCK, end_time=WALL_CLOCK, high_hours=LONG, peak_price=DOUBLE)
     date_column = "end_time"
 
     def __init__(self, lake: Lake, threshold: float = CRITICAL_PRICE, max_gap_hours: int = 3):
         super().__init__(lake)
         self.threshold = threshold
         self.max_gap_hours = max_gap_hours
-
-    def read(self) -> DataFrame:
-        return super().read().drop("hour_indexes")
+        self.counted = self._table("counted", schema_of(series_id=TEXT, price_date=DATE, hours=INT), "price_date")
 
     def absorb(self, rows: DataFrame, epoch: int) -> None:
         self.results.prepare()
-        new_dates = dates_in(rows.where(is_high(self.threshold)))
-        if not new_dates:
+        self.counted.prepare()
+        peaks = hourly_peaks(rows, self.threshold)
+        digest = F.bit_xor(F.xxhash64(*peaks.columns))
+        peaks, batch = materialize_measured(peaks, dates=F.collect_set("price_date"), digest=digest)
+        if not batch["dates"]:
             return
-        earliest_end = new_dates[0] - timedelta(days=self.max_gap_hours // HOURS_PER_DAY + 1)
-        stored = self.results.read_since(earliest_end)
-        dates = {*new_dates, *dates_in(stored, self.date_column)}
-
-        marks = high_hour_marks(rows, self.threshold)
-        touched_series = marks.select("series_id").distinct()
-        reopened = stored.join(touched_series, "series_id", "left_semi").select(
-            "series_id", F.explode("hour_indexes").alias("hour_index"), "peak_price"
+        journal, marker = f"monitors/{self.name}/changes", f"_OF_BATCH_{epoch}_{batch['digest']}"
+        folder = Folder(self.lake.spark, self.lake.path(journal))
+        if not (folder / marker).exists():
+            self.lake.publish(journal, self._changes(peaks, batch["dates"]))
+            folder.mark(marker)
+        run_together(
+            self.lake.spark,
+            lambda: self.counted.append(peaks.groupBy(*DAY_KEY).agg(F.bit_or(hour_bit()).alias("hours"))),
+            lambda: self._apply(self.lake.spark.read.parquet(folder.path)),
+        )
+
+    def _changes(self, peaks: DataFrame, dates: list[date]) -> DataFrame:
+        """The sessions that some high hours bring about, with ``change`` 1, and those they supersede, with -1."""
+        counted = self.counted.read_dates(dates).groupBy(*DAY_KEY).agg(F.bit_or("hours").alias("hours"))
+        arriving = as_runs(peaks.join(counted, DAY_KEY, "left"), F.zeroifnull("hours").bitwiseAND(hour_bit()) == 0)
+
+        gap = F.make_dt_interval(hours=F.lit(self.max_gap_hours))
+        reach = F.min(local_time() - gap).alias("since"), F.max(local_time() + gap).alias("to")
+        reopened = (
+            self.results.read_since(min(dates) - timedelta(days=self.max_gap_hours // HOURS_PER_DAY + 1))
+            .join(peaks.groupBy("series_id").agg(*reach), "series_id")
+            .where((F.col("end_time") >= F.col("since")) & (F.col("start_time") <= F.col("to")))
+            .select(*self.schema.names)
         )
-        sessions = group_into_runs(marks.unionByName(reopened), self.max_gap_hours)
-        self.results.replace_dates(sessions.unionByName(stored.join(touched_series, "series_id", "left_anti")), dates)
+        sessions = group_into_runs(arriving.unionByName(reopened), self.max_gap_hours)
+        signed = sessions.withColumn("change", F.lit(1)).unionByName(reopened.withColumn("change", F.lit(-1)))
+        return signed.groupBy(*self.schema.names).agg(F.sum("change").alias("change")).where(F.col("change") != 0)
+
+    def _apply(self, changes: DataFrame) -> None:
+        dates = dates_in(changes, self.date_column)
+        others = self.results.read_dates(dates).join(changes, self.schema.names, "left_anti")
+        self.results.replace_dates(others.unionByName(changes.where(F.col("change") > 0).drop("change")), dates)
