@@ -72,7 +72,9 @@ def recurring_passages(texts: DataFrame, window: int, shards: int) -> DataFrame:
 
     Every window of the shard that also starts earlier lies within an occurrence of one of its passages.
     """
-    fingerprints = texts.mapInArrow(partial(_fingerprint_windows, window=window, buckets=shards), PARCELS)
+    # A task that runs again after a loss must form the same batches, since they decide which windows are salted.
+    in_order = texts.sortWithinPartitions("doc_id")
+    fingerprints = in_order.mapInArrow(partial(_fingerprint_windows, window=window, buckets=shards), PARCELS)
     repeats = fingerprints.groupBy("bucket").applyInArrow(lambda parcels: _trace_repeats(parcels, shards), PARCELS)
     wanted = materialize(
         repeats.groupBy("bucket").applyInArrow(
