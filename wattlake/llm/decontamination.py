@@ -10,7 +10,6 @@ The benchmark goes to the documents, in blocks of bounded size; the documents ar
 
 from __future__ import annotations
 
-import math
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial, reduce
@@ -26,7 +25,8 @@ from wattlake.llm.corpus import identified_texts
 from wattlake.llm.kernels.arrays import merge_spans, offsets_of, ranges
 from wattlake.llm.kernels.simhash import HammingIndex, window_fingerprints
 from wattlake.llm.kernels.words import bounded_batches, split_terms
-from wattlake.scaling.scratch import keeps_only_result, materialize
+from wattlake.scaling.ranking import running_total_in_slices
+from wattlake.scaling.scratch import keeps_only_result, materialize, materialize_measured
 
 _LEAKS = pa.schema(
     {
@@ -67,18 +67,25 @@ def find_leaks(
 
     The documents are read once for every ``block_bytes`` of the benchmark, which does not change the result.
     """
-    texts, context = identified_texts(docs), docs.sparkSession.sparkContext
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
-    total_bytes = items.agg(F.sum(F.octet_length("text") + _ITEM_BYTES)).first()[0] or 0
-    blocks, found = max(1, math.ceil(total_bytes / block_bytes)), []
-    for number in range(blocks):
-        block = context.broadcast(items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow())
+    texts, found = identified_texts(docs), []
+    for items in _blocks_of(benchmark, block_bytes):
+        block = docs.sparkSession.sparkContext.broadcast(items)
         search = partial(_search, block, shingle_words, similarity, radius)
         found.append(materialize(texts.mapInArrow(search, from_arrow_schema(_LEAKS))))
         block.destroy()
     return reduce(DataFrame.union, found).distinct()
 
 
+def _blocks_of(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+    """The distinct items in one or more blocks, each of at most ``block_bytes`` without its last item."""
+    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.col("text").isNotNull()).distinct()
+    laid_out = running_total_in_slices(items, [], items.columns, F.octet_length("text") + _ITEM_BYTES)
+    numbered = laid_out.select(*items.columns, F.floor(F.col("weight_before") / block_bytes).alias("block"))
+    numbered, present = materialize_measured(numbered, blocks=F.collect_set("block"))
+    for block in present["blocks"] or [0]:
+        yield numbered.where(F.col("block") == block).toArrow()
+
+
 def _search(
     items: Broadcast[pa.Table], shingle_words: int, similarity: float, radius: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

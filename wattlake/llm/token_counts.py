@@ -27,7 +27,8 @@ from wattlake.llm.kernels.arrays import count_pairs, offsets_of, owners, ranges
 from wattlake.llm.kernels.words import bounded_batches, cut_at, text_bytes
 from wattlake.scaling.scratch import keeps_only_result, materialize
 
-_MAX_BROADCAST_PRE_TOKEN_BYTES = 64
+# Longer pre-tokens are not broadcast and longer stretches not cached, which bounds the memory of both.
+_SHORT_BYTES = 64
 _CACHED_STRETCHES = 1 << 18
 # Texts whose pre-tokens show whether a tokenizer looks across the start of white space.
 _PROBES = ["It's 12.5 €,  isn't it?\n\n\tYes  no ", " a b\nc"]
@@ -51,7 +52,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     tokenizer, texts = context.broadcast(definition), identified_texts(docs)
 
     vocabulary = materialize(_vocabulary(texts, tokenizer))
-    short = vocabulary.where(F.octet_length("pre_token") <= _MAX_BROADCAST_PRE_TOKEN_BYTES)
+    short = vocabulary.where(F.octet_length("pre_token") <= _SHORT_BYTES)
     frequent = context.broadcast(short.orderBy(F.desc("uses"), "pre_token").limit(broadcast_pre_tokens).toArrow())
     partly_counted = texts.mapInArrow(
         partial(_join_frequent, tokenizer=tokenizer, frequent=frequent),
@@ -156,7 +157,9 @@ class _PreTokenizer:
         is_edge[text_starts] = True
         edges = np.flatnonzero(is_edge)
         stretches = cut_at(data, edges).dictionary_encode()
-        lists = pa.array(map(self.split_cached, stretches.dictionary.to_numpy(False)), pa.list_(pa.string()))
+        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
+        split = [self.split_cached(text) if len(text) <= _SHORT_BYTES else self.split(text) for text in distinct]
+        lists = pa.array(split, pa.list_(pa.string()))
         pre_tokens, stretch = lists.flatten().dictionary_encode(), stretches.indices.to_numpy()
         firsts, counts = lists.offsets.to_numpy()[stretch], lists.value_lengths().to_numpy()[stretch]
         text = np.repeat(owners(np.diff(np.searchsorted(edges, text_starts))), counts)
