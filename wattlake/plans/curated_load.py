@@ -48,7 +48,7 @@ def load_days(source: PriceSource, lake: Lake, run_dates: Collection[date], stri
     staged, _ = run_together(
         lake.spark,
         lambda: lake.stage(extract_days(answers, lake, run_dates, strict).drop("utc_time")),
-        lambda: lake.archive.put(day_entries(answers)),
+        lambda: lake.archive.put_distinct(day_entries(answers)),
     )
 
     checked = materialize(staging.check_constraints(staged, scope=["request_id"]))

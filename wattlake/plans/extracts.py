@@ -104,8 +104,9 @@ def hand_over_days(attempts: DataFrame, lake: Lake) -> DataFrame:
     The files are rows of the table ``processed/files``. A run replaces the ones it brings and keeps all others.
     """
     stored = lake.table("processed/files", schemas.PROCESSED_FILES, processed_files.FILE_KEY, "run_date")
-    run_dates, answers = dates_in(attempts, "run_date"), requests.best_attempts(attempts, schemas.DAY_REQUEST_KEY)
-    extracted = materialize(responses.extract_days(spread_over_cores(answers, "request_id")).drop("utc_time"))
+    run_dates = dates_in(attempts, "run_date")
+    answers = requests.best_attempts(spread_over_cores(attempts, "request_id"), schemas.DAY_REQUEST_KEY)
+    extracted = materialize(responses.extract_days(answers).drop("utc_time"))
     files = materialize(processed_files.format_files(responses.readings(extracted)))
     run_together(
         lake.spark,

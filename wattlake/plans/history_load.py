@@ -142,7 +142,7 @@ def _load(
     )
     planned = requests.select(*RANGE_REQUEST_KEY, "load_mode")
     answers = materialize(best_attempts(source.fetch_ranges(requests), RANGE_REQUEST_KEY))
-    lake.archive.put(range_entries(answers))
+    lake.archive.put_distinct(range_entries(answers))
     extracted = materialize(responses.extract_ranges(spread_over_cores(answers, "request_id")))
     fetched = responses.readings(extracted)
 

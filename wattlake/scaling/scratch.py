@@ -17,13 +17,8 @@ from wattlake.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_STEP_SETTINGS = {
-    # Once a step is written down, nothing will read its shuffle files again.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # A task that is run again after a loss may batch its rows differently; its readers must then start over too.
-    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
-}
+# Once a step is written down, nothing will read its shuffle files again.
+_STEP_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Options = ParamSpec("Options")
 Operator = Callable[Concatenate[DataFrame, Options], DataFrame]

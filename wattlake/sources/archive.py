@@ -41,22 +41,23 @@ class ResponseArchive:
 
     @scratch_scope()
     def put(self, entries: DataFrame) -> None:
-        """Store the latest of the entries under each name, overwriting that name and keeping all others.
+        """Store the latest of the entries under each name, overwriting that name and keeping all others."""
+        self.put_distinct(winners_per_key(entries, _NAME, F.max, "fetched_at", "request_id"))
+
+    def put_distinct(self, entries: DataFrame) -> None:
+        """``put`` for entries whose names all differ.
 
         New names are appended. Only the dates on which a stored name comes again are rewritten.
         """
         self._table.prepare()
-        latest = winners_per_key(entries, _NAME, F.max, "fetched_at", "request_id")
         dates = set(dates_in(entries, "request_date"))
-        clashing = dates.intersection(self._table.partitions())
-        if clashing:
-            clashing = set(dates_in(self._table.read_dates(clashing).join(entries, _NAME, "left_semi"), "request_date"))
+        clashing = self._dates_with_stored_names(entries, dates)
+        on_clashing_date = is_one_of_dates("request_date", clashing)
         if clashing:
             others = self._table.read_dates(clashing).join(entries, _NAME, "left_anti")
-            replacing = latest.where(is_one_of_dates("request_date", clashing))
-            self._table.replace_dates(replacing.unionByName(others), clashing)
+            self._table.replace_dates(entries.where(on_clashing_date).unionByName(others), clashing)
         if dates - clashing:
-            self._table.append(latest.where(~is_one_of_dates("request_date", clashing)))
+            self._table.append(entries.where(~on_clashing_date))
 
     def find(self, archive_name: str) -> DataFrame:
         """The entry of that name, if there is one."""
@@ -72,6 +73,11 @@ class ResponseArchive:
             F.sha2("body", 256).alias("body_sha256"),
         )
 
+    def _dates_with_stored_names(self, entries: DataFrame, dates: set[date]) -> set[date]:
+        if dates.isdisjoint(self._table.partitions()):
+            return set()
+        return set(dates_in(self._table.read_dates(dates).join(entries, _NAME, "left_semi"), "request_date"))
+
 
 def _entries(responses: DataFrame, name: Column, date_column: str) -> DataFrame:
     answered = responses.where(succeeded() & F.col("body").isNotNull())
