@@ -13,6 +13,7 @@ Pairs never become rows: a unit returns one row per document, with its number of
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -25,15 +26,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.corpus import identified_texts
-from wattlake.llm.kernels.arrays import changes, offsets_of, owners, ranges
+from wattlake.llm.kernels.arrays import changes, mix, offsets_of, owners, ranges, sort_into_groups
+from wattlake.llm.kernels.parcels import PARCELS, pack, unpack
 from wattlake.llm.kernels.parity import BAND_TOPS, Threshold, block_keys, parity_sketches, shingle_sets
 from wattlake.llm.kernels.words import bounded_batches
 from wattlake.scaling.components import connected_components
-from wattlake.scaling.scratch import keeps_only_result, materialize
+from wattlake.scaling.scratch import keeps_only_result, materialize, materialize_measured
 from wattlake.scaling.skew import Lookup, with_group_values
 
 _SKETCHES = "doc_id long, n_shingles long, digest binary, band long, own_band boolean, spare long, keys array<long>"
 _VERIFIED = "node long, neighbour long, links long"
+_BUCKET_BLOCKS = 500_000
 # A short document still takes this much of a tile, which bounds the documents in a tile as well as their shingles.
 _MIN_TILE_SHARE = 1 / 1000
 
@@ -55,12 +58,14 @@ def link_similar(
     if not 0 < similarity <= 1:
         raise ValueError(f"The similarity must be above 0 and at most 1, not {similarity}")
     threshold, texts = Threshold(Fraction(similarity).limit_denominator(10_000)), identified_texts(docs)
-    sketches = materialize(texts.mapInArrow(partial(_sketch, shingle_words, threshold), _SKETCHES))
+    sketches = texts.mapInArrow(partial(_sketch, shingle_words, threshold), _SKETCHES)
+    sketches, total = materialize_measured(sketches, blocks=F.sum(F.size("keys")))
     documents = sketches.select("doc_id", "n_shingles", "digest").distinct()
     sets = documents.where(F.col("n_shingles") > 0).groupBy("digest")
     sets = materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
-    seats = _seat_in_tiles(_shared_rare_blocks(sketches, sets), tile_shingles).join(sets, "doc_id")
+    members = _shared_rare_blocks(sketches, total["blocks"] or 0, sets)
+    seats = _seat_in_tiles(members, tile_shingles).join(sets, "doc_id")
     units = seats.drop("digest").join(texts, "doc_id").groupBy("band", "low_tile", "high_tile")
     verified = materialize(units.applyInArrow(lambda unit: _verify(unit, shingle_words, threshold), _VERIFIED))
     return _label(documents, sets, verified)
@@ -89,24 +94,45 @@ def _sketch(shingle_words: int, threshold: Threshold, batches: Iterator[pa.Recor
         )
 
 
-def _shared_rare_blocks(sketches: DataFrame, sets: DataFrame) -> DataFrame:
+def _shared_rare_blocks(sketches: DataFrame, n_blocks: int, sets: DataFrame) -> DataFrame:
     """The rarest blocks of each distinct set that another set has too, with the ``first`` document that has them."""
-    blocks = sketches.select("doc_id", "n_shingles", "band", "own_band", "spare", F.explode("keys").alias("key"))
-    repeated = Lookup(blocks.groupBy("key").count().where(F.col("count") > 1), ["key"], "count").join_to(blocks)
-    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("count"), "key")
-    rare = materialize(
-        repeated.join(sets, "doc_id", "left_semi")
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") > F.col("spare"))
-        .drop("count", "rank", "spare")
-    )
-    buckets = rare.groupBy("key").agg(
+    buckets = max(sketches.sparkSession.sparkContext.defaultParallelism, math.ceil(n_blocks / _BUCKET_BLOCKS))
+    parcels = sketches.select("doc_id", "band", "keys").mapInArrow(partial(_deal_blocks, buckets), PARCELS)
+    repeated = parcels.groupBy("bucket").applyInArrow(_drop_unique_blocks, "key long, doc_id long, band long")
+    distinct_sketches = sketches.drop("digest", "keys").join(sets, "doc_id", "left_semi")
+    repeated = materialize(repeated.join(distinct_sketches, ["doc_id", "band"]))
+    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("group_rows"), "key")
+    ranked = with_group_values(repeated, ["key"]).withColumn("rank", F.row_number().over(commonest_first))
+    is_wanted = (F.col("rank") > F.col("spare")) & (F.col("group_rows") > 1)
+    rare = materialize(ranked.where(is_wanted).drop("group_rows", "rank", "spare"))
+    holders = rare.groupBy("key").agg(
         F.count("*").alias("members"), F.min("doc_id").alias("first"), F.bool_or("own_band").alias("in_band")
     )
-    shared = Lookup(buckets.where((F.col("members") > 1) & F.col("in_band")), ["key"], "members")
+    shared = Lookup(holders.where((F.col("members") > 1) & F.col("in_band")), ["key"], "members")
     return materialize(shared.join_to(rare).select("key", "doc_id", "n_shingles", "band", "first"))
 
 
+def _deal_blocks(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parcels of (key, doc_id, band, whether the key repeats within its batch).
+
+    Of a key that does, one record is enough to tell its bucket. The others are scattered, so no bucket is crowded.
+    """
+    for batch in bounded_batches(batches, _BUCKET_BLOCKS, lambda rows: rows["keys"].value_lengths()):
+        keys, row = batch["keys"].flatten().to_numpy(), owners(batch["keys"].value_lengths().to_numpy())
+        order, is_first, repeats = sort_into_groups(keys)
+        keys, row = keys[order], row[order]
+        doc_ids, bands = batch["doc_id"].to_numpy()[row], batch["band"].to_numpy()[row]
+        address = np.where(is_first, keys, keys ^ mix(doc_ids).view(np.int64))
+        yield pack(np.column_stack([keys, doc_ids, bands, repeats]), address % buckets)
+
+
+def _drop_unique_blocks(parcels: pa.Table) -> pa.Table:
+    blocks = unpack(parcels, 4)
+    order, _, repeats = sort_into_groups(blocks[:, 0])
+    keys, doc_ids, bands, _ = blocks[order[repeats | (blocks[order, 3] == 1)]].T
+    return pa.table({"key": keys, "doc_id": doc_ids, "band": bands})
+
+
 def _seat_in_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
     """For each document, its ``tile`` and the pairs of tiles in which it meets the documents it shares a block with.
 
