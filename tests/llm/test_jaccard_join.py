@@ -49,6 +49,13 @@ def test_components_and_link_counts_are_exact(spark, rng, settings, size, percen
     assert rows_of(linked) == linked_by_brute_force(texts, size, percent)
 
 
+def test_components_stay_exact_when_connected_texts_are_not_compared(spark, rng):
+    story = prose(rng, 150)
+    texts = numbered(rng, [edited(rng, story, rng.randrange(7)) for _ in range(300)] + ODD_TEXTS * 2)
+    linked = link_similar(documents(spark, texts.items()), tile_shingles=3000, count_links=False)
+    assert rows_of(linked) == [row[:3] for row in linked_by_brute_force(texts, 5, 80)]
+
+
 def test_hamming_distance_never_exceeds_the_symmetric_difference(rng):
     for blocks in (1, 3, 40):
         story = prose(rng, 200)

@@ -22,7 +22,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.corpus import identified_texts
@@ -34,6 +34,7 @@ from wattlake.scaling.components import connected_components
 from wattlake.scaling.scratch import keeps_only_result, materialize, materialize_measured
 from wattlake.scaling.skew import Lookup, with_group_values
 
+_SKETCH = ["doc_id", "band"]
 _SKETCHES = "doc_id long, n_shingles long, digest binary, band long, own_band boolean, spare long, keys array<long>"
 _VERIFIED = "node long, neighbour long, links long"
 _BUCKET_BLOCKS = 500_000
@@ -43,7 +44,11 @@ _MIN_TILE_SHARE = 1 / 1000
 
 @keeps_only_result
 def link_similar(
-    docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8, tile_shingles: int = 200_000
+    docs: DataFrame,
+    shingle_words: int = 5,
+    similarity: float = 0.8,
+    tile_shingles: int = 200_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link every two documents whose shingle sets have at least the given Jaccard ``similarity``.
 
@@ -53,6 +58,9 @@ def link_similar(
     Returns per document ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that links lead to, its own
     included) and ``n_links``. A repeated row counts once, and rows without an id are left out.
 
+    Counting links means comparing every two different texts of a group of near copies. Without ``count_links``,
+    texts that are known to be connected are not compared, which gives the same components and no ``n_links``.
+
     ``tile_shingles`` is about the most shingles in a tile, and does not change the result.
     """
     if not 0 < similarity <= 1:
@@ -64,11 +72,21 @@ def link_similar(
     sets = documents.where(F.col("n_shingles") > 0).groupBy("digest")
     sets = materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
+    def verify(seats: DataFrame) -> DataFrame:
+        units = seats.join(sets.drop("digest"), "doc_id").join(texts, "doc_id").groupBy("band", "low_tile", "high_tile")
+        return materialize(units.applyInArrow(lambda unit: _verify(unit, shingle_words, threshold), _VERIFIED))
+
     members = _shared_rare_blocks(sketches, total["blocks"] or 0, sets)
-    seats = _seat_in_tiles(members, tile_shingles).join(sets, "doc_id")
-    units = seats.drop("digest").join(texts, "doc_id").groupBy("band", "low_tile", "high_tile")
-    verified = materialize(units.applyInArrow(lambda unit: _verify(unit, shingle_words, threshold), _VERIFIED))
-    return _label(documents, sets, verified)
+    homes = members.groupBy(*_SKETCH, "n_shingles").agg(F.min("first").alias("home"), F.lit(False).alias("connected"))
+    tiles = _deal_into_tiles(homes, tile_shingles)
+    if count_links or tiles.where(F.col("tiles") > 1).isEmpty():
+        verified = verify(_seats(members, tiles))
+    else:
+        through_hubs = verify(_seats_with_hub(tiles))
+        regrouped = _deal_into_tiles(_rehome_connected(homes, through_hubs), tile_shingles)
+        verified = through_hubs.union(verify(_seats(members, regrouped)))
+    labelled = _label(documents, sets, verified)
+    return labelled if count_links else labelled.drop("n_links")
 
 
 def _sketch(shingle_words: int, threshold: Threshold, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +118,8 @@ def _shared_rare_blocks(sketches: DataFrame, n_blocks: int, sets: DataFrame) ->
     parcels = sketches.select("doc_id", "band", "keys").mapInArrow(partial(_deal_blocks, buckets), PARCELS)
     repeated = parcels.groupBy("bucket").applyInArrow(_drop_unique_blocks, "key long, doc_id long, band long")
     distinct_sketches = sketches.drop("digest", "keys").join(sets, "doc_id", "left_semi")
-    repeated = materialize(repeated.join(distinct_sketches, ["doc_id", "band"]))
-    commonest_first = Window.partitionBy("doc_id", "band").orderBy(F.desc("group_rows"), "key")
+    repeated = materialize(repeated.join(distinct_sketches, _SKETCH))
+    commonest_first = Window.partitionBy(*_SKETCH).orderBy(F.desc("group_rows"), "key")
     ranked = with_group_values(repeated, ["key"]).withColumn("rank", F.row_number().over(commonest_first))
     is_wanted = (F.col("rank") > F.col("spare")) & (F.col("group_rows") > 1)
     rare = materialize(ranked.where(is_wanted).drop("group_rows", "rank", "spare"))
@@ -133,21 +151,48 @@ def _drop_unique_blocks(parcels: pa.Table) -> pa.Table:
     return pa.table({"key": keys, "doc_id": doc_ids, "band": bands})
 
 
-def _seat_in_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """For each document, its ``tile`` and the pairs of tiles in which it meets the documents it shares a block with.
+def _deal_into_tiles(homes: DataFrame, tile_shingles: int) -> DataFrame:
+    """Add each sketch's ``tile``, and the number of ``tiles`` of its home.
 
-    Documents with the same smallest partner share a tile, so a group of near copies mostly travels once. A group too
-    large for one tile is dealt over several.
+    A document's home is its smallest partner, so a group of near copies mostly shares a tile and travels once. A home
+    too large for one tile is dealt over several.
     """
-    sketch = ["doc_id", "band"]
-    homes = members.groupBy(*sketch, "n_shingles").agg(F.min("first").alias("home"))
     share = F.greatest(F.col("n_shingles"), F.lit(round(tile_shingles * _MIN_TILE_SHARE)))
-    homes = with_group_values(homes, ["band", "home"], F.ceil(F.sum(share) / tile_shingles).alias("tiles"))
-    tiles = homes.select(*sketch, F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "tiles")).alias("tile"))
-    seated = members.select("key", *sketch).join(tiles, sketch)
-    met = seated.join(seated.select("key", F.col("tile").alias("other")).distinct(), "key")
+    sized = with_group_values(homes, ["band", "home", "connected"], F.ceil(F.sum(share) / tile_shingles).alias("tiles"))
+    return materialize(sized.withColumn("tile", _tile(F.pmod(F.xxhash64("doc_id"), "tiles"))))
+
+
+def _tile(number: Column) -> Column:
+    return F.xxhash64("home", "connected", number.cast("long"))
+
+
+def _seats(members: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Let each document meet the tiles of all that share a block with it, unless it is connected to them already."""
+    circle = F.when(F.col("connected"), F.array("home")).otherwise(F.array())
+    seated = members.join(tiles, _SKETCH).select("key", *_SKETCH, "tile", circle.alias("own_circle"))
+    others = seated.select("key", F.col("own_circle").alias("circle"), F.col("tile").alias("other")).distinct()
+    strangers = (F.size("circle") == 0) | (F.col("circle") != F.col("own_circle"))
+    with_circles = seated.join(others.select("key", "circle").distinct(), "key").where(strangers)
+    return _as_seats(with_circles.join(others, ["key", "circle"]))
+
+
+def _seats_with_hub(tiles: DataFrame) -> DataFrame:
+    """Let every tile of a large home meet its first tile, which connects a dense group with linear work."""
+    hub, every_tile = _tile(F.lit(0)), F.transform(F.sequence(F.lit(0), F.col("tiles") - 1), _tile)
+    others = F.when(F.col("tile") == hub, every_tile).otherwise(F.array(hub))
+    return _as_seats(tiles.where(F.col("tiles") > 1).withColumn("other", F.explode(others)))
+
+
+def _as_seats(meetings: DataFrame) -> DataFrame:
     pair = [F.least("tile", "other").alias("low_tile"), F.greatest("tile", "other").alias("high_tile")]
-    return materialize(met.select(*sketch, "tile", *pair).distinct())
+    return materialize(meetings.select(*_SKETCH, "tile", *pair).distinct())
+
+
+def _rehome_connected(homes: DataFrame, verified: DataFrame) -> DataFrame:
+    """Make each component that has been found so far a home of its own."""
+    found = _components(verified).select(F.col("node").alias("doc_id"), "root")
+    moved = {"home": F.coalesce("root", "home"), "connected": F.col("root").isNotNull()}
+    return materialize(homes.join(found, "doc_id", "left").withColumns(moved).drop("root"))
 
 
 def _verify(unit: pa.Table, shingle_words: int, threshold: Threshold) -> pa.Table:
@@ -181,11 +226,16 @@ def _verify(unit: pa.Table, shingle_words: int, threshold: Threshold) -> pa.Tabl
     return pa.table({"node": doc_ids, "neighbour": roots, "links": links}).filter(links > 0)
 
 
+def _components(verified: DataFrame) -> DataFrame:
+    """Each linked ``node`` with its number of ``links`` and the ``root`` of its component."""
+    roots = connected_components(verified.where(F.col("neighbour") < F.col("node")).drop("links"))
+    nodes = verified.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
+    return nodes.withColumn("root", F.coalesce("root", "node"))
+
+
 def _label(documents: DataFrame, sets: DataFrame, verified: DataFrame) -> DataFrame:
     """Give every document the component and the links of its set, to which the set's other copies add."""
-    roots = connected_components(verified.where(F.col("neighbour") < F.col("node")).drop("links"))
-    links = verified.groupBy("node").agg(F.sum("links").alias("links")).join(roots, "node", "left")
-    linked = sets.withColumnRenamed("doc_id", "node").join(links, "node", "left").fillna({"links": 0})
+    linked = sets.withColumnRenamed("doc_id", "node").join(_components(verified), "node", "left").fillna({"links": 0})
     n_links = F.col("links") + F.col("copies") - 1
     labelled = Lookup(linked.where(n_links > 0), ["digest"], "copies").join_to(documents, "left")
     component = F.coalesce("root", "node", "doc_id").alias("component_id")
