@@ -37,7 +37,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by 80 % similar sets of five-word shingles."""
-    linked = link_similar(docs, shingle_words=5, similarity=0.8)
+    linked = link_similar(docs, shingle_words=5, similarity=0.8, count_links=False)
     # The near copies grow with the corpus, so they are never broadcast.
     return _without(docs, linked.where(F.col("component_id") != F.col("doc_id")).hint("merge"))
 
