@@ -16,7 +16,7 @@ from wattlake.operators.requests import period_windows
 from wattlake.plans import backup, compaction, history_load, morning
 from wattlake.plans.history_load import LoadPolicy
 from wattlake.plans.writes import insert_absent
-from wattlake.scaling.scratch import scratch_folder
+from wattlake.scaling import scratch
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.formats import CSV
 from wattlake.sources.price_source import RecordedSource
@@ -74,14 +74,13 @@ def test_daily_update_backs_up_stored_hours_too(spark, source, lake):
     assert rows_of(backed_up, "price") == [(26,), (40,)]
 
 
-def test_morning_report_includes_the_load_and_a_rerun_changes_only_new_hours(spark, source, lake):
+def test_morning_report_includes_the_load_and_a_rerun_changes_only_new_hours(spark, source, lake, monkeypatch):
     lake.history.create(history(spark, [("s", DAY, 1, 20.0), ("s", DAY - timedelta(days=30), 0, 15.0)]))
-    scratch = Path(scratch_folder(spark).removeprefix("file:")).parent
-    before = set(scratch.iterdir())
+    monkeypatch.setattr(scratch, "_shared_root", lambda _: lake.path("scratch"))
     for new_hours in (1, 0):
         report = morning.load_and_report(source, lake, AS_OF, threshold=30)
         assert rows_of(report) == [("s", AS_OF, 2, new_hours, 1, 30, 40, 20, pytest.approx(200**0.5), 100)]
-    assert set(scratch.iterdir()) == before
+    assert not list(Path(lake.path("scratch")).iterdir())
 
 
 def test_compaction_drops_copies_merges_files_and_can_be_restarted(spark, lake, monkeypatch):

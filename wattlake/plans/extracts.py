@@ -44,7 +44,7 @@ def fetch_to_archive(source: PriceSource, lake: Lake, period: Period, run_dates:
     ranges = source.fetch_ranges(requests.period_windows(source.series, period))
     days = source.fetch_days(run_dates)
     lake.archive.put(range_entries(ranges).unionByName(day_entries(days)))
-    return requests.request_status(ranges, days)
+    return lake.publish(f"reports/fetches/{period.end}", requests.request_status(ranges, days))
 
 
 @scratch_scope()
