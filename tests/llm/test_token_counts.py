@@ -9,6 +9,7 @@ from wattlake.llm.token_counts import count_tokens
 
 FRAGMENTS = [" ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "'s", "'LL", "'"]
 FRAGMENTS += ["word", "à", "é", "ß", "İ", "ΟΔΟΣ", "日本", "😀", "12", "½", "!?", "\u0301", "<|endoftext|>", "<|endof"]
+FRAGMENTS += ["'re", "'ll", "'l", "t", "ve", "m", "d", "text|>", "\U000323b0"]
 
 
 @pytest.mark.parametrize(
@@ -33,9 +34,12 @@ def test_repeated_rows_rows_without_id_and_empty_tables(spark, tokenizer_dir):
     assert count_tokens(documents(spark, []), path).isEmpty()
 
 
-def test_refuses_a_tokenizer_whose_pre_tokens_span_words(spark, tmp_path):
-    tokenizer = Tokenizer(models.BPE())
+def test_pre_tokens_may_span_words_but_a_pre_tokenizer_is_required(spark, tmp_path):
+    tokenizer, path = Tokenizer(models.WordLevel({"?": 0}, "?")), str(tmp_path / "sentences.json")
+    docs = documents(spark, [(1, "a b, c d")])
+    tokenizer.save(path)
+    with pytest.raises(ValueError, match="no pre-tokenizer"):
+        count_tokens(docs, path)
     tokenizer.pre_tokenizer = pre_tokenizers.Punctuation()
-    tokenizer.save(str(tmp_path / "sentences.json"))
-    with pytest.raises(ValueError, match="white space"):
-        count_tokens(documents(spark, [(1, "a b")]), str(tmp_path / "sentences.json"))
+    tokenizer.save(path)
+    assert rows_of(count_tokens(docs, path)) == [(1, 8, 3)]

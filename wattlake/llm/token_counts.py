@@ -9,9 +9,8 @@ lie. All others are joined through a shuffle, in which none of them can be hot.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from functools import lru_cache, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -20,20 +19,14 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from wattlake.llm.corpus import identified_texts
-from wattlake.llm.kernels.arrays import count_pairs, offsets_of, owners, ranges
-from wattlake.llm.kernels.words import bounded_batches, cut_at, text_bytes
+from wattlake.llm.kernels.arrays import count_pairs, offsets_of, owners
+from wattlake.llm.kernels.pretokens import splitter_for
+from wattlake.llm.kernels.words import bounded_batches
 from wattlake.scaling.scratch import keeps_only_result, materialize
 
-# Longer pre-tokens are not broadcast and longer stretches not cached, which bounds the memory of both.
-_SHORT_BYTES = 64
-_CACHED_STRETCHES = 1 << 18
-# Texts whose pre-tokens show whether a tokenizer looks across the start of white space.
-_PROBES = ["It's 12.5 €,  isn't it?\n\n\tYes  no ", " a b\nc"]
-# No white-space character of Unicode ends in one of these bytes.
-_ENDS_NO_SPACE = ~np.isin(np.arange(256), [chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()])
+_MAX_BROADCAST_PRE_TOKEN_BYTES = 64
 
 
 @keeps_only_result
@@ -45,14 +38,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     have no bytes and no tokens. A repeated row is returned each time, and rows without an id are left out.
 
     At most ``broadcast_pre_tokens`` pre-tokens of at most 64 bytes are broadcast. That never changes a count.
+    A tokenizer without a pre-tokenizer, or whose added tokens depend on their surroundings, is refused.
     """
     context = docs.sparkSession.sparkContext
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    _PreTokenizer(definition).check()
-    tokenizer, texts = context.broadcast(definition), identified_texts(docs)
+    splitter_for(definition)
+    tokenizer = context.broadcast(definition)
+    texts = identified_texts(docs).withColumn("text", F.make_valid_utf8("text"))
 
     vocabulary = materialize(_vocabulary(texts, tokenizer))
-    short = vocabulary.where(F.octet_length("pre_token") <= _SHORT_BYTES)
+    short = vocabulary.where(F.octet_length("pre_token") <= _MAX_BROADCAST_PRE_TOKEN_BYTES)
     frequent = context.broadcast(short.orderBy(F.desc("uses"), "pre_token").limit(broadcast_pre_tokens).toArrow())
     partly_counted = texts.mapInArrow(
         partial(_join_frequent, tokenizer=tokenizer, frequent=frequent),
@@ -69,14 +64,14 @@ def _vocabulary(texts: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
     """Each distinct ``pre_token`` with its ``uses`` in the corpus and its number of ``pieces``."""
 
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = _PreTokenizer(tokenizer.value)
+        splitter = splitter_for(tokenizer.value)
         for batch in bounded_batches(batches):
-            pre_tokens, _, used = splitter.occurrences(batch["text"])
-            yield pa.record_batch({"pre_token": pre_tokens, "uses": np.bincount(used)})
+            uses = splitter.split(batch["text"]).flatten().value_counts()
+            yield pa.record_batch(uses.flatten(), ["pre_token", "uses"])
 
     @F.arrow_udf("long")
     def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        splitter = _PreTokenizer(tokenizer.value)
+        splitter = splitter_for(tokenizer.value)
         for pre_tokens in batches:
             yield pa.array(map(splitter.count_pieces, pre_tokens.to_pylist()), pa.int64())
 
@@ -88,10 +83,12 @@ def _join_frequent(
     batches: Iterator[pa.RecordBatch], tokenizer: Broadcast[str], frequent: Broadcast[pa.Table]
 ) -> Iterator[pa.RecordBatch]:
     """Per document: the tokens ``counted`` from its frequent pre-tokens, and the frequencies of its ``rare`` ones."""
-    splitter, known = _PreTokenizer(tokenizer.value), frequent.value
+    splitter, known = splitter_for(tokenizer.value), frequent.value
     for batch in bounded_batches(batches):
-        pre_tokens, text, used = splitter.occurrences(batch["text"])
-        text, used, frequency = count_pairs(text, used)
+        per_text = splitter.split(batch["text"])
+        numbered = per_text.flatten().dictionary_encode()
+        pre_tokens, text = numbered.dictionary, owners(per_text.value_lengths().to_numpy())
+        text, used, frequency = count_pairs(text, numbered.indices.to_numpy())
         pieces = known["pieces"].take(pc.index_in(pre_tokens, known["pre_token"])).fill_null(0).to_numpy()[used]
         is_rare = pieces == 0
         rare = pa.record_batch({"pre_token": pre_tokens.take(used[is_rare]), "frequency": frequency[is_rare]})
@@ -104,63 +101,3 @@ def _join_frequent(
                 "rare": pa.ListArray.from_arrays(rare_offsets, rare.to_struct_array()),
             }
         )
-
-
-class _PreTokenizer:
-    """A tokenizer's own normaliser and pre-tokenizer, applied once to each distinct stretch of a batch.
-
-    A stretch is a word with the white space before it.
-    """
-
-    def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
-        self.model, self.normalizer, self.pre_tokenizer = tokenizer.model, tokenizer.normalizer, tokenizer.pre_tokenizer
-        self.added = {token.content: token for token in tokenizer.get_added_tokens_decoder().values()}
-        longest_first = map(re.escape, sorted(self.added, key=len, reverse=True))
-        self.around_added = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
-        self.split_cached = lru_cache(_CACHED_STRETCHES)(self.split)
-
-    def check(self) -> None:
-        """Refuse a tokenizer for which stretches cannot be split on their own."""
-        for content, token in self.added.items():
-            if token.lstrip or token.rstrip or token.single_word or token.normalized or len(content.split()) != 1:
-                raise ValueError(f"The added token {content!r} depends on the text around it")
-        if self.pre_tokenizer is None:
-            raise ValueError("The tokenizer has no pre-tokenizer")
-        pre_tokens, _, used = self.occurrences(pa.array(_PROBES))
-        of_whole_texts = [pre_token for text in _PROBES for pre_token in self.split(text.encode())]
-        if pre_tokens.take(used).to_pylist() != of_whole_texts:
-            raise ValueError("The tokenizer's pre-tokens do not end where white space begins")
-
-    def split(self, text: bytes) -> tuple[str, ...]:
-        """The pre-tokens of a text. An added token is one."""
-        pre_tokens = []
-        for part in self.around_added.split(text.decode(errors="replace")):
-            if part in self.added:
-                pre_tokens.append(part)
-            else:
-                normal = self.normalizer.normalize_str(part) if self.normalizer else part
-                pre_tokens += [pre_token for pre_token, _ in self.pre_tokenizer.pre_tokenize_str(normal)]
-        return tuple(pre_tokens)
-
-    def count_pieces(self, pre_token: str) -> int:
-        """The number of tokens that a pre-token is encoded as."""
-        return 1 if pre_token in self.added else len(self.model.tokenize(pre_token))
-
-    def occurrences(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-        """The distinct pre-tokens of some texts, and for each occurrence the number of its text and its pre-token."""
-        data, text_starts = text_bytes(texts)
-        codes = np.frombuffer(data, dtype=np.uint8)
-        spaces = np.flatnonzero((codes == ord(" ")) | (codes == ord("\n")))
-        is_edge = np.zeros(len(data) + 1, dtype=bool)
-        is_edge[spaces] = _ENDS_NO_SPACE[codes[spaces - 1]]
-        is_edge[text_starts] = True
-        edges = np.flatnonzero(is_edge)
-        stretches = cut_at(data, edges).dictionary_encode()
-        distinct = stretches.dictionary.to_numpy(zero_copy_only=False)
-        split = [self.split_cached(text) if len(text) <= _SHORT_BYTES else self.split(text) for text in distinct]
-        lists = pa.array(split, pa.list_(pa.string()))
-        pre_tokens, stretch = lists.flatten().dictionary_encode(), stretches.indices.to_numpy()
-        firsts, counts = lists.offsets.to_numpy()[stretch], lists.value_lengths().to_numpy()[stretch]
-        text = np.repeat(owners(np.diff(np.searchsorted(edges, text_starts))), counts)
-        return pre_tokens.dictionary, text, pre_tokens.indices.to_numpy()[ranges(firsts, counts)]
