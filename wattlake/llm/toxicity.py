@@ -30,6 +30,8 @@ _NO_CUE = _BUCKETS - 1
 _STEM_BYTES = (4, 5, 6, 7, 8)
 # The log-likelihood ratio by which a cue must be more common in toxic text; chance gives it to about 1 in 30,000.
 _MIN_EVIDENCE = 8.0
+# It must also be this many times as common. With many examples even slight differences of everyday words are sure.
+_MIN_LIFT = 2.0
 _STEPS, _LEARNING_RATE, _WEIGHT_DECAY = 300, 0.3, 2e-5
 
 
@@ -79,7 +81,7 @@ def fit_toxicity(
     with scratch_scope():
         toxic = unlabelled.join(sample, "doc_id", "left_semi").select("text").distinct()
         toxic, size = materialize_measured(toxic, texts=F.count("*"))
-        cues = _select_cues(toxic, size["texts"], unlabelled, n_unlabelled, max_cues)
+        cues = _select_cues(toxic, size["texts"], unlabelled, n_unlabelled, prior, max_cues)
         if not len(cues):
             return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
         toxic_features = toxic.select(_features(cues)).toArrow()
@@ -99,14 +101,18 @@ def risk_slopes(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tupl
     return -2 * prior * on_toxic, on_unlabelled
 
 
-def _select_cues(toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, n_unlabelled: int, limit: int) -> np.ndarray:
-    """The cues that most surely occur in a larger share of the toxic texts than of the unlabelled ones."""
+def _select_cues(
+    toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, n_unlabelled: int, prior: float, limit: int
+) -> np.ndarray:
+    """The cues that most surely occur in a much larger share of the toxic texts than of the clean ones."""
     if not n_toxic or not n_unlabelled:
         return np.zeros(0, dtype=np.int64)
     shares = _cue_shares(toxic, n_toxic, "high").join(_cue_shares(unlabelled, n_unlabelled, "usual"), "cue", "left")
     high, usual = F.col("high"), F.coalesce("usual", F.lit(0.5 / (n_unlabelled + 1)))
     evidence = n_toxic * (high * F.log(high / usual) + (1 - high) * F.log((1 - high) / (1 - usual)))
-    best = shares.where((high > usual) & (evidence >= _MIN_EVIDENCE)).orderBy(evidence.desc(), "cue").limit(limit)
+    in_clean = (usual - prior * high) / (1 - prior)
+    telling = shares.where((high >= _MIN_LIFT * in_clean) & (evidence >= _MIN_EVIDENCE))
+    best = telling.orderBy(evidence.desc(), "cue").limit(limit)
     return np.sort(best.toArrow()["cue"].to_numpy())
 
 
