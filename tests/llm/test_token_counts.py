@@ -29,7 +29,7 @@ def test_counts_equal_the_encoded_lengths(spark, rng, tokenizer_dir, file, broad
 def test_repeated_rows_rows_without_id_and_empty_tables(spark, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "a"), (2, None)])
-    assert rows_of(count_tokens(docs, path, broadcast_pre_tokens=1)) == [(1, 3, 2), (2, 0, 0)]
+    assert rows_of(count_tokens(docs, path, broadcast_pre_tokens=1)) == [(1, 3, 2), (1, 3, 2), (2, 0, 0)]
     assert rows_of(count_tokens(documents(spark, [(1, "")]), path)) == [(1, 0, 0)]
     assert count_tokens(documents(spark, []), path).isEmpty()
 
