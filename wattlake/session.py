@@ -17,8 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A response body can have 200 KB, and the reader holds a whole batch of them in memory.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # Some years of monthly partitions are listed faster without a job of their own.
+    # Some years of monthly partitions are listed faster without a job, and daily ones without a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # A load runs some dozen stages, and a stream runs them again and again. Both settings let it reuse
     # their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -38,8 +38,8 @@ class Appended:
 class DatedTable:
     """A folder with one partition per day of ``date_column``. It has one writer at a time.
 
-    A table that only gains rows can have the ``grain`` "month" instead. Each file holds a range of the ``key``,
-    in order. A series' rows thus lie together, which lets reports reduce them before they shuffle. A missing
+    A table that only gains rows can have the ``grain`` "month" instead. Each file is in the order of the ``key``.
+    A series' rows thus lie together, which lets reports reduce them before they shuffle. A missing
     folder reads as an empty table.
     """
 
@@ -122,7 +122,11 @@ class DatedTable:
 
     def create(self, rows: DataFrame, replace: bool = False) -> None:
         """Write the table from a scan. An existing table is an error unless ``replace`` is set."""
-        self._write(self._in_ranges(rows), self.path, "overwrite" if replace else "errorifexists")
+        # Ranges would leave the hundreds of files of sparse old days to one task. Rebalancing splits large days too.
+        dealt = self._in_ranges(rows)
+        if self.partition_column == self.date_column:
+            dealt = rows.select(*self.schema.names).hint("rebalance", self.date_column)
+        self._write(dealt, self.path, "overwrite" if replace else "errorifexists")
 
     def append(self, rows: DataFrame) -> Appended:
         """Add all of the rows or, if the job fails, none.
