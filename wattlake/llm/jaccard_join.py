@@ -72,11 +72,15 @@ def link_similar(
     sets = documents.where(F.col("n_shingles") > 0).groupBy("digest")
     sets = materialize(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
 
+    members = _shared_rare_blocks(sketches, total["blocks"] or 0, sets)
+    # The candidates grow with the corpus, so they are never broadcast.
+    wanted = sets.drop("digest").join(members, "doc_id", "left_semi").hint("merge")
+    candidates = materialize(wanted.join(texts, "doc_id"))
+
     def verify(seats: DataFrame) -> DataFrame:
-        units = seats.join(sets.drop("digest"), "doc_id").join(texts, "doc_id").groupBy("band", "low_tile", "high_tile")
+        units = seats.join(candidates, "doc_id").groupBy("band", "low_tile", "high_tile")
         return materialize(units.applyInArrow(lambda unit: _verify(unit, shingle_words, threshold), _VERIFIED))
 
-    members = _shared_rare_blocks(sketches, total["blocks"] or 0, sets)
     homes = members.groupBy(*_SKETCH, "n_shingles").agg(F.min("first").alias("home"), F.lit(False).alias("connected"))
     tiles = _deal_into_tiles(homes, tile_shingles)
     if count_links or tiles.where(F.col("tiles") > 1).isEmpty():
