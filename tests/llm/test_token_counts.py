@@ -1,6 +1,9 @@
 """Counts from pre-token frequencies equal the lengths of the tokenizer's own encodings."""
 
+from pathlib import Path
+
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.building import rows_of
@@ -26,6 +29,23 @@ def test_counts_equal_the_encoded_lengths(spark, rng, tokenizer_dir, file, broad
     assert rows_of(count_tokens(documents(spark, texts.items()), f"{tokenizer_dir}/{file}", broadcast)) == expected
 
 
+def test_counts_equal_the_lengths_by_sentencepiece(spark, rng, tokenizer_dir):
+    path, fragments = f"{tokenizer_dir}/piece_bpe_32k.model", [*FRAGMENTS, "▁", " " * 19, "<s>", "<unk>", "<0x41>"]
+    jumbles = ["".join(rng.choices(fragments, k=rng.randrange(30))) for _ in range(1500)]
+    texts = numbered(rng, [*jumbles, *ODD_TEXTS, prose(rng, 50_000)])
+    model = SentencePieceProcessor(model_file=path)
+    expected = [(doc_id, len(model.encode(text or ""))) for doc_id, text in sorted(texts.items())]
+    assert rows_of(count_tokens(documents(spark, texts.items()), path, 20), "doc_id", "n_tokens") == expected
+
+
+def test_pieces_that_span_words_are_refused(spark, tmp_path, tokenizer_dir):
+    # The piece is altered for the test, to one of as many bytes.
+    model = Path(tokenizer_dir, "piece_bpe_32k.model").read_bytes().replace("▁because".encode(), "be▁cause".encode())
+    (tmp_path / "phrases.model").write_bytes(model)
+    with pytest.raises(ValueError, match="beyond one word"):
+        count_tokens(documents(spark, [(1, "be cause")]), str(tmp_path / "phrases.model"))
+
+
 def test_repeated_rows_rows_without_id_and_empty_tables(spark, tokenizer_dir):
     path = f"{tokenizer_dir}/byte_bpe_50k.json"
     docs = documents(spark, [(1, "a b"), (1, "a b"), (None, "a"), (2, None)])

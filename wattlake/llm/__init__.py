@@ -1,7 +1,8 @@
 """Preparing a text corpus for training language models: filtering, deduplication, counting and mixing.
 
 Operators take DataFrames and read only the columns that they name, so other columns never clash with theirs.
-A null text counts as an empty one everywhere.
+A null text counts as an empty one everywhere, a text of any length is read whole, and an empty table gives an
+empty result with the usual columns.
 """
 
 import sys

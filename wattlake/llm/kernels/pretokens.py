@@ -9,6 +9,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -20,6 +21,13 @@ _KIND_EXAMPLES = "a1!"
 _SPACE, _UNSEEN = len(_KIND_EXAMPLES), -1
 # The endings that make a pre-token of their own with the apostrophe before them.
 _CONTRACTIONS = ["s", "t", "re", "ve", "m", "ll", "d"]
+# A word with the spaces before it, which SentencePiece writes as this mark.
+_MARKED_WORD = re.compile("▁+[^▁]*|[^▁]+")
+# A word is encoded behind another one, since a model may add a space to the start of a text.
+_LEAD = "a"
+
+# The JSON text of a tokenizer, or the bytes of a SentencePiece model.
+Definition = str | bytes
 
 
 class Splitter:
@@ -113,8 +121,32 @@ class ByteLevelSplitter(Splitter):
         return kinds
 
 
-def splitter_for(definition: str) -> Splitter:
-    """The fastest splitter for the JSON text of a tokenizer."""
+class SentencePieceSplitter:
+    """SentencePiece has no pre-tokenizer, but words serve as pre-tokens if no piece reaches from one into the next."""
+
+    def __init__(self, model: bytes):
+        self.model = SentencePieceProcessor(model_proto=model)
+        self.lead_pieces = len(self.model.encode(_LEAD))
+        for piece in map(self.model.id_to_piece, range(self.model.get_piece_size())):
+            if not _MARKED_WORD.fullmatch(piece):
+                raise ValueError(f"The piece {piece!r} reaches beyond one word")
+
+    def split(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each normalised text."""
+        normalised = map(self.model.normalize, texts.to_pylist())
+        return pa.array(map(_MARKED_WORD.findall, normalised), pa.list_(pa.string()))
+
+    def count_pieces(self, pre_token: str) -> int:
+        """The number of tokens that a word is encoded as."""
+        if not pre_token.startswith("▁"):
+            return len(self.model.encode(pre_token))
+        return len(self.model.encode(_LEAD + pre_token)) - self.lead_pieces
+
+
+def splitter_for(definition: Definition) -> Splitter | SentencePieceSplitter:
+    """The fastest splitter for a tokenizer."""
+    if isinstance(definition, bytes):
+        return SentencePieceSplitter(definition)
     tokenizer = Tokenizer.from_str(definition)
     own = tokenizer.pre_tokenizer
     is_common = isinstance(own, ByteLevel) and own.use_regex and not own.add_prefix_space and not tokenizer.normalizer

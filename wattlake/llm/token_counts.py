@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wattlake.llm.corpus import identified_texts
 from wattlake.llm.kernels.arrays import count_pairs, offsets_of, owners
-from wattlake.llm.kernels.pretokens import splitter_for
+from wattlake.llm.kernels.pretokens import Definition, splitter_for
 from wattlake.llm.kernels.words import bounded_batches
 from wattlake.scaling.scratch import keeps_only_result, materialize
 
@@ -31,17 +31,18 @@ _MAX_BROADCAST_PRE_TOKEN_BYTES = 64
 
 @keeps_only_result
 def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int = 200_000) -> DataFrame:
-    """Per row ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, as the ``tokenizers`` library would count them.
+    """Per row ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, as the tokenizer's own library would count them.
 
-    ``tokenizer_path`` is a tokenizer's JSON file on the submitting machine. No begin or end tokens are added and
-    nothing is truncated; a special token's string inside a text counts as that one token. Null and empty texts
-    have no bytes and no tokens. A repeated row is returned each time, and rows without an id are left out.
+    ``tokenizer_path`` is a file on the submitting machine: a ``.model`` of ``sentencepiece``, or else JSON of
+    ``tokenizers``. No begin or end tokens are added and nothing is truncated. A special token's string inside a text
+    is plain text to the former and one token to the latter. Null and empty texts have no bytes and no tokens. A
+    repeated row is returned each time, and rows without an id are left out.
 
     At most ``broadcast_pre_tokens`` pre-tokens of at most 64 bytes are broadcast. That never changes a count.
-    A tokenizer without a pre-tokenizer, or whose added tokens depend on their surroundings, is refused.
+    A tokenizer is refused if it has no pre-tokens, or if its added tokens depend on their surroundings.
     """
-    context = docs.sparkSession.sparkContext
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    context, file = docs.sparkSession.sparkContext, Path(tokenizer_path)
+    definition = file.read_bytes() if file.suffix == ".model" else file.read_text(encoding="utf-8")
     splitter_for(definition)
     tokenizer = context.broadcast(definition)
     texts = identified_texts(docs).withColumn("text", F.make_valid_utf8("text"))
@@ -60,7 +61,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, broadcast_pre_tokens: int
     return partly_counted.join(rest, "row", "left").select("doc_id", "n_bytes", n_tokens.alias("n_tokens"))
 
 
-def _vocabulary(texts: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
+def _vocabulary(texts: DataFrame, tokenizer: Broadcast[Definition]) -> DataFrame:
     """Each distinct ``pre_token`` with its ``uses`` in the corpus and its number of ``pieces``."""
 
     def count_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,7 +81,7 @@ def _vocabulary(texts: DataFrame, tokenizer: Broadcast[str]) -> DataFrame:
 
 
 def _join_frequent(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast[str], frequent: Broadcast[pa.Table]
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast[Definition], frequent: Broadcast[pa.Table]
 ) -> Iterator[pa.RecordBatch]:
     """Per document: the tokens ``counted`` from its frequent pre-tokens, and the frequencies of its ``rare`` ones."""
     splitter, known = splitter_for(tokenizer.value), frequent.value
