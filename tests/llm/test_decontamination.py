@@ -1,5 +1,7 @@
 """Leaks are the windows that fingerprinting and verifying every single window finds."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -28,10 +30,20 @@ def simhash(shingles):
 def best_window(text, item):
     for start in range(max(1, len(text) - len(item) + 1)):
         window = text[start : start + len(item)]
-        shared = sum(weight for _, weight in set(window) & set(item))
+        shared = sum(weight for _, weight in (Counter(window) & Counter(item)).elements())
         similarity = 2 * shared / sum(weight for _, weight in window + item)
-        if similarity >= 0.8 and (distance := (simhash(window) ^ simhash(item)).bit_count()) <= 14:
-            yield start, distance, similarity
+        if similarity >= 0.8:
+            yield start, (simhash(window) ^ simhash(item)).bit_count(), similarity
+
+
+def all_leaks(texts, items):
+    items = [weighted_shingles(item) for item in items]
+    return [
+        (doc_id, item_id, *max(windows, key=lambda window: window[2]))
+        for doc_id, text in enumerate(map(weighted_shingles, texts))
+        for item_id, item in enumerate(items)
+        if (windows := list(best_window(text, item)))
+    ]
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 20, 2000])
@@ -39,17 +51,31 @@ def test_equals_a_search_of_all_windows(spark, rng, block_bytes):
     items = [prose(rng, rng.choice([9, 20, 21, 40, 70])) for _ in range(12)]
     leaked = [edited(rng, rng.choice(items), rng.randrange(4)) for _ in range(80)]
     texts = [f"{prose(rng, rng.randrange(30))} {item} {prose(rng, rng.randrange(3))}" for item in leaked] + leaked[:20]
-    expected = [
-        (doc_id, item_id, *max(windows, key=lambda window: window[2]))
-        for doc_id, text in enumerate(map(weighted_shingles, texts))
-        for item_id, item in enumerate(map(weighted_shingles, items))
-        if (windows := list(best_window(text, item)))
-    ]
+    expected = all_leaks(texts, items)
     assert sum(similarity < 1 for *_, similarity in expected) > 10
     leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), block_bytes=block_bytes)
     assert rows_of(leaks) == expected
 
 
+def test_finds_edited_items_whose_fingerprints_are_far_off(spark, rng):
+    # The items and their edits are made up for the test.
+    items = [prose(rng, 32) for _ in range(6)]
+    texts = [" ".join([*words[:at], "x", *words[at + 1 :]]) for words in map(str.split, items) for at in range(32)]
+    expected = all_leaks(texts, items)
+    assert sum(distance > 14 for *_, distance, _ in expected) > 5
+    assert rows_of(find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))) == expected
+
+
+def test_items_that_share_or_repeat_shingles(spark, rng):
+    # The items and their edits are made up for the test.
+    opening, refrain = prose(rng, 30), prose(rng, 3)
+    items = [f"{opening} {prose(rng, length)}" for length in (1, 4, 4, 20)]
+    items += [" ".join([refrain] * times + [prose(rng, 2)]) for times in (4, 9, 9)]
+    texts = [edited(rng, f"{rng.choice(items)} {rng.choice(items)}", rng.randrange(4)) for _ in range(60)] + [opening]
+    leaks = find_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)))
+    assert rows_of(leaks) == all_leaks(texts, items)
+
+
 def test_catches_disguised_items_and_spares_the_rest(spark, rng):
     item = prose(rng, 30) + " straße"
     caught = [item.upper(), "“" + item.replace(" ", ",\n") + "”", f"{prose(rng, 200_000)} {item}"]

@@ -1,16 +1,16 @@
-"""Finding benchmark items inside documents, by the SimHash of item-sized windows.
+"""Finding benchmark items inside documents, by the weighted shingles of item-sized windows.
 
-A window as long as an item slides over every document, word by word. Its fingerprint is looked up among those of
-the items of that length, in an index that misses none within a Hamming radius. The exact weighted similarity of the
-shingles then decides. A window is not fingerprinted if so little of it occurs anywhere in the benchmark that it
-could not pass that decision, which saves nearly all the work and changes no result.
+A window as long as an item slides over every document, word by word, and the exact weighted similarity of the shingles
+decides. A window is passed over only if it cannot reach that similarity: too little of it occurs anywhere in the
+benchmark, it has none of the item's rarest shingles, or too little of it occurs in the item. That saves nearly all the
+work and changes no result. SimHash distances are reported but decide nothing, as similar windows can lie far apart.
 
 The benchmark goes to the documents, in blocks of bounded size; the documents are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from wattlake.llm.corpus import identified_texts
-from wattlake.llm.kernels.arrays import merge_spans, offsets_of, ranges
-from wattlake.llm.kernels.simhash import HammingIndex, window_fingerprints
+from wattlake.llm.kernels.arrays import changes, merge_spans, offsets_of, owners, ranges
+from wattlake.llm.kernels.simhash import window_fingerprints
 from wattlake.llm.kernels.words import bounded_batches, split_terms
 from wattlake.scaling.ranking import running_total_in_slices
 from wattlake.scaling.scratch import keeps_only_result, materialize, materialize_measured
@@ -42,7 +42,6 @@ _MAX_WORD_WEIGHT = 12
 # What an item's index entries add to a block, in bytes of text that would take the same memory.
 _ITEM_BYTES = 100
 _FILTER_BITS = 24
-_WINDOWS_AT_ONCE = 1 << 14
 
 
 @keeps_only_result
@@ -51,16 +50,15 @@ def find_leaks(
     benchmark: DataFrame,
     shingle_words: int = 5,
     similarity: float = 0.8,
-    radius: int = 14,
     block_bytes: int = 8 << 20,
 ) -> DataFrame:
     """The pairs of a document and a benchmark item (``item_id``, ``text``) that it contains, or nearly so.
 
     Words are runs of letters and digits in lower case, so case, punctuation and layout hide nothing. A shingle weighs
     as much as its words are long. The similarity of a window and an item is the weight that they share over their
-    mean weight. It must reach ``similarity``, with fingerprints that differ in at most ``radius`` of 64 bits.
+    mean weight. Every pair with a window that reaches ``similarity`` is found.
 
-    Returns ``doc_id``, ``item_id`` and, of the best and then earliest window, its first word ``start``, its Hamming
+    Returns ``doc_id``, ``item_id`` and, of the best and then earliest window, its first word ``start``, its SimHash
     ``distance`` and its ``similarity``. A document shorter than an item is one window. An item shorter than a shingle
     matches only a document of the same words, and a null or wordless text matches nothing. Repeated rows count once,
     and documents without an id are left out.
@@ -70,7 +68,7 @@ def find_leaks(
     texts, found = identified_texts(docs), []
     for items in _blocks_of(benchmark, block_bytes):
         block = docs.sparkSession.sparkContext.broadcast(items)
-        search = partial(_search, block, shingle_words, similarity, radius)
+        search = partial(_search, block, shingle_words, similarity)
         found.append(materialize(texts.mapInArrow(search, from_arrow_schema(_LEAKS))))
         block.destroy()
     return reduce(DataFrame.union, found).distinct()
@@ -87,9 +85,9 @@ def _blocks_of(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 
 def _search(
-    items: Broadcast[pa.Table], shingle_words: int, similarity: float, radius: int, batches: Iterator[pa.RecordBatch]
+    items: Broadcast[pa.Table], shingle_words: int, similarity: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    benchmark = _Benchmark(_Shingles(items.value["text"].combine_chunks(), shingle_words), similarity, radius)
+    benchmark = _Benchmark(_Shingles(items.value["text"].combine_chunks(), shingle_words), similarity)
     item_ids = items.value["item_id"].to_pylist()
     for batch in bounded_batches(batches):
         doc_ids = batch["doc_id"].to_pylist()
@@ -113,8 +111,8 @@ class _Shingles:
     def text_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, "right") - 1
 
-    def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        return window_fingerprints(self.hashes, self.weights, starts, ends)
+    def fingerprint(self, start: int, end: int) -> int:
+        return int(window_fingerprints(self.hashes, self.weights, np.array([start]), np.array([end]))[0])
 
     def bag(self, start: int, end: int) -> Counter:
         """The whole weight of each distinct shingle in a window."""
@@ -125,49 +123,91 @@ class _Shingles:
 
 
 class _Benchmark:
-    """A block of items, with one Hamming index for each item length."""
+    """A block of items, with one index of their rarest shingles for each item length."""
 
-    def __init__(self, items: _Shingles, similarity: float, radius: int):
+    def __init__(self, items: _Shingles, similarity: float):
         self.items, self.similarity = items, similarity
         self.may_hold = np.zeros(1 << _FILTER_BITS, dtype=bool)
         self.may_hold[_filter_slots(items.hashes)] = True
+        self.item_weights = np.diff(items.weight_before[items.offsets])
+        rare = self._rarest_shingles()
+        rare = rare[np.argsort(items.hashes[rare])]
+        holders = items.text_at(rare)
         self.by_length = {}
         for length in np.unique(items.counts[items.counts > 0]):
-            numbers = np.flatnonzero(items.counts == length)
-            starts = items.offsets[numbers]
-            lightest = (items.weight_before[starts + length] - items.weight_before[starts]).min()
-            index = HammingIndex(items.fingerprints(starts, starts + length), radius)
-            self.by_length[length] = numbers, lightest, index
+            lightest, own = self.item_weights[items.counts == length].min(), items.counts[holders] == length
+            self.by_length[length] = lightest, items.hashes[rare[own]], holders[own]
 
     def best_matches(self, docs: _Shingles) -> dict[tuple[int, int], dict]:
         """The best verified window for each pair of a text's number and an item's."""
-        best = {}
-        for candidates in self._candidates(docs):
-            for text, item, start, end, distance in zip(*(column.tolist() for column in candidates), strict=True):
-                to_beat = best.get((text, item), {"similarity": 0})["similarity"]
-                if to_beat == 1:
-                    continue
-                window, wanted = docs.bag(start, end), self.items.bag(*self.items.offsets[item : item + 2])
-                similarity = 2 * (window & wanted).total() / (window.total() + wanted.total())
-                if similarity >= self.similarity and similarity > to_beat:
-                    first_word = start - docs.offsets[text]
-                    best[text, item] = {"start": first_word, "distance": distance, "similarity": similarity}
-        return best
-
-    def _candidates(self, docs: _Shingles) -> Iterator[tuple[np.ndarray, ...]]:
-        """Columns of text, item, window start, window end and distance, for all fingerprints within the radius."""
+        matches = {}
+        for item, starts, ends in self._candidates(docs):
+            span = self.items.offsets[item : item + 2]
+            for text, (similarity, start, end) in self._best_windows(docs, item, starts, ends).items():
+                first_word = start - docs.offsets[text]
+                distance = (docs.fingerprint(start, end) ^ self.items.fingerprint(*span)).bit_count()
+                matches[text, item] = {"start": first_word, "distance": distance, "similarity": similarity}
+        return matches
+
+    def _rarest_shingles(self) -> np.ndarray:
+        """The places of so many of each item's rarest shingles that a window with none of them is not similar enough.
+
+        A window weighs at least what it shares, so similarity ``s`` takes ``s / (2 - s)`` of the item's weight.
+        """
+        items, item = self.items, owners(self.items.counts)
+        _, shingle, frequency = np.unique(items.hashes, return_inverse=True, return_counts=True)
+        common_first = np.lexsort((-frequency[shingle], item))
+        so_far = np.cumsum(items.weights[common_first]) - items.weight_before[items.offsets[item]]
+        return common_first[2 * so_far / (so_far + self.item_weights[item]) >= self.similarity]
+
+    def _candidates(self, docs: _Shingles) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each item that may occur, with the starts and ends of windows among which are all that are similar to it."""
         is_known = self.may_hold[_filter_slots(docs.hashes)]
         known, known_before = np.flatnonzero(is_known), offsets_of(docs.weights * is_known)
-        for length, (numbers, lightest, index) in self.by_length.items():
+        for length, (lightest, rare, holders) in self.by_length.items():
             starts, ends = _windows_over(docs, known, length)
             weights = docs.weight_before[ends] - docs.weight_before[starts]
-            at_best = 2 * (known_before[ends] - known_before[starts]) / (weights + lightest)
-            hopeful = np.flatnonzero(at_best >= self.similarity)
-            for first in range(0, len(hopeful), _WINDOWS_AT_ONCE):
-                some = hopeful[first : first + _WINDOWS_AT_ONCE]
-                probe, entry, distances = index.within_radius(docs.fingerprints(starts[some], ends[some]))
-                near = some[probe]
-                yield docs.text_at(starts[near]), numbers[entry], starts[near], ends[near], distances
+            hopeful = 2 * (known_before[ends] - known_before[starts]) / (weights + lightest) >= self.similarity
+            places = _places_in(starts[hopeful], ends[hopeful])
+            firsts = np.searchsorted(rare, docs.hashes[places])
+            counts = np.searchsorted(rare, docs.hashes[places], "right") - firsts
+            hits = np.flatnonzero(counts)
+            hits = hits[np.argsort(firsts[hits])]
+            edges = np.flatnonzero(changes(firsts[hits]))
+            # Items with the same shingle share one array of its places, so the pairs are never all in memory.
+            places_of = defaultdict(list)
+            for hit, alike in zip(hits[edges], np.split(places[hits], edges)[1:], strict=True):
+                for item in set(holders[firsts[hit] : firsts[hit] + counts[hit]].tolist()):
+                    places_of[item].append(alike)
+            for item, own in places_of.items():
+                yield item, *_windows_over(docs, np.concatenate(own), length)
+
+    def _best_windows(self, docs: _Shingles, item: int, starts: np.ndarray, ends: np.ndarray) -> dict[int, tuple]:
+        """For each text that holds the item, the similarity, start and end of its best and then earliest window."""
+        first, last = self.items.offsets[item : item + 2]
+        places = _places_in(starts, ends)
+        shared_before = offsets_of(docs.weights[places] * np.isin(docs.hashes[places], self.items.hashes[first:last]))
+        shared = shared_before[np.searchsorted(places, ends)] - shared_before[np.searchsorted(places, starts)]
+        # This is too high only where a window repeats a shingle more often than the item does.
+        at_best = 2 * shared / (docs.weight_before[ends] - docs.weight_before[starts] + self.item_weights[item])
+        order = np.flatnonzero(at_best >= self.similarity)
+        order = order[np.argsort(-at_best[order], kind="stable")]
+        windows = docs.text_at(starts[order]), starts[order], ends[order], at_best[order]
+        best, wanted = {}, self.items.bag(first, last)
+        for text, start, end, bound in zip(*(column.tolist() for column in windows), strict=True):
+            to_beat = (best[text][0], -best[text][1]) if text in best else (0, 0)
+            if (bound, -start) > to_beat:
+                window = docs.bag(start, end)
+                similarity = 2 * (window & wanted).total() / (window.total() + wanted.total())
+                if similarity >= self.similarity and (similarity, -start) > to_beat:
+                    best[text] = similarity, start, end
+        return best
+
+
+def _places_in(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The places that lie in any of the windows, in order."""
+    firsts, lasts = merge_spans(starts, ends)
+    return ranges(firsts, lasts - firsts)
 
 
 def _filter_slots(hashes: np.ndarray) -> np.ndarray:
