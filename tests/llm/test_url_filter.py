@@ -41,6 +41,20 @@ def test_unseen_urls_are_judged_by_their_template(spark, settings, limits):
     assert_native(judged)
 
 
+@pytest.mark.parametrize("shared", [5, 2000])
+def test_a_bad_branch_stands_out_at_any_depth(spark, shared):
+    trunk, wildcards = "https://site.test/files" + "/a" * shared, "/files" + "/*" * shared
+    rows = [(f"{trunk}/{leaf}/{word}", leaf == "ads") for leaf in ("ads", "news") for word in VOCABULARY[:30]]
+    rows += [(f"https://site.test/help/{word}", False) for word in VOCABULARY[:30]]
+    expected = {
+        f"{trunk}/ads/unheard-of": (f"{wildcards}/ads/*", "block"),
+        f"{trunk}/news/unheard-of": (f"{wildcards}/news/*", "allow"),
+        "https://site.test/help/unheard-of": ("/help/*", "allow"),
+    }
+    judged = learn_templates(labelled(spark, rows)).judge(pages(spark, enumerate(expected)))
+    assert [row[1:] for row in rows_of(judged, "page_id", "template", "verdict")] == list(expected.values())
+
+
 def test_parsing_and_the_longest_rule(spark):
     expected = {
         "https://WWW.Example.ORG/es/1?q=/x#y": ("www.example.org", "/es/1", "example.org/es/", "block"),

@@ -51,9 +51,13 @@ class Rule:
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """The named ``branches`` of each level, and the smoothed share of bad pages of templates, hosts and all pages."""
+    """The named ``branches`` by level, and the smoothed share of bad pages of templates, hosts and all pages.
 
-    branches: list[Lookup]
+    The tree has ``depth`` levels. Those that are not in ``branches`` have only the wildcard.
+    """
+
+    branches: dict[int, Lookup]
+    depth: int
     templates: Lookup
     hosts: Lookup
     overall_purity: float
@@ -70,9 +74,10 @@ class TemplateTree:
         """
         urls = materialize(_parse(pages, "page_id"))
         shapes = urls.groupBy("host", "segments").count().withColumn("template", F.lit(""))
-        for depth, named in enumerate(self.branches):
-            shapes = _descend(shapes, depth, named)
-        shapes = self.templates.join_to(_finish(shapes, len(self.branches)), "left").drop("pages")
+        done = 0
+        for depth, named in self.branches.items():
+            shapes, done = _descend(shapes, done, depth, named), depth + 1
+        shapes = self.templates.join_to(_finish(shapes, done, self.depth), "left").drop("pages")
         purity = F.coalesce("purity", "host_purity", F.lit(self.overall_purity))
         rated = Lookup(self.hosts.join_to(shapes, "left").withColumn("purity", purity), ["host", "segments"], "count")
 
@@ -91,14 +96,14 @@ class TemplateTree:
 
 
 def learn_templates(
-    pages: DataFrame, max_depth: int = 6, min_labelled: int = 5, z_score: float = 3.0, smoothing: float = 4.0
+    pages: DataFrame, *, min_labelled: int = 5, z_score: float = 3.0, smoothing: float = 4.0
 ) -> TemplateTree:
     """Build the tree from every ``url`` and its label ``bad``, which is null for an unlabelled page.
 
     A branch stands out if it has ``min_labelled`` labelled pages and its share of bad ones is ``z_score`` standard
-    errors from its siblings'. Whatever lies below ``max_depth`` segments is one branch, ``**``. A template's share is
-    smoothed with ``smoothing`` pages' worth of its host's share, and that in turn with the share among all pages.
-    Without any labels every purity is 0.
+    errors from its siblings'. The tree is as deep as the longest path; what a later URL has beyond that is ``**``.
+    A template's share is smoothed with ``smoothing`` pages' worth of its host's share, and that in turn with the share
+    among all pages. Without any labels every purity is 0.
     """
     counts = [F.count("*").alias("pages"), F.count("bad").alias("labelled"), F.count_if("bad").alias("bad")]
     shapes, total = materialize_measured(
@@ -106,10 +111,13 @@ def learn_templates(
         depth=F.max(F.size("segments")),
         purity=F.try_divide(F.sum("bad"), F.sum("labelled")),
     )
-    branches = []
-    for depth in range(min(max_depth, total["depth"] or 0)):
-        branches.append(_named_branches(shapes, depth, min_labelled, z_score))
-        shapes = _descend(shapes, depth, branches[-1])
+    branches, done, levels = {}, 0, total["depth"] or 0
+    while done < levels:
+        distinct, depth = _next_distinct(shapes, done, min_labelled, z_score)
+        if depth is None:
+            break
+        branches[depth] = _named_branches(distinct, z_score)
+        shapes, done = _descend(shapes, done, depth, branches[depth]), depth + 1
 
     def smoothed(prior: Column) -> Column:
         return (F.col("bad") + smoothing * prior) / (F.col("labelled") + smoothing)
@@ -117,9 +125,9 @@ def learn_templates(
     overall = total["purity"] or 0.0
     per_host = _summed(shapes, "host").select("host", "pages", smoothed(F.lit(overall)).alias("host_purity"))
     hosts = Lookup(per_host.withColumnRenamed("pages", "host_pages"), ["host"], "host_pages")
-    per_template = hosts.join_to(_summed(_finish(shapes, len(branches)), *_NODE))
+    per_template = hosts.join_to(_summed(_finish(shapes, done, levels), *_NODE))
     templates = per_template.select(*_NODE, "pages", smoothed(F.col("host_purity")).alias("purity"))
-    return TemplateTree(branches, Lookup(templates, _NODE, "pages"), hosts, overall)
+    return TemplateTree(branches, levels, Lookup(templates, _NODE, "pages"), hosts, overall)
 
 
 def url_path(url: Column | str) -> Column:
@@ -151,22 +159,31 @@ def _differs(other_bad: Column, other_labelled: Column, z_score: float) -> Colum
     return gap * gap > z_score**2 * variance
 
 
-def _named_branches(shapes: DataFrame, depth: int, min_labelled: int, z_score: float) -> Lookup:
-    """The segments of one level that stand out, each with the ``branch`` that it shares with similar siblings.
+def _next_distinct(shapes: DataFrame, done: int, min_labelled: int, z_score: float) -> tuple[DataFrame, int | None]:
+    """The segments that stand out at the first level from ``done`` on that has any, and that level.
 
-    A merged branch is named after its first segment and the number of others, as in ``tag|+2``.
+    Down to there every branch is the wildcard and no node splits, so all levels can be tested in one pass.
     """
-    reaching = shapes.withColumn("segment", F.get("segments", depth)).dropna(subset="segment")
-    children = _summed(reaching, *_NODE, "segment")
-    parents = _summed(children, *_NODE).withColumnsRenamed({name: f"all_{name}" for name in _COUNTS})
+    level = [*_NODE, "depth"]
+    reaching = shapes.select(*_NODE, *_COUNTS, F.posexplode("segments").alias("depth", "segment"))
+    children = _summed(reaching.where(F.col("depth") >= done), *level, "segment")
+    parents = _summed(children, *level).withColumnsRenamed({name: f"all_{name}" for name in _COUNTS})
     from_siblings = _differs(F.col("all_bad") - F.col("bad"), F.col("all_labelled") - F.col("labelled"), z_score)
-    distinct = materialize(
-        Lookup(parents, _NODE, "all_pages")
+    distinct, first = materialize_measured(
+        Lookup(parents.where(F.col("all_labelled") >= min_labelled), level, "all_pages")
         .join_to(children.where(F.col("labelled") >= min_labelled))
         .where(from_siblings)
-        .withColumn("bin", F.floor(_SHARE_BINS * F.col("bad") / F.col("labelled")))
+        .withColumn("bin", F.floor(_SHARE_BINS * F.col("bad") / F.col("labelled"))),
+        depth=F.min("depth"),
     )
+    return distinct.where(F.col("depth") == first["depth"]), first["depth"]
+
 
+def _named_branches(distinct: DataFrame, z_score: float) -> Lookup:
+    """The segments of one level that stand out, each with the ``branch`` that it shares with similar siblings.
+
+    A merged branch is named after its first segment and the number of others, as in ``tag|+2``.
+    """
     members = [F.min("segment").alias("first"), F.count("*").alias("members")]
     bins = distinct.groupBy(*_NODE, "bin").agg(*members, *(F.sum(name).alias(name) for name in ("labelled", "bad")))
     rising, cluster = Window.partitionBy(*_NODE).orderBy("bin"), Window.partitionBy(*_NODE, "cluster")
@@ -182,13 +199,20 @@ def _named_branches(shapes: DataFrame, depth: int, min_labelled: int, z_score: f
     return Lookup(segments, [*_NODE, "segment"], "branch_pages")
 
 
-def _descend(shapes: DataFrame, depth: int, named: Lookup) -> DataFrame:
-    """Extend the ``template`` of each path that reaches a level by its branch there."""
+def _descend(shapes: DataFrame, done: int, depth: int, named: Lookup) -> DataFrame:
+    """Extend each ``template`` of ``done`` levels by wildcards down to a level, and by its path's branch there."""
     stepped = named.join_to(shapes.withColumn("segment", F.get("segments", depth)), "left")
     branch = F.when(F.col("segment").isNotNull(), F.coalesce("branch", F.lit("*")))
-    return materialize(stepped.withColumn("template", F.concat_ws("/", "template", branch)).select(*shapes.columns))
+    template = F.concat_ws("/", _with_wildcards(done, depth), branch)
+    return materialize(stepped.withColumn("template", template).select(*shapes.columns))
 
 
-def _finish(shapes: DataFrame, levels: int) -> DataFrame:
+def _finish(shapes: DataFrame, done: int, levels: int) -> DataFrame:
     rest = F.when(F.size("segments") > levels, "/**").when(F.size("segments") == 0, "/")
-    return shapes.withColumn("template", F.concat_ws("", "template", rest))
+    return shapes.withColumn("template", F.concat_ws("", _with_wildcards(done, levels), rest))
+
+
+def _with_wildcards(done: int, depth: int) -> Column:
+    """The ``template`` with a wildcard for each segment from ``done`` up to ``depth``."""
+    skipped = F.greatest(F.least(F.size("segments"), F.lit(depth)) - done, F.lit(0))
+    return F.concat("template", F.repeat(F.lit("/*"), skipped))
