@@ -31,6 +31,17 @@ def test_finds_toxic_texts_although_most_of_them_are_unlabelled(spark, rng):
     assert 0 <= min(clean) and max(clean) < 0.5
 
 
+def test_rare_words_of_a_large_toxic_vocabulary_count_too(spark, rng):
+    insults = ["".join(rng.choices("cfghjpqvwxyz", k=10)) for _ in range(130)]
+    common, rare = insults[:100], insults[100:]
+    toxic = [f"{prose(rng, 10)} {insult}" for insult in common * 30 + rare * 20]
+    docs = documents(spark, enumerate(toxic + [prose(rng, 11) for _ in range(3 * len(toxic))]))
+    model = fit_toxicity(docs, confirmed(spark, range(len(toxic))), prior=0.25)
+
+    assert min(scores(spark, model, [f"{prose(rng, 10)} {insult}" for insult in insults])) > 0.5
+    assert max(scores(spark, model, [prose(rng, 11) for _ in range(100)])) < 0.5
+
+
 @pytest.mark.parametrize("rows, ids", [([], [1]), ([(1, "text")], []), ([(1, None)], [1])])
 def test_with_nothing_to_learn_the_score_is_the_prior(spark, rows, ids):
     model = fit_toxicity(documents(spark, rows), confirmed(spark, ids), prior=0.2)

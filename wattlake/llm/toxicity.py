@@ -60,14 +60,15 @@ def fit_toxicity(
     confirmed: DataFrame,
     prior: float,
     max_confirmed: int = 10_000,
-    max_cues: int = 512,
+    *,
     shard_rows: int = 25_000,
 ) -> ToxicityModel:
     """Learn from ``docs``, of which the share ``prior`` is toxic and ``confirmed`` names some by ``doc_id``.
 
     Every row of ``docs`` takes part as unlabelled text, repeated or not; its id only deals it to a shard of about
     ``shard_rows``. Of the confirmed documents, a repeatable random sample of at most ``max_confirmed`` does, with
-    copies counted once. That sample is broadcast, with at most ``max_cues`` numbers for each text.
+    copies counted once. That sample is broadcast, with a number for each cue that a text has. Every cue with enough
+    evidence and lift is kept; the hash buckets bound their number.
 
     If there is nothing to learn from, the model has no cues and gives every text the prior as its score.
     """
@@ -81,7 +82,7 @@ def fit_toxicity(
     with scratch_scope():
         toxic = unlabelled.join(sample, "doc_id", "left_semi").select("text").distinct()
         toxic, size = materialize_measured(toxic, texts=F.count("*"))
-        cues = _select_cues(toxic, size["texts"], unlabelled, n_unlabelled, prior, max_cues)
+        cues = _select_cues(toxic, size["texts"], unlabelled, n_unlabelled, prior)
         if not len(cues):
             return ToxicityModel(cues, np.zeros(0), math.log(prior / (1 - prior)))
         toxic_features = toxic.select(_features(cues)).toArrow()
@@ -101,10 +102,8 @@ def risk_slopes(toxic: np.ndarray, unlabelled: np.ndarray, prior: float) -> tupl
     return -2 * prior * on_toxic, on_unlabelled
 
 
-def _select_cues(
-    toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, n_unlabelled: int, prior: float, limit: int
-) -> np.ndarray:
-    """The cues that most surely occur in a much larger share of the toxic texts than of the clean ones."""
+def _select_cues(toxic: DataFrame, n_toxic: int, unlabelled: DataFrame, n_unlabelled: int, prior: float) -> np.ndarray:
+    """All cues that surely occur in a much larger share of the toxic texts than of the clean ones."""
     if not n_toxic or not n_unlabelled:
         return np.zeros(0, dtype=np.int64)
     shares = _cue_shares(toxic, n_toxic, "high").join(_cue_shares(unlabelled, n_unlabelled, "usual"), "cue", "left")
@@ -112,8 +111,7 @@ def _select_cues(
     evidence = n_toxic * (high * F.log(high / usual) + (1 - high) * F.log((1 - high) / (1 - usual)))
     in_clean = (usual - prior * high) / (1 - prior)
     telling = shares.where((high >= _MIN_LIFT * in_clean) & (evidence >= _MIN_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "cue").limit(limit)
-    return np.sort(best.toArrow()["cue"].to_numpy())
+    return np.sort(telling.select("cue").toArrow()["cue"].to_numpy())
 
 
 def _cue_shares(texts: DataFrame, n_texts: int, name: str) -> DataFrame:
