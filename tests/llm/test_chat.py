@@ -51,7 +51,33 @@ def test_a_long_conversation_continues_in_parts_and_loses_no_turn(spark, setting
     assert len(samples) == 30 * 3
     for sample in samples:
         own = [text for _, turn, _, name, text in rows if turn // 20 == sample.part and name == sample.speaker]
-        assert trained(sample) == own and len(sample.turn_mask) == 20
+        assert trained(sample) == own and len(sample.turn_mask) == 20 + (sample.part > 0)
+
+
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS])
+def test_later_parts_open_with_the_instructions_and_the_question(spark, settings, limits):
+    said = [(None, "Brief."), ("A", "Ask 1"), ("B", "Say 1"), ("B", "Say 2"), ("B", "Say 3"), ("A", "Ask 2")]
+    said += [(None, "Brief."), (None, "Rhyme."), ("B", "Say 4")]
+    rows = [(1, turn, "user" if name else "system", name, text) for turn, (name, text) in enumerate(said)]
+    rows += [(2, 0, "user", "A", "w" * 500), (2, 1, "user", "B", "Yes")]
+    with settings(limits):
+        samples = rotate_perspectives(turns(spark, rows).repartition(3), "name", part_chars=92).collect()
+
+    def shown(sample):
+        texts = [turn.split("\n")[1].removesuffix(TURN_END) for turn in sample.text.split(TURN_START)[1:]]
+        assert [text for text, has_loss in zip(texts, sample.turn_mask, strict=True) if has_loss] == trained(sample)
+        return texts, trained(sample)
+
+    assert {(sample.conv_id, sample.part, sample.speaker): shown(sample) for sample in samples} == {
+        (1, 0, "A"): (["Brief.", "Ask 1"], ["Ask 1"]),
+        (1, 1, "B"): (["Brief.", "Ask 1", "Say 1", "Say 2"], ["Say 1", "Say 2"]),
+        (1, 2, "A"): (["Brief.", "Say 2", "Say 3", "Ask 2"], ["Ask 2"]),
+        (1, 2, "B"): (["Brief.", "Say 2", "Say 3", "Ask 2"], ["Say 3"]),
+        (1, 3, None): (["Brief.", "Ask 2", "Brief.", "Rhyme."], []),
+        (1, 4, "B"): (["Ask 2", "Brief.", "Rhyme.", "Say 4"], ["Say 4"]),
+        (2, 0, "A"): (["w" * 500], ["w" * 500]),
+        (2, 5, "B"): (["w" * 500, "Yes"], ["Yes"]),
+    }
 
 
 def test_odd_rows(spark):

@@ -14,12 +14,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from tokenizers import Tokenizer
 
 from wattlake.scaling.ranking import running_total_in_slices, running_total_in_window
+from wattlake.scaling.scratch import materialize
 from wattlake.scaling.skew import by_group_size
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -39,6 +40,7 @@ _SAMPLES = pa.schema(
 )
 _TOKENS = pa.struct({"input_ids": pa.list_(pa.int32()), "loss_mask": pa.list_(pa.bool_())})
 _SAMPLES_PER_BATCH = 256
+_TURN = ["weight_before", "speaker", "text", "repeated"]
 
 
 def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int = 1 << 17) -> DataFrame:
@@ -50,7 +52,9 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int
     and the half-open character ``loss_spans`` of those turns, each with its end marker and without its header.
 
     A conversation longer than ``part_chars`` continues in further parts, cut between turns, each rendered for those
-    who speak in it. A part in which nobody speaks gives one sample with a null speaker and no loss.
+    who speak in it. A part in which nobody speaks gives one sample with a null speaker and no loss. A later part opens
+    with every different system turn so far and the last spoken turn, so that a reply keeps its instructions and its
+    question. These repeats carry no loss and do not count towards ``part_chars``.
 
     Turns are ordered by ``turn``, with null last and ties by speaker and then a hash of the text. Repeated rows are
     all rendered. A null text is empty, a null speaker is ``unknown``, and rows without ``conv_id`` are left out.
@@ -68,11 +72,12 @@ def rotate_perspectives(turns: DataFrame, speaker: str = "role", part_chars: int
     length = (F.length("text") + F.zeroifnull(F.length("speaker")) + _FRAME_CHARS).cast("long")
     in_order = {"keys": ["conv_id"], "order": ["unnumbered", "turn", "speaker", "text_hash"], "weight": length}
     small, large = (partial(total, **in_order) for total in (running_total_in_window, running_total_in_slices))
-    parts = (
-        by_group_size(rows, ["conv_id"], small, large)
-        .groupBy("conv_id", F.floor(F.col("weight_before") / part_chars).alias("part"))
-        .agg(F.sort_array(F.collect_list(F.struct("weight_before", "speaker", "text"))).alias("turns"))
+    placed = by_group_size(rows, ["conv_id"], small, large).withColumns(
+        {"part": F.floor(F.col("weight_before") / part_chars), "repeated": F.lit(False)}
     )
+    fits = F.col("group_weight") <= part_chars
+    split = materialize(placed.where(~fits).select("conv_id", "part", *_TURN))
+    parts = _gather(placed.where(fits)).union(_gather(split.unionByName(_repeated_turns(split))))
     return parts.mapInArrow(_render_parts, from_arrow_schema(_SAMPLES))
 
 
@@ -96,13 +101,31 @@ def with_token_masks(samples: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumns({field.name: F.col("input_ids")[field.name] for field in _TOKENS})
 
 
+def _gather(placed: DataFrame) -> DataFrame:
+    return placed.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list(F.struct(*_TURN))).alias("turns"))
+
+
+def _repeated_turns(placed: DataFrame) -> DataFrame:
+    """For each part, the last earlier turn of each kind. Spoken turns are one kind, and each system text is another."""
+    kind = F.when(F.col("speaker").isNull(), F.col("text")).alias("kind")
+    next_of_kind = F.lead("since").over(Window.partitionBy("conv_id", "kind").orderBy("since"))
+    lasts = (
+        placed.groupBy("conv_id", kind, F.col("part").alias("since"))
+        .agg(F.max(F.struct("weight_before", "speaker", "text")).alias("last"))
+        .withColumn("until", next_of_kind)
+    )
+    is_current = (F.col("since") < F.col("part")) & (F.col("part") <= F.coalesce("until", "part"))
+    repeats = placed.select("conv_id", "part").distinct().join(lasts, "conv_id").where(is_current)
+    return repeats.select("conv_id", "part", "last.*", F.lit(True).alias("repeated"))
+
+
 def _render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     samples = []
     for batch in batches:
         for row in batch.to_struct_array():
             part = row.as_py()
-            turns = [(turn["speaker"], turn["text"].replace("<|", "< |")) for turn in part.pop("turns")]
-            for speaker in sorted({speaker for speaker, _ in turns} - {None}) or [None]:
+            turns = [(t["speaker"], t["text"].replace("<|", "< |"), t["repeated"]) for t in part.pop("turns")]
+            for speaker in sorted({speaker for speaker, _, repeated in turns if not repeated} - {None}) or [None]:
                 samples.append(part | _render(turns, speaker))
                 if len(samples) == _SAMPLES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(samples, _SAMPLES)
@@ -110,12 +133,12 @@ def _render_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield pa.RecordBatch.from_pylist(samples, _SAMPLES)
 
 
-def _render(turns: list[tuple[str | None, str]], assistant: str | None) -> dict:
+def _render(turns: list[tuple[str | None, str, bool]], assistant: str | None) -> dict:
     rendered, mask, spans, length = [], [], [], 0
-    for speaker, text in turns:
+    for speaker, text, repeated in turns:
         role = "system" if speaker is None else "assistant" if speaker == assistant else f"user name={_escape(speaker)}"
         header, body = f"{TURN_START}{role}\n", f"{text}{TURN_END}"
-        mask.append(role == "assistant")
+        mask.append(role == "assistant" and not repeated)
         if mask[-1]:
             spans.append((length + len(header), length + len(header) + len(body)))
         rendered.append(f"{header}{body}\n")
