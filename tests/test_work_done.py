@@ -4,11 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from tests.building import DAY, NOON, days_from, history, rows_of
+from tests.building import DAY, NOON, days_from, frame, history, rows_of
 from wattlake import schemas
+from wattlake.operators.geographies import geography_spread
 from wattlake.operators.quality import reconcile
 from wattlake.plans.writes import created
-from wattlake.scaling.skew import KeySieve
+from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
 
 DAYS = days_from(DAY - timedelta(days=10), 5)
 SERIES = [f"1:{geo}" for geo in range(20)]
@@ -53,3 +54,12 @@ def test_reconciling_shuffles_only_the_readings_of_curated_days(spark, settings)
         )
     assert found[0] == (*day, 22, 0, 1, 1, 6) and {row[2:] for row in found[1:]} == {(24, 0, 0, 0, None)}
     assert 0 < shuffled < len(READINGS) / 4
+
+
+def test_spreads_are_shared_among_tasks_by_the_number_of_prices(spark, settings):
+    listed = [(name, str(place // 2), f"geo {place % 2}", None, None) for place, name in enumerate(SERIES)]
+    with settings({MAX_TASK_ROWS: 200}):
+        spreads = geography_spread(history(spark, READINGS), frame(spark, schemas.PRICE_SERIES, listed))
+        found = spreads.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
+    assert len(found) == len(READINGS) / 2 and found.task.value_counts().max() < len(found) / 4
+    assert {*found.cheapest_geo, *found.dearest_geo} == {"geo 0"} and (found.min_price == found.price_hour).all()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions.dates import month_start
@@ -16,7 +16,7 @@ from wattlake.operators.bands import per_band
 from wattlake.operators.daily import day_curves, is_complete_curve
 from wattlake.scaling.components import connected_components
 from wattlake.scaling.scratch import materialize
-from wattlake.scaling.skew import Lookup, by_group_size, with_group_values
+from wattlake.scaling.skew import Lookup, by_group_size, deal_by_hash, tasks_for, with_group_values
 
 ALL = "all"
 UNKNOWN_GEO = "unknown"
@@ -73,6 +73,8 @@ def geography_spread(history: DataFrame, series: DataFrame) -> DataFrame:
     """The cheapest and dearest geography of each indicator and hour that has at least two.
 
     A geography's value is the mean of its readings in that hour. Ties go to the first ``geo_code``.
+    The geographies of an indicator meet as day curves, so single hours are neither sorted nor grouped, unless the
+    indicator has too many geographies for one task.
     """
     hour_key = ["indicator_code", "price_date", "price_hour"]
     value, lowest, highest = F.col("value"), F.col("min_price"), F.col("max_price")
@@ -94,18 +96,39 @@ def geography_spread(history: DataFrame, series: DataFrame) -> DataFrame:
             F.max(value).alias("max_price"),
         )
 
-    def in_window(listed: DataFrame) -> DataFrame:
-        hour = Window.partitionBy(*hour_key)
-        values = hourly_values(_listed_curves(history, listed).repartition("indicator_code", "price_date"))
-        bounds = {"min_price": F.min(value).over(hour), "max_price": F.max(value).over(hour)}
-        return extremes(values.withColumns(bounds))
+    def side_by_side(listed: DataFrame) -> DataFrame:
+        def first_geo_at(extreme: Column) -> Column:
+            return F.array_min(F.zip_with("values", "codes", lambda own, code: F.when(ties_with(own, extreme), code)))
+
+        def values_at(hour: Column) -> Column:
+            return F.transform("geos", lambda geo: geo["curve"][hour])
+
+        day_key, tasks = hour_key[:-1], tasks_for(history.sparkSession, history.count())
+        by_hour = F.transform(F.sequence(F.lit(0), F.lit(HOURS_PER_DAY - 1)), values_at)
+        return (
+            deal_by_hash(_listed_curves(history, listed), tasks, *day_key)
+            .groupBy(*day_key)
+            .agg(F.collect_list(F.struct("geo_code", "curve")).alias("geos"))
+            .where(F.size("geos") > 1)
+            .withColumn("codes", F.col("geos.geo_code"))
+            .select(*day_key, "codes", F.posexplode(by_hour).alias("price_hour", "values"))
+            .withColumns({"min_price": F.array_min("values"), "max_price": F.array_max("values")})
+            .select(
+                *hour_key,
+                F.size(F.array_compact("values")).cast("long").alias("geo_count"),
+                first_geo_at(lowest).alias("cheapest_geo"),
+                lowest,
+                first_geo_at(highest).alias("dearest_geo"),
+                highest,
+            )
+        )
 
     def by_lookup(listed: DataFrame) -> DataFrame:
         values = hourly_values(materialize(_listed_curves(history, listed)))
         bounds = F.min(value).alias("min_price"), F.max(value).alias("max_price")
         return extremes(with_group_values(values, hour_key, *bounds))
 
-    hours = by_group_size(series, ["indicator_code"], in_window, by_lookup)
+    hours = by_group_size(series, ["indicator_code"], side_by_side, by_lookup)
     spread = F.when(highest - lowest < TOLERANCE, 0.0).otherwise(highest - lowest)
     return hours.where(F.col("geo_count") > 1).withColumn("spread", spread)
 
