@@ -8,6 +8,7 @@ from tests.building import DAY, NOON, days_from, frame, history, rows_of
 from wattlake import schemas
 from wattlake.operators.geographies import geography_spread
 from wattlake.operators.quality import reconcile
+from wattlake.plans import compaction
 from wattlake.plans.writes import created
 from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
 
@@ -63,3 +64,16 @@ def test_spreads_are_shared_among_tasks_by_the_number_of_prices(spark, settings)
         found = spreads.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()
     assert len(found) == len(READINGS) / 2 and found.task.value_counts().max() < len(found) / 4
     assert {*found.cheapest_geo, *found.dearest_geo} == {"geo 0"} and (found.min_price == found.price_hour).all()
+
+
+def largest_file(table):
+    return max(rows_of(table.read().groupBy(F.input_file_name()).count(), "count"))[0]
+
+
+def test_compaction_shuffles_the_history_once_into_bounded_tasks(spark, lake, settings):
+    with settings({MAX_TASK_ROWS: 300}):
+        lake.history.create(history(spark, READINGS + READINGS[:3]))
+        assert largest_file(lake.history) < 450
+        done, shuffled = with_shuffled_rows(spark, lambda: compaction.compact_history(lake))
+    assert done.rows_removed == 3 and rows_of(lake.history.read().drop("unit")) == sorted(READINGS)
+    assert shuffled < 1.5 * len(READINGS) and largest_file(lake.history) < 450

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattlake.functions.dates import clocks_go_back, month_start
+from wattlake.functions.hours import hour_bit
 from wattlake.market import Period
-from wattlake.scaling.scratch import materialize, materialize_measured, scratch_scope
-from wattlake.schemas import HOUR_KEY, LONG, PRICE_HISTORY, TEXT, schema_of
+from wattlake.scaling.pruning import is_one_of_dates
+from wattlake.scaling.scratch import materialize, scratch_scope
+from wattlake.scaling.skew import KeySieve, tasks_for
+from wattlake.schemas import DAY_KEY, HOUR_KEY, LONG, PRICE_HISTORY, TEXT, schema_of
 from wattlake.sources.dated_table import APPENDED_FILE_PREFIX, DatedTable
 from wattlake.sources.lake import Lake
 
@@ -50,7 +53,8 @@ def compact_history(lake: Lake, period: Period | None = None) -> Compaction:
 
     Of all months, or of those that ``period`` touches, only the ones with such copies or with small appended files
     are rewritten. The copies are recorded in ``removed_rows`` first, once for each state of their month, so a
-    restart neither loses nor doubles them.
+    restart neither loses nor doubles them. Only days with more rows than hours can hold copies, so the others
+    are not searched.
     """
     history, record = lake.history, removed_rows(lake)
     history.prepare()
@@ -59,8 +63,11 @@ def compact_history(lake: Lake, period: Period | None = None) -> Compaction:
     months = [month for month in history.partitions() if period.start.replace(day=1) <= month <= period.end]
     files = {month: history.file_sizes(month) for month in months}
 
-    surplus = _count_copies(history.read_dates(_dates_of(months))).where(F.col("copies") > 0)
-    surplus, found = materialize_measured(surplus, rows=F.sum("copies"), months=F.collect_set(month_start()))
+    stored = history.read_dates(_dates_of(months))
+    crowded = KeySieve(materialize(_crowded_days(stored)), DAY_KEY)
+    counted = materialize(_count_copies(crowded.candidates(stored)))
+    surplus = counted.where(F.col("copies") > 0)
+    found = surplus.agg(F.sum("copies").alias("rows"), F.collect_set(month_start()).alias("months")).first()
     if found["months"]:
         states = F.create_map(*(F.lit(value) for month in found["months"] for value in (month, _state(files[month]))))
         recorded = record.read_dates(_dates_of(found["months"])).select("month_state").distinct()
@@ -69,14 +76,22 @@ def compact_history(lake: Lake, period: Period | None = None) -> Compaction:
 
     rewritten = [month for month in months if month in found["months"] or _is_fragmented(files[month])]
     if dates := _dates_of(rewritten):
-        kept = _count_copies(history.read_dates(dates)).withColumn("turn", F.explode(F.sequence(F.lit(1), "kept")))
-        history.replace_dates(materialize(kept.select(*PRICE_HISTORY.names)), dates)
+        rows = history.read_dates(dates)
+        turns = F.explode(F.sequence(F.lit(1), "kept"))
+        thinned = counted.where(is_one_of_dates("price_date", dates)).withColumn("turn", turns)
+        kept = crowded.rest(rows).unionByName(thinned.select(*PRICE_HISTORY.names))
+        history.replace_dates(kept, dates, tasks_for(lake.spark, rows.count()))
     files_after = sum(len(history.file_sizes(month)) for month in months)
     done = Compaction(found["rows"] or 0, rewritten, sum(map(len, files.values())), files_after)
     log.info("Removed %d rows from the history; %d files became %d", done.rows_removed, done.files_before, files_after)
     return done
 
 
+def _crowded_days(history: DataFrame) -> DataFrame:
+    is_crowded = F.count("*") > F.bit_count(F.zeroifnull(F.bit_or(hour_bit())))
+    return history.groupBy(*DAY_KEY).agg(is_crowded.alias("is_crowded")).where("is_crowded")
+
+
 def _count_copies(history: DataFrame) -> DataFrame:
     """Each distinct row, with how many of it are ``kept`` and how many further ``copies`` there are."""
     comes_twice = clocks_go_back(F.col("price_date")) & (F.col("price_hour") == REPEATED_HOUR)
