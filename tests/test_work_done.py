@@ -11,6 +11,7 @@ from wattlake.operators.quality import reconcile
 from wattlake.plans import compaction
 from wattlake.plans.writes import created
 from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
+from wattlake.streaming.feed_monitors import IgnoredCorrections
 
 DAYS = days_from(DAY - timedelta(days=10), 5)
 SERIES = [f"1:{geo}" for geo in range(20)]
@@ -77,3 +78,13 @@ def test_compaction_shuffles_the_history_once_into_bounded_tasks(spark, lake, se
         done, shuffled = with_shuffled_rows(spark, lambda: compaction.compact_history(lake))
     assert done.rows_removed == 3 and rows_of(lake.history.read().drop("unit")) == sorted(READINGS)
     assert shuffled < 1.5 * len(READINGS) and largest_file(lake.history) < 450
+
+
+def test_corrections_shuffle_only_days_that_are_both_stored_and_offered(spark, lake, settings):
+    offers = [(SERIES[0], day, 3, 9.0) for day in DAYS] + [(f"new {name}", *rest) for name, *rest in READINGS]
+    rows = frame(spark, schemas.PRICE_BATCHES, [(1, seq, *offer, "EUR/MWh", NOON) for seq, offer in enumerate(offers)])
+    monitor = IgnoredCorrections(lake, history(spark, READINGS))
+    with settings(NO_BROADCAST):
+        _, shuffled = with_shuffled_rows(spark, lambda: monitor.absorb(rows, 0))
+    assert rows_of(monitor.read()) == [(SERIES[0], day, 3, 9, 1, 1, 3) for day in DAYS]
+    assert shuffled < len(READINGS) / 2

@@ -9,7 +9,8 @@ from wattlake.functions.dates import hour_index, time_of_index
 from wattlake.operators.revisions import current_offers
 from wattlake.scaling.pruning import dates_in, is_one_of_dates
 from wattlake.scaling.scratch import materialize
-from wattlake.schemas import DATE, DOUBLE, HOUR_KEY, INT, LONG, TEXT, WALL_CLOCK, schema_of
+from wattlake.scaling.skew import KeySieve
+from wattlake.schemas import DATE, DAY_KEY, DOUBLE, HOUR_KEY, INT, LONG, TEXT, WALL_CLOCK, schema_of
 from wattlake.sources.lake import Lake
 from wattlake.streaming.monitor import LedgerMonitor
 
@@ -39,11 +40,16 @@ class IgnoredCorrections(LedgerMonitor):
         self.history = history
 
     def condense(self, rows: DataFrame, epoch: int) -> DataFrame:
-        """Offers are judged as they arrive, so the ledger keeps only those for stored hours."""
+        """Offers are judged as they arrive, so the ledger keeps only those for stored hours.
+
+        Most offers are for new days and most stored days get none, so each side is sieved by the other's days
+        before it is shuffled.
+        """
         dates = dates_in(rows)
         history = self.lake.history.read_dates(dates) if self.history is None else self.history
-        stored = history.where(is_one_of_dates("price_date", dates))
-        offers = materialize(current_offers(rows.drop("unit")))
+        on_dates = history.where(is_one_of_dates("price_date", dates)).select(*HOUR_KEY, "price")
+        stored = materialize(KeySieve(rows, DAY_KEY).candidates(on_dates))
+        offers = materialize(current_offers(KeySieve(stored, DAY_KEY).candidates(rows.drop("unit"))))
         # Grouping by the offer as a whole, not by the join's key, lets adaptive execution split a crowded hour.
         return (
             stored.select(*HOUR_KEY, F.col("price").alias("stored_price"))
