@@ -8,7 +8,7 @@ from tests.building import DAY, NOON, days_from, frame, history, rows_of
 from wattlake import schemas
 from wattlake.operators.geographies import geography_spread
 from wattlake.operators.quality import reconcile
-from wattlake.plans import compaction
+from wattlake.plans import compaction, curated_load
 from wattlake.plans.writes import created
 from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
 from wattlake.streaming.feed_monitors import IgnoredCorrections
@@ -88,3 +88,13 @@ def test_corrections_shuffle_only_days_that_are_both_stored_and_offered(spark, l
         _, shuffled = with_shuffled_rows(spark, lambda: monitor.absorb(rows, 0))
     assert rows_of(monitor.read()) == [(SERIES[0], day, 3, 9, 1, 1, 3) for day in DAYS]
     assert shuffled < len(READINGS) / 2
+
+
+def test_filling_from_the_history_shuffles_single_hours_once(spark, lake, settings):
+    lake.hourly_prices.create(curated(spark, READINGS[:1]))
+    with settings({MAX_TASK_ROWS: 200, **NO_BROADCAST}):
+        inserted, shuffled = with_shuffled_rows(
+            spark, lambda: curated_load.fill_from_history(history(spark, READINGS), lake, NOON)
+        )
+    assert inserted == len(READINGS) - 1 and rows_of(lake.hourly_prices.read()) == rows_of(curated(spark, READINGS))
+    assert shuffled < 1.5 * len(READINGS) and largest_file(lake.hourly_prices) < 300

@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake.functions import parsing
+from wattlake.functions.hours import hourly_slots
+from wattlake.functions.numbers import price_of_units, price_units
 from wattlake.market import HOURS_PER_DAY, PRICE_UNIT
-from wattlake.scaling.skew import Lookup
-from wattlake.schemas import CURATED_PRICE, HOUR_KEY
+from wattlake.scaling.skew import Lookup, deal_by_hash
+from wattlake.schemas import CURATED_PRICE, DAY_KEY, HOUR_KEY
 
 MAX_UNIT_LENGTH = 10
 
@@ -60,12 +62,30 @@ def unfit_history_rows(history: DataFrame) -> DataFrame:
     return history.withColumn("reason", _unfit_reason()).where(F.col("reason").isNotNull())
 
 
-def curated_hours(history: DataFrame) -> DataFrame:
-    """One curated price per hour of the history: the exact mean of its fit prices at five decimals."""
-    # An hour can have any number of readings, so the sum is a decimal; ``avg`` would round twice.
-    price = (F.sum(F.col("price").try_cast(CURATED_PRICE)) / F.count("*")).cast(CURATED_PRICE)
-    fit = history.where(_unfit_reason().isNull())
-    return fit.groupBy(*HOUR_KEY).agg(price.alias("price")).withColumn("unit", F.lit(PRICE_UNIT))
+def curated_hours(history: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One curated price per hour of the history: the exact mean of its fit prices at five decimals.
+
+    Only whole days are shuffled. They come out shared among ``tasks`` by series and date, so a join on those
+    moves no hour either.
+    """
+    units = price_units(F.col("price").try_cast(CURATED_PRICE))
+    fit = history.where(_unfit_reason().isNull()).withColumn("units", units)
+    # A row whose hour is not on the clock has no slot, so it takes the first one of a group of its own.
+    hour = F.col("price_hour")
+    slot = F.when(hour.between(0, HOURS_PER_DAY - 1), hour).otherwise(0)
+    days = (
+        fit.withColumns({"first_hour": hour - slot, "price_hour": slot})
+        .groupBy(*DAY_KEY, "first_hour")
+        .agg(hourly_slots("sum", "units").alias("sums"), hourly_slots("count", "*").alias("counts"))
+    )
+    price = price_of_units(F.col("sums")[F.col("slot")], divided_by=F.col("readings"))
+    return (
+        deal_by_hash(days, tasks, *DAY_KEY)
+        .select("*", F.posexplode("counts").alias("slot", "readings"))
+        .where(F.col("readings") > 0)
+        .select(*DAY_KEY, (F.col("first_hour") + F.col("slot")).alias("price_hour"), price.alias("price"))
+        .withColumn("unit", F.lit(PRICE_UNIT))
+    )
 
 
 def _unfit_reason() -> Column:

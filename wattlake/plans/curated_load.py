@@ -21,6 +21,7 @@ from wattlake.plans.writes import created, insert_absent, upsert_into
 from wattlake.scaling.parallel import run_together
 from wattlake.scaling.pruning import dates_in
 from wattlake.scaling.scratch import materialize, scratch_scope
+from wattlake.scaling.skew import tasks_for
 from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY
 from wattlake.sources.archive import day_entries
 from wattlake.sources.lake import Lake
@@ -102,10 +103,11 @@ def merge_prices(lake: Lake, prices: DataFrame, refresh_stats: bool = True) -> N
 
 def fill_from_history(history: DataFrame, lake: Lake, run_time: datetime) -> int:
     """Insert a curated price for each hour that only the history has, and return how many."""
-    prices = created(staging.curated_hours(history), run_time)
+    tasks = tasks_for(lake.spark, history.count())
+    prices = created(staging.curated_hours(history, tasks), run_time)
     inserted, _ = run_together(
         lake.spark,
-        lambda: insert_absent(lake.hourly_prices, prices, dates_in(history)),
+        lambda: insert_absent(lake.hourly_prices, prices, dates_in(history), tasks),
         lambda: lake.quarantine("history_rows", staging.unfit_history_rows(history)),
     )
     return inserted.rows

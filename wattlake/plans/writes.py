@@ -13,16 +13,18 @@ from wattlake.scaling.pruning import dates_in
 from wattlake.sources.dated_table import Appended, DatedTable
 
 
-def insert_absent(table: DatedTable, rows: DataFrame, dates: Collection[date] | None = None) -> Appended:
+def insert_absent(
+    table: DatedTable, rows: DataFrame, dates: Collection[date] | None = None, tasks: int | None = None
+) -> Appended:
     """Append the rows of hours that the table lacks. The stored row wins.
 
-    Pass the rows' ``dates`` if they are known, to save a pass.
+    Pass the rows' ``dates`` if they are known, to save a pass, and for very many rows the ``tasks`` to write them.
     """
     table.prepare()
     dates = dates_in(rows) if dates is None else dates
     if not dates:
         return Appended()
-    return table.append(absent_hours(rows, table.read_dates(dates)))
+    return table.append(absent_hours(rows, table.read_dates(dates)), tasks)
 
 
 def upsert_into(table: DatedTable, rows: DataFrame, dates: Collection[date]) -> None:
