@@ -9,7 +9,7 @@ from wattlake import schemas
 from wattlake.operators.geographies import geography_spread
 from wattlake.operators.quality import reconcile
 from wattlake.plans import compaction, curated_load
-from wattlake.plans.writes import created
+from wattlake.plans.writes import created, upsert_into
 from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
 from wattlake.streaming.feed_monitors import IgnoredCorrections
 
@@ -98,3 +98,13 @@ def test_filling_from_the_history_shuffles_single_hours_once(spark, lake, settin
         )
     assert inserted == len(READINGS) - 1 and rows_of(lake.hourly_prices.read()) == rows_of(curated(spark, READINGS))
     assert shuffled < 1.5 * len(READINGS) and largest_file(lake.hourly_prices) < 300
+
+
+def test_upsert_shares_a_large_day_among_bounded_tasks(spark, lake, settings):
+    lake.hourly_prices.create(curated(spark, READINGS))
+    revised = [(SERIES[0], day, 0, 99.0) for day in DAYS]
+    with settings({MAX_TASK_ROWS: 200}):
+        upsert_into(lake.hourly_prices, curated(spark, revised), DAYS)
+    merged = {row[:3]: row for row in READINGS + revised}.values()
+    assert rows_of(lake.hourly_prices.read()) == rows_of(curated(spark, merged))
+    assert largest_file(lake.hourly_prices) < 300
