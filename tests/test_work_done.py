@@ -108,3 +108,12 @@ def test_upsert_shares_a_large_day_among_bounded_tasks(spark, lake, settings):
     merged = {row[:3]: row for row in READINGS + revised}.values()
     assert rows_of(lake.hourly_prices.read()) == rows_of(curated(spark, merged))
     assert largest_file(lake.hourly_prices) < 300
+
+
+def test_new_table_slices_its_large_days_and_keeps_sparse_ones_whole(spark, lake, settings):
+    large = [(f"1:{geo}", DAY, hour, 1.0) for geo in range(100) for hour in range(24)]
+    rows = curated(spark, large + [(name, DAYS[0], 0, 1.0) for name in SERIES])
+    with settings({MAX_TASK_ROWS: 200}):
+        lake.hourly_prices.create(rows)
+    assert rows_of(lake.hourly_prices.read()) == rows_of(rows)
+    assert largest_file(lake.hourly_prices) < len(large) / 3 and len(lake.hourly_prices.file_sizes(DAYS[0])) == 1
