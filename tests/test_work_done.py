@@ -4,13 +4,14 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from tests.building import DAY, NOON, days_from, frame, history, rows_of
+from tests.building import DAY, NOON, body, days_from, element, frame, history, rows_of, write_tables
 from wattlake import schemas
 from wattlake.operators.geographies import geography_spread
 from wattlake.operators.quality import reconcile
 from wattlake.plans import compaction, curated_load
 from wattlake.plans.writes import created, upsert_into
 from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
+from wattlake.sources.price_source import RecordedSource
 from wattlake.streaming.feed_monitors import IgnoredCorrections
 
 DAYS = days_from(DAY - timedelta(days=10), 5)
@@ -117,3 +118,23 @@ def test_new_table_slices_its_large_days_and_keeps_sparse_ones_whole(spark, lake
         lake.hourly_prices.create(rows)
     assert rows_of(lake.hourly_prices.read()) == rows_of(rows)
     assert largest_file(lake.hourly_prices) < len(large) / 3 and len(lake.hourly_prices.file_sizes(DAYS[0])) == 1
+
+
+def revising_responses():
+    return [(place, "1", day, NOON, 200, body(element(day, 0, 99, geo_id=0))) for place, day in enumerate(DAYS)]
+
+
+def assert_revised_in_bounded_tasks(lake):
+    prices, revised = lake.hourly_prices.read(), [(SERIES[0], day) for day in DAYS]
+    assert prices.count() == len(READINGS) and rows_of(prices.where("price = 99"), *schemas.DAY_KEY) == revised
+    assert rows_of(lake.daily_stats.read().where("max_price = 99"), *schemas.DAY_KEY) == revised
+    assert largest_file(lake.hourly_prices) < 300
+
+
+def test_catching_up_merges_in_bounded_tasks(spark, lake, settings, tmp_path):
+    lake.hourly_prices.create(curated(spark, READINGS))
+    listed = [(SERIES[0], "1", "0", None, None)]
+    folder = write_tables(tmp_path / "data", day_responses=revising_responses(), price_series=listed)
+    with settings({MAX_TASK_ROWS: 200}):
+        curated_load.load_days(RecordedSource(spark, folder), lake, DAYS)
+    assert_revised_in_bounded_tasks(lake)

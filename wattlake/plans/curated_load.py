@@ -59,7 +59,7 @@ def load_days(source: PriceSource, lake: Lake, run_dates: Collection[date], stri
         lambda: dates_in(offers),
         lambda: lake.quarantine(f"staged_rows/{min(run_dates)}_{max(run_dates)}", staging.violating_rows(checked)),
     )
-    upsert_into(lake.hourly_prices, staging.latest_offers(offers, "run_date", "request_id"), dates)
+    upsert_into(lake.hourly_prices, materialize(staging.latest_offers(offers, "run_date", "request_id")), dates)
 
     stats = daily_stats(lake.hourly_prices.read_dates(run_dates))
     upsert_into(lake.daily_stats, stats.withColumn("created_at", _nightly_run_time("price_date")), run_dates)
