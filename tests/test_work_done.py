@@ -12,7 +12,9 @@ from wattlake.plans import compaction, curated_load
 from wattlake.plans.writes import created, upsert_into
 from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
 from wattlake.sources.price_source import RecordedSource
+from wattlake.streaming import loads
 from wattlake.streaming.feed_monitors import IgnoredCorrections
+from wattlake.streaming.landing import Landing
 
 DAYS = days_from(DAY - timedelta(days=10), 5)
 SERIES = [f"1:{geo}" for geo in range(20)]
@@ -138,3 +140,12 @@ def test_catching_up_merges_in_bounded_tasks(spark, lake, settings, tmp_path):
     with settings({MAX_TASK_ROWS: 200}):
         curated_load.load_days(RecordedSource(spark, folder), lake, DAYS)
     assert_revised_in_bounded_tasks(lake)
+
+
+def test_streamed_days_are_merged_in_bounded_tasks(spark, lake, settings):
+    lake.hourly_prices.create(curated(spark, READINGS))
+    landing = Landing(spark, lake.path("landing"))
+    frame(spark, schemas.DAY_RESPONSES, revising_responses()).write.parquet(landing.path)
+    with settings({MAX_TASK_ROWS: 200}):
+        loads.stream_curated(landing, lake).awaitTermination()
+    assert_revised_in_bounded_tasks(lake)
