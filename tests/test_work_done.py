@@ -149,3 +149,12 @@ def test_streamed_days_are_merged_in_bounded_tasks(spark, lake, settings):
     with settings({MAX_TASK_ROWS: 200}):
         loads.stream_curated(landing, lake).awaitTermination()
     assert_revised_in_bounded_tasks(lake)
+
+
+def test_processed_files_are_merged_in_bounded_tasks(spark, lake, settings):
+    lake.hourly_prices.create(curated(spark, READINGS))
+    header = "fecha,hora,precio_kwh,unidad"
+    files = [(place, SERIES[0], day, f"{header}\n{day},0,99,EUR/MWh\n") for place, day in enumerate(DAYS)]
+    with settings({MAX_TASK_ROWS: 200}):
+        curated_load.load_files(frame(spark, schemas.PROCESSED_FILES, files), lake)
+    assert_revised_in_bounded_tasks(lake)
