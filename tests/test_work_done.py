@@ -1,5 +1,6 @@
 """Jobs shuffle only the rows they need and give no task more than its share. All prices are made up."""
 
+import gzip
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from tests.building import DAY, NOON, body, days_from, element, frame, history,
 from wattlake import schemas
 from wattlake.operators.geographies import geography_spread
 from wattlake.operators.quality import reconcile
-from wattlake.plans import compaction, curated_load
+from wattlake.plans import backup, compaction, curated_load
 from wattlake.plans.writes import created, upsert_into
 from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
 from wattlake.sources.price_source import RecordedSource
@@ -158,3 +159,14 @@ def test_processed_files_are_merged_in_bounded_tasks(spark, lake, settings):
     with settings({MAX_TASK_ROWS: 200}):
         curated_load.load_files(frame(spark, schemas.PROCESSED_FILES, files), lake)
     assert_revised_in_bounded_tasks(lake)
+
+
+def test_large_backup_is_compressed_and_restores_every_row(spark, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(backup, "MAX_PLAIN_ROWS", 1000)
+    rows = history(spark, READINGS + [(name, DAY, 0, None) for name in ("", ' "ñ",\r\n')])
+    saved = tmp_path / backup.write_backup(rows, str(tmp_path))
+    packed = [file.read_bytes() for file in saved.glob("part-*")]
+    texts = list(map(gzip.decompress, packed))
+    assert all(text.startswith(b"series_id,") for text in texts) and 5 * sum(map(len, packed)) < sum(map(len, texts))
+    backup.restore_backup(str(saved), lake.history)
+    assert rows_of(lake.history.read()) == rows_of(rows)

@@ -11,10 +11,12 @@ from wattlake.scaling.scratch import materialize_measured, scratch_scope
 from wattlake.schemas import PRICE_HISTORY, TEXT
 from wattlake.sources.dated_table import DatedTable
 from wattlake.sources.filesystem import Folder
-from wattlake.sources.formats import CSV
+from wattlake.sources.formats import CSV, GZIPPED_CSV
 
 BACKUP = StructType([*PRICE_HISTORY.fields, StructField("date_text", TEXT)])
 EMPTY_SPAN = "empty"
+# About as many lines as a spreadsheet opens. Beyond that, plain text only takes up room.
+MAX_PLAIN_ROWS = 1_000_000
 
 
 def date_text() -> Column:
@@ -25,12 +27,14 @@ def date_text() -> Column:
 def write_backup(history: DataFrame, folder: str) -> str:
     """Write the rows to ``<folder>/<span>`` and return the span, their first and last date as ``YYYYMMDD_YYYYMMDD``.
 
+    The files of a backup with over ``MAX_PLAIN_ROWS`` rows are gzipped.
     A marker with the number of rows is written last.
     """
     bounds = [F.date_format(extreme("price_date"), "yyyyMMdd") for extreme in (F.min, F.max)]
     span, rows = history.agg(F.concat_ws("_", *bounds), F.count("*")).first()
     span = span or EMPTY_SPAN
-    CSV.replace(history.select(*PRICE_HISTORY.names, date_text()), f"{folder}/{span}")
+    file_format = GZIPPED_CSV if rows > MAX_PLAIN_ROWS else CSV
+    file_format.replace(history.select(*PRICE_HISTORY.names, date_text()), f"{folder}/{span}")
     Folder(history.sparkSession, f"{folder}/{span}").mark(_count_marker(rows))
     return span
 
