@@ -170,3 +170,17 @@ def test_large_backup_is_compressed_and_restores_every_row(spark, lake, tmp_path
     assert all(text.startswith(b"series_id,") for text in texts) and 5 * sum(map(len, packed)) < sum(map(len, texts))
     backup.restore_backup(str(saved), lake.history)
     assert rows_of(lake.history.read()) == rows_of(rows)
+
+
+def test_streamed_hours_that_are_stored_already_are_not_contested(spark, lake, settings):
+    lake.history.create(history(spark, READINGS[1:]))
+    text = body(*(element(day, hour, hour) for day in DAYS for hour in range(24)))
+    attempts = [(place, name, "0", DAYS[0], DAYS[-1], NOON, 200, text) for place, name in enumerate(SERIES)]
+    attempts.append((99, SERIES[0], "0", DAYS[0], DAYS[0], NOON, 200, body(element(DAYS[0], 0, 99))))
+    landing = Landing(spark, lake.path("landing"))
+    frame(spark, schemas.RANGE_RESPONSES, attempts).write.parquet(landing.path)
+    with settings(NO_BROADCAST):
+        stream = loads.stream_history(landing, lake)
+        stream.awaitTermination()
+    assert rows_of(lake.history.read().drop("unit")) == sorted(READINGS)
+    assert 0 < rows_shuffled_by(spark, jobs_in(spark, str(stream.runId))) < 1.5 * len(READINGS)

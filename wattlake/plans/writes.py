@@ -6,10 +6,13 @@ from collections.abc import Collection
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wattlake.functions.dates import wall_clock
-from wattlake.operators.merge import absent_hours, upsert
+from wattlake.operators.merge import absent_hours, earliest_delivery, upsert
 from wattlake.scaling.pruning import dates_in
+from wattlake.scaling.scratch import materialize_measured, scratch_scope
+from wattlake.scaling.skew import tasks_for
 from wattlake.sources.dated_table import Appended, DatedTable
 
 
@@ -27,6 +30,20 @@ def insert_absent(
     return table.append(absent_hours(rows, table.read_dates(dates)), tasks)
 
 
+@scratch_scope()
+def insert_earliest(table: DatedTable, rows: DataFrame, *order: str) -> Appended:
+    """``insert_absent`` for overlapping deliveries, ranked by ``order``: the first with an hour gives all its rows.
+
+    Stored hours are dropped first, so that only the new ones are contested.
+    """
+    table.prepare()
+    absent = absent_hours(rows.select(*table.schema.names, *order), table.read_dates(dates_in(rows)))
+    absent, found = materialize_measured(absent, rows=F.count("*"))
+    if not found["rows"]:
+        return Appended()
+    return table.append(earliest_delivery(absent, *order), tasks_for(table.spark, found["rows"]))
+
+
 def upsert_into(table: DatedTable, rows: DataFrame, dates: Collection[date]) -> None:
     """Merge rows with unique keys, all on ``dates``, into the table. The incoming row wins."""
     table.prepare()

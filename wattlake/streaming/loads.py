@@ -12,11 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattlake import schemas
 from wattlake.operators import responses, staging
-from wattlake.operators.merge import earliest_delivery
 from wattlake.plans.curated_load import merge_prices
-from wattlake.plans.writes import insert_absent
+from wattlake.plans.writes import insert_earliest
 from wattlake.scaling.parallel import run_together, spread_over_cores
-from wattlake.scaling.pruning import dates_in
 from wattlake.scaling.scratch import materialize
 from wattlake.sources.lake import Lake
 from wattlake.streaming.landing import Landing
@@ -29,10 +27,9 @@ def stream_history(landing: Landing, lake: Lake) -> StreamingQuery:
 
     def load(attempts: DataFrame, epoch: int) -> None:
         extracted = materialize(responses.extract_ranges(spread_over_cores(attempts, "request_id")))
-        rows = responses.readings(extracted)
         run_together(
             lake.spark,
-            lambda: insert_absent(lake.history, earliest_delivery(rows, *_FETCH_ORDER), dates_in(rows)),
+            lambda: insert_earliest(lake.history, responses.readings(extracted), *_FETCH_ORDER),
             lambda: lake.quarantine(f"streamed_range_responses/epoch={epoch}", responses.rejections(extracted)),
         )
 
