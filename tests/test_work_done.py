@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.building import DAY, NOON, body, days_from, element, frame, history, rows_of, write_tables
 from wattlake import schemas
+from wattlake.operators import staging
 from wattlake.operators.geographies import geography_spread
 from wattlake.operators.quality import reconcile
 from wattlake.plans import backup, compaction, curated_load
@@ -161,6 +162,38 @@ def test_processed_files_are_merged_in_bounded_tasks(spark, lake, settings):
     assert_revised_in_bounded_tasks(lake)
 
 
+def fullest_task(rows):
+    return rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas().task.value_counts().max()
+
+
+def test_latest_offers_are_picked_in_bounded_tasks(spark, settings):
+    revised = [(*row[:3], -1.0) for row in READINGS[:100]]
+    offers = curated(spark, READINGS).withColumn("run", F.lit(1))
+    offers = offers.union(curated(spark, revised).withColumn("run", F.lit(2)))
+    with settings({MAX_TASK_ROWS: 200}):
+        latest = staging.latest_offers(offers, "run")
+        assert rows_of(latest) == rows_of(curated(spark, revised + READINGS[100:]))
+        assert fullest_task(latest) <= 200
+
+
+def test_offers_for_one_hot_hour_are_reduced_before_they_are_shuffled(spark, settings):
+    hot = [(*READINGS[0][:3], float(price)) for price in range(20_000)]
+    offers = curated(spark, READINGS + hot).withColumn("run", F.col("price"))
+    with settings({MAX_TASK_ROWS: 2000}):
+        latest, shuffled = with_shuffled_rows(spark, lambda: rows_of(staging.latest_offers(offers, "run")))
+    assert latest == rows_of(curated(spark, hot[-1:] + READINGS[1:])) and shuffled < 1.5 * len(READINGS)
+
+
+def test_repeats_too_many_to_broadcast_are_found_in_bounded_tasks(spark, settings, tight_limits):
+    lines = [(seq, name, str(day), hour, "1", "EUR/MWh") for seq, (name, day, hour, _) in enumerate(READINGS * 2)]
+    shape = "seq long, series_id string, price_date string, price_hour int, price string, unit string"
+    with settings({MAX_TASK_ROWS: 200}):
+        checked = staging.check_constraints(frame(spark, shape, lines))
+        repeats = rows_of(staging.violating_rows(checked), "seq", "violations")
+        assert repeats == [(line[0], ["repeated_key"]) for line in lines[len(READINGS) :]]
+        assert checked.count() == len(lines) and fullest_task(checked) < 300
+
+
 def test_large_backup_is_compressed_and_restores_every_row(spark, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(backup, "MAX_PLAIN_ROWS", 1000)
     rows = history(spark, READINGS + [(name, DAY, 0, None) for name in ("", ' "ñ",\r\n')])

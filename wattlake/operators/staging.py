@@ -11,7 +11,7 @@ from wattlake.functions import parsing
 from wattlake.functions.hours import hourly_slots
 from wattlake.functions.numbers import price_of_units, price_units
 from wattlake.market import HOURS_PER_DAY, PRICE_UNIT
-from wattlake.scaling.skew import Lookup, deal_by_hash
+from wattlake.scaling.skew import Lookup, aggregate_in_tasks, deal_by_hash, tasks_for
 from wattlake.schemas import CURATED_PRICE, DAY_KEY, HOUR_KEY
 
 MAX_UNIT_LENGTH = 10
@@ -24,7 +24,7 @@ def check_constraints(staged: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     within the same ``scope``. Dates are text; prices may be text or decimals.
     """
     key = [*scope, *HOUR_KEY]
-    per_key = staged.groupBy(*key).agg(F.min("seq").alias("first_seq"), F.count("*").alias("copies"))
+    per_key = aggregate_in_tasks(staged, key, F.min("seq").alias("first_seq"), F.count("*").alias("copies"))
     repeated = Lookup(per_key.where(F.col("copies") > 1), key, "copies")
     price, hour, unit = F.col("price"), F.col("price_hour"), F.col("unit")
     broken = {
@@ -36,7 +36,8 @@ def check_constraints(staged: DataFrame, scope: Sequence[str] = ()) -> DataFrame
         "repeated_key": F.col("seq") > F.col("first_seq"),
     }
     violations = F.array_compact(F.array(*(F.when(test, name) for name, test in broken.items())))
-    return repeated.join_to(staged, "left").select(*staged.columns, violations.alias("violations"))
+    tasks = tasks_for(staged.sparkSession, staged.count())
+    return repeated.join_to(staged, "left", tasks).select(*staged.columns, violations.alias("violations"))
 
 
 def violating_rows(checked: DataFrame) -> DataFrame:
@@ -53,7 +54,7 @@ def clean_rows(checked: DataFrame) -> DataFrame:
 def latest_offers(offers: DataFrame, *order: str) -> DataFrame:
     """One row per hour, as upserting the offers in ``order`` would leave it: last price, first ``created_at``."""
     latest = F.max(F.struct(*order, "price", "unit")).alias("latest")
-    merged = offers.groupBy(*HOUR_KEY).agg(latest, F.min("created_at").alias("created_at"))
+    merged = aggregate_in_tasks(offers, HOUR_KEY, latest, F.min("created_at").alias("created_at"))
     return merged.select(*HOUR_KEY, "latest.price", "latest.unit", "created_at")
 
 
