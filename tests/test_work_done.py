@@ -217,3 +217,15 @@ def test_streamed_hours_that_are_stored_already_are_not_contested(spark, lake, s
         stream.awaitTermination()
     assert rows_of(lake.history.read().drop("unit")) == sorted(READINGS)
     assert 0 < rows_shuffled_by(spark, jobs_in(spark, str(stream.runId))) < 1.5 * len(READINGS)
+
+
+def test_streamed_days_summarise_only_the_series_they_touch(spark, lake, settings):
+    stored = [(f"1:{geo}", day, 1, 1.0) for geo in range(500) for day in DAYS]
+    lake.hourly_prices.create(curated(spark, stored))
+    landing = Landing(spark, lake.path("landing"))
+    frame(spark, schemas.DAY_RESPONSES, revising_responses()).write.parquet(landing.path)
+    with settings({MAX_TASK_ROWS: 500, **NO_BROADCAST}):
+        stream = loads.stream_curated(landing, lake)
+        stream.awaitTermination()
+    assert rows_of(lake.daily_stats.read()) == [(SERIES[0], day, 50, 99, 1, 0, 1, NOON) for day in DAYS]
+    assert 0 < rows_shuffled_by(spark, jobs_in(spark, str(stream.runId))) < 1.5 * len(stored)

@@ -21,7 +21,7 @@ from wattlake.plans.writes import created, insert_absent, upsert_into
 from wattlake.scaling.parallel import run_together
 from wattlake.scaling.pruning import dates_in
 from wattlake.scaling.scratch import materialize, scratch_scope
-from wattlake.scaling.skew import tasks_for
+from wattlake.scaling.skew import KeySieve, aggregate_in_tasks, deal_by_hash, tasks_for
 from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY
 from wattlake.sources.archive import day_entries
 from wattlake.sources.lake import Lake
@@ -96,9 +96,7 @@ def merge_prices(lake: Lake, prices: DataFrame, refresh_stats: bool = True) -> N
     dates = dates_in(prices)
     upsert_into(lake.hourly_prices, prices, dates)
     if refresh_stats:
-        touched = prices.groupBy(*DAY_KEY).agg(F.min("created_at").alias("created_at"))
-        stats = daily_stats(lake.hourly_prices.read_dates(dates)).join(touched, DAY_KEY)
-        upsert_into(lake.daily_stats, stats, dates)
+        _refresh_touched_stats(lake, prices, dates)
 
 
 def fill_from_history(history: DataFrame, lake: Lake, run_time: datetime) -> int:
@@ -125,5 +123,19 @@ def repair_stats(prices: DataFrame, lake: Lake, run_time: datetime) -> DataFrame
     return found
 
 
+@scratch_scope()
+def _refresh_touched_stats(lake: Lake, prices: DataFrame, dates: Collection[date]) -> None:
+    """Other series on the same dates are sieved out at the scan, and the rest is summarised in bounded tasks.
+
+    The statistics are stored before the upsert, which reads them three times.
+    """
+    touched = materialize(aggregate_in_tasks(prices, DAY_KEY, F.min("created_at").alias("created_at")))
+    stored = lake.hourly_prices.read_dates(dates)
+    tasks = tasks_for(lake.spark, stored.count())
+    hours = deal_by_hash(KeySieve(touched, DAY_KEY).candidates(stored), tasks, *DAY_KEY)
+    stats = daily_stats(hours).join(touched.hint("shuffle_hash"), DAY_KEY)
+    upsert_into(lake.daily_stats, materialize(stats), dates)
+
+
 def _nightly_run_time(date_column: str) -> Column:
     return at_hour(F.date_add(date_column, 1), NIGHTLY_RUN_HOUR)
