@@ -1,8 +1,9 @@
 """Jobs shuffle only the rows they need and give no task more than its share. All prices are made up."""
 
 import gzip
-from datetime import timedelta
+from datetime import date, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.building import DAY, NOON, body, days_from, element, frame, history, rows_of, write_tables
@@ -105,6 +106,36 @@ def test_filling_from_the_history_shuffles_single_hours_once(spark, lake, settin
     assert shuffled < 1.5 * len(READINGS) and largest_file(lake.hourly_prices) < 300
 
 
+def test_filling_from_a_large_history_shuffles_only_days_and_writes_few_files(spark, lake, settings):
+    lake.hourly_prices.create(curated(spark, READINGS[::7]))
+    hot_hour = READINGS[1:2] * 600
+    with settings({MAX_TASK_ROWS: 1000, **NO_BROADCAST}):
+        _, shuffled = with_shuffled_rows(
+            spark, lambda: curated_load.fill_from_history(history(spark, READINGS + hot_hour), lake, NOON)
+        )
+    assert rows_of(lake.hourly_prices.read()) == rows_of(curated(spark, READINGS))
+    assert shuffled < len(READINGS) / 4 and len(lake.hourly_prices.read().inputFiles()) < 4 * len(DAYS)
+
+
+@pytest.mark.parametrize("task_rows", [5, 1000])
+def test_filling_treats_odd_rows_alike_at_any_size(spark, lake, settings, task_rows):
+    stored, far = [("s", DAY, 0, 1.0), ("s", DAY, 25, 1.0), (None, DAY, 0, 1.0)], date(9999, 12, 31)
+    new = [(None, DAY, 0, 2.0), ("", DAY, 0, 2.0), ("s", None, 0, 2.0), ("s", far, 0, 2.0), ("s", DAY, -1, 2.0)]
+    dropped = [("s", DAY, hour, 3.0) for hour in (0, 25, None)] + [("s", DAY, 1, None), ("s", DAYS[0], 1, 1e9)]
+    lake.hourly_prices.create(curated(spark, stored))
+    with settings({MAX_TASK_ROWS: task_rows}):
+        assert curated_load.fill_from_history(history(spark, []), lake, NOON) == 0
+        assert curated_load.fill_from_history(history(spark, dropped[-2:] * 5), lake, NOON) == 0
+        assert curated_load.fill_from_history(history(spark, new * 2 + dropped), lake, NOON) == len(new)
+    assert rows_of(lake.hourly_prices.read()) == rows_of(curated(spark, stored + new))
+
+
+def test_filling_an_empty_table_from_a_large_history_can_be_repeated(spark, lake, settings):
+    with settings({MAX_TASK_ROWS: 1000}):
+        inserted = [curated_load.fill_from_history(history(spark, READINGS), lake, NOON) for _ in range(2)]
+    assert inserted == [len(READINGS), 0] and len(lake.hourly_prices.read().inputFiles()) <= 2 * len(DAYS)
+
+
 def test_upsert_shares_a_large_day_among_bounded_tasks(spark, lake, settings):
     lake.hourly_prices.create(curated(spark, READINGS))
     revised = [(SERIES[0], day, 0, 99.0) for day in DAYS]

history_to_curated: send days straight to the tasks that write them

Symptom: Filling the curated prices from 0.05 GB of input wrote 457 MB of shuffle and read 559 MB.
Evidence: After the join, 13.1 million single hours were shuffled again for the write (209 MB), and sampling their ranges ran the join twice (102 MB more read).
Fix: Count rows per date and deal a large history's days and the stored hour masks into the same date ranges, so one task joins and writes them. Only one row per date is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1874 -> 1501 s, shuffle 6.66 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 1.62 -> 1.69 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 508 -> 495 MB; at 6 GB of input CPU 7997 -> 5752 s, shuffle 28.57 -> 15.40 GB, spill 0.00 -> 0.00 GB, read 9.28 -> 9.75 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1639 -> 1355 s, shuffle 6.30 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 1.77 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 508 -> 428 MB.

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.functions.hours import hour_bit
-from wattlake.scaling.skew import Lookup, deal_in_ranges, tasks_for
+from wattlake.scaling.skew import DateRanges, Lookup, deal_by_hash, deal_in_ranges, tasks_for
 from wattlake.schemas import DAY_KEY, HOUR_KEY
 
 
@@ -49,14 +49,19 @@ def earliest_delivery(rows: DataFrame, *order: str) -> DataFrame:
     return winners_per_key(rows, HOUR_KEY, F.min, *order)
 
 
-def absent_hours(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+def absent_hours(incoming: DataFrame, stored: DataFrame, ranges: DateRanges | None = None) -> DataFrame:
     """The incoming rows whose series, date and hour are not stored. Rows that share a new hour all stay.
 
-    The stored side enters the join as one bit mask of hours per series and day.
+    The stored side enters the join as one bit mask of hours per series and day. Incoming rows that were dealt by
+    series and date into ``ranges`` stay where they are. A task then holds its masks in memory, so the ranges must
+    count the stored rows too.
     """
     stored_days = stored.groupBy(*DAY_KEY).agg(F.bit_or(hour_bit()).alias("stored_hours"))
     is_absent = F.zeroifnull("stored_hours").bitwiseAND(hour_bit()) == 0
-    return incoming.join(stored_days, DAY_KEY, "left").where(is_absent).select(*incoming.columns)
+    key = DAY_KEY
+    if ranges:
+        stored_days, key = deal_by_hash(stored_days, ranges, *DAY_KEY).hint("shuffle_hash"), [*DAY_KEY, "task"]
+    return incoming.join(stored_days, key, "left").where(is_absent).select(*incoming.columns)
 
 
 def upsert(stored: DataFrame, incoming: DataFrame, key: list[str]) -> DataFrame:

@@ -11,7 +11,7 @@ from wattlake.functions import parsing
 from wattlake.functions.hours import hourly_slots
 from wattlake.functions.numbers import price_of_units, price_units
 from wattlake.market import HOURS_PER_DAY, PRICE_UNIT
-from wattlake.scaling.skew import Lookup, aggregate_in_tasks, deal_by_hash, tasks_for
+from wattlake.scaling.skew import DateRanges, Lookup, aggregate_in_tasks, deal_by_hash, tasks_for
 from wattlake.schemas import CURATED_PRICE, DAY_KEY, HOUR_KEY
 
 MAX_UNIT_LENGTH = 10
@@ -63,7 +63,7 @@ def unfit_history_rows(history: DataFrame) -> DataFrame:
     return history.withColumn("reason", _unfit_reason()).where(F.col("reason").isNotNull())
 
 
-def curated_hours(history: DataFrame, tasks: int | None = None) -> DataFrame:
+def curated_hours(history: DataFrame, tasks: int | DateRanges | None = None) -> DataFrame:
     """One curated price per hour of the history: the exact mean of its fit prices at five decimals.
 
     Only whole days are shuffled. They come out shared among ``tasks`` by series and date, so a join on those
@@ -84,8 +84,8 @@ def curated_hours(history: DataFrame, tasks: int | None = None) -> DataFrame:
         deal_by_hash(days, tasks, *DAY_KEY)
         .select("*", F.posexplode("counts").alias("slot", "readings"))
         .where(F.col("readings") > 0)
-        .select(*DAY_KEY, (F.col("first_hour") + F.col("slot")).alias("price_hour"), price.alias("price"))
-        .withColumn("unit", F.lit(PRICE_UNIT))
+        .withColumns({"price_hour": F.col("first_hour") + F.col("slot"), "price": price, "unit": F.lit(PRICE_UNIT)})
+        .drop("first_hour", "sums", "counts", "slot", "readings")
     )
 
 

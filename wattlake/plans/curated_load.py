@@ -21,7 +21,7 @@ from wattlake.plans.writes import created, insert_absent, upsert_into
 from wattlake.scaling.parallel import run_together
 from wattlake.scaling.pruning import dates_in
 from wattlake.scaling.scratch import materialize, scratch_scope
-from wattlake.scaling.skew import KeySieve, aggregate_in_tasks, deal_by_hash, tasks_for
+from wattlake.scaling.skew import DateRanges, KeySieve, aggregate_in_tasks, deal_by_hash, tasks_for
 from wattlake.schemas import DAY_KEY, DAY_REQUEST_KEY
 from wattlake.sources.archive import day_entries
 from wattlake.sources.lake import Lake
@@ -100,12 +100,17 @@ def merge_prices(lake: Lake, prices: DataFrame, refresh_stats: bool = True) -> N
 
 
 def fill_from_history(history: DataFrame, lake: Lake, run_time: datetime) -> int:
-    """Insert a curated price for each hour that only the history has, and return how many."""
-    tasks = tasks_for(lake.spark, history.count())
-    prices = created(staging.curated_hours(history, tasks), run_time)
+    """Insert a curated price for each hour that only the history has, and return how many.
+
+    The days of a large history go straight to the tasks that write their dates, so no single hour is shuffled.
+    """
+    lake.hourly_prices.prepare()
+    dates = dates_in(history)
+    ranges = _shared_ranges(history, lake.hourly_prices.read_dates(dates))
+    prices = created(staging.curated_hours(history, ranges), run_time)
     inserted, _ = run_together(
         lake.spark,
-        lambda: insert_absent(lake.hourly_prices, prices, dates_in(history), tasks),
+        lambda: insert_absent(lake.hourly_prices, prices, dates, ranges),
         lambda: lake.quarantine("history_rows", staging.unfit_history_rows(history)),
     )
     return inserted.rows
@@ -137,5 +142,14 @@ def _refresh_touched_stats(lake: Lake, prices: DataFrame, dates: Collection[date
     upsert_into(lake.daily_stats, materialize(stats), dates)
 
 
+def _shared_ranges(history: DataFrame, stored: DataFrame) -> DateRanges | None:
+    """Ranges that bound each task's rows of both tables, or None if all of them fit in one task."""
+    spark, day = history.sparkSession, F.col("price_date")
+    sizes = dict(history.select(day).union(stored.select(day)).dropna().groupBy(day).count().collect())
+    # The same task joins its rows and sorts them for the write, so it gets half of the usual share.
+    tasks = tasks_for(spark, 2 * sum(sizes.values()))
+    return DateRanges(spark, day, sizes, tasks) if tasks else None
+
+
 def _nightly_run_time(date_column: str) -> Column:
     return at_hour(F.date_add(date_column, 1), NIGHTLY_RUN_HOUR)

@@ -12,22 +12,26 @@ from wattlake.functions.dates import wall_clock
 from wattlake.operators.merge import absent_hours, earliest_delivery, upsert
 from wattlake.scaling.pruning import dates_in
 from wattlake.scaling.scratch import materialize_measured, scratch_scope
-from wattlake.scaling.skew import tasks_for
+from wattlake.scaling.skew import DateRanges, tasks_for
 from wattlake.sources.dated_table import Appended, DatedTable
 
 
 def insert_absent(
-    table: DatedTable, rows: DataFrame, dates: Collection[date] | None = None, tasks: int | None = None
+    table: DatedTable, rows: DataFrame, dates: Collection[date] | None = None, tasks: int | DateRanges | None = None
 ) -> Appended:
     """Append the rows of hours that the table lacks. The stored row wins.
 
     Pass the rows' ``dates`` if they are known, to save a pass, and for very many rows the ``tasks`` to write them.
+    If those are the ``DateRanges`` into which the rows were dealt by series and date, no row is shuffled again.
     """
     table.prepare()
     dates = dates_in(rows) if dates is None else dates
     if not dates:
         return Appended()
-    return table.append(absent_hours(rows, table.read_dates(dates)), tasks)
+    stored = table.read_dates(dates)
+    if isinstance(tasks, DateRanges):
+        return table.append(absent_hours(rows, stored, tasks), in_ranges=True)
+    return table.append(absent_hours(rows, stored), tasks)
 
 
 @scratch_scope()

@@ -6,9 +6,12 @@ Four session settings hold the limits. They choose between plans and never chang
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from datetime import date
+from itertools import accumulate
 from typing import Literal
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -92,6 +95,28 @@ class KeySieve:
         return rows.join(self._bitmap, self._is_set, "left_anti")
 
 
+class DateRanges:
+    """Consecutive dates for each of some ``tasks``, with about as many rows in each range.
+
+    ``sizes`` has the number of rows for each value of ``day``. It is broadcast, and the calendar bounds it. Unlike
+    Spark's own ranges these need no pass to sample the rows, and are the same for every table. A large date spans
+    several tasks.
+    """
+
+    def __init__(self, spark: SparkSession, day: Column, sizes: Mapping[date, int], tasks: int):
+        self.tasks, self._day, self._total = tasks, day, sum(sizes.values())
+        dates, counts = zip(*sorted(sizes.items()), strict=True)
+        spans = pa.table({"span_day": dates, "span_start": [0, *accumulate(counts[:-1])], "span_rows": counts})
+        self._spans = F.broadcast(spark.createDataFrame(spans))
+
+    def with_task(self, rows: DataFrame, *keys: Column | str) -> DataFrame:
+        """Add the ``task`` that the hash of a row's keys picks among those of its date, or among all if it has none."""
+        place = F.zeroifnull("span_start") + F.pmod(F.xxhash64(*keys), F.coalesce("span_rows", F.lit(self._total)))
+        task = F.floor(place * self.tasks / self._total).cast("int").alias("task")
+        same_day = F.unix_date(self._day) == F.unix_date("span_day")
+        return rows.join(self._spans, same_day, "left").select(*rows.columns, task)
+
+
 def with_group_values(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
     """Put aggregates of each group, and its size ``group_rows``, on all its rows.
 
@@ -152,8 +177,14 @@ def aggregate_in_tasks(rows: DataFrame, keys: list[str], *aggregates: Column) ->
     return grouped(deal_by_hash(rows.where(~is_hot), tasks, *keys)).union(grouped(rows.where(is_hot)))
 
 
-def deal_by_hash(rows: DataFrame, tasks: int | None, *keys: Column | str) -> DataFrame:
-    """Shuffle rows by their keys, into that many ``tasks`` if a number is given."""
+def deal_by_hash(rows: DataFrame, tasks: int | DateRanges | None, *keys: Column | str) -> DataFrame:
+    """Shuffle rows by their keys, into that many ``tasks`` if a number is given.
+
+    With ``DateRanges``, rows stay within the tasks of their date and gain the column ``task``. Tables that were dealt
+    alike are joined without another shuffle if that column is among the join's keys.
+    """
+    if isinstance(tasks, DateRanges):
+        return tasks.with_task(rows, *keys).repartitionById(tasks.tasks, "task")
     return rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
 
 

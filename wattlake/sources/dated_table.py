@@ -129,15 +129,17 @@ class DatedTable:
         dealt = self._in_day_slices(rows, tasks) if by_day else self._in_ranges(rows, tasks)
         self._write(dealt, self.path, "overwrite" if replace else "errorifexists")
 
-    def append(self, rows: DataFrame, tasks: int | None = None) -> Appended:
+    def append(self, rows: DataFrame, tasks: int | None = None, in_ranges: bool = False) -> Appended:
         """Add all of the rows or, if the job fails, none. That many ``tasks`` write them, if a number is given.
 
         The files are written beside the partitions, marked as ready and then moved in. From the marker on,
         ``prepare`` finishes the move, so a rerun never finds half of an hour's readings and skips the rest.
+        Rows that are ``in_ranges`` of dates already are not shuffled.
         """
         written, incoming = Observation(), TemporaryFolder(self.spark, self.path, _INCOMING_PREFIX)
         totals = F.count("*").alias("rows"), F.collect_set(self._date).alias("dates")
-        self._write(self._in_ranges(rows, tasks).observe(written, *totals), incoming.path, "append")
+        content = rows.select(*self.schema.names) if in_ranges else self._in_ranges(rows, tasks)
+        self._write(content.observe(written, *totals), incoming.path, "append")
         incoming.outlive_application()
         incoming.mark(_READY_MARKER)
         files = self._adopt_files(incoming)
