@@ -34,11 +34,21 @@ def jobs_in(spark, group):
     return set(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
 
-def rows_shuffled_by(spark, jobs):
+def stages_of(spark, jobs):
     tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    # Spark forgets skipped stages first, and those shuffled nothing.
-    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))
+    # Spark forgets skipped stages first, and those read and shuffled nothing.
+    return [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
+def rows_shuffled_by(spark, jobs):
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, jobs))
+
+
+def with_rows_read(spark, action):
+    """The action's result, and how many rows Spark read from files while it ran."""
+    earlier, result = jobs_in(spark, None), action()
+    return result, sum(stage.inputRecords() for stage in stages_of(spark, jobs_in(spark, None) - earlier))
 
 
 def with_shuffled_rows(spark, action):
@@ -86,6 +96,40 @@ def test_compaction_shuffles_the_history_once_into_bounded_tasks(spark, lake, se
     assert shuffled < 1.5 * len(READINGS) and largest_file(lake.history) < 450
 
 
+@pytest.mark.parametrize("hot_rows", [0, 600])
+def test_compaction_reads_the_history_three_times_and_spreads_a_hot_hour(spark, lake, settings, hot_rows):
+    kept = READINGS + [(*READINGS[0][:3], price + 0.5) for price in range(hot_rows)]
+    lake.history.create(history(spark, kept + READINGS[:3]))
+    with settings({MAX_TASK_ROWS: 300}):
+        done, read = with_rows_read(spark, lambda: compaction.compact_history(lake))
+    assert done.rows_removed == 3 and rows_of(lake.history.read().drop("unit")) == sorted(kept)
+    assert len(kept) < read < 3.5 * len(kept) and largest_file(lake.history) < 400
+
+
+def test_compaction_of_a_large_month_splits_no_day_and_no_ordinary_series(spark, lake, settings):
+    shape = "string(id div 120)", "date_add(DATE'2024-10-01', int(id div 24 % 5))", "int(id % 24)", "1D", "'EUR/MWh'"
+    rows = spark.range(360_000).selectExpr(*shape).toDF(*schemas.PRICE_HISTORY.names)
+    lake.history.create(rows.union(rows.where("series_id = '7'")))
+    with settings({MAX_TASK_ROWS: 100_000}):
+        assert compaction.compact_history(lake).rows_removed == 120
+    days = lake.history.read().select(*schemas.DAY_KEY, F.input_file_name()).distinct()
+    assert days.count() == 15_000 and days.where("series_id != '7'").drop("price_date").distinct().count() == 2999
+    assert lake.history.read().count() == 360_000 and largest_file(lake.history) < 100_000
+
+
+@pytest.mark.parametrize("task_rows", [2, 1000])
+def test_compaction_treats_odd_rows_alike_at_any_size(spark, lake, settings, task_rows):
+    day, march = DAYS[0], date(2024, 3, 31)
+    kept = [(None, day, 0, 1.0), ("", day, 0, None), ("s", day, None, 1.0), ("s", march, 0, 1.0), ("s", march, 32, 1.0)]
+    with settings({MAX_TASK_ROWS: task_rows}):
+        assert compaction.compact_history(lake) == compaction.Compaction(0, [], 0, 0)
+        lake.history.append(history(spark, kept * 3))
+        assert [compaction.compact_history(lake).rows_removed for _ in range(2)] == [2 * len(kept), 0]
+        assert rows_of(lake.history.read()) == rows_of(history(spark, kept))
+        lake.history.replace_dates(history(spark, []), [day, march])
+        assert compaction.compact_history(lake) == compaction.Compaction(0, [], 2, 2)
+
+
 def test_corrections_shuffle_only_days_that_are_both_stored_and_offered(spark, lake, settings):
     offers = [(SERIES[0], day, 3, 9.0) for day in DAYS] + [(f"new {name}", *rest) for name, *rest in READINGS]
     rows = frame(spark, schemas.PRICE_BATCHES, [(1, seq, *offer, "EUR/MWh", NOON) for seq, offer in enumerate(offers)])

@@ -8,17 +8,18 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wattlake.functions.dates import clocks_go_back, month_start
 from wattlake.functions.hours import hour_bit
-from wattlake.market import Period
+from wattlake.market import HOURS_PER_DAY, Period
+from wattlake.operators.merge import union_batches
 from wattlake.scaling.pruning import is_one_of_dates
-from wattlake.scaling.scratch import materialize, scratch_scope
-from wattlake.scaling.skew import KeySieve, tasks_for
-from wattlake.schemas import DAY_KEY, HOUR_KEY, LONG, PRICE_HISTORY, TEXT, schema_of
+from wattlake.scaling.scratch import materialize, materialize_measured, scratch_scope
+from wattlake.scaling.skew import DateRanges, KeySieve, deal_by_hash, tasks_for
+from wattlake.schemas import DAY_KEY, HOUR_KEY, LONG, PRICE_HISTORY, SERIES_KEY, TEXT, schema_of
 from wattlake.sources.dated_table import APPENDED_FILE_PREFIX, DatedTable
 from wattlake.sources.lake import Lake
 
@@ -26,6 +27,9 @@ log = logging.getLogger(__name__)
 
 SMALL_FILE_BYTES = 32 << 20
 REPEATED_HOUR = 2
+MAX_MONTH_DAYS = 31
+# Hashing fills tasks evenly only if each gets many groups of rows.
+MIN_GROUPS_PER_TASK = 100
 
 
 @dataclass(frozen=True)
@@ -54,7 +58,7 @@ def compact_history(lake: Lake, period: Period | None = None) -> Compaction:
     Of all months, or of those that ``period`` touches, only the ones with such copies or with small appended files
     are rewritten. The copies are recorded in ``removed_rows`` first, once for each state of their month, so a
     restart neither loses nor doubles them. Only days with more rows than hours can hold copies, so the others
-    are not searched.
+    are not searched. The pass that finds those days also sizes the months for the rewrite.
     """
     history, record = lake.history, removed_rows(lake)
     history.prepare()
@@ -64,32 +68,73 @@ def compact_history(lake: Lake, period: Period | None = None) -> Compaction:
     files = {month: history.file_sizes(month) for month in months}
 
     stored = history.read_dates(_dates_of(months))
-    crowded = KeySieve(materialize(_crowded_days(stored)), DAY_KEY)
+    sizes = Observation()
+    crowded = KeySieve(materialize(_crowded_days(stored, months, sizes)), DAY_KEY)
     counted = materialize(_count_copies(crowded.candidates(stored)))
-    surplus = counted.where(F.col("copies") > 0)
-    found = surplus.agg(F.sum("copies").alias("rows"), F.collect_set(month_start()).alias("months")).first()
-    if found["months"]:
-        states = F.create_map(*(F.lit(value) for month in found["months"] for value in (month, _state(files[month]))))
-        recorded = record.read_dates(_dates_of(found["months"])).select("month_state").distinct()
+    surplus, found = materialize_measured(counted.where(F.col("copies") > 0), copies=_sum_by_month("copies", months))
+    removed = {month: copies for month, copies in found["copies"].items() if copies}
+    if removed:
+        states = F.create_map(*(F.lit(value) for month in removed for value in (month, _state(files[month]))))
+        recorded = record.read_dates(_dates_of(list(removed))).select("month_state").distinct()
         in_state = surplus.withColumn("month_state", states[month_start()])
         record.append(in_state.join(recorded, "month_state", "left_anti"))
 
-    rewritten = [month for month in months if month in found["months"] or _is_fragmented(files[month])]
+    rewritten = [month for month in months if month in removed or _is_fragmented(files[month])]
     if dates := _dates_of(rewritten):
-        rows = history.read_dates(dates)
+        rest = crowded.rest(history.read_dates(dates))
         turns = F.explode(F.sequence(F.lit(1), "kept"))
         thinned = counted.where(is_one_of_dates("price_date", dates)).withColumn("turn", turns)
-        kept = crowded.rest(rows).unionByName(thinned.select(*PRICE_HISTORY.names))
-        history.replace_dates(kept, dates, tasks_for(lake.spark, rows.count()))
+        parts = [(rest, HOURS_PER_DAY), (thinned.select(*PRICE_HISTORY.names), sizes.get["largest_day"])]
+        month_rows = sizes.get["month_rows"]
+        _rewrite(history, parts, {month: month_rows[month] - removed.get(month, 0) for month in rewritten})
     files_after = sum(len(history.file_sizes(month)) for month in months)
-    done = Compaction(found["rows"] or 0, rewritten, sum(map(len, files.values())), files_after)
+    done = Compaction(sum(removed.values()), rewritten, sum(map(len, files.values())), files_after)
     log.info("Removed %d rows from the history; %d files became %d", done.rows_removed, done.files_before, files_after)
     return done
 
 
-def _crowded_days(history: DataFrame) -> DataFrame:
+def _crowded_days(history: DataFrame, months: list[date], sizes: Observation) -> DataFrame:
+    """The days with more rows than hours. ``sizes`` gets the ``month_rows`` and the ``largest_day`` of all days."""
     is_crowded = F.count("*") > F.bit_count(F.zeroifnull(F.bit_or(hour_bit())))
-    return history.groupBy(*DAY_KEY).agg(is_crowded.alias("is_crowded")).where("is_crowded")
+    return (
+        history.groupBy(*DAY_KEY)
+        .agg(F.count("*").alias("day_rows"), is_crowded.alias("is_crowded"))
+        .observe(sizes, _sum_by_month("day_rows", months).alias("month_rows"), F.max("day_rows").alias("largest_day"))
+        .where("is_crowded")
+    )
+
+
+def _sum_by_month(column: str, months: list[date]) -> Column:
+    """Aggregate: a map from each month to its sum. It needs no grouping, so it can be taken during a write."""
+
+    def total(month: date) -> Column:
+        return F.zeroifnull(F.sum(F.when(is_one_of_dates("price_date", _dates_of([month])), F.col(column))))
+
+    return F.create_map(*(part for month in months for part in (F.lit(month), total(month))))
+
+
+def _rewrite(history: DatedTable, parts: list[tuple[DataFrame, int]], month_rows: dict[date, int]) -> None:
+    """Make the rows of ``parts``, each given with the size of its largest day, the content of some months.
+
+    The months' sizes are known, so the rows need not be read a first time to find the tasks' ranges.
+    """
+    dates, total = _dates_of(list(month_rows)), sum(month_rows.values())
+    if tasks := tasks_for(history.spark, total):
+        grouped = union_batches(*(_with_group(rows, day_rows, total / tasks) for rows, day_rows in parts))
+        ranges = DateRanges(history.spark, month_start(), month_rows, tasks)
+        history.replace_dates(deal_by_hash(grouped, ranges, "group"), dates, in_ranges=True)
+    else:
+        history.replace_dates(union_batches(*(rows for rows, _ in parts)), dates)
+
+
+def _with_group(rows: DataFrame, day_rows: int, task_rows: float) -> DataFrame:
+    """Add the ``group`` that goes to one file: a series' month or, where that may be too large, a day or a row."""
+    limit = task_rows / MIN_GROUPS_PER_TASK
+    if MAX_MONTH_DAYS * day_rows <= limit:
+        key = SERIES_KEY
+    else:
+        key = DAY_KEY if day_rows <= limit else PRICE_HISTORY.names
+    return rows.withColumn("group", F.xxhash64(*key))
 
 
 def _count_copies(history: DataFrame) -> DataFrame:
