@@ -65,6 +65,26 @@ def test_backfill_keeps_stored_hours_and_goes_on_after_bad_windows(spark, source
     assert prices_in(lake) == [1, 10, None, 30, 35]
 
 
+# The responses are made up, and some are broken on purpose.
+UNUSABLE = [(None, None), (200, None), (500, body(element(DAY, 0, 1))), (200, body({"value": 1, "datetime": "?"}))]
+REPEATS = (200, body(element(FIRST[0], 0, None), element(FIRST[0], 0, None), element(FIRST[1], 0, "text")))
+
+
+@pytest.mark.parametrize(
+    ("answers", "span", "rows", "archived"),
+    [([], "empty", 0, 0), (UNUSABLE[:3], "empty", 0, 0), ([*UNUSABLE, REPEATS], "20241020_20241022", 3, 2)],
+)
+def test_backfill_names_and_counts_its_backup_by_usable_rows(spark, lake, tmp_path, answers, span, rows, archived):
+    folder = write_tables(
+        tmp_path / "data",
+        price_series=[(name, "1", "8741", None, None) for name in (*"01234", None)],
+        range_responses=[(at, str(at), "8741", *FIRST, NOON, *answer) for at, answer in enumerate(answers)],
+    )
+    assert history_load.backfill(RecordedSource(spark, folder), lake, AS_OF, SHORT).rows_inserted == rows
+    assert Path(lake.path(f"backups/backfill/{span}/_ROWS_{rows}")).exists()
+    assert lake.archive.listing().count() == archived
+
+
 def test_daily_update_backs_up_stored_hours_too(spark, source, lake):
     lake.history.create(history(spark, [("s", DAY, 1, 20.0)]))
     load = history_load.daily_update(source, lake, AS_OF)

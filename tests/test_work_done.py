@@ -11,7 +11,7 @@ from wattlake import schemas
 from wattlake.operators import staging
 from wattlake.operators.geographies import geography_spread
 from wattlake.operators.quality import reconcile
-from wattlake.plans import backup, compaction, curated_load
+from wattlake.plans import backup, compaction, curated_load, history_load
 from wattlake.plans.writes import created, upsert_into
 from wattlake.scaling.skew import MAX_TASK_ROWS, KeySieve
 from wattlake.sources.price_source import RecordedSource
@@ -130,6 +130,19 @@ def test_compaction_treats_odd_rows_alike_at_any_size(spark, lake, settings, tas
         assert compaction.compact_history(lake) == compaction.Compaction(0, [], 2, 2)
 
 
+def test_backfill_reads_its_rows_once_for_each_of_its_five_outputs(spark, lake, tmp_path):
+    text = body(*(element(day, hour, hour) for day in DAYS for hour in range(24)))
+    folder = write_tables(
+        tmp_path / "data",
+        price_series=[(name, "1", "0", None, None) for name in SERIES],
+        range_responses=[(place, name, "0", DAYS[0], DAYS[-1], NOON, 200, text) for place, name in enumerate(SERIES)],
+    )
+    source, policy = RecordedSource(spark, folder), history_load.LoadPolicy(horizon_days=len(DAYS) - 1)
+    _, read = with_rows_read(spark, lambda: history_load.backfill(source, lake, DAYS[-1], policy))
+    assert rows_of(lake.history.read().drop("unit")) == sorted(READINGS)
+    assert len(READINGS) < read < 5.5 * len(READINGS)
+
+
 def test_corrections_shuffle_only_days_that_are_both_stored_and_offered(spark, lake, settings):
     offers = [(SERIES[0], day, 3, 9.0) for day in DAYS] + [(f"new {name}", *rest) for name, *rest in READINGS]
     rows = frame(spark, schemas.PRICE_BATCHES, [(1, seq, *offer, "EUR/MWh", NOON) for seq, offer in enumerate(offers)])

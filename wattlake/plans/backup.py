@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -24,14 +27,20 @@ def date_text() -> Column:
     return F.col("price_date").cast("string").alias("date_text")
 
 
-def write_backup(history: DataFrame, folder: str) -> str:
+def write_backup(
+    history: DataFrame, folder: str, dates: Collection[date] | None = None, rows: int | None = None
+) -> str:
     """Write the rows to ``<folder>/<span>`` and return the span, their first and last date as ``YYYYMMDD_YYYYMMDD``.
 
     The files of a backup with over ``MAX_PLAIN_ROWS`` rows are gzipped.
     A marker with the number of rows is written last.
+    Pass the ``dates`` and the number of ``rows`` if both are known, to save a pass.
     """
-    bounds = [F.date_format(extreme("price_date"), "yyyyMMdd") for extreme in (F.min, F.max)]
-    span, rows = history.agg(F.concat_ws("_", *bounds), F.count("*")).first()
+    if dates is None or rows is None:
+        bounds = [F.date_format(extreme("price_date"), "yyyyMMdd") for extreme in (F.min, F.max)]
+        span, rows = history.agg(F.concat_ws("_", *bounds), F.count("*")).first()
+    else:
+        span = f"{min(dates)}_{max(dates)}".replace("-", "") if dates else None
     span = span or EMPTY_SPAN
     file_format = GZIPPED_CSV if rows > MAX_PLAIN_ROWS else CSV
     file_format.replace(history.select(*PRICE_HISTORY.names, date_text()), f"{folder}/{span}")
